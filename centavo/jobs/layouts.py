@@ -1,0 +1,81 @@
+"""Copies of the payments arranged for one way of reading them. On files, layout does the work of an index."""
+
+import math
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from centavo.functions.rules import IS_COMPLETE
+from centavo.functions.sql import literal
+from centavo.functions.times import day_of
+from centavo.operators.intake import new_rows
+from centavo.schema import FIELDS, KEY, PAYMENT
+from centavo.sources import files
+from centavo.sources.formats import read_files, write_files
+
+ROWS_PER_USER_BUCKET = 250_000
+MAX_USER_BUCKETS = 4096
+
+
+def build_archive(payments: DataFrame, path: str) -> None:
+    """Start an archive of plain Parquet with one folder per payment date, from payments with unique ids."""
+    write_files(_by_day(payments, "initial"), path, "parquet_snappy", partition_by=["day"])
+
+
+def add_to_archive(
+    increment: DataFrame, path: str, load_id: str, order: Sequence[str] = ("received_at", "message_id")
+) -> None:
+    """Archive the first complete row of each id that no day of the archive has yet.
+
+    A late row goes to the day of its own timestamp. Files are only added, and only to days that gain rows. Adding an
+    increment again, after success or failure, adds just what is still missing.
+    """
+    archived = read_archive(increment.sparkSession, path)
+    added = new_rows(increment.where(IS_COMPLETE), archived, order)
+    _by_day(added, load_id).write.parquet(str(path), mode="append", partitionBy="day")
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All archived payments, with their ``day`` and the ``load_id`` that brought them."""
+    return read_files(spark, path, "parquet", schema=f"{PAYMENT}, load_id string, day date")
+
+
+def read_archived_day(spark: SparkSession, path: str, day: date) -> DataFrame:
+    """One day's payments, without even listing the other days."""
+    return read_files(spark, f"{path}/day={day.isoformat()}", "parquet")
+
+
+def write_by_user(payments: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_USER_BUCKET) -> None:
+    """Write a serving copy in which each user's payments lie together, newest first.
+
+    Users are hashed into folders, so a read lists one folder; within it rows are sorted, so Parquet's statistics skip
+    other users' row groups. Partitioning by range spreads a very busy user over several files.
+    """
+    buckets = min(MAX_USER_BUCKETS, max(1, math.ceil(payments.count() / rows_per_bucket)))
+    order = ["user_bucket", "user_id", F.desc("timestamp"), KEY]
+    bucketed = payments.selectExpr(*FIELDS, f"{_bucket_of('user_id', buckets)} AS user_bucket")
+    arranged = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
+    write_files(arranged, path, "parquet_snappy", partition_by=["user_bucket"])
+    files.create_json(payments.sparkSession, f"{path}/_layout.json", {"user_buckets": buckets})
+
+
+def read_by_user(spark: SparkSession, path: str, user_id: int | None = None) -> DataFrame:
+    """One user's payments from the serving copy, or all of it."""
+    buckets = files.read_json(spark, f"{path}/_layout.json")["user_buckets"]
+    if user_id is None:
+        return read_files(spark, path, "parquet", FIELDS)
+    (bucket,) = spark.sql(f"SELECT {_bucket_of(literal(user_id), buckets)}").first()
+    folder = f"{path}/user_bucket={bucket}"
+    return read_files(spark, [folder] if files.exists(spark, folder) else [], "parquet").where(f"user_id = {user_id:d}")
+
+
+def _bucket_of(user_id: str, buckets: int) -> str:
+    return f"pmod(xxhash64(bigint({user_id})), {buckets})"
+
+
+def _by_day(payments: DataFrame, load_id: str) -> DataFrame:
+    """Rows gathered by day, so that a day gets few files; adaptive execution splits a day that is too large."""
+    dated = payments.selectExpr(*FIELDS, f"{literal(load_id)} AS load_id", f"{day_of('timestamp')} AS day")
+    return dated.hint("rebalance", "day")

@@ -1,0 +1,25 @@
+-- One row per value of every readable upload, by line and column. Empty lines are left out; line 0 is the header.
+WITH tokens AS (
+    SELECT upload_id, generate_subscripts(found, 1) AS token_no, unnest(found) AS token
+    FROM (
+        SELECT upload_id, regexp_extract_all(chr(10) || try(decode(content)), '[,\n]("([^"]|"")*"?)?[^,\n]*') AS found
+        FROM csv_uploads
+    )
+), placed AS (
+    SELECT
+        upload_id,
+        token_no,
+        count(*) FILTER (starts_with(token, chr(10))) OVER in_file - 1 AS line_no,
+        CASE WHEN starts_with(lead(token) OVER in_file, chr(10)) THEN regexp_replace(substr(token, 2), '\r$', '')
+            ELSE substr(token, 2) END AS written
+    FROM tokens
+    WINDOW in_file AS (PARTITION BY upload_id ORDER BY token_no)
+)
+SELECT
+    upload_id,
+    line_no,
+    row_number() OVER (PARTITION BY upload_id, line_no ORDER BY token_no) AS column_no,
+    replace(regexp_extract(written, '^"(([^"]|"")*)', 1), '""', '"') || regexp_replace(written, '^"([^"]|"")*"?', '')
+        AS value
+FROM placed
+QUALIFY written != '' OR count(*) OVER (PARTITION BY upload_id, line_no) > 1
