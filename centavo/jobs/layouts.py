@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from centavo.functions.rules import IS_COMPLETE
 from centavo.functions.sql import literal
 from centavo.functions.times import day_of
-from centavo.operators.intake import new_rows
+from centavo.operators.intake import FEED_ORDER, new_rows
 from centavo.schema import FIELDS, KEY, PAYMENT
 from centavo.sources import files
 from centavo.sources.formats import read_files, write_files
@@ -24,9 +24,7 @@ def build_archive(payments: DataFrame, path: str) -> None:
     write_files(_by_day(payments, "initial"), path, "parquet_snappy", partition_by=["day"])
 
 
-def add_to_archive(
-    increment: DataFrame, path: str, load_id: str, order: Sequence[str] = ("received_at", "message_id")
-) -> None:
+def add_to_archive(increment: DataFrame, path: str, load_id: str, order: Sequence[str] = FEED_ORDER) -> None:
     """Archive the first complete row of each id that no day of the archive has yet.
 
     A late row goes to the day of its own timestamp. Files are only added, and only to days that gain rows. Adding an

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from centavo.functions.parsing import parse_json
 from centavo.functions.sql import literal, named
-from centavo.functions.times import hour_start
 from centavo.operators.ordering import running_count
 from centavo.operators.skew import find_hot_keys, first_per_key
 
@@ -101,14 +100,3 @@ def cache_speedup(percentiles: DataFrame) -> DataFrame:
         .selectExpr("*", "if(warm_p50 > 0, cold_p50 / warm_p50, NULL) AS speedup")
         .withColumn("is_best", F.expr(is_best))
     )
-
-
-def hourly_health(samples: DataFrame) -> DataFrame:
-    """Usable samples, errors and samples over the limit per clock hour. Unlike a percentile, these counts add up."""
-    return samples.groupBy(*named(hour_start=hour_start("taken_at")), "endpoint", "cache_state").agg(
-        *named(
-            samples=f"count_if({IS_USABLE})",
-            errors=f"count_if(({IS_USABLE}) IS NOT TRUE)",
-            over_limit=f"count_if({IS_USABLE} AND elapsed_ms > {LIMIT_MS})",
-        )
-    )

@@ -10,28 +10,31 @@ from centavo.functions.times import interval, slot_of
 DEFAULT_GAP = timedelta(minutes=30)
 
 
-def session_pieces(attempts: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """Sum up each user's attempts per clock slot as wide as the gap, within which they surely share a session.
+def user_sessions(attempts: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """One row per session: its user, its first and last attempt's time and its number of attempts."""
+    return merge_sessions(as_sessions(attempts), gap)
+
+
+def as_sessions(attempts: DataFrame) -> DataFrame:
+    """Each attempt as a session of its own."""
+    return attempts.selectExpr("user_id", "timestamp AS session_start", "timestamp AS session_end", "1L AS attempts")
 
-    That leaves even the busiest user with one row per slot.
-    """
-    figures = named(session_start="min(timestamp)", session_end="max(timestamp)", attempts="count(*)")
-    return attempts.groupBy("user_id", *named(slot=slot_of("timestamp", gap))).agg(*figures).drop("slot")
 
+def merge_sessions(sessions: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """Join each user's sessions that overlap or lie within the gap of each other.
 
-def join_pieces(pieces: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """Join pieces that overlap or lie within the gap of each other. Sessions are pieces too, so they can be extended."""
+    Sessions that start in the same gap-wide slot of the clock surely belong together. Aggregating those first leaves
+    even the busiest user with one row per slot for the window to sort.
+    """
+    joined = named(session_start="min(session_start)", session_end="max(session_end)", attempts="sum(attempts)")
     in_order = "PARTITION BY user_id ORDER BY session_start"
     reached = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        pieces.selectExpr("*", f"(session_start <= {reached} + {interval(gap)}) IS NOT TRUE AS is_new")
+        sessions.groupBy("user_id", *named(slot=slot_of("session_start", gap)))
+        .agg(*joined)
+        .selectExpr("*", f"(session_start <= {reached} + {interval(gap)}) IS NOT TRUE AS is_new")
         .selectExpr("*", f"count_if(is_new) OVER ({in_order}) AS session")
         .groupBy("user_id", "session")
-        .agg(*named(session_start="min(session_start)", session_end="max(session_end)", attempts="sum(attempts)"))
+        .agg(*joined)
         .drop("session")
     )
-
-
-def user_sessions(attempts: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """One row per session: its user, its first and last attempt's time and its number of attempts."""
-    return join_pieces(session_pieces(attempts, gap), gap)

@@ -1,8 +1,7 @@
 """Live results over the payment feed, which delivers at least once and in any order.
 
-No row is dropped for being late, so each result equals that of a batch job over everything received. Each job keeps its
-result and its checkpoint in one folder: ``start`` runs or resumes it, and ``read`` gives the result so far. Where
-bounded state matters more than the last late row, see ``centavo.streaming.watermarked``.
+No row is dropped for being late, so each result equals that of a batch job over everything received. The price is
+state for every transaction seen. Where bounded state matters more than the last late row, see ``watermarked``.
 """
 
 from datetime import timedelta
@@ -17,64 +16,60 @@ from centavo.functions.times import day_of, hour_start
 from centavo.jobs import live_table
 from centavo.operators import sessions
 from centavo.operators.anomalies import Alert, alert_windows
-from centavo.operators.intake import new_rows
+from centavo.operators.intake import FEED_ORDER, new_rows
 from centavo.operators.skew import spread_join
 from centavo.schema import DETAILS, FIELD_TYPES, FIELDS, KEY, ddl
 from centavo.sources.store import Store
-from centavo.streaming.runner import UNTIL_CAUGHT_UP, Rollup, StreamJob, Trigger, start, start_on_new_rows
+from centavo.streaming.runner import UNTIL_CAUGHT_UP, StreamJob, Trigger, first_sightings, save_batch
 
-FEED_ORDER = ("received_at", "message_id")
+# Results with rows per user are rewritten only once in this many micro-batches.
+_PARTS_PER_REWRITE = 16
 
 
 class UniqueTransactions(StreamJob):
-    """The first message of each transaction, by ``FEED_ORDER``."""
+    """The first message of each transaction, by time of receipt and message id."""
 
-    def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        identified = feed.where(f"{KEY} IS NOT NULL").select(KEY, *FEED_ORDER, *DETAILS)
-        return start_on_new_rows(identified, [KEY], self._result().append, self.checkpoint, trigger)
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return first_sightings(stream.where(f"{KEY} IS NOT NULL").select(KEY, *FEED_ORDER, *DETAILS), [KEY])
 
     def _result(self) -> Store:
         message = {KEY: "string", "message_id": "bigint", "received_at": "timestamp_ntz"} | FIELD_TYPES
-        return self._store("result", ddl(message))
+        return Store(self.spark, f"{self.folder}/result", ddl(message))
 
 
 class HourlyFailures(StreamJob):
     """The number of distinct failed transactions per clock hour."""
 
-    def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        failures = feed.where(IS_FAILED).selectExpr(KEY, f"{hour_start('timestamp')} AS hour_start").dropna()
-        result = self._result()
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        failures = stream.where(IS_FAILED).selectExpr(KEY, f"{hour_start('timestamp')} AS hour_start").dropna()
+        return first_sightings(failures).selectExpr("hour_start", "1L AS failed_count")
 
-        def count(new: DataFrame, run_id: str) -> None:
-            result.add(new.selectExpr("hour_start", "1L AS failed_count"), run_id)
-
-        return start_on_new_rows(failures, failures.columns, count, self.checkpoint, trigger)
-
-    def _result(self) -> Rollup:
-        store = self._store("result", "hour_start timestamp_ntz, failed_count bigint")
-        return Rollup(store, lambda rows: rows.groupBy("hour_start").agg(*named(failed_count="sum(failed_count)")))
+    def _result(self) -> Store:
+        return self._rollup(
+            "hour_start timestamp_ntz, failed_count bigint",
+            lambda rows: rows.groupBy("hour_start").agg(*named(failed_count="sum(failed_count)")),
+        )
 
 
 class DailyCategoryAverages(StreamJob):
     """The number and mean amount of distinct payments per day and category."""
 
-    def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        payments = feed.where(money.is_finite("amount")).select(KEY, "timestamp", "category", "amount").dropna()
-        result = self._result()
-
-        def add_up(new: DataFrame, run_id: str) -> None:
-            day = f"string({day_of('timestamp')}) AS day"
-            result.add(new.selectExpr(day, "category", "1L AS tx_count", "amount AS amount_sum"), run_id)
-
-        return start_on_new_rows(payments, payments.columns, add_up, self.checkpoint, trigger)
-
     def read(self) -> DataFrame:
-        return super().read().selectExpr("day", "category", "tx_count", "amount_sum / tx_count AS avg_amount")
+        stored = super().read()
+        return stored.selectExpr("string(day) AS day", "category", "tx_count", "amount_sum / tx_count AS avg_amount")
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        payments = stream.where(money.is_finite("amount")).select(KEY, "timestamp", "category", "amount").dropna()
+        return first_sightings(payments).selectExpr(
+            f"{day_of('timestamp')} AS day", "category", "1L AS tx_count", "amount AS amount_sum"
+        )
 
-    def _result(self) -> Rollup:
-        store = self._store("result", "day string, category string, tx_count bigint, amount_sum double")
+    def _result(self) -> Store:
         sums = named(tx_count="sum(tx_count)", amount_sum="sum(amount_sum)")
-        return Rollup(store, lambda rows: rows.groupBy("day", "category").agg(*sums))
+        return self._rollup(
+            "day date, category string, tx_count bigint, amount_sum double",
+            lambda rows: rows.groupBy("day", "category").agg(*sums),
+        )
 
 
 class FailedUserWindows(StreamJob):
@@ -88,28 +83,25 @@ class FailedUserWindows(StreamJob):
         super().__init__(spark, folder)
         self._alert = alert
 
-    def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        failures = feed.where(IS_FAILED).selectExpr("user_id", KEY, f"{day_of('timestamp')} AS day").dropna()
-        seen = self._store("failures", "user_id bigint, transaction_id string, day date")
-        result = self._result()
-        reach = self._alert.window_days - 1
-
-        def raise_alerts(new: DataFrame, run_id: str) -> None:
-            seen.append(new, run_id)
-            touched = new.groupBy("user_id").agg(*named(since=f"min(day) - {reach}", until=f"max(day) + {reach}"))
-            nearby = spread_join(seen.read(), touched, ["user_id"]).where("day BETWEEN since AND until")
-            result.add(alert_windows(nearby, self._alert), run_id)
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        failures = stream.where(IS_FAILED).selectExpr("user_id", KEY, f"{day_of('timestamp')} AS day")
+        return first_sightings(failures.dropna())
 
-        return start_on_new_rows(failures, failures.columns, raise_alerts, self.checkpoint, trigger)
+    def _take_in(self, batch: DataFrame, run_id: str) -> None:
+        failures = Store(self.spark, f"{self.folder}/failures", "user_id bigint, transaction_id string, day date")
+        new = failures.read([save_batch(failures, batch, run_id)])
+        reach = self._alert.window_days - 1
+        touched = new.groupBy("user_id").agg(*named(since=f"min(day) - {reach}", until=f"max(day) + {reach}"))
+        nearby = spread_join(failures.read(), touched, ["user_id"]).where("day BETWEEN since AND until")
+        self._result().append(alert_windows(nearby, self._alert), run_id)
 
-    def _result(self) -> Rollup:
-        schema = "window_start timestamp_ntz, window_end timestamp_ntz, user_id bigint, failed_count bigint"
+    def _result(self) -> Store:
         # A window's count only grows, so its greatest count is its latest.
         latest = named(failed_count="max(failed_count)")
-        return Rollup(
-            self._store("result", schema),
+        return self._rollup(
+            "window_start timestamp_ntz, window_end timestamp_ntz, user_id bigint, failed_count bigint",
             lambda rows: rows.groupBy("window_start", "window_end", "user_id").agg(*latest),
-            max_parts=16,
+            _PARTS_PER_REWRITE,
         )
 
 
@@ -120,18 +112,15 @@ class UserSessions(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
 
-    def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        attempts = feed.select("user_id", KEY, "timestamp").dropna()
-        result = self._result()
-
-        def extend(new: DataFrame, run_id: str) -> None:
-            result.add(sessions.session_pieces(new, self._gap), run_id)
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return sessions.as_sessions(first_sightings(stream.select("user_id", KEY, "timestamp").dropna()))
 
-        return start_on_new_rows(attempts, attempts.columns, extend, self.checkpoint, trigger)
-
-    def _result(self) -> Rollup:
-        schema = "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, attempts bigint"
-        return Rollup(self._store("result", schema), lambda rows: sessions.join_pieces(rows, self._gap), max_parts=16)
+    def _result(self) -> Store:
+        return self._rollup(
+            "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, attempts bigint",
+            lambda rows: sessions.merge_sessions(rows, self._gap),
+            _PARTS_PER_REWRITE,
+        )
 
 
 class LiveSummary(StreamJob):
@@ -143,29 +132,34 @@ class LiveSummary(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, snapshot: str):
         super().__init__(spark, folder)
         self._snapshot = snapshot
+        self._table_path = f"{folder}/table"
 
-    def start(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        live_table.bootstrap(self.spark, self._snapshot, f"{self.folder}/table", copy=False)
-        table, result = live_table.open_table(self.spark, f"{self.folder}/table"), self._result()
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        if not self._result().exists:
+            live_table.bootstrap(self.spark, self._snapshot, self._table_path, copy=False)
+            self._add_up(live_table.open_table(self.spark, self._table_path).read(), "snapshot", are_new=False)
+        return super().start(stream, trigger)
 
-        def add_up(payments: DataFrame, is_new: bool, run_id: str) -> None:
-            counts = ("1L AS total_transactions", f"{is_new:d}L AS new_transactions", "amount AS total_amount")
-            result.add(payments.selectExpr("country_code", "category", *counts), run_id)
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(f"{IS_COMPLETE} AND {money.is_finite('amount')}")
 
-        def refresh(batch: DataFrame, run_id: str) -> None:
-            inserted = table.append(new_rows(batch, table.read(), FEED_ORDER).select(*FIELDS), run_id)
-            add_up(table.read([inserted]), True, run_id)
+    def _take_in(self, batch: DataFrame, run_id: str) -> None:
+        table = live_table.open_table(self.spark, self._table_path)
+        inserted = table.append(new_rows(batch, table.read(), FEED_ORDER).select(*FIELDS), run_id)
+        self._add_up(table.read([inserted]), run_id, are_new=True)
 
-        if result.is_empty:
-            add_up(table.read(), False, "snapshot")
-        return start(feed.where(f"{IS_COMPLETE} AND {money.is_finite('amount')}"), refresh, self.checkpoint, trigger)
+    def _add_up(self, payments: DataFrame, run_id: str, are_new: bool) -> None:
+        counts = ("1L AS total_transactions", f"{are_new:d}L AS new_transactions", "amount AS total_amount")
+        self._result().append(payments.selectExpr("country_code", "category", *counts), run_id)
 
-    def _result(self) -> Rollup:
-        schema = "country_code string, category string, total_transactions bigint, new_transactions bigint"
+    def _result(self) -> Store:
         sums = named(
             total_transactions="sum(total_transactions)",
             new_transactions="sum(new_transactions)",
             total_amount=money.total("total_amount"),
         )
-        store = self._store("result", f"{schema}, total_amount double")
-        return Rollup(store, lambda rows: rows.groupBy("country_code", "category").agg(*sums))
+        return self._rollup(
+            "country_code string, category string,"
+            " total_transactions bigint, new_transactions bigint, total_amount double",
+            lambda rows: rows.groupBy("country_code", "category").agg(*sums),
+        )

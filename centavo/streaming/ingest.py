@@ -9,15 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centavo.jobs.ingest import Destination, ingest
 from centavo.operators import intake
-from centavo.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
+from centavo.streaming.runner import UNTIL_CAUGHT_UP, Trigger, for_each_run
 
 
 def start_row_ingest(
     raw: DataFrame, destination: Destination, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Ingest a stream of staged text rows."""
-    rows = intake.from_staged_rows(raw)
-    return start(rows, lambda batch, run_id: ingest(batch, destination, run_id, intake.ROW_ORDER), checkpoint, trigger)
+    return for_each_run(
+        intake.from_staged_rows(raw),
+        lambda batch, run_id: ingest(batch, destination, run_id, intake.ROW_ORDER),
+        checkpoint,
+        trigger,
+    )
 
 
 def start_upload_queue(
@@ -25,4 +29,4 @@ def start_upload_queue(
 ) -> StreamingQuery:
     """Work off a stream of uploaded CSV files, such as ``centavo.sources.uploads.watch_csv_uploads`` gives."""
     rows = intake.from_csv_uploads(uploads)
-    return start(rows, lambda batch, run_id: ingest(batch, destination, run_id), checkpoint, trigger)
+    return for_each_run(rows, lambda batch, run_id: ingest(batch, destination, run_id), checkpoint, trigger)

@@ -1,31 +1,39 @@
 """Watching timed calls as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from centavo.functions.sql import named
-from centavo.operators.latency import hourly_health
-from centavo.streaming.runner import UNTIL_CAUGHT_UP, Rollup, StreamJob, Trigger, start
-
-_HOURS = (
-    "hour_start timestamp_ntz, endpoint string, cache_state string,"
-    " samples bigint, errors bigint, over_limit bigint, breach boolean"
-)
+from centavo.functions.times import hour_start
+from centavo.operators.latency import IS_USABLE, LIMIT_MS
+from centavo.sources.store import Store
+from centavo.streaming.runner import StreamJob
 
 
 class LatencyWatch(StreamJob):
-    """Per hour, endpoint and cache state: a ``breach`` when more than 1% of the usable samples are over the limit."""
+    """Per hour, endpoint and cache state: a ``breach`` when more than 1% of the usable samples are over the limit.
+
+    That is the limit on the 99th percentile put as counts, which unlike a percentile add up across micro-batches.
+    """
 
-    def start(self, samples: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        result = self._result()
-        return start(samples, lambda batch, run_id: result.add(hourly_health(batch), run_id), self.checkpoint, trigger)
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.selectExpr(
+            f"{hour_start('taken_at')} AS hour_start",
+            "endpoint",
+            "cache_state",
+            f"if({IS_USABLE}, 1L, 0L) AS samples",
+            f"if({IS_USABLE}, 0L, 1L) AS errors",
+            f"if({IS_USABLE} AND elapsed_ms > {LIMIT_MS}, 1L, 0L) AS over_limit",
+        )
 
-    def _result(self) -> Rollup:
+    def _result(self) -> Store:
         sums = named(
             samples="sum(samples)",
             errors="sum(errors)",
             over_limit="sum(over_limit)",
             breach="100 * sum(over_limit) > sum(samples)",
         )
-        store = self._store("result", _HOURS)
-        return Rollup(store, lambda rows: rows.groupBy("hour_start", "endpoint", "cache_state").agg(*sums))
+        return self._rollup(
+            "hour_start timestamp_ntz, endpoint string, cache_state string,"
+            " samples bigint, errors bigint, over_limit bigint, breach boolean",
+            lambda rows: rows.groupBy("hour_start", "endpoint", "cache_state").agg(*sums),
+        )

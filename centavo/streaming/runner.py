@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centavo.functions.sql import named
 from centavo.sources import files
-from centavo.sources.store import Store
+from centavo.sources.store import Part, Store
 
 # Triggers are given as the keyword arguments of ``DataStreamWriter.trigger``, e.g. {"processingTime": "1 minute"}.
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 
-def start(
+def for_each_run(
     stream: DataFrame, handle: Callable[[DataFrame, str], object], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and a run id that is the same when Spark delivers that batch again.
@@ -32,66 +32,56 @@ def start(
     return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
-def start_on_new_rows(
-    stream: DataFrame,
-    keys: Sequence[str],
-    handle: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    trigger: Trigger,
-) -> StreamingQuery:
-    """Like ``start``, but each key is passed on once only, however much later it comes again.
+def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Pass on each key (by default, each whole row) once only, however much later it comes again.
 
     Of a key's rows in its first micro-batch, the one that sorts first by the other columns wins. ``dropDuplicates``
-    would pick any of them and shuffle every copy. An aggregation picks the first and combines copies before the shuffle;
-    a key is new as long as all its sightings share one batch time. The state holds every key, as lateness is unlimited.
+    would pick any of them and shuffle every copy. An aggregation picks the first and combines copies before the
+    shuffle, and a key is new as long as all its sightings share one batch time.
     """
+    keys = keys or stream.columns
     others = [name for name in stream.columns if name not in keys]
     figures = {"is_new": "min(batch_time) = max(batch_time)"}
     if others:
         figures["earliest"] = f"min(struct({', '.join(others)}))"
-    sightings = stream.selectExpr("*", "current_timestamp() AS batch_time")
-    new_rows = sightings.groupBy(*keys).agg(*named(**figures)).where("is_new")
+    return (
+        stream.selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy(*keys)
+        .agg(*named(**figures))
+        .where("is_new")
+        .select(*keys, *(f"earliest.{name}" for name in others))
+    )
 
-    def consume_once(batch: DataFrame, run_id: str) -> None:
-        # The state is saved as the batch is computed, so that has to happen even if the stores already have this run.
-        batch.persist()
-        try:
-            batch.count()
-            handle(batch, run_id)
-        finally:
-            batch.unpersist()
 
-    return start(new_rows.select(*keys, *(f"earliest.{name}" for name in others)), consume_once, checkpoint, trigger)
+def save_batch(store: Store, batch: DataFrame, run_id: str) -> Part:
+    """Append a micro-batch once. A replay is still computed, because that is how Spark saves a stream's state."""
+    if store.part_of(run_id):
+        batch.write.format("noop").mode("append").save()
+    return store.append(batch, run_id)
 
 
-class Rollup:
+class Rollup(Store):
     """A stored result that is kept up to date by merging in what each micro-batch adds.
 
-    ``merge`` combines partial results into one of the same shape. Up to ``max_parts`` additions are stored side by side
-    and merged when read, which spares a large result a rewrite on every batch; with 1 the stored rows are always final.
+    ``merge`` combines partial results into one. Up to ``max_parts`` additions are stored side by side and merged when
+    read, which spares a large result a rewrite on every batch; with 1 the stored rows are always final.
     """
 
-    def __init__(self, store: Store, merge: Callable[[DataFrame], DataFrame], max_parts: int = 1):
-        self._store = store
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 1
+    ):
+        super().__init__(spark, path, schema)
         self._merge = merge
         self._max_parts = max_parts
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether nothing has been added yet."""
-        return not self._store.exists
-
-    def add(self, addition: DataFrame, run_id: str) -> None:
-        """Take in one run's partial result, unless that was done before."""
-        if len(self._store.parts) < self._max_parts:
-            self._store.append(self._merge(addition), run_id)
-        else:
-            both = self._store.read().unionByName(addition, allowMissingColumns=True)
-            self._store.replace(self._merge(both), run_id)
+    def append(self, rows: DataFrame, run_id: str | None = None) -> Part:
+        if len(self.parts) < self._max_parts:
+            return super().append(self._merge(rows), run_id)
+        return self.replace(self._merge(super().read().unionByName(rows, allowMissingColumns=True)), run_id)
 
-    def read(self) -> DataFrame:
-        """The result so far."""
-        return self._merge(self._store.read()) if len(self._store.parts) > 1 else self._store.read()
+    def read(self, parts: Sequence[Part] | None = None, schema: str | None = None) -> DataFrame:
+        stored = super().read(parts, schema)
+        return self._merge(stored) if len(parts or self.parts) > 1 else stored
 
 
 class StreamJob(ABC):
@@ -100,19 +90,26 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self.checkpoint = f"{folder}/checkpoint"
 
-    @abstractmethod
-    def start(self, stream: DataFrame, /, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start the job, or resume it where it stopped."""
+        return for_each_run(self._prepare(stream), self._take_in, f"{self.folder}/checkpoint", trigger)
 
     def read(self) -> DataFrame:
         """The result as of the last finished micro-batch. The job may be running, here or elsewhere."""
         return self._result().read()
 
     @abstractmethod
-    def _result(self) -> Store | Rollup:
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job."""
+
+    @abstractmethod
+    def _result(self) -> Store:
         """Open the stored result."""
 
-    def _store(self, name: str, schema: str) -> Store:
-        return Store(self.spark, f"{self.folder}/{name}", schema)
+    def _take_in(self, batch: DataFrame, run_id: str) -> None:
+        """Bring the result up to date with one prepared micro-batch."""
+        save_batch(self._result(), batch, run_id)
+
+    def _rollup(self, schema: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 1) -> Rollup:
+        return Rollup(self.spark, f"{self.folder}/result", schema, merge, max_parts)
