@@ -27,8 +27,13 @@ _STRICT_JSON = (
 
 
 def strip(text: str) -> str:
-    """The text without surrounding Unicode white space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """The text without surrounding Unicode white space.
+
+    Trimming by a set of characters is slow, so text that begins and ends in printable ASCII is passed as it is.
+    """
+    last_byte = f"substr(binary({text}), -1)"
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return f"if({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def parse_timestamp(text: str) -> str:

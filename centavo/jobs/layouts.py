@@ -18,10 +18,12 @@ from centavo.sources.formats import read_files, write_files
 ROWS_PER_USER_BUCKET = 250_000
 MAX_USER_BUCKETS = 4096
 
+_ARCHIVE_FOLDERS = ["month", "day"]
+
 
 def build_archive(payments: DataFrame, path: str) -> None:
-    """Start an archive of plain Parquet with one folder per payment date, from payments with unique ids."""
-    write_files(_by_day(payments, "initial"), path, "parquet_snappy", partition_by=["day"])
+    """Start an archive of plain Parquet with folders by month and day of payment, from payments with unique ids."""
+    write_files(_by_day(payments, "initial"), path, "parquet_snappy", partition_by=_ARCHIVE_FOLDERS)
 
 
 def add_to_archive(increment: DataFrame, path: str, load_id: str, order: Sequence[str] = FEED_ORDER) -> None:
@@ -32,17 +34,17 @@ def add_to_archive(increment: DataFrame, path: str, load_id: str, order: Sequenc
     """
     archived = read_archive(increment.sparkSession, path)
     added = new_rows(increment.where(IS_COMPLETE), archived, order)
-    _by_day(added, load_id).write.parquet(str(path), mode="append", partitionBy="day")
+    _by_day(added, load_id).write.parquet(str(path), mode="append", partitionBy=_ARCHIVE_FOLDERS)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All archived payments, with their ``day`` and the ``load_id`` that brought them."""
-    return read_files(spark, path, "parquet", schema=f"{PAYMENT}, load_id string, day date")
+    """All archived payments, with their ``month``, ``day`` and the ``load_id`` that brought them."""
+    return read_files(spark, path, "parquet", schema=f"{PAYMENT}, load_id string, month string, day date")
 
 
 def read_archived_day(spark: SparkSession, path: str, day: date) -> DataFrame:
     """One day's payments, without even listing the other days."""
-    return read_files(spark, f"{path}/day={day.isoformat()}", "parquet")
+    return read_files(spark, f"{path}/month={day.isoformat()[:7]}/day={day.isoformat()}", "parquet")
 
 
 def write_by_user(payments: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_USER_BUCKET) -> None:
@@ -76,4 +78,4 @@ def _bucket_of(user_id: str, buckets: int) -> str:
 def _by_day(payments: DataFrame, load_id: str) -> DataFrame:
     """Rows gathered by day, so that a day gets few files; adaptive execution splits a day that is too large."""
     dated = payments.selectExpr(*FIELDS, f"{literal(load_id)} AS load_id", f"{day_of('timestamp')} AS day")
-    return dated.hint("rebalance", "day")
+    return dated.hint("rebalance", "day").selectExpr("*", "left(string(day), 7) AS month")

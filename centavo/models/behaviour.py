@@ -43,7 +43,7 @@ def score_recent_payments(payments: DataFrame, now: datetime, window_days: int =
         },
     )
     everyone = earlier.agg(*habits).first().asDict()
-    visited = earlier.selectExpr("user_id", "merchant_id", "true AS is_known_merchant").distinct()
+    visited = earlier.select("user_id", "merchant_id").dropna().distinct().selectExpr("*", "true AS is_known_merchant")
     merchants = visited.groupBy("user_id").agg(*named(merchants="count(*)"))
     profiles = earlier.groupBy("user_id").agg(*habits).join(merchants, "user_id")
 

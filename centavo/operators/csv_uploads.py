@@ -18,7 +18,6 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _QUOTED_AND_REST = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
-_LINE_END = r"\r?\n"
 
 
 def structure_gate(uploads: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
@@ -68,8 +67,8 @@ def upload_rows(uploads: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame
 
 def _inspect(uploads: DataFrame, max_records: int) -> DataFrame:
     """Add each file's ``header`` names, non-empty ``records``, ``missing`` columns and ``verdict``."""
-    lines = f"""if(contains(text, '"'),
-        regexp_extract_all(text, {literal(_RECORD)}), split(text, {literal(_LINE_END)}))"""
+    plain_lines = r"split(replace(text, '\r\n', '\n'), '\n')"
+    lines = f"""if(contains(text, '"'), regexp_extract_all(text, {literal(_RECORD)}), {plain_lines})"""
     required = ", ".join(map(literal, sorted(FIELDS)))
     verdict = f"""CASE
         WHEN (file_name ILIKE '%.csv') IS NOT TRUE THEN 'bad_extension'

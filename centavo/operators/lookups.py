@@ -1,17 +1,21 @@
 """Answering whole tables of read requests in one run. Each request is identified by its ``lookup_id``."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.sql import named
-from centavo.functions.times import age, parse_bound
-from centavo.operators.ordering import MAX_PAGE_SIZE, running_count
+from centavo.functions.times import parse_bound, slot_of
+from centavo.operators.ordering import MAX_PAGE_SIZE, NEWEST_FIRST, running_count
 from centavo.operators.skew import narrow_to, spread_join
 from centavo.operators.users import DEFAULT_PAGE_SIZE, HISTORY_FIELDS, user_stats
 from centavo.schema import FIELDS, KEY
 
 # A user's numbered payments are fetched in blocks of this many.
 _BLOCK_ROWS = 32
+# The widths of the time slots that ranges are matched on, from a second to about a thousand years.
+_SLOT_SECONDS = tuple(32**power for power in range(8))
 
 
 def find_transactions(payments: DataFrame, requests: DataFrame) -> DataFrame:
@@ -41,13 +45,29 @@ def find_ranges(payments: DataFrame, requests: DataFrame) -> DataFrame:
     """The payments of each request's ``user_id`` from ``date_from`` to ``date_to``, both inclusive.
 
     A bare date means midnight. A request with a missing, malformed or reversed range gives no rows.
+
+    Joining on the user alone would pair every request for a busy user with all of that user's payments. So time is cut
+    into slots of several widths, each request asks for the widest slots that are no longer than its range, and the join
+    is on those. A request then meets the payments of at most three times its range.
     """
-    asked = requests.selectExpr(
-        "lookup_id", "user_id", f"{parse_bound('date_from')} AS earliest", f"{parse_bound('date_to')} AS latest"
-    ).where("user_id IS NOT NULL AND earliest <= latest")
-    numbered, spans = _locate(payments, asked)
-    found = _fetch(numbered, spans, "inner")
-    return found.select("lookup_id", "transaction_id", "user_id", "timestamp", "amount", "category", "status")
+    asked = _with_bounds(requests).where("user_id IS NOT NULL AND earliest <= latest")
+    first, last, own = (slot_of(moment, timedelta(seconds=1)) for moment in ("earliest", "latest", "timestamp"))
+    fitting = ", ".join(f"if({width} <= {last} - {first}, {width}L, 1)" for width in _SLOT_SECONDS)
+    wanted = asked.selectExpr("lookup_id", "user_id", "earliest", "latest", f"greatest({fitting}) AS width").selectExpr(
+        "*", f"explode(sequence({first} div width, {last} div width)) AS slot"
+    )
+    slotted = (
+        narrow_to(payments, asked, "user_id")
+        .selectExpr("*", f"{own} AS second")
+        .selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in _SLOT_SECONDS)})) AS width")
+        .selectExpr("*", "second div width AS slot")
+    )
+    slot_key = ["user_id", "width", "slot"]
+    return (
+        wanted.join(narrow_to(slotted, wanted, *slot_key), slot_key)
+        .where("timestamp >= earliest AND timestamp <= latest")
+        .select("lookup_id", "transaction_id", "user_id", "timestamp", "amount", "category", "status")
+    )
 
 
 def find_history_pages(payments: DataFrame, requests: DataFrame) -> DataFrame:
@@ -56,31 +76,24 @@ def find_history_pages(payments: DataFrame, requests: DataFrame) -> DataFrame:
     ``outcome`` is 'invalid' for paging out of range, a missing user or a malformed date, 'not_found' for a user
     without any payment, and else 'ok' with the page in ``payments``, which is empty past the end.
     """
-    parsed = requests.selectExpr(
-        "lookup_id",
-        "user_id",
-        "bigint(coalesce(page, 1)) AS page",
-        f"coalesce(page_size, {DEFAULT_PAGE_SIZE}) AS page_size",
-        "date_from",
-        "date_to",
-        f"{parse_bound('date_from')} AS earliest",
-        f"{parse_bound('date_to')} AS latest",
-    )
+    parsed = _with_bounds(requests).fillna({"page": 1, "page_size": DEFAULT_PAGE_SIZE, "date_from": "", "date_to": ""})
     is_valid = f"""user_id IS NOT NULL AND page >= 1 AND page_size BETWEEN 1 AND {MAX_PAGE_SIZE}
-        AND (earliest IS NOT NULL OR coalesce(date_from, '') = '')
-        AND (latest IS NOT NULL OR coalesce(date_to, '') = '')"""
-    numbered, spans = _locate(payments, parsed.where(is_valid).drop("date_from", "date_to"))
-    pages = spans.selectExpr(
-        "lookup_id",
-        "user_id",
+        AND (earliest IS NOT NULL OR date_from = '') AND (latest IS NOT NULL OR date_to = '')"""
+    numbered, located = _number_together(payments, parsed.where(is_valid))
+
+    # Joining block by block lets a page meet fewer than two blocks of rows that are not on it.
+    pages = located.selectExpr(
+        "*",
         "if(user_rows > 0, 'ok', 'not_found') AS outcome",
-        "first_row + (page - 1) * page_size AS first_row",
-        "least(last_row, first_row + page * page_size - 1) AS last_row",
-    )
+        "newer_rows + (page - 1L) * page_size + 1 AS first_row",
+        "newer_rows + bigint(page) * page_size AS last_row",
+    ).selectExpr("*", f"explode(sequence(first_row div {_BLOCK_ROWS}, last_row div {_BLOCK_ROWS})) AS block")
+    is_on_page = f"""user_id = owner AND block = row_no div {_BLOCK_ROWS}
+        AND row_no >= first_row AND row_no <= last_row AND (earliest IS NULL OR timestamp >= earliest)"""
     entry = f"struct(row_no, struct({', '.join(HISTORY_FIELDS)}) AS payment)"
     page = f"sort_array(collect_list({entry}) FILTER (WHERE row_no IS NOT NULL)).payment"
     answered = (
-        _fetch(numbered, pages, "left")
+        pages.join(numbered, F.expr(is_on_page), "left")
         .groupBy("lookup_id", "outcome")
         .agg(*named(payments=f"if(outcome = 'ok', {page}, NULL)"))
     )
@@ -88,42 +101,30 @@ def find_history_pages(payments: DataFrame, requests: DataFrame) -> DataFrame:
     return answered.unionByName(refused, allowMissingColumns=True)
 
 
-def _locate(payments: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number each user's payments from the newest, and turn each request's time range into a span of those numbers.
+def _with_bounds(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("*", f"{parse_bound('date_from')} AS earliest", f"{parse_bound('date_to')} AS latest")
+
 
-    Joining on the user and filtering by time would pair every request for a busy user with all of that user's
-    payments. Instead, the two ends of each range are sorted in among the payments as rows of no weight, where the
-    running count tells how many payments come before them. A null ``earliest`` or ``latest`` is an open end.
+def _number_together(payments: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number each user's payments from the newest, and find where among those numbers each request's range begins.
 
-    Returns the payments with their ``row_no``, and the requests with ``first_row``, ``last_row`` and ``user_rows``.
+    A request is sorted in among its user's payments as a row of no weight, just before those at its ``latest`` time (or
+    before all, without one). The running count there is the number of newer payments. So each history is sorted once,
+    however many requests ask for it.
+
+    Returns the payments with ``owner`` and ``row_no``, and the requests with ``newer_rows`` and ``user_rows``.
     """
-    history = narrow_to(payments, asked, "user_id").selectExpr("user_id", *HISTORY_FIELDS, "0 AS edge")
-    # At equal times a range opens (-1) before the payments (0) and closes (1) after them. Nulls sort first.
-    ends = asked.selectExpr("user_id", "struct(*) AS request", "stack(2, -1, latest, 1, earliest) AS (edge, timestamp)")
+    history = narrow_to(payments, asked, "user_id").select("user_id", *HISTORY_FIELDS)
+    request = "struct(lookup_id, page, page_size, earliest) AS request"
     merged = running_count(
-        history.unionByName(ends, allowMissingColumns=True),
+        history.unionByName(asked.selectExpr("user_id", "latest AS timestamp", request), allowMissingColumns=True),
         ["user_id"],
-        [age("timestamp"), "edge", "transaction_id", "request.lookup_id"],
-        weight="int(edge = 0)",
+        [*NEWEST_FIRST, "request.lookup_id"],
+        weight="int(request IS NULL)",
     )
-    numbered = merged.where("edge = 0").selectExpr("user_id AS owner", "rows_through AS row_no", *HISTORY_FIELDS)
-    spans = (
-        merged.where("edge != 0")
-        .select("request.*", "edge", "rows_through", "group_rows")
-        .groupBy(*asked.columns)
-        .agg(
-            *named(
-                first_row="max(if(edge = -1, rows_through, 0)) + 1",
-                last_row="max(CASE WHEN earliest IS NULL THEN group_rows WHEN edge = 1 THEN rows_through END)",
-                user_rows="max(group_rows)",
-            )
-        )
+    return (
+        merged.where("request IS NULL").selectExpr("user_id AS owner", "rows_through AS row_no", *HISTORY_FIELDS),
+        merged.where("request IS NOT NULL").selectExpr(
+            "user_id", "request.*", "rows_through AS newer_rows", "group_rows AS user_rows"
+        ),
     )
-    return numbered, spans
-
-
-def _fetch(numbered: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Join each span with its payments block by block, so that it meets fewer than two blocks of other rows."""
-    blocks = f"if(first_row <= last_row, sequence(first_row div {_BLOCK_ROWS}, last_row div {_BLOCK_ROWS}), NULL)"
-    in_span = f"user_id = owner AND block = row_no div {_BLOCK_ROWS} AND row_no >= first_row AND row_no <= last_row"
-    return spans.selectExpr("*", f"explode_outer({blocks}) AS block").join(numbered, F.expr(in_span), how)

@@ -42,8 +42,7 @@ def running_count(
         return rows.selectExpr("*", *_counts_within(keys, order, weight))
 
     is_hot = hot.match(keys)
-    slice_number = _slice_number(rows.where(is_hot), [*keys, *order], hot.rows)
-    sliced = rows.selectExpr("*", f"struct({', '.join(keys)}) AS _key", f"if({is_hot}, {slice_number}, -1) AS _slice")
+    sliced = _with_slices(rows, [*keys, *order], is_hot, hot.rows).selectExpr("*", f"struct({', '.join(keys)}) AS _key")
     # One row per slice of a hot key: a small multiple of the shuffle partitions, whatever the size of the data.
     offsets = (
         sliced.where(is_hot)
@@ -84,20 +83,23 @@ def _counts_within(keys: Sequence[str], order: Sequence[str], weight: str) -> li
     ]
 
 
-def _slice_number(rows: DataFrame, order: Sequence[str], row_count: int) -> str:
-    """An expression that never decreases along ``order`` and takes each of its values on a small share of the rows.
+def _with_slices(rows: DataFrame, order: Sequence[str], is_hot: str, hot_rows: int) -> DataFrame:
+    """Add ``_slice``, which among the hot rows never decreases along ``order`` and has many values of similar size.
 
-    It is a binary search among cut points drawn from the rows themselves, so bursts get more slices than quiet
-    stretches. The cut points only balance the work: any choice of them gives the same numbering.
+    It comes from a binary search among cut points drawn from the rows themselves, so bursts get more slices than quiet
+    stretches. The cut points only balance the work: any choice of them gives the same numbering. Unlike those of
+    ``repartitionByRange`` they are fixed in the plan, so every pass over the rows agrees on them.
     """
     slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK
+    most_cuts = 2 * slices - 1
     place = f"struct({', '.join(f'{value} AS _{index}' for index, value in enumerate(order))})"
-    drawn = rows.selectExpr(f"{place} AS place").where(
-        f"shiftrightunsigned(xxhash64(place), 1) / pow(2, 63) < {literal(slices / row_count)}"
-    )
-    most = 2 * slices
-    (cuts,) = drawn.distinct().limit(most).selectExpr("to_json(sort_array(collect_list(place)))").first()
+    drawn = rows.where(is_hot).sample(min(1.0, slices / hot_rows), seed=0).selectExpr(f"{place} AS place")
+    (cuts,) = drawn.distinct().limit(most_cuts).selectExpr("to_json(sort_array(collect_list(place)))").first()
     points = f"from_json({literal(cuts)}, 'array<{drawn.schema['place'].dataType.simpleString()}>')"
-    strides = ", ".join(str(1 << power) for power in reversed(range(most.bit_length())))
-    return f"""aggregate(array({strides}), 0,
-        (passed, stride) -> if(get({points}, passed + stride - 1) <= {place}, passed + stride, passed))"""
+
+    # One projection per step of the search keeps it in generated code, which a higher-order function would leave.
+    searching = rows.selectExpr("*", f"if({is_hot}, {place}, NULL) AS _place", "0 AS _slice")
+    for power in reversed(range(most_cuts.bit_length())):
+        is_beyond = f"_place >= get({points}, _slice + {2**power - 1})"
+        searching = searching.withColumn("_slice", F.expr(f"_slice + if({is_beyond}, {2**power}, 0)"))
+    return searching.drop("_place")

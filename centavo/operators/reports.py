@@ -54,6 +54,8 @@ def recent_large_transactions(
     return (
         payments.where(f"amount > {literal(above)} AND {one_of('country_code', countries)}")
         .where(F.col("timestamp") >= days_before_latest(payments, window_days))
+        # A sort samples its input first. Setting the matches aside spares the table a second scan for that.
+        .hint("rebalance")
         .orderBy("timestamp", "transaction_id")
     )
 

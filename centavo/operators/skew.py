@@ -10,9 +10,11 @@ from centavo.functions.sql import named, one_of
 from centavo.session import shuffle_partitions
 
 # Session setting: a key with at most this many rows is never worth splitting.
-HOT_KEY_ROWS = "centavo.hotKeyRows"
+HOT_KEY_ROWS = "spark.centavo.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+# Enough to tell the size of a key at that floor to within a few percent.
+_SAMPLED_ROWS_AT_FLOOR = 500
 # The size of the filter in ``narrow_to``, in 64-bit words.
 _FILTER_WORDS = 1 << 20
 
@@ -44,20 +46,23 @@ def hot_key_floor(spark: SparkSession) -> int:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys with more rows than a fair share of a shuffle, reading the key columns only.
 
-    There are fewer such keys than shuffle partitions, which bounds what is collected.
+    There are fewer such keys than shuffle partitions, which bounds what is collected. Their sizes are estimated from a
+    sample; they decide how work is divided and never what comes out.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks, floor = shuffle_partitions(rows.sparkSession), hot_key_floor(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_AT_FLOOR / floor)
     largest = (
         rows.selectExpr(f"{_key_hash(keys)} AS key")
+        .sample(fraction, seed=0)
         .rollup("key")
         .count()
-        .where(f"count > {hot_key_floor(rows.sparkSession)}")
+        .where(f"count > {floor * fraction}")
         .orderBy(F.desc("count"))
         .take(tasks + 1)
     )
     all_rows = max((size for _, size in largest), default=0)
     hot = {key: size for key, size in largest if key is not None and size * tasks > all_rows}
-    return HotKeys(tuple(hot), sum(hot.values()))
+    return HotKeys(tuple(hot), round(sum(hot.values()) / fraction))
 
 
 def spread_join(
@@ -76,14 +81,14 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Discard, during the scan, most rows whose key is not in ``wanted``; follow it with an exact join.
 
     This spares a huge table its shuffle when it meets a modest batch. What is broadcast is a Bloom filter of at most
     ``_FILTER_WORDS`` rows, however large ``wanted`` is. It is sharp up to some ten million keys and lets more rows
     through beyond that, but it never discards a match.
     """
-    digest = f"xxhash64(cast({key} AS {rows.schema[key].dataType.simpleString()}))"
+    digest = _key_hash([f"cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys])
     word = f"({digest} & {_FILTER_WORDS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in (40, 46, 52))
     words = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
