@@ -5,11 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from centavo.jobs.live_table import read_payments
 from centavo.operators import reports
 from centavo.operators.comparison import compare_columns
 from centavo.session import run_together
 from centavo.sources import files
-from centavo.sources.formats import read_files, write_and_read
+from centavo.sources.formats import write_and_read
 from centavo.sources.tables import local_table
 
 # Per report: its key, and the question put another way, in SQL that shares no expression with the report.
@@ -69,13 +70,12 @@ _SUMMARY = "report string, row_count bigint, equivalent boolean, differing_colum
 
 
 def run_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Store each report over the Parquet payments at ``source`` in its own folder under ``output``.
+    """Store each report over the payments at ``source`` in its own folder under ``output``.
 
     Returns, and saves as ``summary.json``, each stored report's row count, whether it is equivalent to its second
     answer, and the columns in which it is not.
     """
-    files.require(spark, source, "payments table")
-    payments = read_files(spark, source, "parquet")
+    payments = read_payments(spark, source)
     runs = [functools.partial(_store_and_check, report, payments, output) for report in SECOND_ANSWERS]
     summary = run_together(spark, runs)
     files.create_json(spark, f"{output}/summary.json", summary)

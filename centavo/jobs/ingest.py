@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from centavo.functions.sql import named
 from centavo.jobs import live_table
 from centavo.operators import intake
-from centavo.operators.cleaning import quarantine_entries, valid_rows
+from centavo.operators.cleaning import valid_rows
 from centavo.schema import FIELDS, PAYMENT, ddl
 from centavo.session import run_together
 from centavo.sources import uploads
 from centavo.sources.store import Part, Store, new_run_id
 from centavo.sources.workspace import scratch
 
-# Ingested rows keep their origin in the table's files. Read the table with this schema to see it.
-TRACED_PAYMENT = f"{PAYMENT}, channel string, batch_id bigint, row_id bigint, received_at timestamp_ntz"
-
-_QUARANTINE_ENTRY = f"row_id bigint, batch_id bigint, day date, {PAYMENT}, rejection_type string, rejection_reason string"
+_QUARANTINE_ENTRY = (
+    f"channel string, batch_id bigint, row_id bigint, file_name string, {PAYMENT},"
+    " rejection_type string, rejection_reason string, day date"
+)
 _REPORT = (
     "run_id string, channel string, batch_id bigint, file_name string, verdict string, received_at timestamp_ntz,"
     f" received bigint, {ddl(dict.fromkeys(intake.COUNTS, 'bigint'))}, rejections map<string, bigint>"
@@ -46,7 +46,8 @@ class Destination:
     @classmethod
     def under(cls, folder: str, *, outcomes: bool = False) -> "Destination":
         """All of them side by side in one folder."""
-        return cls(f"{folder}/table", f"{folder}/quarantine", f"{folder}/reports", f"{folder}/outcomes" if outcomes else None)
+        per_row = f"{folder}/outcomes" if outcomes else None
+        return cls(f"{folder}/table", f"{folder}/quarantine", f"{folder}/reports", per_row)
 
 
 def open_quarantine(spark: SparkSession, path: str) -> Store:
@@ -87,11 +88,11 @@ class IngestRun:
             quarantined, inserted = run_together(
                 self._spark,
                 [
-                    lambda: self._quarantine.append(quarantine_entries(staged), self._run_id),
+                    lambda: self._quarantine.append(intake.quarantine_entries(staged), self._run_id),
                     lambda: self._table.write(intake.new_rows(offered, self._table.read(), order), self._run_id),
                 ],
             )
-            settled = intake.settle(staged, self._table.read([inserted], TRACED_PAYMENT))
+            settled = intake.settle(staged, self._table.read([inserted], live_table.TRACED_PAYMENT))
             written = [(self._table, inserted)]
             if self._outcomes:
                 written.append((self._outcomes, self._outcomes.write(intake.row_outcomes(settled), self._run_id)))

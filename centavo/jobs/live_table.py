@@ -14,6 +14,9 @@ from centavo.sources.formats import read_files
 from centavo.sources.store import Part, Store
 from centavo.sources.workspace import scratch
 
+# Ingested rows keep their origin in the table's files. Read the table with this schema to see it.
+TRACED_PAYMENT = f"{PAYMENT}, channel string, batch_id bigint, row_id bigint, received_at timestamp_ntz"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -51,6 +54,13 @@ def open_table(spark: SparkSession, path: str) -> Store:
     return table
 
 
+def read_payments(spark: SparkSession, path: str) -> DataFrame:
+    """The payments at ``path``, be that a live table or plain Parquet."""
+    files.require(spark, path, "payments table")
+    table = Store(spark, path, PAYMENT)
+    return table.read() if table.exists else read_files(spark, path, "parquet")
+
+
 def load(table: Store, valid: DataFrame, order: Sequence[str] = ROW_ORDER, run_id: str | None = None) -> Load:
     """Insert, all or none, the first row by ``order`` of each id that the table lacks. Stored rows never change."""
     stored = table.read()
@@ -65,6 +75,11 @@ def apply_edits(table: Store, edits: DataFrame, run_id: str | None = None) -> Pa
     return table.replace(backoffice.apply_edits(table.read(), edits), run_id)
 
 
+def compact(table: Store) -> Part:
+    """Rewrite the small files of many loads as well-sized ones. The rows stay the same."""
+    return table.replace(table.read(schema=TRACED_PAYMENT).hint("rebalance"))
+
+
 def control_totals(table: Store) -> dict[str, int | float]:
     """The table's ``rows_in_table`` and ``total_amount``, read from its files."""
     figures = table.read().selectExpr("count(*) AS rows_in_table", f"coalesce({money.total()}, 0) AS total_amount")

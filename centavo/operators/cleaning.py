@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from centavo.functions.parsing import parse_amount, parse_id, parse_timestamp, strip
 from centavo.functions.rules import BUSINESS_RULES, Rule
 from centavo.functions.sql import literal, names_where
-from centavo.functions.times import day_of
 from centavo.schema import FIELDS
 
 # For each field that is not text: how it is read, and what it should have been.
@@ -89,10 +88,3 @@ def clean(raw: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES) -> DataFrame:
 def valid_rows(judged: DataFrame) -> DataFrame:
     """The rows that may be offered to the live table."""
     return judged.where("outcome = 'valid'")
-
-
-def quarantine_entries(judged: DataFrame) -> DataFrame:
-    """The rejected rows as the quarantine keeps them: with their origin, day of receipt and reason."""
-    return judged.where("outcome = 'rejected'").selectExpr(
-        "row_id", "batch_id", f"{day_of('received_at')} AS day", *FIELDS, "rejection_type", "rejection_reason"
-    )

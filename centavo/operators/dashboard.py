@@ -21,6 +21,8 @@ def scoped_totals(payments: DataFrame) -> DataFrame:
     scopes = "stack(3, 'all', 'all', 'country', country_code, 'category', category) AS (scope, scope_value)"
     return (
         cells.selectExpr(scopes, "payments", "amount")
+        # Gives even an empty table its overall row.
+        .union(payments.sparkSession.sql("VALUES ('all', 'all', 0, NULL)"))
         .groupBy("scope", "scope_value")
         .agg(*named(total_transactions="sum(payments)", total_amount=money.total()))
         .selectExpr("*", f"{money.average('total_amount', 'total_transactions')} AS avg_amount")
@@ -39,7 +41,7 @@ def summary(payments: DataFrame) -> DataFrame:
         return f"sort_array({entries}).entry"
 
     return scoped_totals(payments).selectExpr(
-        f"coalesce({overall('total_transactions')}, 0) AS total_transactions",
+        f"{overall('total_transactions')} AS total_transactions",
         f"{overall('total_amount')} AS total_amount",
         f"{overall('avg_amount')} AS avg_amount",
         f"{breakdown('country', 'country_code', 'total_amount')} AS by_country",

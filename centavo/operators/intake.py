@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from centavo.functions import money
 from centavo.functions.rules import BUSINESS_RULES, STRICT_RULES, Rule
 from centavo.functions.sql import literal, named, names_where
+from centavo.functions.times import day_of
 from centavo.operators import admission, csv_uploads, json_batches
 from centavo.operators.cleaning import clean
 from centavo.operators.skew import first_per_key, narrow_to, spread_join
@@ -77,6 +78,13 @@ def _intake(
     )
 
 
+def quarantine_entries(intake: DataFrame) -> DataFrame:
+    """The rejected rows as the quarantine keeps them: with their origin, reason and day of receipt."""
+    return intake.where("outcome = 'rejected'").selectExpr(
+        *ORIGIN, "file_name", *FIELDS, "rejection_type", "rejection_reason", f"{day_of('received_at')} AS day"
+    )
+
+
 def new_rows(offered: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Of the offered rows, the first by ``order`` for each id that is not stored yet.
 

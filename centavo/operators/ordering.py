@@ -64,8 +64,7 @@ def running_count(
 
 def paginate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], page_size: int) -> DataFrame:
     """Add each row's ``page`` and ``position`` on it, both from 1, and the ``total_count`` of its key."""
-    if not 1 <= page_size <= MAX_PAGE_SIZE:
-        raise ValueError(f"page_size must be from 1 to {MAX_PAGE_SIZE}, not {page_size}")
+    check_page_size(page_size)
     return running_count(rows, keys, order).selectExpr(
         *rows.columns,
         f"(rows_through - 1) div {page_size:d} + 1 AS page",
@@ -74,6 +73,12 @@ def paginate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], page_si
     )
 
 
+def check_page_size(page_size: int) -> None:
+    """Refuse a page size that the service does not offer."""
+    if not 1 <= page_size <= MAX_PAGE_SIZE:
+        raise ValueError(f"page_size must be from 1 to {MAX_PAGE_SIZE}, not {page_size}")
+
+
 def _counts_within(keys: Sequence[str], order: Sequence[str], weight: str) -> list[str]:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     frame = f"{partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"

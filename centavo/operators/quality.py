@@ -70,6 +70,12 @@ def rejection_profile(judged: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_batch(judged: DataFrame) -> DataFrame:
+    """How many rows of each batch were rejected under each type: what its sender has to fix."""
+    rejected = judged.where("outcome = 'rejected'")
+    return rejected.groupBy("batch_id", "rejection_type").agg(*named(rejected_rows="count(*)"))
+
+
 def rule_audit(extracted: DataFrame, rules: Sequence[Rule] = STRICT_RULES) -> DataFrame:
     """Test every rule on its own: how many extracted rows break it, and how many break nothing else.
 

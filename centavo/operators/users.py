@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from centavo.functions import money
 from centavo.functions.sql import literal, named
-from centavo.operators.ordering import NEWEST_FIRST, paginate
+from centavo.operators.ordering import NEWEST_FIRST, check_page_size, paginate
 from centavo.operators.reports import days_before_latest
 from centavo.operators.skew import top_per_key
 
@@ -69,3 +69,23 @@ def history_pages(payments: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> Da
     """Every payment with its page and position in its user's history, newest first."""
     pages = paginate(payments, ["user_id"], NEWEST_FIRST, page_size)
     return pages.select("transaction_id", "user_id", "page", "position", "total_count", *HISTORY_FIELDS[1:])
+
+
+def history_page(
+    payments: DataFrame,
+    user_id: int,
+    page: int = 1,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    earliest: datetime | None = None,
+    latest: datetime | None = None,
+) -> DataFrame:
+    """One page of one user's history within optional, inclusive bounds; empty past the end.
+
+    For many such requests at once, see ``lookups.find_history_pages``.
+    """
+    check_page_size(page_size)
+    if page < 1:
+        raise ValueError(f"pages count from 1, got {page}")
+    bounds = (f"timestamp {sign} {literal(bound)}" for sign, bound in ((">=", earliest), ("<=", latest)) if bound)
+    theirs = payments.where(" AND ".join([f"user_id = {user_id:d}", *bounds])).select(*HISTORY_FIELDS)
+    return theirs.orderBy(F.desc("timestamp"), "transaction_id").offset((page - 1) * page_size).limit(page_size)

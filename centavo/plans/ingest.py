@@ -47,10 +47,10 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejected staged rows, and read the quarantine back."""
-    entries = cleaning.quarantine_entries(cleaning.clean(read_table(spark, data_dir, "raw_rows")))
+    entries = intake.quarantine_entries(intake.from_staged_rows(read_table(spark, data_dir, "raw_rows")))
     quarantine = ingest.open_quarantine(spark, new_folder(spark, "quarantine"))
     quarantine.append(entries)
-    return quarantine.read().select(*entries.columns)
+    return quarantine.read().select("row_id", "batch_id", "day", *FIELDS, "rejection_type", "rejection_reason")
 
 
 def idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,5 +122,5 @@ def ingest_restart_replay(spark: SparkSession, data_dir: str, split_at: datetime
     for run_id in ("late", "early", "late"):
         ingest.ingest(runs[run_id], destination, run_id, intake.ROW_ORDER)
 
-    loaded = live_table.open_table(spark, destination.table).read(schema=ingest.TRACED_PAYMENT)
+    loaded = live_table.open_table(spark, destination.table).read(schema=live_table.TRACED_PAYMENT)
     return monitoring.daily_intake(raw, loaded, ingest.open_quarantine(spark, destination.quarantine).read())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.models import volume
-from centavo.operators import cleaning, comparison, monitoring, quality
+from centavo.operators import cleaning, comparison, intake, monitoring, quality
 from centavo.schema import KEY
 from centavo.sources.tables import read_history, read_table
 
@@ -43,6 +43,12 @@ def rejection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejection_profile(cleaning.clean(read_table(spark, data_dir, "raw_rows")))
 
 
+def csv_upload_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run over the CSV uploads: each file's rejected rows by type, with nothing loaded."""
+    judged = intake.from_csv_uploads(read_table(spark, data_dir, "csv_uploads"))
+    return quality.rejections_by_batch(judged).withColumnRenamed("batch_id", "upload_id")
+
+
 def strict_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows each rule would reject on its own, the stricter optional rules included."""
     return quality.rule_audit(cleaning.extract(read_table(spark, data_dir, "raw_rows")))

@@ -1,11 +1,2 @@
-WITH attempts AS (
-    SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) AS pause
-    FROM (SELECT DISTINCT user_id, transaction_id, timestamp FROM txn_feed)
-    WHERE COLUMNS(*) IS NOT NULL
-)
-SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS attempts
-FROM (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY timestamp) AS session
-    FROM attempts
-)
-GROUP BY user_id, session
+WITH attempts AS (FROM (SELECT DISTINCT user_id, transaction_id, timestamp FROM txn_feed) WHERE COLUMNS(*) IS NOT NULL)
+FROM @sessions

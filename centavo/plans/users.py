@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.functions.sql import literal
-from centavo.operators import lookups, users
+from centavo.operators import lookups, sessions, users
 from centavo.sources.tables import read_history, read_table
 
 
@@ -37,6 +37,11 @@ def user_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.history_pages(read_history(spark, data_dir))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's stored payments in sessions, split at pauses of over 30 minutes."""
+    return sessions.user_sessions(read_history(spark, data_dir))
+
+
 def transaction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to all requests for one payment by its id."""
     return lookups.find_transactions(read_history(spark, data_dir), _requests(spark, data_dir, "transaction"))

@@ -75,8 +75,9 @@ class Store:
         folders = [self._location(part) for part in (self.parts if parts is None else parts) if part.rows != 0]
         if not folders:
             return local_table(self.spark, [], schema)
-        options = {"basePath": self.path} if self._partition_by else {}
-        return read_files(self.spark, folders, self._format_name, schema=schema, **options)
+        if self._partition_by:
+            return read_files(self.spark, folders, self._format_name, schema=schema, basePath=self.path).drop("part")
+        return read_files(self.spark, folders, self._format_name, schema=schema)
 
     def write(self, rows: DataFrame, run_id: str) -> Part:
         """Write a run's rows without making them visible. A run that has committed before is not written again."""
@@ -118,6 +119,11 @@ class Store:
         location = files.absolute(self.spark, path)
         return self.commit(Part(f"adopt {location}", location, None))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and interrupted writes. They can be cleared away while no job uses the store."""
+        written = {name for name in files.names_in(self.spark, self.path) if name.startswith("part=")}
+        return sorted(f"{self.path}/{name}" for name in written - {part.folder for part in self.parts})
+
     def _location(self, part: Part) -> str:
         return f"{self.path}/{part.folder}" if part.folder.startswith("part=") else part.folder
 

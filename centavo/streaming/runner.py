@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from centavo.functions.sql import named
+from centavo.session import unless_set
 from centavo.sources import files
 from centavo.sources.store import Part, Store
 
@@ -14,6 +15,14 @@ from centavo.sources.store import Part, Store
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# Spark's default keeps all state on the executors' heaps, which a key per transaction would outgrow.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_run(
     stream: DataFrame, handle: Callable[[DataFrame, str], object], checkpoint: str, trigger: Trigger
@@ -29,7 +38,9 @@ def for_each_run(
         handle(batch, f"{query_id}-{batch_no}")
 
     writer = stream.writeStream.foreachBatch(deliver).outputMode("update").trigger(**trigger)
-    return writer.option("checkpointLocation", str(checkpoint)).start()
+    # A query copies the session's settings as it starts.
+    with unless_set(stream.sparkSession, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
