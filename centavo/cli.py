@@ -87,7 +87,7 @@ def _watch_uploads(spark: SparkSession, args: Arguments) -> None:
 
 def _load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """load a trusted CSV export into a fresh table and reconcile the row counts"""
-    return bulk_load.load_csv(spark, args.source, args.table, args.history, line_breaks=not args.single_line)
+    return bulk_load.load_csv(spark, args.source, args.table, args.history)
 
 
 def _load_parquet(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -152,7 +152,6 @@ def _parser() -> argparse.ArgumentParser:
 
     load_csv = command("load-csv", _load_csv, "source", "table")
     load_csv.add_argument("--history", required=True, help="the folder that keeps the result of every load")
-    load_csv.add_argument("--single-line", action="store_true", help="no value holds a line break; splits large files")
 
     load_parquet = command("load-parquet", _load_parquet, "source", "table")
     load_parquet.add_argument("--clear", action="store_true", help="drop the table's rows first")

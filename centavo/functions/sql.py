@@ -46,6 +46,15 @@ def rate_exceeds(part: str, whole: str, factor: int, usual_part: str, usual_whol
     )
 
 
+def computed_once(**expressions: str) -> str:
+    """A select item that adds the named columns, each computed once per row whatever is filtered on later.
+
+    Catalyst pushes a filter through a projection by copying the projection's expressions into it, which repeats costly
+    parsing. It does not do that through a generator, so this is one that gives a single row.
+    """
+    return f"stack(1, {', '.join(expressions.values())}) AS ({', '.join(expressions)})"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``agg`` or ``groupBy``, each named after its keyword."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

@@ -13,26 +13,36 @@ from centavo.operators.skew import first_per_key
 from centavo.schema import DETAILS, KEY, MIRRORED_PAYMENT, PAYMENT
 from centavo.session import run_together
 from centavo.sources import files
-from centavo.sources.formats import read_files
+from centavo.sources.formats import read_files, read_large_csv
 from centavo.sources.store import Store, new_run_id
 from centavo.sources.tables import local_table
 
+_CSV_LOAD = (
+    "run_id string, source string, csv_rows bigint, processed_rows bigint, table_rows bigint, integrity_ok boolean,"
+    " unique_users bigint, unique_merchants bigint, unique_countries bigint,"
+    " earliest_ts timestamp_ntz, latest_ts timestamp_ntz, total_amount double, avg_amount double,"
+    " completed_count bigint, failed_count bigint, pending_count bigint"
+)
 _PARQUET_LOAD = (
     "mode string, rows_in_source bigint, deleted bigint, inserted bigint, skipped bigint,"
     " rows_in_table bigint, total_amount double"
 )
 
 
-def load_csv(spark: SparkSession, source: str, target: str, history: str, *, line_breaks: bool = True) -> DataFrame:
+def open_load_history(spark: SparkSession, path: str) -> Store:
+    """The result of every CSV load, as JSON lines."""
+    return Store(spark, path, _CSV_LOAD, "jsonl")
+
+
+def load_csv(spark: SparkSession, source: str, target: str, history: str) -> DataFrame:
     """Make a CSV export the whole content of the table at ``target``, and add the result to a ``history`` of loads.
 
     The result is one row: the records in the files, those offered to the table and those read back from it,
     ``integrity_ok`` if the three agree, and the table's ingestion summary. Repeated ids are stored once, which shows
-    as a disagreement but is no failure. Say ``line_breaks=False`` if no value holds one, so that a single large file
-    can be read in parallel.
+    as a disagreement but is no failure.
     """
     files.require(spark, source, "CSV export")
-    records = read_files(spark, source, "csv", multiLine=str(line_breaks))
+    records = read_large_csv(spark, source)
     table, run_id, offered = Store(spark, target, PAYMENT), new_run_id(), Observation()
     # Copies are added up after the shuffle, where a repeated map stage cannot count them twice.
     unique = (
@@ -52,7 +62,7 @@ def load_csv(spark: SparkSession, source: str, target: str, history: str, *, lin
         f"total_rows = {csv_rows} AND total_rows = {processed_rows} AS integrity_ok",
         "* EXCEPT (total_rows)",
     )
-    loads = Store(spark, history, result.schema.toDDL(), "jsonl")
+    loads = open_load_history(spark, history)
     return loads.read([loads.append(result, run_id)])
 
 
@@ -68,7 +78,8 @@ def load_parquet(spark: SparkSession, source: str, target: str, *, clear: bool =
     the table is never seen empty.
     """
     files.require(spark, source, "snapshot")
-    snapshot = with_text_time(read_files(spark, source, "parquet")).withColumn("amount", F.expr(money.to_cent("amount")))
+    snapshot = with_text_time(read_files(spark, source, "parquet"))
+    snapshot = snapshot.withColumn("amount", F.expr(money.to_cent("amount")))
     table = open_mirror(spark, target)
     if clear:
         deleted = table.read().count()

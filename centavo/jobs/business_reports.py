@@ -18,7 +18,8 @@ SECOND_ANSWERS = {
     reports.country_counts: (["country_code"], "SELECT country_code, sum(1) AS total FROM {payments} GROUP BY ALL"),
     reports.category_amount_stats: (
         ["category"],
-        """SELECT category, sum(amount) / count(*) AS avg_amount, -max(-amount) AS min_amount, -min(-amount) AS max_amount
+        """SELECT category, sum(amount) / count(*) AS avg_amount,
+            -max(-amount) AS min_amount, -min(-amount) AS max_amount
         FROM {payments} GROUP BY ALL""",
     ),
     reports.top_users_by_amount: (

@@ -4,7 +4,7 @@ One run takes in any number of batches at once. Its identity is its ``run_id``:
 by starting it again with the same id and input, and repeating a finished run only returns its reports.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -83,7 +83,8 @@ class IngestRun:
             return
         with scratch(self._spark, "ingest") as keep:
             # Parsing is the costly step, so it is done once; everything after it reads just the columns it needs.
-            staged = keep(rows)
+            parsed = Observation()
+            staged = keep(rows.observe(parsed, *named(rows="count(row_id)")))
             offered = valid_rows(staged).select(*FIELDS, *intake.ORIGIN, "received_at")
             quarantined, inserted = run_together(
                 self._spark,
@@ -96,8 +97,9 @@ class IngestRun:
             written = [(self._table, inserted)]
             if self._outcomes:
                 written.append((self._outcomes, self._outcomes.write(intake.row_outcomes(settled), self._run_id)))
+            rows_written = {"rows_in": parsed.get["rows"], "rejected": quarantined.rows, "inserted": inserted.rows}
             # The reports come last: once they are published, the run is over.
-            self._unpublished = [*written, (self._reports, self._write_reports(settled, inserted, quarantined))]
+            self._unpublished = [*written, (self._reports, self._write_reports(settled, rows_written))]
 
     def publish(self) -> DataFrame:
         """Commit what was prepared, and return the run's reports."""
@@ -105,10 +107,11 @@ class IngestRun:
             store.commit(part)
         return self._reports.read([self._reports.part_of(self._run_id)])
 
-    def _write_reports(self, settled: DataFrame, inserted: Part, quarantined: Part) -> Part:
+    def _write_reports(self, settled: DataFrame, rows_written: Mapping[str, int]) -> Part:
+        """Write the reports, checking the laws in each of them and their sums against what the run really wrote."""
         checks = {law: f"count_if(NOT ({law})) = 0" for law in intake.COUNT_LAWS}
-        checks["inserted = rows written to the table"] = f"coalesce(sum(inserted), 0) = {inserted.rows}"
-        checks["rejected = rows written to the quarantine"] = f"coalesce(sum(rejected), 0) = {quarantined.rows}"
+        for count, rows in rows_written.items():
+            checks[f"{count} adds up to the {rows} rows written"] = f"coalesce(sum({count}), 0) = {rows}"
         results = Observation()
         reports = intake.batch_reports(settled, self._run_id).observe(results, *named(**checks))
         part = self._reports.write(reports, self._run_id)

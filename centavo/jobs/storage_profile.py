@@ -36,12 +36,12 @@ def profile_formats(payments: DataFrame, output: str, formats: Sequence[str] = t
 
 def category_totals(spark: SparkSession, copies: Mapping[str, str]) -> DataFrame:
     """Rows and money per category in each copy, given as format name and path, reading only those two columns."""
-    figures = named(row_count="count(*)", total_amount=money.total())
-    totals = (
-        read_files(spark, path, name, ["amount", "category"]).groupBy(*named(format=literal(name)), "category").agg(*figures)
+    labelled = (
+        read_files(spark, path, name, ["amount", "category"]).selectExpr("*", f"{literal(name)} AS format")
         for name, path in copies.items()
     )
-    return functools.reduce(DataFrame.union, totals)
+    figures = named(row_count="count(*)", total_amount=money.total())
+    return functools.reduce(DataFrame.union, labelled).groupBy("format", "category").agg(*figures)
 
 
 def _measure(payments: DataFrame, folder: str, format_name: str) -> dict:

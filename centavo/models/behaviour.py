@@ -7,7 +7,7 @@ from a few imaginary payments that look like the population's, so a thin history
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from centavo.functions.sql import literal, named
 from centavo.operators.ordering import running_count
@@ -33,38 +33,44 @@ def score_recent_payments(payments: DataFrame, now: datetime, window_days: int =
     is_recent = f"timestamp >= {literal(now - timedelta(days=window_days))}"
     earlier, recent = payments.where(f"NOT {is_recent}"), payments.where(is_recent)
 
-    habits = named(
-        earlier_count="count(*)",
-        log_sum=f"sum({_LOG_AMOUNT})",
-        log_squares=f"sum(pow({_LOG_AMOUNT}, 2))",
-        **{
-            f"{habit}_counts": f"array({', '.join(f'count_if({level} = {index})' for index in range(size))})"
-            for habit, (size, level) in _HABITS.items()
-        },
-    )
-    everyone = earlier.agg(*habits).first().asDict()
-    visited = earlier.select("user_id", "merchant_id").dropna().distinct().selectExpr("*", "true AS is_known_merchant")
-    merchants = visited.groupBy("user_id").agg(*named(merchants="count(*)"))
-    profiles = earlier.groupBy("user_id").agg(*habits).join(merchants, "user_id")
-
-    with_visits = spread_join(recent, visited, ["user_id", "merchant_id"], "left")
-    with_profile = spread_join(with_visits, profiles, ["user_id"], "left", find_hot_keys(recent, ["user_id"]))
+    everyone = earlier.agg(*_habit_figures()).first().asDict()
     signals = {
         "amount": _amount_signal(everyone),
         **{habit: _habit_signal(habit, everyone) for habit in _HABITS},
         # A new merchant is surprising to the degree that the user tends to return to known ones.
         "merchant": "if(is_known_merchant, 0, ln((earlier_count + 1) / (merchants + 1)))",
     }
-    strongest = f"greatest({', '.join(f'struct({name}_score AS score, {literal(name)} AS name)' for name in SIGNALS)})"
+    total = " + ".join(f"{name}_score" for name in SIGNALS)
+    labelled = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in SIGNALS)
     scored = (
-        with_profile.fillna(0, ["earlier_count", "log_sum", "log_squares", "merchants"])
+        _with_habits(recent, earlier)
         .selectExpr(*FIELDS, "earlier_count", *(f"round({signals[name]}, 6) AS {name}_score" for name in SIGNALS))
-        .selectExpr("*", f"{' + '.join(f'{name}_score' for name in SIGNALS)} AS score", f"{strongest}.name AS main_signal")
+        .selectExpr("*", f"{total} AS score", f"greatest({labelled}).name AS main_signal")
     )
     ranked = running_count(materialize(scored, "behaviour-scores"), [], ["-score", "transaction_id"])
     return ranked.selectExpr("rows_through AS rank", *scored.columns)
 
 
+def _habit_figures() -> list[Column]:
+    """The aggregates that describe a set of payments: moments of the log amount, and counts per level of each habit."""
+    figures = {"earlier_count": "count(*)", "log_sum": f"sum({_LOG_AMOUNT})"}
+    figures["log_squares"] = f"sum({_LOG_AMOUNT} * {_LOG_AMOUNT})"
+    for habit, (size, level) in _HABITS.items():
+        counts = ", ".join(f"count_if({level} = {index})" for index in range(size))
+        figures[f"{habit}_counts"] = f"array({counts})"
+    return named(**figures)
+
+
+def _with_habits(recent: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add to each recent payment its user's earlier figures and number of merchants, and whether it knows this one."""
+    visited = earlier.select("user_id", "merchant_id").dropna().distinct().selectExpr("*", "true AS is_known_merchant")
+    merchants = visited.groupBy("user_id").agg(*named(merchants="count(*)"))
+    profiles = earlier.groupBy("user_id").agg(*_habit_figures()).join(merchants, "user_id")
+    with_visits = spread_join(recent, visited, ["user_id", "merchant_id"], "left")
+    with_profiles = spread_join(with_visits, profiles, ["user_id"], "left", find_hot_keys(recent, ["user_id"]))
+    return with_profiles.fillna(0, ["earlier_count", "log_sum", "log_squares", "merchants"])
+
+
 def _amount_signal(everyone: dict) -> str:
     """Half the squared z-score of the log amount."""
 
@@ -80,8 +86,8 @@ def _amount_signal(everyone: dict) -> str:
 def _habit_signal(habit: str, everyone: dict) -> str:
     """The log of how many times more usual the user's favourite level is than this payment's."""
     size, level = _HABITS[habit]
-    shares = [(count + 1) / (everyone["earlier_count"] + size) for count in everyone[f"{habit}_counts"]]
-    blended = ", ".join(
-        f"coalesce({habit}_counts[{index}], 0) + {literal(_PRIOR_PAYMENTS * share)}" for index, share in enumerate(shares)
-    )
+    imagined = [
+        _PRIOR_PAYMENTS * (count + 1) / (everyone["earlier_count"] + size) for count in everyone[f"{habit}_counts"]
+    ]
+    blended = ", ".join(f"coalesce({habit}_counts[{at}], 0) + {literal(count)}" for at, count in enumerate(imagined))
     return f"ln(greatest({blended}) / array({blended})[{level}])"

@@ -49,7 +49,7 @@ class FailureModel:
 
         parties = ", ".join(f"'{party}', {party}" for party in _PARTIES)
         by_party = (
-            payments.selectExpr(*_PARTIES, f"int({IS_FAILED}) AS failed", f"{_logistic(_log_odds(weights))} AS expected")
+            payments.selectExpr("*", f"int({IS_FAILED}) AS failed", f"{_logistic(_log_odds(weights))} AS expected")
             .selectExpr("failed", "expected", f"stack({len(_PARTIES)}, {parties}) AS (party, id)")
             .groupBy("party", "id")
             .agg(*named(residual="sum(failed - expected)", information="sum(expected * (1 - expected))"))

@@ -16,22 +16,18 @@ def expected_daily_volume(payments: DataFrame, held_out_days: int = 28) -> DataF
     comes from deviations about each weekday's means. So all countries are fitted at once by windows over daily counts,
     in which a country has one row per day however busy it is.
     """
-    counted = payments.groupBy("country_code", *named(day=day_of("timestamp"))).count()
-    span = counted.selectExpr("struct(min(day) AS first, max(day) AS last)").scalar()
-    every_day = (
-        counted.select("country_code")
-        .distinct()
-        .withColumn("span", span)
-        .where(f"datediff(span.last, span.first) + 1 >= {held_out_days + MIN_TRAINING_DAYS:d}")
-        .selectExpr("country_code", "span", "posexplode(sequence(span.first, span.last)) AS (day_no, day)")
-        .join(counted, ["country_code", "day"], "left")
-        .selectExpr(
-            "country_code",
-            "day",
-            "day_no",
-            "coalesce(count, 0) AS actual_rows",
-            f"day <= span.last - {held_out_days:d} AS trains",
-        )
+    by_country = (
+        payments.groupBy("country_code", *named(day=day_of("timestamp")))
+        .count()
+        .groupBy("country_code")
+        .agg(*named(volumes="map_from_entries(collect_list(struct(day, count)))", since="min(day)", until="max(day)"))
+        # These windows see one row per country.
+        .selectExpr("country_code", "volumes", "min(since) OVER () AS first_day", "max(until) OVER () AS last_day")
+        .where(f"datediff(last_day, first_day) + 1 >= {held_out_days + MIN_TRAINING_DAYS:d}")
+    )
+    filled = "transform(sequence(first_day, last_day), day -> coalesce(volumes[day], 0))"
+    every_day = by_country.selectExpr("*", f"posexplode({filled}) AS (day_no, actual_rows)").selectExpr(
+        "*", "first_day + day_no AS day", f"first_day + day_no <= last_day - {held_out_days:d} AS trains"
     )
 
     def weekday_mean(value: str) -> str:

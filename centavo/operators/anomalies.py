@@ -95,8 +95,8 @@ def failure_rate_shifts(
         )
     )
     has_risen = rate_exceeds("recent_failed", "recent_count", factor, "earlier_failed", "earlier_count")
-    shifted = counts.where(f"recent_failed >= {min_recent_failed:d} AND earlier_count >= {min_earlier:d} AND {has_risen}")
-    return shifted.selectExpr(
+    has_evidence = f"recent_failed >= {min_recent_failed:d} AND earlier_count >= {min_earlier:d}"
+    return counts.where(f"{has_evidence} AND {has_risen}").selectExpr(
         "*", "recent_failed / recent_count AS recent_rate", "earlier_failed / earlier_count AS earlier_rate"
     )
 
@@ -155,15 +155,18 @@ def merchant_failure_spikes(payments: DataFrame, more_than: int = 5, factor: int
             "sum(tx_count) OVER (PARTITION BY merchant_id) - tx_count AS other_rows",
         )
         .where(f"failed_count > {more_than:d} AND {is_spike}")
-        .selectExpr(*daily.columns, "failed_count / tx_count AS failure_rate", "other_failed / other_rows AS usual_rate")
+        .selectExpr("*", "failed_count / tx_count AS failure_rate", "other_failed / other_rows AS usual_rate")
+        .drop("other_failed", "other_rows")
     )
 
 
 def alert_episodes(payments: DataFrame, alert: Alert = Alert()) -> DataFrame:
     """Replay the alert for every day of the history: each user's unbroken runs of flagged days, with their peak."""
     last_examined = payments.selectExpr(day_of("max(timestamp)")).scalar()
-    failures = payments.where(IS_FAILED).selectExpr(
-        "user_id", f"{day_of('timestamp')} AS first_day", f"{day_of('timestamp')} + {alert.window_days - 1:d} AS last_day"
+    failures = (
+        payments.where(IS_FAILED)
+        .selectExpr("user_id", f"{day_of('timestamp')} AS first_day")
+        .selectExpr("*", f"first_day + {alert.window_days - 1:d} AS last_day")
     )
     by_day = "OVER (PARTITION BY user_id ORDER BY first_day)"
     return (

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from centavo.functions.sql import literal, named
 from centavo.functions.times import day_of
 from centavo.operators.ordering import NEWEST_FIRST, paginate
-from centavo.operators.skew import first_per_key
+from centavo.operators.skew import first_per_key, is_small
 from centavo.schema import DETAILS, KEY
+from centavo.sources.workspace import materialize
 
 SHORT_ID_LENGTH = 12
 
@@ -15,9 +16,11 @@ def listing(
     payments: DataFrame, status: str | None = None, country_code: str | None = None, page_size: int = 50
 ) -> DataFrame:
     """All payments of a status and a country (each optional), newest first, in numbered pages with shortened ids."""
-    for field, value in (("status", status), ("country_code", country_code)):
-        if value is not None:
-            payments = payments.where(f"{field} = {literal(value)}")
+    wanted = {"status": status, "country_code": country_code}
+    if conditions := [f"{field} = {literal(value)}" for field, value in wanted.items() if value is not None]:
+        matching = payments.where(" AND ".join(conditions))
+        # Numbering many rows takes several passes, which should not each scan the whole table.
+        payments = matching if is_small(payments) else materialize(matching, "listing")
     return paginate(payments, [], NEWEST_FIRST, page_size).selectExpr(
         "transaction_id",
         "page",
@@ -35,7 +38,7 @@ def listing(
 def search(payments: DataFrame, text: str) -> DataFrame:
     """Payments in whose id or user id every word of ``text`` occurs, in any case. No character is a wildcard."""
     for word in map(literal, text.split()):
-        payments = payments.where(f"contains(lower(transaction_id), lower({word})) OR contains(string(user_id), {word})")
+        payments = payments.where(f"contains(lower({KEY}), lower({word})) OR contains(string(user_id), {word})")
     return payments
 
 

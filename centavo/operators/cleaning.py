@@ -3,13 +3,13 @@
 Both steps only add columns to each row, so they need no shuffle and work on streams as they do on tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from centavo.functions.parsing import parse_amount, parse_id, parse_timestamp, strip
 from centavo.functions.rules import BUSINESS_RULES, Rule
-from centavo.functions.sql import literal, names_where
+from centavo.functions.sql import computed_once, literal, names_where
 from centavo.schema import FIELDS
 
 # For each field that is not text: how it is read, and what it should have been.
@@ -35,9 +35,7 @@ def extract(raw: DataFrame) -> DataFrame:
     values = {field: f"if(_{field} = '', NULL, _{field})" for field in FIELDS}
     values["country_code"] = f"upper({values['country_code']})"
     values |= {field: parse(f"_{field}") for field, (parse, _) in _PARSERS.items()}
-    # A one-row generator rather than a projection: Catalyst pushes later filters through a projection by copying its
-    # expressions into them, which would parse every field several times over.
-    typed = stripped.selectExpr("*", f"stack(1, {', '.join(values.values())}) AS ({', '.join(values)})")
+    typed = stripped.selectExpr("*", computed_once(**values))
 
     was_given = {field: f"_{field} IS NOT NULL" if field in _NEVER_BLANK else f"_{field} != ''" for field in _PARSERS}
     unreadable = {field: f"{field} IS NULL AND {given}" for field, given in was_given.items()}
@@ -59,24 +57,24 @@ def parse_errors(raw: DataFrame) -> DataFrame:
 
 
 def validate(extracted: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES) -> DataFrame:
-    """Judge the output of ``extract``, with each row's ``received_at`` as the clock.
+    """Apply the rules to the output of ``extract``, with each row's ``received_at`` as the clock.
 
     ``outcome`` is 'parse_error', 'rejected' or 'valid'. For a rejected row, ``rejection_type``, ``failed_field`` and
     ``rejection_reason`` describe the first rule it breaks.
     """
-    first_broken = " ".join(f"WHEN {rule.broken} THEN {number}" for number, rule in enumerate(rules, 1))
+    first_broken = " ".join(f"WHEN {rule.broken} THEN {number}" for number, rule in enumerate(rules))
+    broken_rule = f"CASE WHEN error_fields IS NOT NULL THEN NULL {first_broken} END"
 
-    def of_broken_rule(choices) -> str:
-        return f"elt(_rule, {', '.join(choices)})"
+    def of_broken_rule(choices: Iterable[str]) -> str:
+        branches = " ".join(f"WHEN {number} THEN {choice}" for number, choice in enumerate(choices))
+        return f"CASE _rule {branches} END"
 
-    # A generator for the same reason as in ``extract``: the rules are tested once, whatever is filtered on later.
-    judged = extracted.selectExpr("*", f"stack(1, CASE WHEN error_fields IS NOT NULL THEN NULL {first_broken} END) _rule")
-    return judged.selectExpr(
+    return extracted.selectExpr("*", computed_once(_rule=broken_rule)).selectExpr(
         "* EXCEPT (_rule)",
-        "CASE WHEN error_fields IS NOT NULL THEN 'parse_error' WHEN _rule > 0 THEN 'rejected' ELSE 'valid' END outcome",
+        "if(error_fields IS NOT NULL, 'parse_error', if(_rule IS NULL, 'valid', 'rejected')) AS outcome",
         f"{of_broken_rule(literal(rule.name) for rule in rules)} AS rejection_type",
         f"{of_broken_rule(literal(rule.field) for rule in rules)} AS failed_field",
-        f"CASE _rule {' '.join(f'WHEN {n} THEN {rule.reason}' for n, rule in enumerate(rules, 1))} END rejection_reason",
+        f"{of_broken_rule(rule.reason for rule in rules)} AS rejection_reason",
     )
 
 

@@ -74,8 +74,9 @@ def reconcile_days(history: DataFrame, mirror: DataFrame) -> DataFrame:
         totals = payments.groupBy(*named(day=day)).agg(*named(rows="count(*)", amount=money.total()))
         return totals.selectExpr("string(day) AS day", f"struct(rows, amount) AS {side}")
 
-    days = daily(history, day_of("timestamp"), "history").join(daily(mirror, "left(timestamp, 10)", "mirror"), "day", "full")
-    return days.selectExpr(
+    history_days = daily(history, day_of("timestamp"), "history")
+    mirror_days = daily(mirror, "left(timestamp, 10)", "mirror")
+    return history_days.join(mirror_days, "day", "full").selectExpr(
         "day",
         "coalesce(history.rows, 0) AS history_rows",
         "coalesce(mirror.rows, 0) AS mirror_rows",
@@ -106,4 +107,5 @@ def _pair_up(
     values = [name for name in left.columns if name not in keys]
     packed = f"struct({', '.join(f'`{name}`' for name in values)})"
     pairs = left.selectExpr(*keys, f"{packed} AS l").join(right.selectExpr(*keys, f"{packed} AS r"), list(keys), "full")
-    return pairs.selectExpr("*", "l IS NOT NULL AND r IS NOT NULL AS is_paired"), {name: differ(name) for name in values}
+    conditions = {name: differ(name) for name in values}
+    return pairs.selectExpr("*", "l IS NOT NULL AND r IS NOT NULL AS is_paired"), conditions

@@ -48,10 +48,10 @@ def unpack(uploads: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
         "verdict",
         "if(verdict = 'ok', bigint(size(records)), 0) AS record_count",
         f"array({columns}) AS columns",
-        "records",
+        "if(verdict = 'ok', records, NULL) AS records",
     )
     return (
-        inspected.selectExpr("* EXCEPT (records)", "posexplode_outer(if(verdict = 'ok', records, NULL)) (index, record)")
+        inspected.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (index, record)")
         .selectExpr("* EXCEPT (index, record)", "index + 1L AS record_no", f"{_fields('record')} AS fields")
         .selectExpr(
             "* EXCEPT (columns, fields)",

@@ -35,7 +35,8 @@ def failure_rings(payments: DataFrame, min_failures: int = 3) -> DataFrame:
         users = links.selectExpr("'user' AS member_type", "user_id AS member_id", "user_id AS child").distinct()
         members = users.union(merchants.selectExpr("'merchant'", "merchant_id", "parent"))
         placed = spread_join(members, roots, ["child"], "left", hot)
-        rings = materialize(placed.selectExpr("member_type", "member_id", "coalesce(parent, child) AS ring_id"), "rings")
+        rings = placed.selectExpr("member_type", "member_id", "coalesce(parent, child) AS ring_id")
+        rings = materialize(rings, "rings")
 
     sizes = rings.groupBy("ring_id").agg(
         *named(ring_users="count_if(member_type = 'user')", ring_merchants="count_if(member_type = 'merchant')")

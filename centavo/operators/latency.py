@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.parsing import parse_json
-from centavo.functions.sql import literal, named
+from centavo.functions.sql import computed_once, literal, named
 from centavo.operators.ordering import running_count
 from centavo.operators.skew import find_hot_keys, first_per_key
 
@@ -27,15 +27,8 @@ def run_percentiles(samples: DataFrame) -> DataFrame:
     )
     ranked = running_count(counted, _SERIES, ["value"], "copies", hot=find_hot_keys(samples, _SERIES))
 
-    def percentile(share: float) -> str:
-        lower, upper = (
-            f"min(value) FILTER (WHERE rows_through > {bound}({literal(share)} * (group_rows - 1)))"
-            for bound in ("floor", "ceil")
-        )
-        return f"{lower} + ({upper} - {lower}) * ({literal(share)} * (sum(copies) - 1) % 1)"
-
-    figures = {name: percentile(share) for name, share in PERCENTILES.items()}
-    figures |= {"avg_ms": "try_divide(sum(value * copies), sum(copies))", "min_ms": "min(value)", "max_ms": "max(value)"}
+    figures = {name: _percentile(share) for name, share in PERCENTILES.items()}
+    figures.update(avg_ms="try_divide(sum(value * copies), sum(copies))", min_ms="min(value)", max_ms="max(value)")
     return (
         ranked.groupBy(*_SERIES)
         .agg(*named(samples="sum(copies)", **{name: f"coalesce({value}, 0)" for name, value in figures.items()}))
@@ -43,6 +36,14 @@ def run_percentiles(samples: DataFrame) -> DataFrame:
     )
 
 
+def _percentile(share: float) -> str:
+    """Aggregate over ranked values: the one at position ``share * (n - 1)``, from 0, between its two neighbours."""
+    position = f"{literal(share)} * (group_rows - 1)"
+    lower = f"min(value) FILTER (WHERE rows_through > floor({position}))"
+    upper = f"min(value) FILTER (WHERE rows_through > ceil({position}))"
+    return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
+
+
 def merge_run_index(index: DataFrame, samples: DataFrame) -> DataFrame:
     """The run log across its layouts, without unreadable lines, later repeats and runs that have no samples."""
 
@@ -51,7 +52,7 @@ def merge_run_index(index: DataFrame, samples: DataFrame) -> DataFrame:
 
     layout = "struct<run_id variant, timestamp variant, n_requests variant, requests_per_endpoint variant>"
     requests = f"coalesce(nullif({if_type('n_requests', 'BIGINT')}, 0), {if_type('requests_per_endpoint', 'BIGINT')})"
-    lines = index.selectExpr("line_no", f"stack(1, {parse_json('line_text', layout)}) AS line").selectExpr(
+    lines = index.selectExpr("line_no", computed_once(line=parse_json("line_text", layout))).selectExpr(
         f"{if_type('run_id', 'STRING')} AS run_id",
         f"coalesce({if_type('timestamp', 'STRING')}, '') AS started",
         "line_no",
@@ -68,7 +69,7 @@ def logged_run_percentiles(index: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def compare_runs(percentiles: DataFrame) -> DataFrame:
-    """Per endpoint and cache state, whether the limit held in every run. A run that skipped the series counts against."""
+    """Per endpoint and cache state, whether the limit held in every run. Skipping the series is not a pass."""
     series = percentiles.groupBy("endpoint", "cache_state").agg(
         *named(
             runs="count(*)",

@@ -50,7 +50,8 @@ def latency_percentiles(samples: DataFrame) -> DataFrame:
 def heavy_accounts(payments: DataFrame, share: float = 0.01) -> DataFrame:
     """Every user and merchant on at least ``share`` of the payments, and none on less than half of that.
 
-    A frequent-items sketch overestimates by at most 3.5 in ``tracked`` rows, which is kept under a quarter of ``share``.
+    A frequent-items sketch that tracks n items overestimates by at most 3.5 / n of all rows, so n is chosen to keep
+    that under a quarter of ``share``.
     """
     tracked = math.ceil(15 / share)
     kinds = ("user", "merchant")

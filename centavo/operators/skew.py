@@ -15,6 +15,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Enough to tell the size of a key at that floor to within a few percent.
 _SAMPLED_ROWS_AT_FLOOR = 500
+# About the size of a payment.
+_BYTES_PER_ROW = 100
 # The size of the filter in ``narrow_to``, in 64-bit words.
 _FILTER_WORDS = 1 << 20
 
@@ -43,6 +45,12 @@ def hot_key_floor(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether, going by file sizes, there is so little to read that reading less of it is not worth an extra stage."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= hot_key_floor(rows.sparkSession) * _BYTES_PER_ROW
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys with more rows than a fair share of a shuffle, reading the key columns only.
 
@@ -88,6 +96,8 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     ``_FILTER_WORDS`` rows, however large ``wanted`` is. It is sharp up to some ten million keys and lets more rows
     through beyond that, but it never discards a match.
     """
+    if is_small(rows):
+        return rows
     digest = _key_hash([f"cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys])
     word = f"({digest} & {_FILTER_WORDS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in (40, 46, 52))

@@ -8,8 +8,8 @@ from centavo.functions.sql import named
 def fastest_variant(timings: DataFrame) -> DataFrame:
     """For each suite, task and input size: the fastest and the slowest variant, and the speedup between them.
 
-    A variant's time is its mean to four places. That mean is taken in decimal, so that a half rounds the same way in
-    whichever order the timings are added. Ties go to the first name.
+    A variant's time is its mean to four places. That mean is taken in decimal, so that the order in which the
+    timings are added cannot tip a half. Ties go to the first name.
     """
     case = ("suite_id", "task", "n_rows")
     exact_mean = "double(round(avg(try_cast(elapsed_s AS decimal(30, 18))), 4))"

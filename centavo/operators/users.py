@@ -25,13 +25,11 @@ def activity_spans(payments: DataFrame) -> DataFrame:
 
 def most_active_user(payments: DataFrame) -> DataFrame:
     """The busiest user's span, the start of the data's last month and one stored id: inputs for a load test."""
-    busiest = activity_spans(payments).orderBy(F.desc("tx_count"), "user_id").limit(1)
-    return busiest.withColumns(
-        {
-            "month_ago": days_before_latest(payments, 30),
-            "sample_transaction_id": payments.select("transaction_id").limit(1).scalar(),
-        }
+    busiest = activity_spans(payments).selectExpr(
+        "min(struct(-tx_count, struct(*) AS span)).span AS span", "max(last_ts) - INTERVAL 30 DAYS AS month_ago"
     )
+    any_id = payments.select("transaction_id").limit(1).scalar()
+    return busiest.where("span IS NOT NULL").select("span.*", "month_ago", any_id.alias("sample_transaction_id"))
 
 
 def user_stats(payments: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ SELECT
     avg_amount,
     (
         SELECT coalesce(
-            list(struct_pack(country_code, total_transactions, total_amount) ORDER BY -total_transactions, country_code),
-            []
+            list(
+                struct_pack(country_code, total_transactions, total_amount) ORDER BY -total_transactions, country_code
+            ), []
         )
         FROM figures WHERE country_code IS NOT NULL
     ) AS by_country,

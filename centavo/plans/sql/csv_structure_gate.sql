@@ -7,9 +7,9 @@ WITH files AS (
             lambda name: NOT list_contains(coalesce(names, []), name)
         ) AS missing
     FROM csv_uploads
-    LEFT JOIN (SELECT upload_id, list(name) AS names FROM @upload_headers GROUP BY upload_id) USING (upload_id)
+    LEFT JOIN @upload_headers USING (upload_id)
     LEFT JOIN (
-        SELECT upload_id, count(DISTINCT line_no) AS records FROM @upload_cells WHERE line_no > 0 GROUP BY upload_id
+        SELECT upload_id, count(*) AS records FROM @upload_lines WHERE line_no > 1 GROUP BY upload_id
     ) USING (upload_id)
 )
 SELECT

@@ -18,9 +18,9 @@ WITH stripped AS (
         ) END AS timestamp,
         try_cast(regexp_extract(user_id_text, '^[+-]?\d+$') AS BIGINT) AS user_id,
         try_cast(regexp_extract(merchant_id_text, '^[+-]?\d+$') AS BIGINT) AS merchant_id,
-        CASE WHEN regexp_full_match(amount_text, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)') THEN coalesce(
-            try_cast(amount_text AS DECIMAL(18, 2))::DOUBLE, try_cast(amount_text AS DOUBLE)
-        ) END AS amount,
+        CASE WHEN regexp_full_match(amount_text, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)')
+            THEN coalesce(try_cast(amount_text AS DECIMAL(18, 2))::DOUBLE, try_cast(amount_text AS DOUBLE))
+        END AS amount,
         nullif(category_text, '') AS category,
         upper(nullif(country_code_text, '')) AS country_code,
         nullif(status_text, '') AS status

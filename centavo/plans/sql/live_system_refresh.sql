@@ -3,7 +3,8 @@ WITH offered AS @uploaded_rows, arrivals AS (
     FROM @judged_rows WHERE is_valid
     UNION ALL
     SELECT
-        received_at, 2, request_id, position, entry.transaction_id, entry.amount, entry.category, upper(entry.country_code)
+        received_at, 2, request_id, position,
+        entry.transaction_id, entry.amount, entry.category, upper(entry.country_code)
     FROM @admitted_entries
 ), stored AS (
     SELECT amount, category, country_code FROM txn_history

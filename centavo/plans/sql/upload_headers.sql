@@ -1,8 +1,7 @@
--- The column under which each upload keeps each name of its header.
+-- The stripped names in the header of each upload.
 SELECT
     upload_id,
-    regexp_replace(value, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS name,
-    max(column_no) AS column_no
-FROM @upload_cells
-WHERE line_no = 0
-GROUP BY ALL
+    list_transform(cells, lambda name: regexp_replace(name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'))
+        AS names
+FROM @upload_lines
+WHERE line_no = 1

@@ -62,7 +62,9 @@ def daily_incremental_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = new_folder(spark, "archive")
     layouts.build_archive(read_history(spark, data_dir), archive)
     layouts.add_to_archive(read_table(spark, data_dir, "txn_feed"), archive, load_id="feed")
-    counts = named(rows_before="count_if(load_id != 'feed')", rows_added="count_if(load_id = 'feed')", rows_after="count(*)")
+    counts = named(
+        rows_before="count_if(load_id != 'feed')", rows_added="count_if(load_id = 'feed')", rows_after="count(*)"
+    )
     return layouts.read_archive(spark, archive).groupBy("day").agg(*counts)
 
 

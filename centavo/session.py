@@ -17,6 +17,7 @@ DEFAULT_SETTINGS = {
     # Sketch aggregations have a few hundred groups; beyond the default of 128 Spark would sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -38,6 +38,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def data_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files that a Spark job wrote into a folder, without its success marker."""
     system, location = locate(spark, folder)

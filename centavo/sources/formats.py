@@ -61,7 +61,7 @@ def read_files(
     """Read files with a fixed schema, and only the given ``columns`` if there are any.
 
     A value of the wrong type or a CSV header with other names stops the read. CSV values may hold line breaks, so
-    each CSV file is read by one task; pass ``multiLine="false"`` to split large files that have none.
+    each CSV file is read by one task; for a few huge files, see ``read_large_csv``.
     """
     chosen = file_format(format_name)
     paths = path if isinstance(path, list) else str(path)
@@ -69,6 +69,15 @@ def read_files(
     return rows.select(*columns) if columns else rows
 
 
+def read_large_csv(spark: SparkSession, path: str, schema: str = PAYMENT) -> DataFrame:
+    """Read CSV files with many tasks per file, unless a value in them holds a line break.
+
+    Such a value leaves an odd number of quotes on a line, which a quick parallel pass over the text looks for.
+    """
+    open_quotes = spark.read.text(str(path)).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
+    return read_files(spark, path, "csv", schema=schema, multiLine=str(open_quotes.count() > 0))
+
+
 def write_and_read(rows: DataFrame, path: str, format_name: str = "parquet_snappy") -> DataFrame:
     """Write ``rows`` into a new folder and return them as read from there, with the same schema."""
     write_files(rows, path, format_name)

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.functions.sql import literal
-from centavo.schema import CATEGORIES, COUNTRIES, MAX_AMOUNT, MAX_MERCHANT_ID, MAX_USER_ID, STATUS_SHARES
+from centavo.schema import CATEGORIES, COUNTRIES, FIELDS, MAX_AMOUNT, MAX_MERCHANT_ID, MAX_USER_ID, STATUS_SHARES
 
 _YEAR_SECONDS = 365 * 24 * 3600
 
@@ -33,45 +33,48 @@ def generate_payments(spark: SparkSession, rows: int, until: datetime, seed: int
 def generate_dirty_batch(
     spark: SparkSession, rows: int, now: datetime, error_rate: float = 0.10, seed: int = 42, batch_id: int = 1
 ) -> DataFrame:
-    """Staged text rows of which exactly ``round(rows * error_rate)``, spread over the batch, break one business rule."""
+    """Staged text rows, of which exactly the share ``error_rate`` (to the nearest row) break one business rule each."""
     if rows < 1 or not 0 <= error_rate <= 1:
         raise ValueError(f"need at least one row and an error rate from 0 to 1, got {rows} and {error_rate}")
-    faults_before, faults_through = (
-        f"(cast({position} AS decimal(19, 0)) * {round(rows * error_rate)}) div {rows:d}" for position in ("id", "id + 1")
-    )
-    payments = _numbered_payments(spark, rows, now, seed)
-    values = {field: field for field in payments.columns if field != "id"}
+
+    def faults_before(position: str) -> str:
+        return f"(cast({position} AS decimal(19, 0)) * {round(rows * error_rate)}) div {rows:d}"
+
+    # The faults are spaced evenly: a row has one where their running number steps up.
+    fault = f"if({faults_before('id + 1')} > {faults_before('id')}, {faults_before('id')} % {len(_FAULTS)}, NULL)"
+    values = {field: field for field in FIELDS}
     values |= {field: f"if(fault = {turn}, {faulty}, {field})" for turn, (field, faulty) in enumerate(_FAULTS)}
-    return payments.selectExpr(
-        "*",
-        f"{literal(now)} AS received_at",
-        f"if({faults_through} > {faults_before}, {faults_before} % {len(_FAULTS)}, NULL) AS fault",
-    ).selectExpr(
-        "id + 1 AS row_id",
-        f"{batch_id:d}L AS batch_id",
-        "received_at",
-        *(f"string({value}) AS {field}" for field, value in values.items()),
+    return (
+        _numbered_payments(spark, rows, now, seed)
+        .selectExpr("*", f"{literal(now)} AS received_at", f"{fault} AS fault")
+        .selectExpr(
+            "id + 1 AS row_id",
+            f"{batch_id:d}L AS batch_id",
+            "received_at",
+            *(f"string({value}) AS {field}" for field, value in values.items()),
+        )
     )
 
 
 def _numbered_payments(spark: SparkSession, rows: int, until: datetime, seed: int) -> DataFrame:
-    def draw(purpose: str, choices: int) -> str:
-        return f"pmod(xxhash64({seed:d}, '{purpose}', id), {choices})"
+    def draw(purpose: str, highest: int) -> str:
+        return f"(pmod(xxhash64({seed:d}, '{purpose}', id), {highest}) + 1)"
 
     def pick(purpose: str, values: Sequence[str]) -> str:
-        return f"array({', '.join(map(literal, values))})[{draw(purpose, len(values))}]"
+        return f"elt(int{draw(purpose, len(values))}, {', '.join(map(literal, values))})"
 
     uuid4 = f"""concat_ws('-', substr(digits, 1, 8), substr(digits, 9, 4), concat('4', substr(digits, 14, 3)),
         concat({pick('variant', '89ab')}, substr(digits, 18, 3)), substr(digits, 21))"""
     limits = zip(STATUS_SHARES, itertools.accumulate(STATUS_SHARES.values()))
-    statuses = " ".join(f"WHEN {draw('status', 1000)} < {round(1000 * limit)} THEN '{name}'" for name, limit in limits)
-    return spark.range(rows).selectExpr("id", f"md5(concat('{seed:d}:', id)) AS digits").selectExpr(
+    statuses = " ".join(f"WHEN {draw('status', 1000)} <= {round(1000 * limit)} THEN '{name}'" for name, limit in limits)
+    numbered = spark.range(rows).selectExpr("id", f"md5(concat('{seed:d}:', id)) AS digits")
+    return numbered.selectExpr(
         "id",
         f"{uuid4} AS transaction_id",
-        f"{literal(until.replace(microsecond=0))} - ({draw('time', _YEAR_SECONDS)} + 1) * INTERVAL 1 SECOND AS timestamp",
-        f"{draw('user', MAX_USER_ID)} + 1 AS user_id",
-        f"{draw('merchant', MAX_MERCHANT_ID)} + 1 AS merchant_id",
-        f"({draw('amount', round(MAX_AMOUNT * 100))} + 1) / 100 AS amount",
+        f"{literal(until.replace(microsecond=0))} - {draw('time', _YEAR_SECONDS)} * INTERVAL 1 SECOND AS timestamp",
+        f"{draw('user', MAX_USER_ID)} AS user_id",
+        f"{draw('merchant', MAX_MERCHANT_ID)} AS merchant_id",
+        f"{draw('amount', round(MAX_AMOUNT * 100))} / 100 AS amount",
         f"{pick('category', CATEGORIES)} AS category",
         f"{pick('country', COUNTRIES)} AS country_code",
         f"CASE {statuses} END AS status",

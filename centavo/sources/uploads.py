@@ -3,10 +3,13 @@
 A file's id is a hash of its path, and its modification time is when it was received.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.functions.times import from_epoch_seconds
 from centavo.sources import files
+from centavo.sources.tables import local_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RECEIVED_AT = f"{from_epoch_seconds('unix_millis(modificationTime) / 1000.0')} AS received_at"
@@ -19,7 +22,10 @@ def read_csv_uploads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watch_csv_uploads(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The same as a stream that picks up new files, oldest first. Move finished files into the folder."""
+    """The same as a stream that picks up new files, oldest first.
+
+    Move files into the folder once they are complete. Spark's file stream passes over those of zero bytes.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     return _as_uploads(reader.options(**files.stream_options(max_bytes_per_batch)).load(str(folder)))
 
@@ -32,7 +38,18 @@ def read_json_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     files.require(spark, path, "input")
-    return spark.read.format("binaryFile").load(str(path))
+    scanned = spark.read.format("binaryFile").load(str(path))
+    return scanned if scanned.count() == len(scanned.inputFiles()) else scanned.union(_empty_files(scanned))
+
+
+def _empty_files(scanned: DataFrame) -> DataFrame:
+    """Rows for the files of zero bytes, which Spark lists but does not scan. Their senders are owed a report too."""
+    spark = scanned.sparkSession
+    listed = local_table(spark, [{"uri": uri} for uri in scanned.inputFiles()], "uri string")
+    paths = [unquote(uri) for (uri,) in listed.subtract(scanned.selectExpr("input_file_name()")).collect()]
+    found = [{"path": path, "modified_ms": files.modified_ms(spark, path)} for path in paths]
+    empty = local_table(spark, found, "path string, modified_ms bigint")
+    return empty.selectExpr("path", "timestamp_millis(modified_ms)", "0 AS length", "X'' AS content")
 
 
 def _as_uploads(whole_files: DataFrame) -> DataFrame:
