@@ -129,7 +129,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             | {"file_name": pick([*["a.csv"] * 8, "A.CSV", "a.csv.txt", None])}
             for number in range(70)
         ],
-        "json_batches": [{"file_id": number, "received_at": pick(_RECEIPTS), "body": batch_body()} for number in range(60)],
+        "json_batches": [
+            {"file_id": number, "received_at": pick(_RECEIPTS), "body": batch_body()} for number in range(60)
+        ],
         "batch_requests": [
             {"request_id": number, "received_at": pick(_RECEIPTS), "entries": rows}
             for number, rows in enumerate([*(entries() for _ in range(60)), [payment(700)] * 500, [payment(701)] * 501])

@@ -1,19 +1,28 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from centavo.operators.skew import HOT_KEY_ROWS
 from centavo.session import build_session
+from centavo.sources.store import Store
 
 pytest.register_assert_rewrite("tests.compare")
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # A zone with daylight saving time, so that any dependence on the session's zone shows.
+    "spark.sql.session.timeZone": "America/New_York",
+    # Fewer small files, which is what tiny jobs spend their time on.
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time, so that any dependence on the session's zone shows.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -42,3 +51,24 @@ def either_way(request):
     """Run a test both without and with the splitting of hot keys."""
     if request.param == "split keys":
         request.getfixturevalue("split_hot_keys")
+
+
+@pytest.fixture
+def crash_on_commit(monkeypatch):
+    """Gives a block in which the store with a given folder name fails just before, or just after, it commits."""
+    commit = Store.commit
+
+    @contextmanager
+    def crashing(folder_name: str, after: bool = False):
+        def commit_or_crash(store, part, **options):
+            if not store.path.endswith(f"/{folder_name}"):
+                return commit(store, part, **options)
+            if after:
+                commit(store, part, **options)
+            raise OSError("a crash made up for the test")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Store, "commit", commit_or_crash)
+            yield
+
+    return crashing

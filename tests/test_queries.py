@@ -1,5 +1,7 @@
 """The ready-made queries against their SQL: on the sample data, on awkward rows and on empty tables."""
 
+import re
+
 import pytest
 
 from centavo.plans.catalog import QUERIES, duckdb_sql, has_sql
@@ -14,7 +16,9 @@ WITHOUT_SQL = [name for name in QUERIES if not has_sql(name)]
 def check(spark, data_dir, name):
     sql = duckdb_sql(name)
     is_ordered = sql.splitlines()[-1].startswith("ORDER BY")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql, is_ordered)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, sql, is_ordered)
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +32,9 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_data(spark, data_dir, name):
-    check(spark, data_dir, name)
+def test_sample_data(spark, data_dir, name, capsys):
+    check(spark, data_dir, name).explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.usefixtures("split_hot_keys")
