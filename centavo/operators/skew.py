@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centavo.functions.sql import named, one_of
-from centavo.session import shuffle_partitions
+from centavo.session import estimated_bytes, shuffle_partitions
 
 # Session setting: a key with at most this many rows is never worth splitting.
 HOT_KEY_ROWS = "spark.centavo.hotKeyRows"
@@ -47,8 +47,7 @@ def hot_key_floor(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether, going by file sizes, there is so little to read that reading less of it is not worth an extra stage."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= hot_key_floor(rows.sparkSession) * _BYTES_PER_ROW
+    return estimated_bytes(rows) <= hot_key_floor(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -10,44 +10,44 @@ from centavo.jobs import ingest, live_table
 from centavo.operators import admission, cleaning, csv_uploads, dashboard, intake, json_batches, monitoring
 from centavo.plans.destination import fresh_destination
 from centavo.schema import FIELDS
-from centavo.sources.tables import read_history, read_table
+from centavo.sources.tables import read_for_parsing, read_history, read_table
 from centavo.sources.workspace import materialize, new_folder
 
 
 def csv_structure_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each uploaded CSV file as a whole."""
-    return csv_uploads.structure_gate(read_table(spark, data_dir, "csv_uploads"))
+    return csv_uploads.structure_gate(read_for_parsing(spark, data_dir, "csv_uploads"))
 
 
 def csv_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the accepted CSV uploads, as raw text."""
-    return csv_uploads.upload_rows(read_table(spark, data_dir, "csv_uploads"))
+    return csv_uploads.upload_rows(read_for_parsing(spark, data_dir, "csv_uploads"))
 
 
 def json_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects of the readable JSON batch files, normalised."""
-    return json_batches.batch_rows(read_table(spark, data_dir, "json_batches"))
+    return json_batches.batch_rows(read_for_parsing(spark, data_dir, "json_batches"))
 
 
 def normalize_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows with typed values, and the fields that could not be read."""
-    return cleaning.extract(read_table(spark, data_dir, "raw_rows").select("row_id", *FIELDS))
+    return cleaning.extract(read_for_parsing(spark, data_dir, "raw_rows").select("row_id", *FIELDS))
 
 
 def parse_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that cannot be read, as received and with the reasons."""
-    return cleaning.parse_errors(read_table(spark, data_dir, "raw_rows").drop("received_at"))
+    return cleaning.parse_errors(read_for_parsing(spark, data_dir, "raw_rows").drop("received_at"))
 
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each readable staged row, the first business rule it breaks, if any."""
-    judged = cleaning.clean(read_table(spark, data_dir, "raw_rows")).where("error_fields IS NULL")
+    judged = cleaning.clean(read_for_parsing(spark, data_dir, "raw_rows")).where("error_fields IS NULL")
     return judged.selectExpr("row_id", "outcome = 'valid' AS is_valid", "rejection_type", "failed_field")
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejected staged rows, and read the quarantine back."""
-    entries = intake.quarantine_entries(intake.from_staged_rows(read_table(spark, data_dir, "raw_rows")))
+    entries = intake.quarantine_entries(intake.from_staged_rows(read_for_parsing(spark, data_dir, "raw_rows")))
     quarantine = ingest.open_quarantine(spark, new_folder(spark, "quarantine"))
     quarantine.append(entries)
     return quarantine.read().select("row_id", "batch_id", "day", *FIELDS, "rejection_type", "rejection_reason")
@@ -56,13 +56,13 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid staged rows, and read back those that were new."""
     table = live_table.open_table(spark, fresh_destination(spark, data_dir).table)
-    load = live_table.load(table, cleaning.valid_rows(cleaning.clean(read_table(spark, data_dir, "raw_rows"))))
+    load = live_table.load(table, cleaning.valid_rows(cleaning.clean(read_for_parsing(spark, data_dir, "raw_rows"))))
     return table.read([load.part])
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows that a load skips although they differ from the payment it keeps: corrections that would be lost."""
-    valid = cleaning.valid_rows(cleaning.clean(read_table(spark, data_dir, "raw_rows")))
+    valid = cleaning.valid_rows(cleaning.clean(read_for_parsing(spark, data_dir, "raw_rows")))
     offered = materialize(valid.select(*intake.ROW_ORDER, *FIELDS), "valid-rows")
     return intake.duplicate_conflicts(offered, read_history(spark, data_dir))
 
@@ -74,21 +74,22 @@ def batch_request_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all staged batches; one report per batch, with its rejections by type."""
-    reports = ingest.ingest_staged_rows(read_table(spark, data_dir, "raw_rows"), fresh_destination(spark, data_dir))
+    raw = read_for_parsing(spark, data_dir, "raw_rows")
+    reports = ingest.ingest_staged_rows(raw, fresh_destination(spark, data_dir))
     by_type = (f"coalesce(rejections['{name}'], 0) AS {name}" for name in REJECTION_TYPES)
     return reports.selectExpr("batch_id", "received_at", *intake.COUNTS, *by_type)
 
 
 def csv_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all CSV uploads; one report per file."""
-    rows = intake.from_csv_uploads(read_table(spark, data_dir, "csv_uploads"))
+    rows = intake.from_csv_uploads(read_for_parsing(spark, data_dir, "csv_uploads"))
     reports = ingest.ingest(rows, fresh_destination(spark, data_dir))
     return reports.selectExpr("batch_id AS upload_id", "verdict", *intake.COUNTS)
 
 
 def json_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all JSON batch files; one report per file."""
-    rows = intake.from_json_batches(read_table(spark, data_dir, "json_batches"))
+    rows = intake.from_json_batches(read_for_parsing(spark, data_dir, "json_batches"))
     reports = ingest.ingest(rows, fresh_destination(spark, data_dir))
     return reports.selectExpr("batch_id AS file_id", "verdict = 'ok' AS readable", *intake.COUNTS)
 
@@ -104,7 +105,7 @@ def batch_request_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_system_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take uploads and posted batches into one live table, and compute the dashboard's totals from it."""
     destination = fresh_destination(spark, data_dir)
-    uploaded = intake.from_csv_uploads(read_table(spark, data_dir, "csv_uploads"))
+    uploaded = intake.from_csv_uploads(read_for_parsing(spark, data_dir, "csv_uploads"))
     posted = intake.from_requests(read_table(spark, data_dir, "batch_requests"))
     ingest.ingest(uploaded.union(posted), destination)
     return dashboard.scoped_totals(live_table.open_table(spark, destination.table).read())
@@ -112,7 +113,7 @@ def live_system_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_restart_replay(spark: SparkSession, data_dir: str, split_at: datetime = datetime(2026, 2, 1)) -> DataFrame:
     """A recovery drill: what the stores hold per day after a run was stopped, restarted, and all runs repeated."""
-    raw, destination = read_table(spark, data_dir, "raw_rows"), fresh_destination(spark, data_dir)
+    raw, destination = read_for_parsing(spark, data_dir, "raw_rows"), fresh_destination(spark, data_dir)
     rows, is_early = intake.from_staged_rows(raw), f"received_at < {literal(split_at)}"
     runs = {"early": rows.where(is_early), "late": rows.where(f"NOT {is_early}")}
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centavo.models import volume
 from centavo.operators import cleaning, comparison, intake, monitoring, quality
 from centavo.schema import KEY
-from centavo.sources.tables import read_history, read_table
+from centavo.sources.tables import read_for_parsing, read_history, read_table
 
 
 def dataset_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,23 +40,23 @@ def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules and fields reject staged rows, and in how many batches."""
-    return quality.rejection_profile(cleaning.clean(read_table(spark, data_dir, "raw_rows")))
+    return quality.rejection_profile(cleaning.clean(read_for_parsing(spark, data_dir, "raw_rows")))
 
 
 def csv_upload_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run over the CSV uploads: each file's rejected rows by type, with nothing loaded."""
-    judged = intake.from_csv_uploads(read_table(spark, data_dir, "csv_uploads"))
+    judged = intake.from_csv_uploads(read_for_parsing(spark, data_dir, "csv_uploads"))
     return quality.rejections_by_batch(judged).withColumnRenamed("batch_id", "upload_id")
 
 
 def strict_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows each rule would reject on its own, the stricter optional rules included."""
-    return quality.rule_audit(cleaning.extract(read_table(spark, data_dir, "raw_rows")))
+    return quality.rule_audit(cleaning.extract(read_for_parsing(spark, data_dir, "raw_rows")))
 
 
 def rejection_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of rejected rows, with an alert when it more than doubles."""
-    return monitoring.rejection_rate_alerts(cleaning.clean(read_table(spark, data_dir, "raw_rows")))
+    return monitoring.rejection_rate_alerts(cleaning.clean(read_for_parsing(spark, data_dir, "raw_rows")))
 
 
 def row_volume_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centavo.jobs.ingest import open_outcomes, open_reports
 from centavo.operators.monitoring import upload_queue_days
 from centavo.plans.destination import fresh_destination
-from centavo.sources.tables import read_table, table_path
+from centavo.sources.tables import read_for_parsing, read_table, table_path
 from centavo.sources.workspace import new_folder
 from centavo.streaming import feed
 from centavo.streaming.ingest import start_row_ingest, start_upload_queue
@@ -18,7 +18,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the staged rows as they were received; what became of each."""
     destination, folder = fresh_destination(spark, data_dir, outcomes=True), new_folder(spark, "row-stream")
     replay_in_order(
-        read_table(spark, data_dir, "raw_rows"),
+        read_for_parsing(spark, data_dir, "raw_rows"),
         f"{folder}/inbox",
         lambda raw: start_row_ingest(raw, destination, f"{folder}/checkpoint"),
     )
@@ -29,7 +29,7 @@ def stream_upload_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the CSV uploads as they were received; the queue's account per day."""
     destination, folder = fresh_destination(spark, data_dir), new_folder(spark, "upload-queue")
     replay_in_order(
-        read_table(spark, data_dir, "csv_uploads"),
+        read_for_parsing(spark, data_dir, "csv_uploads"),
         f"{folder}/inbox",
         lambda uploads: start_upload_queue(uploads, destination, f"{folder}/checkpoint"),
     )

@@ -1,4 +1,4 @@
-"""Creating a Spark session, and running independent Spark jobs side by side."""
+"""Creating a Spark session, asking it about sizes, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -38,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a result's size, from file sizes. Good for tuning, but no bound on anything."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of ``settings`` that the session has no value of its own for."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centavo.functions.sql import literal
 from centavo.schema import MIRRORED_PAYMENT, PAYMENT, RAW_PAYMENT
+from centavo.session import estimated_bytes
 
 SCHEMAS = {
     "txn_history": PAYMENT,
@@ -30,6 +31,9 @@ SCHEMAS = {
     ),
 }
 
+_ROW_GROUP_BYTES = 128 << 20
+_WORTH_SHARING_BYTES = 2 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: a Parquet file or a folder of them."""
@@ -46,6 +50,17 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_history")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of text that is costly to parse, making sure that every core gets some of it.
+
+    A Parquet row group is never split, and a single one can hold thousands of uploaded files. So a table of few files
+    is dealt out first, unless it is large enough to fill all cores anyway, or so small that it hardly matters.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_modest = _WORTH_SHARING_BYTES < estimated_bytes(rows) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, rows.columns[0]) if is_modest and len(rows.inputFiles()) < cores else rows
+
+
 def local_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """A few records of figures as a DataFrame, built in the JVM so that no Python worker has to start."""
     text = literal(json.dumps(list(records), default=str))

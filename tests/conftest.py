@@ -18,10 +18,12 @@ SETTINGS = {
     "spark.shuffle.sort.bypassMergeThreshold": "0",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+QUICK_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", QUICK_JVM)
     session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -15,7 +15,8 @@ from centavo.session import unless_set
 from centavo.sources import workspace
 from centavo.sources.formats import FORMATS, read_files, read_large_csv, write_and_read, write_files
 from centavo.sources.store import ConcurrentWriteError, Store
-from tests.builders import NOW, column, csv_text, frame, payment, text_row, tuples
+from centavo.sources.tables import read_for_parsing
+from tests.builders import NOW, column, csv_text, data_folder, frame, payment, text_row, tuples
 from tests.compare import assert_same_rows
 
 # Made-up text that tends to break file formats.
@@ -69,6 +70,14 @@ def test_a_large_csv_is_split_unless_a_value_holds_a_line_break(spark, tmp_path,
         assert (read_back.rdd.getNumPartitions() > 1) == is_split
 
 
+def test_uploads_in_a_single_row_group_are_parsed_by_all_cores(spark, tmp_path):
+    rng = random.Random(8)
+    uploads = [{"upload_id": number, "received_at": NOW, "content": rng.randbytes(1000)} for number in range(3000)]
+    rows = read_for_parsing(spark, data_folder(tmp_path, csv_uploads=uploads), "csv_uploads")
+    tasks = column(rows, "spark_partition_id()")
+    assert (len(tasks), len(set(tasks))) == (len(uploads), spark.sparkContext.defaultParallelism)
+
+
 def test_profile_shows_equal_content_and_real_sizes(spark, tmp_path):
     payments = frame(spark, [payment(amount=0.1) for _ in range(30)])
     profile = {row.format: row for row in profile_formats(payments, tmp_path).collect()}
