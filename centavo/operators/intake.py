@@ -96,7 +96,9 @@ def new_rows(offered: DataFrame, stored: DataFrame, order: Sequence[str]) -> Dat
 def settle(intake: DataFrame, inserted: DataFrame) -> DataFrame:
     """Add ``was_inserted``: whether the row is among those that were really written to the table."""
     written = inserted.selectExpr(*ORIGIN, "true AS written")
-    return intake.join(written, list(ORIGIN), "left").selectExpr("* EXCEPT (written)", "written <=> true was_inserted")
+    # The most varied column goes first, because Spark's sort is fastest on its first key.
+    joined = intake.join(written, list(reversed(ORIGIN)), "left")
+    return joined.selectExpr("* EXCEPT (written)", "written IS NOT NULL AS was_inserted")
 
 
 def row_outcomes(settled: DataFrame) -> DataFrame:

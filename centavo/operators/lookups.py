@@ -48,7 +48,8 @@ def find_ranges(payments: DataFrame, requests: DataFrame) -> DataFrame:
 
     Joining on the user alone would pair every request for a busy user with all of that user's payments. So time is cut
     into slots of several widths, each request asks for the widest slots that are no longer than its range, and the join
-    is on those. A request then meets the payments of at most three times its range.
+    is on those. A request then meets the payments of at most three times its range, and adaptive execution splits a
+    slot that is still too large for one task.
     """
     asked = _with_bounds(requests).where("user_id IS NOT NULL AND earliest <= latest")
     first, last, own = (slot_of(moment, timedelta(seconds=1)) for moment in ("earliest", "latest", "timestamp"))

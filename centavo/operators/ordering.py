@@ -14,6 +14,8 @@ NEWEST_FIRST = (age("timestamp"), "transaction_id")
 MAX_PAGE_SIZE = 100
 
 _SLICES_PER_TASK = 16
+# Bounds the cut points in the plan and the broadcast of slice sizes.
+_MAX_SLICES = 1 << 15
 
 
 def leaders(rows: DataFrame, measure: str, tie_breaker: str, count: int) -> DataFrame:
@@ -43,7 +45,7 @@ def running_count(
 
     is_hot = hot.match(keys)
     sliced = _with_slices(rows, [*keys, *order], is_hot, hot.rows).selectExpr("*", f"struct({', '.join(keys)}) AS _key")
-    # One row per slice of a hot key: a small multiple of the shuffle partitions, whatever the size of the data.
+    # One row per slice of a hot key, whatever the size of the data.
     offsets = (
         sliced.where(is_hot)
         .groupBy("_key", "_slice")
@@ -95,16 +97,17 @@ def _with_slices(rows: DataFrame, order: Sequence[str], is_hot: str, hot_rows: i
     stretches. The cut points only balance the work: any choice of them gives the same numbering. Unlike those of
     ``repartitionByRange`` they are fixed in the plan, so every pass over the rows agrees on them.
     """
-    slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK
-    most_cuts = 2 * slices - 1
+    slices = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK, _MAX_SLICES)
     place = f"struct({', '.join(f'{value} AS _{index}' for index, value in enumerate(order))})"
     drawn = rows.where(is_hot).sample(min(1.0, slices / hot_rows), seed=0).selectExpr(f"{place} AS place")
-    (cuts,) = drawn.distinct().limit(most_cuts).selectExpr("to_json(sort_array(collect_list(place)))").first()
-    points = f"from_json({literal(cuts)}, 'array<{drawn.schema['place'].dataType.simpleString()}>')"
+    in_order = drawn.distinct().orderBy("place").limit(2 * slices)
+    cuts = [cut for (cut,) in in_order.selectExpr("to_json(place)").collect()]
+    cuts_type = f"array<{drawn.schema['place'].dataType.simpleString()}>"
 
-    # One projection per step of the search keeps it in generated code, which a higher-order function would leave.
+    # Each step settles one bit of the slice number. As plain projections the steps stay in generated code.
     searching = rows.selectExpr("*", f"if({is_hot}, {place}, NULL) AS _place", "0 AS _slice")
-    for power in reversed(range(most_cuts.bit_length())):
-        is_beyond = f"_place >= get({points}, _slice + {2**power - 1})"
-        searching = searching.withColumn("_slice", F.expr(f"_slice + if({is_beyond}, {2**power}, 0)"))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = literal(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]")
+        is_beyond = f"_place >= get(from_json({midpoints}, '{cuts_type}'), _slice)"
+        searching = searching.withColumn("_slice", F.expr(f"2 * _slice + if({is_beyond}, 1, 0)"))
     return searching.drop("_place")

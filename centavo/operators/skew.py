@@ -1,7 +1,8 @@
 """Joins and de-duplication that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Enough to tell the size of a key at that floor to within a few percent.
 _SAMPLED_ROWS_AT_FLOOR = 500
+# Several salts per task even out the luck of hashing them onto tasks.
+_SALTS_PER_TASK = 8
 # About the size of a payment.
 _BYTES_PER_ROW = 100
 # The size of the filter in ``narrow_to``, in 64-bit words.
@@ -23,17 +26,27 @@ _FILTER_WORDS = 1 << 20
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that are too large for one task, and how many rows they hold together."""
+    """The keys that are too large for one task: each one's hash and estimated number of rows, largest first."""
 
-    hashes: tuple[int, ...] = ()
-    rows: int = 0
+    sizes: Mapping[int, float] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
+
+    @property
+    def rows(self) -> float:
+        """How many rows the hot keys hold together."""
+        return sum(self.sizes.values())
 
     def match(self, keys: Sequence[str]) -> str:
         """True for rows of a hot key. A key that merely shares a hash is split too, which is harmless."""
-        return one_of(_key_hash(keys), self.hashes)
+        return one_of(_key_hash(keys), self.sizes)
+
+    def share_of(self, keys: Sequence[str], pieces: int) -> str:
+        """A key's part of ``pieces`` when those are dealt to the hot keys by size; 1 for any other key."""
+        per_row = pieces / self.rows
+        shares = ", ".join(f"{digest}L, {math.ceil(size * per_row)}" for digest, size in self.sizes.items())
+        return f"if({self.match(keys)}, map({shares})[{_key_hash(keys)}], 1)"
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -68,8 +81,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .take(tasks + 1)
     )
     all_rows = max((size for _, size in largest), default=0)
-    hot = {key: size for key, size in largest if key is not None and size * tasks > all_rows}
-    return HotKeys(tuple(hot), round(sum(hot.values()) / fraction))
+    return HotKeys({key: size / fraction for key, size in largest if key is not None and size * tasks > all_rows})
 
 
 def spread_join(
@@ -82,9 +94,9 @@ def spread_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    is_hot, salts = hot.match(keys), shuffle_partitions(rows.sparkSession) * 4
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    salts = hot.share_of(keys, shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK)
+    salted = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

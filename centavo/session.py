@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Sketch aggregations have a few hundred groups; beyond the default of 128 Spark would sort their input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+# Settings that Spark reads only as it starts.
+_STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Settings that give way to the cluster's own.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Sketch aggregations have a few hundred groups; beyond the default of 128 Spark would sort their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,8 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     No result depends on these settings, so an existing session works just as well.
     """
-    builder = SparkSession.builder.appName("centavo").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("centavo").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, default in _DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -20,7 +20,7 @@ class FileFormat:
 # By default Spark cuts times to milliseconds, trims CSV values and escapes their quotes with a backslash.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_CSV_DIALECT = {"header": "true", "escape": '"'}
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # An unquoted empty field always reads as null. Naming a non-character as the null text keeps "" an empty string.
 _EMPTY_IS_TEXT = {"nullValue": "\uffff"}
 

@@ -20,7 +20,7 @@ from tests.builders import NOW, column, csv_text, data_folder, frame, payment, t
 from tests.compare import assert_same_rows
 
 # Made-up text that tends to break file formats.
-TRICKY_TEXT = ["", None, " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "null", "\xf1\t"]
+TRICKY_TEXT = ["", None, " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "\0", "\xf1\t"]
 
 
 def users(spark, *ids):
