@@ -11,7 +11,7 @@ from centavo.jobs import bulk_load, business_reports, ingest, live_table, storag
 from centavo.operators.anomalies import Alert, failed_user_anomalies
 from centavo.plans.catalog import QUERIES
 from centavo.session import build_session
-from centavo.sources import synthetic
+from centavo.sources import files, synthetic
 from centavo.sources.formats import FORMATS, read_files, write_files
 from centavo.sources.tables import SCHEMAS
 from centavo.sources.uploads import watch_csv_uploads
@@ -66,6 +66,7 @@ def _bootstrap(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """ingest CSV or JSON files, or a Parquet table of staged rows or of posted batches"""
+    files.require(spark, args.source, "input")
     destination = ingest.Destination(args.table, args.quarantine, args.reports)
     if args.channel == "csv":
         return ingest.ingest_csv_files(spark, args.source, destination, args.run_id)
@@ -85,6 +86,20 @@ def _watch_uploads(spark: SparkSession, args: Arguments) -> None:
     start_upload_queue(watch_csv_uploads(spark, args.inbox), destination, args.checkpoint, trigger).awaitTermination()
 
 
+def _apply_edits(spark: SparkSession, args: Arguments) -> None:
+    """apply a Parquet table of back-office changes and deletions to the live table"""
+    files.require(spark, args.edits, "table of edits")
+    edits = read_files(spark, args.edits, "parquet", schema=SCHEMAS["txn_edits"])
+    print(live_table.apply_edits(live_table.open_table(spark, args.table), edits).rows, "payments remain")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """merge the live table's small files, and print the folders it no longer uses"""
+    table = live_table.open_table(spark, args.table)
+    live_table.compact(table)
+    print(*table.unused_folders(), sep="\n")
+
+
 def _load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """load a trusted CSV export into a fresh table and reconcile the row counts"""
     return bulk_load.load_csv(spark, args.source, args.table, args.history)
@@ -165,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     anomalies.add_argument("--window-days", type=int, default=Alert.window_days)
 
     command("bootstrap", _bootstrap, "snapshot", "table")
+    command("apply-edits", _apply_edits, "edits", "table")
+    command("compact", _compact, "table")
     command("reports", _reports, "payments", "output")
     command("sql", _sql, "payments", "statement")
     return parser

@@ -17,6 +17,7 @@ from centavo.schema import (
 IS_FAILED = "status = 'failed'"
 IS_COMPLETE = " AND ".join(f"{field} IS NOT NULL" for field in FIELDS)
 
+# What an id must look like: a version 4 UUID, or in a posted batch any text of some length.
 UUID4 = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 MIN_POSTED_ID_LENGTH = 10
 

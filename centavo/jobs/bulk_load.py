@@ -7,7 +7,6 @@ from centavo.functions import money
 from centavo.functions.sql import literal, named
 from centavo.jobs.live_table import control_totals
 from centavo.operators.comparison import with_text_time
-from centavo.operators.intake import new_rows
 from centavo.operators.quality import ingestion_summary
 from centavo.operators.skew import first_per_key
 from centavo.schema import DETAILS, KEY, MIRRORED_PAYMENT, PAYMENT
@@ -71,22 +70,24 @@ def open_mirror(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, MIRRORED_PAYMENT)
 
 
-def load_parquet(spark: SparkSession, source: str, target: str, *, clear: bool = False) -> DataFrame:
+def load_parquet(
+    spark: SparkSession, source: str, target: str, *, clear: bool = False, unique_ids: bool = False
+) -> DataFrame:
     """Load a Parquet snapshot into the second service's table, and return the load's counts as one row.
 
     Ids that the table has are skipped, unless ``clear`` drops its rows first. Clearing and loading are one commit, so
-    the table is never seen empty.
+    the table is never seen empty. Say ``unique_ids`` if the snapshot comes from a keyed table, which saves sorting it
+    in search of repeats.
     """
     files.require(spark, source, "snapshot")
     snapshot = with_text_time(read_files(spark, source, "parquet"))
     snapshot = snapshot.withColumn("amount", F.expr(money.to_cent("amount")))
     table = open_mirror(spark, target)
+    offered = snapshot if unique_ids else first_per_key(snapshot, [KEY], DETAILS)
     if clear:
-        deleted = table.read().count()
-        inserted = table.replace(first_per_key(snapshot, [KEY], DETAILS)).rows
+        deleted, inserted = table.read().count(), table.replace(offered).rows
     else:
-        deleted = 0
-        inserted = table.append(new_rows(snapshot, table.read(), DETAILS)).rows
+        deleted, inserted = 0, table.append(offered.join(table.read(), KEY, "left_anti")).rows
     rows_in_source = snapshot.count()
     counts = {
         "mode": "clear" if clear else "append",

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored.
+
+Most only build a plan. Those that split hot keys first run a small job to find them, and the iterative ones write their
+passes to the shared working folder.
+"""

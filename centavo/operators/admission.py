@@ -6,6 +6,7 @@ from centavo.functions.rules import admission_rules
 from centavo.functions.times import to_whole_second
 from centavo.schema import FIELDS
 
+# The most payments that one request may hold.
 MAX_ENTRIES = 500
 
 _BROKEN = {field: f"({holds}) IS NOT TRUE" for field, holds in admission_rules("entry").items()}

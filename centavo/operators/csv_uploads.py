@@ -10,6 +10,7 @@ from centavo.functions.parsing import strip
 from centavo.functions.sql import literal
 from centavo.schema import FIELDS
 
+# The most records that one upload may hold. Larger files are for the bulk load.
 MAX_RECORDS = 100_000
 
 # A field is an optional quoted part, which runs to the end of the file if it is never closed, followed by plain text.

@@ -16,11 +16,12 @@ PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _SERIES = ("run_id", "endpoint", "cache_state")
 
 
-def run_percentiles(samples: DataFrame) -> DataFrame:
+def run_percentiles(samples: DataFrame, limit_ms: str = LIMIT_MS, limited: str = "p99") -> DataFrame:
     """Exact, linearly interpolated percentiles and a verdict for each run, endpoint and cache state.
 
-    A series without a usable sample shows zeros. Spark's ``percentile`` would hold a whole series in one task's memory,
-    so equal durations are counted and ranked instead, and each percentile is read off at its rank.
+    A series passes if its ``limited`` figure is within the expression ``limit_ms``; one without a usable sample shows
+    zeros. Spark's ``percentile`` would hold a whole series in one task's memory, so equal durations are counted and
+    ranked instead, and each percentile is read off at its rank.
     """
     counted = samples.groupBy(*_SERIES, *named(value=f"if({IS_USABLE}, elapsed_ms, NULL)")).agg(
         *named(copies=f"count_if({IS_USABLE})")
@@ -32,7 +33,8 @@ def run_percentiles(samples: DataFrame) -> DataFrame:
     return (
         ranked.groupBy(*_SERIES)
         .agg(*named(samples="sum(copies)", **{name: f"coalesce({value}, 0)" for name, value in figures.items()}))
-        .selectExpr("*", f"{LIMIT_MS} AS sla_ms", f"if(round(p99, 2) <= {LIMIT_MS}, 'PASS', 'FAIL') AS sla_status")
+        .selectExpr("*", f"{limit_ms} AS sla_ms")
+        .selectExpr("*", f"if(round({limited}, 2) <= sla_ms, 'PASS', 'FAIL') AS sla_status")
     )
 
 

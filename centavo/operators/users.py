@@ -76,14 +76,23 @@ def history_page(
     page_size: int = DEFAULT_PAGE_SIZE,
     earliest: datetime | None = None,
     latest: datetime | None = None,
+    after: tuple[datetime, str] | None = None,
 ) -> DataFrame:
     """One page of one user's history within optional, inclusive bounds; empty past the end.
 
-    For many such requests at once, see ``lookups.find_history_pages``.
+    A deep page has to get past all the rows before it. To walk a long history, ask instead for the first page ``after``
+    the time and id of the last payment seen. For many requests at once, see ``lookups.find_history_pages``.
     """
     check_page_size(page_size)
     if page < 1:
         raise ValueError(f"pages count from 1, got {page}")
-    bounds = (f"timestamp {sign} {literal(bound)}" for sign, bound in ((">=", earliest), ("<=", latest)) if bound)
-    theirs = payments.where(" AND ".join([f"user_id = {user_id:d}", *bounds])).select(*HISTORY_FIELDS)
+    conditions = [f"user_id = {user_id:d}"]
+    if earliest:
+        conditions.append(f"timestamp >= {literal(earliest)}")
+    if latest:
+        conditions.append(f"timestamp <= {literal(latest)}")
+    if after:
+        last_time, last_id = map(literal, after)
+        conditions.append(f"timestamp <= {last_time} AND (timestamp < {last_time} OR transaction_id > {last_id})")
+    theirs = payments.where(" AND ".join(conditions)).select(*HISTORY_FIELDS)
     return theirs.orderBy(F.desc("timestamp"), "transaction_id").offset((page - 1) * page_size).limit(page_size)

@@ -44,7 +44,7 @@ def parquet_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     def load(clear: bool) -> DataFrame:
         target = new_folder(spark, "mirror")
         bulk_load.open_mirror(spark, target).adopt(table_path(data_dir, "txn_mirror"))
-        return bulk_load.load_parquet(spark, table_path(data_dir, "txn_history"), target, clear=clear)
+        return bulk_load.load_parquet(spark, table_path(data_dir, "txn_history"), target, clear=clear, unique_ids=True)
 
     appended, cleared = run_together(spark, [lambda: load(False), lambda: load(True)])
     return appended.union(cleared)

@@ -3,8 +3,10 @@ import shlex
 import pytest
 
 from centavo.cli import main
-from centavo.plans.catalog import QUERIES
+from centavo.plans.catalog import QUERIES, duckdb_sql
+from centavo.sources.tables import table_path
 from tests.builders import csv_text, text_row
+from tests.compare import connect
 
 
 @pytest.fixture
@@ -32,6 +34,18 @@ def test_from_generated_data_to_a_question_in_sql(run, tmp_path):
     assert "|1|365|0|" in run(f"anomalies {tmp_path}/table --now 2026-01-01 --threshold 0 --window-days 365")
 
 
+def test_looking_after_tables(run, data_root, tmp_path):
+    data_dir = data_root / "sf0.001"
+    history, table = table_path(data_dir, "txn_history"), tmp_path / "table"
+    survivors = len(connect(data_dir).sql(duckdb_sql("admin_edits_merge")).fetchall())
+    run(f"bootstrap {history} {table}")
+    assert run(f"apply-edits {table_path(data_dir, 'txn_edits')} {table}").startswith(f"{survivors}payments")
+    assert len(run(f"compact {table}").splitlines()) == 2
+    assert f"|csv|{survivors}|" in run(f"storage-profile {table} {tmp_path}/copies --formats csv parquet")
+    assert f"|{survivors}|true|" in run(f"load-csv {tmp_path}/copies/csv {tmp_path}/fresh --history {tmp_path}/loads")
+    assert f"|clear|{survivors}|0|" in run(f"load-parquet {tmp_path}/copies/parquet {tmp_path}/mirror --clear")
+
+
 def test_queries_are_listed_and_their_results_can_be_saved(run, data_dir, tmp_path):
     assert len(run("list").splitlines()) == len(QUERIES)
     run(f"query failed_by_hour {data_dir} --output {tmp_path}/hours --format csv")

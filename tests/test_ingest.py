@@ -181,10 +181,10 @@ def test_csv_loads_are_reconciled_and_remembered(spark, tmp_path):
 
 def test_parquet_loads_skip_or_clear(spark, tmp_path, snapshot):
     too_precise = payment(amount=2.675, timestamp=datetime(2025, 3, 9, 2, 0, 0, 7))
-    other, target = write_parquet(tmp_path / "other.parquet", [too_precise]), tmp_path / "mirror"
+    other, target = write_parquet(tmp_path / "other.parquet", [too_precise] * 2), tmp_path / "mirror"
     assert tuples(bulk_load.load_parquet(spark, snapshot, target)) == [("append", 1, 0, 1, 0, 1, 12.5)]
     with pytest.raises(FileNotFoundError):
         bulk_load.load_parquet(spark, tmp_path / "gone", target, clear=True)
     assert tuples(bulk_load.load_parquet(spark, snapshot, target)) == [("append", 1, 0, 0, 1, 1, 12.5)]
-    assert tuples(bulk_load.load_parquet(spark, other, target, clear=True)) == [("clear", 1, 1, 1, 0, 1, 2.68)]
+    assert tuples(bulk_load.load_parquet(spark, other, target, clear=True)) == [("clear", 2, 1, 1, 1, 1, 2.68)]
     assert tuples(bulk_load.open_mirror(spark, target).read(), "timestamp", "amount") == [("2025-03-09 02:00:00", 2.68)]

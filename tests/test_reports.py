@@ -49,6 +49,12 @@ def test_one_page_of_one_user(spark):
         users.history_page(payments, 7, page=0)
 
 
+def test_a_page_can_follow_on_from_the_last_payment_seen_even_at_equal_times(spark):
+    rows = [payment(transaction_id=uuid4(number), timestamp=datetime(2025, 1, 9 - number // 3)) for number in range(9)]
+    page = users.history_page(frame(spark, rows), 7, page_size=3, after=(rows[4]["timestamp"], uuid4(4)))
+    assert column(page, "transaction_id") == [uuid4(5), uuid4(6), uuid4(7)]
+
+
 def test_search_words_are_plain_text_and_may_match_different_fields(spark):
     payments = frame(spark, [payment(transaction_id="Ab%'c", user_id=1234), payment(transaction_id="abxc", user_id=5)])
     found = [column(backoffice.search(payments, text), "user_id") for text in ("23\taB", "b%'", "b_c", "c1", " ")]

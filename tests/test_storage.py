@@ -1,3 +1,4 @@
+import csv
 import json
 import math
 import random
@@ -47,6 +48,13 @@ def test_every_format_gives_back_what_was_written(spark, tmp_path, format_name):
     assert_same_rows(read_back.collect(), rows)
 
 
+def test_other_programs_read_our_csv_the_same_way(spark, tmp_path):
+    write_files(frame(spark, [payment(status=text) for text in TRICKY_TEXT]).coalesce(1), tmp_path / "copy", "csv")
+    (written,) = (tmp_path / "copy").glob("*.csv")
+    with written.open(encoding="utf-8", newline="") as lines:
+        assert [record["status"] for record in csv.DictReader(lines)] == [text or "" for text in TRICKY_TEXT]
+
+
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(AnalysisException):
@@ -166,3 +174,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert workspace.shared_root(named) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_single_machine_may_do_without_a_shared_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
