@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.functions.sql import named
+from centavo.functions.sql import computed_once, named
 from centavo.functions.times import parse_bound, slot_of
 from centavo.operators.ordering import MAX_PAGE_SIZE, NEWEST_FIRST, running_count
-from centavo.operators.skew import narrow_to, spread_join
+from centavo.operators.skew import find_hot_keys, narrow_to, spread_join
 from centavo.operators.users import DEFAULT_PAGE_SIZE, HISTORY_FIELDS, user_stats
 from centavo.schema import FIELDS, KEY
 
@@ -16,6 +16,9 @@ from centavo.schema import FIELDS, KEY
 _BLOCK_ROWS = 32
 # The widths of the time slots that ranges are matched on, from a second to about a thousand years.
 _SLOT_SECONDS = tuple(32**power for power in range(8))
+# A hot user's slot gets a salt for every six hours it spans.
+_SECONDS_PER_SALT = 6 * 3600
+_MAX_SALTS = 1024
 
 
 def find_transactions(payments: DataFrame, requests: DataFrame) -> DataFrame:
@@ -48,14 +51,17 @@ def find_ranges(payments: DataFrame, requests: DataFrame) -> DataFrame:
 
     Joining on the user alone would pair every request for a busy user with all of that user's payments. So time is cut
     into slots of several widths, each request asks for the widest slots that are no longer than its range, and the join
-    is on those. A request then meets the payments of at most three times its range, and adaptive execution splits a
-    slot that is still too large for one task.
+    is on those. A request then meets the payments of at most three times its range. A hot user's wide slots are salted.
     """
     asked = _with_bounds(requests).where("user_id IS NOT NULL AND earliest <= latest")
+    is_hot = find_hot_keys(payments, ["user_id"]).match(["user_id"])
+    salts = f"if({is_hot}, least(width div {_SECONDS_PER_SALT} + 1, {_MAX_SALTS}), 1)"
     first, last, own = (slot_of(moment, timedelta(seconds=1)) for moment in ("earliest", "latest", "timestamp"))
+
     fitting = ", ".join(f"if({width} <= {last} - {first}, {width}L, 1)" for width in _SLOT_SECONDS)
-    wanted = asked.selectExpr("lookup_id", "user_id", "earliest", "latest", f"greatest({fitting}) AS width").selectExpr(
-        "*", f"explode(sequence({first} div width, {last} div width)) AS slot"
+    wanted = (
+        asked.selectExpr("lookup_id", "user_id", "earliest", "latest", f"greatest({fitting}) AS width")
+        .selectExpr("*", f"explode(sequence({first} div width, {last} div width)) AS slot")
     )
     slotted = (
         narrow_to(payments, asked, "user_id")
@@ -64,8 +70,12 @@ def find_ranges(payments: DataFrame, requests: DataFrame) -> DataFrame:
         .selectExpr("*", "second div width AS slot")
     )
     slot_key = ["user_id", "width", "slot"]
+    candidates = narrow_to(slotted, wanted, *slot_key).selectExpr("*", f"pmod(hash({KEY}), {salts}) AS salt")
     return (
-        wanted.join(narrow_to(slotted, wanted, *slot_key), slot_key)
+        wanted.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+        # Spark's size estimates ignore explode, so left to itself it might broadcast far too many rows.
+        .hint("merge")
+        .join(candidates, [*slot_key, "salt"])
         .where("timestamp >= earliest AND timestamp <= latest")
         .select("lookup_id", "transaction_id", "user_id", "timestamp", "amount", "category", "status")
     )
@@ -75,57 +85,62 @@ def find_history_pages(payments: DataFrame, requests: DataFrame) -> DataFrame:
     """One page of a user's history, newest first, for each request; paging and both dates are optional.
 
     ``outcome`` is 'invalid' for paging out of range, a missing user or a malformed date, 'not_found' for a user
-    without any payment, and else 'ok' with the page in ``payments``, which is empty past the end.
+    without any payment, and else 'ok' with the page in ``payments``, which is empty past the end. A question that many
+    requests repeat is answered once.
     """
-    parsed = _with_bounds(requests).fillna({"page": 1, "page_size": DEFAULT_PAGE_SIZE, "date_from": "", "date_to": ""})
+    defaults = {"page": 1, "page_size": DEFAULT_PAGE_SIZE, "date_from": "", "date_to": ""}
     is_valid = f"""user_id IS NOT NULL AND page >= 1 AND page_size BETWEEN 1 AND {MAX_PAGE_SIZE}
         AND (earliest IS NOT NULL OR date_from = '') AND (latest IS NOT NULL OR date_to = '')"""
-    numbered, located = _number_together(payments, parsed.where(is_valid))
+    question = f"if({is_valid}, struct(user_id, page, page_size, earliest, latest), NULL)"
+    asked = _with_bounds(requests).fillna(defaults).selectExpr("lookup_id", computed_once(question=question))
+    answers = _pages(payments, asked.select("question").dropna().distinct())
+    return spread_join(asked, answers, ["question"], "left").selectExpr(
+        "lookup_id", "coalesce(outcome, 'invalid') AS outcome", "payments"
+    )
+
+
+def _with_bounds(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("*", f"{parse_bound('date_from')} AS earliest", f"{parse_bound('date_to')} AS latest")
+
 
+def _pages(payments: DataFrame, questions: DataFrame) -> DataFrame:
+    """The ``outcome`` and ``payments`` of each distinct, valid ``question``."""
+    numbered, located = _number_together(payments, questions)
     # Joining block by block lets a page meet fewer than two blocks of rows that are not on it.
-    pages = located.selectExpr(
-        "*",
+    blocks = located.selectExpr(
+        "question",
         "if(user_rows > 0, 'ok', 'not_found') AS outcome",
-        "newer_rows + (page - 1L) * page_size + 1 AS first_row",
-        "newer_rows + bigint(page) * page_size AS last_row",
+        "newer_rows + (question.page - 1L) * question.page_size + 1 AS first_row",
+        "newer_rows + bigint(question.page) * question.page_size AS last_row",
     ).selectExpr("*", f"explode(sequence(first_row div {_BLOCK_ROWS}, last_row div {_BLOCK_ROWS})) AS block")
-    is_on_page = f"""user_id = owner AND block = row_no div {_BLOCK_ROWS}
-        AND row_no >= first_row AND row_no <= last_row AND (earliest IS NULL OR timestamp >= earliest)"""
+    is_on_page = f"""question.user_id = user_id AND block = row_no div {_BLOCK_ROWS}
+        AND row_no >= first_row AND row_no <= last_row AND (timestamp < question.earliest) IS NOT TRUE"""
     entry = f"struct(row_no, struct({', '.join(HISTORY_FIELDS)}) AS payment)"
     page = f"sort_array(collect_list({entry}) FILTER (WHERE row_no IS NOT NULL)).payment"
-    answered = (
-        pages.join(numbered, F.expr(is_on_page), "left")
-        .groupBy("lookup_id", "outcome")
+    return (
+        blocks.join(numbered, F.expr(is_on_page), "left")
+        .groupBy("question", "outcome")
         .agg(*named(payments=f"if(outcome = 'ok', {page}, NULL)"))
     )
-    refused = parsed.where(f"NOT ({is_valid})").selectExpr("lookup_id", "'invalid' AS outcome")
-    return answered.unionByName(refused, allowMissingColumns=True)
-
 
-def _with_bounds(requests: DataFrame) -> DataFrame:
-    return requests.selectExpr("*", f"{parse_bound('date_from')} AS earliest", f"{parse_bound('date_to')} AS latest")
 
+def _number_together(payments: DataFrame, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number each user's payments from the newest, and find where among those numbers each question's range begins.
 
-def _number_together(payments: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number each user's payments from the newest, and find where among those numbers each request's range begins.
+    A question is sorted in among its user's payments as a row of no weight, just before those at its ``latest`` time
+    (or before all, without one). The running count there is the number of newer payments. So the work on a history
+    does not grow with the number of questions about it.
 
-    A request is sorted in among its user's payments as a row of no weight, just before those at its ``latest`` time (or
-    before all, without one). The running count there is the number of newer payments. So each history is sorted once,
-    however many requests ask for it.
-
-    Returns the payments with ``owner`` and ``row_no``, and the requests with ``newer_rows`` and ``user_rows``.
+    Returns the payments with their ``row_no``, and the questions with ``newer_rows`` and ``user_rows``.
     """
-    history = narrow_to(payments, asked, "user_id").select("user_id", *HISTORY_FIELDS)
-    request = "struct(lookup_id, page, page_size, earliest) AS request"
+    markers = questions.selectExpr("question.user_id", "question.latest AS timestamp", "question")
+    history = narrow_to(payments, markers, "user_id").select("user_id", *HISTORY_FIELDS)
     merged = running_count(
-        history.unionByName(asked.selectExpr("user_id", "latest AS timestamp", request), allowMissingColumns=True),
+        history.unionByName(markers, allowMissingColumns=True),
         ["user_id"],
-        [*NEWEST_FIRST, "request.lookup_id"],
-        weight="int(request IS NULL)",
-    )
-    return (
-        merged.where("request IS NULL").selectExpr("user_id AS owner", "rows_through AS row_no", *HISTORY_FIELDS),
-        merged.where("request IS NOT NULL").selectExpr(
-            "user_id", "request.*", "rows_through AS newer_rows", "group_rows AS user_rows"
-        ),
+        [*NEWEST_FIRST, "question"],
+        weight="int(question IS NULL)",
     )
+    numbered = merged.where("question IS NULL").selectExpr("user_id", "rows_through AS row_no", *HISTORY_FIELDS)
+    located = merged.where("question IS NOT NULL")
+    return numbered, located.selectExpr("question", "rows_through AS newer_rows", "group_rows AS user_rows")

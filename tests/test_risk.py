@@ -52,6 +52,31 @@ def test_velocity_equals_counting_by_hand(spark):
     assert_same_rows(anomalies.attempt_velocity(frame(spark, rows)).collect(), expected)
 
 
+def test_a_spike_must_be_strictly_over_three_times_the_usual_rate(spark):
+    def merchant(merchant_id, completed):
+        bad_day = [failure(merchant_id=merchant_id, user_id=turn % 2, timestamp=NOW) for turn in range(6)]
+        return [*bad_day, failure(merchant_id=merchant_id), *[payment(merchant_id=merchant_id)] * completed]
+
+    only_one_day = [failure(merchant_id=3, timestamp=NOW)] * 9
+    spikes = anomalies.merchant_failure_spikes(frame(spark, merchant(1, 2) + merchant(2, 3) + only_one_day))
+    assert tuples(spikes) == [(2, NOW.date(), 6, 6, 2, 1.0, 0.25)]
+
+
+def test_exactly_half_of_the_failures_at_one_merchant_is_no_concentration(spark):
+    merchants = {1: [1, 1, 1, 2, 2, 3], 2: [1, 1, 1, 1, 2, 3]}
+    rows = [failure(user_id=user, merchant_id=merchant) for user, ids in merchants.items() for merchant in ids]
+    assert tuples(anomalies.merchant_concentration(frame(spark, rows))) == [(2, 6, 1, 4, 4 / 6)]
+
+
+def test_a_failure_rate_must_more_than_double(spark):
+    def user(user_id, earlier_failed):
+        earlier = [failure(user_id=user_id)] * earlier_failed + [payment(user_id=user_id)] * (6 - earlier_failed)
+        return earlier + [failure(user_id=user_id, timestamp=NOW - timedelta(days=30))] * 3
+
+    shifts = anomalies.failure_rate_shifts(frame(spark, user(1, 3) + user(2, 2) + user(3, 0)), NOW)
+    assert sorted(tuples(shifts, "user_id", "earlier_rate")) == [(2, 2 / 6), (3, 0)]
+
+
 def test_episodes_are_split_only_by_an_unflagged_day(spark):
     rows = [failure(timestamp=datetime(2025, 1, day)) for day in (1, 3, 3, 6, 9)]
     episodes = anomalies.alert_episodes(frame(spark, rows), Alert(threshold=0, window_days=2))

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from centavo.operators import ordering, skew
+from centavo.operators.lookups import find_ranges
 from centavo.session import unless_set
-from tests.builders import column, frame, tuples
+from centavo.sources.synthetic import generate_payments
+from tests.builders import NOW, column, frame, tuples
 from tests.compare import assert_same_rows
 
 
@@ -72,6 +74,14 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, lopsided, shuffles_as_planned)
     assert max(rows_per_task(joined, "label = 0")) < 30_000
 
 
+def test_a_request_for_all_of_a_hot_users_payments_is_answered_by_many_tasks(spark, shuffles_as_planned):
+    payments = generate_payments(spark, 100_000, NOW).withColumn("user_id", F.expr("if(amount > 0, 1L, user_id)"))
+    everything = {"lookup_id": 1, "user_id": 1, "date_from": "1900-01-01", "date_to": "2999-12-31"}
+    sizes = rows_per_task(find_ranges(payments, frame(spark, [everything], "lookup_requests")), "true")
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 30_000
+
+
 @pytest.mark.usefixtures("split_hot_keys")
 def test_narrowing_keeps_every_match_and_little_else(spark):
     wanted = spark.range(0, 200_000, 4).selectExpr("int(id) AS id")
