@@ -12,7 +12,8 @@ from centavo.operators.skew import first_per_key
 from centavo.schema import DETAILS, KEY, MIRRORED_PAYMENT, PAYMENT
 from centavo.session import run_together
 from centavo.sources import files
-from centavo.sources.formats import read_files, read_large_csv
+from centavo.sources.formats import read_large_csv
+from centavo.sources.snapshots import read_snapshot
 from centavo.sources.store import Store, new_run_id
 from centavo.sources.tables import local_table
 
@@ -79,9 +80,7 @@ def load_parquet(
     the table is never seen empty. Say ``unique_ids`` if the snapshot comes from a keyed table, which saves sorting it
     in search of repeats.
     """
-    files.require(spark, source, "snapshot")
-    snapshot = with_text_time(read_files(spark, source, "parquet"))
-    snapshot = snapshot.withColumn("amount", F.expr(money.to_cent("amount")))
+    snapshot = with_text_time(read_snapshot(spark, source)).withColumn("amount", F.expr(money.to_cent("amount")))
     table = open_mirror(spark, target)
     offered = snapshot if unique_ids else first_per_key(snapshot, [KEY], DETAILS)
     if clear:

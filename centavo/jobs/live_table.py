@@ -10,7 +10,7 @@ from centavo.operators import backoffice
 from centavo.operators.intake import ROW_ORDER, new_rows
 from centavo.schema import PAYMENT
 from centavo.sources import files
-from centavo.sources.formats import read_files
+from centavo.sources.snapshots import read_snapshot
 from centavo.sources.store import Part, Store
 from centavo.sources.workspace import scratch
 
@@ -31,14 +31,13 @@ def bootstrap(spark: SparkSession, snapshot: str, target: str, *, copy: bool = T
     """Create the live table from a Parquet snapshot with unique ids, and tell whether this call did so.
 
     A finished table is left untouched; an interrupted copy is not finished and is made again. With ``copy=False``
-    the snapshot's own files become the table's first rows, which costs nothing but means they must stay as they are.
-    ``view`` names the table for SQL queries, as it is after this call.
+    the snapshot's own files become the table's first rows, which costs nothing; they must then have the table's types
+    and stay as they are. ``view`` names the table for SQL queries, as it is after this call.
     """
     table = Store(spark, target, PAYMENT)
     is_new = not table.exists
     if is_new and copy:
-        files.require(spark, snapshot, "snapshot")
-        table.append(read_files(spark, snapshot, "parquet"), "bootstrap")
+        table.append(read_snapshot(spark, snapshot), "bootstrap")
     elif is_new:
         table.adopt(snapshot)
     if view:
@@ -58,7 +57,7 @@ def read_payments(spark: SparkSession, path: str) -> DataFrame:
     """The payments at ``path``, be that a live table or plain Parquet."""
     files.require(spark, path, "payments table")
     table = Store(spark, path, PAYMENT)
-    return table.read() if table.exists else read_files(spark, path, "parquet")
+    return table.read() if table.exists else read_snapshot(spark, path)
 
 
 def load(table: Store, valid: DataFrame, order: Sequence[str] = ROW_ORDER, run_id: str | None = None) -> Load:

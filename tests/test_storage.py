@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -15,6 +16,7 @@ from centavo.schema import FIELDS, PAYMENT
 from centavo.session import unless_set
 from centavo.sources import workspace
 from centavo.sources.formats import FORMATS, read_files, read_large_csv, write_and_read, write_files
+from centavo.sources.snapshots import read_snapshot
 from centavo.sources.store import ConcurrentWriteError, Store
 from centavo.sources.tables import read_for_parsing
 from tests.builders import NOW, column, csv_text, data_folder, frame, payment, text_row, tuples
@@ -55,6 +57,23 @@ def test_other_programs_read_our_csv_the_same_way(spark, tmp_path):
         assert [record["status"] for record in csv.DictReader(lines)] == [text or "" for text in TRICKY_TEXT]
 
 
+def test_files_written_by_pandas_are_read(spark, tmp_path):
+    rows = [payment(timestamp=datetime(2025, 3, 9, 2, 30, 0, 123_000))]
+    table = pd.DataFrame(rows).astype({"timestamp": "datetime64[ns]", "user_id": "int32", "merchant_id": "int32"})
+    table.assign(note="extra").to_parquet(tmp_path / "a.parquet")
+    table.to_csv(tmp_path / "a.csv", index=False)
+    table.to_json(tmp_path / "a.jsonl", orient="records", lines=True, date_format="iso")
+    assert_same_rows(read_snapshot(spark, tmp_path / "a.parquet").collect(), rows)
+    for name in ("csv", "jsonl"):
+        assert_same_rows(read_files(spark, tmp_path / f"a.{name}", name).collect(), rows)
+
+
+def test_a_snapshot_without_a_field_is_refused(spark, tmp_path):
+    write_files(users(spark, 1).drop("amount"), tmp_path / "short", "parquet")
+    with pytest.raises(ValueError, match="lacks amount"):
+        read_snapshot(spark, tmp_path / "short")
+
+
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(AnalysisException):
