@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from centavo.functions.sql import named
 from centavo.functions.times import day_of
 
-# Two weeks give every weekday two points, which is the least that determines a slope.
+# Two weeks let every weekday have a say in the slope.
 MIN_TRAINING_DAYS = 14
 
 

@@ -48,7 +48,7 @@ def _roots(edges: DataFrame, keep: Callable[[DataFrame], DataFrame], hot: HotKey
     """Rewire ``child > parent`` edges until every node points straight at the smallest node of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014). The edges never grow in number, and the passes needed grow with the logarithm of the longest chain.
+    (2014). The edges never grow in number, and a chain of n nodes takes about log2(n) passes.
     """
 
     def with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
