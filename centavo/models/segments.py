@@ -1,8 +1,12 @@
-"""Peer groups of users with a similar mix of spending categories."""
+"""Peer groups of users with a similar mix of spending categories.
 
-import functools
+Plain k-means often settles in a poor optimum when there are more natural groups than segments, and restarting it costs
+a full run each time. So the users are first summed up in a few dozen small clusters, the best grouping of those is
+searched from many starts, and that grouping is then refined over all users.
+"""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,40 +14,84 @@ from pyspark.sql import functions as F
 from centavo.functions.rules import IN_DOMAIN
 from centavo.functions.sql import literal, named
 from centavo.schema import CATEGORIES
-from centavo.session import run_together
 from centavo.sources.workspace import materialize
 
 _SHARES = tuple(f"{category.lower()}_share" for category in CATEGORIES)
 
+_CLUSTERS_PER_SEGMENT = 8
+_STARTS = 300
+_MAX_STEPS = 50
+# Refinement ends once no more than this share of the users would still change their segment.
+_SETTLED_SHARE = 0.01
 
-def segment_users(payments: DataFrame, segments: int = 5, restarts: int = 3, seed: int = 1) -> DataFrame:
-    """Each user's ``segment``, by k-means on the shares of the known categories, and ``distance`` from its mean.
 
-    K-means can settle in a poor local optimum, so it is started several times and the tightest result is kept.
-    """
+def segment_users(payments: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+    """Each user's ``segment``, by k-means on the shares of the known categories, and ``distance`` from its mean."""
     shares = {share: f"count_if(category = {literal(name)}) / count(*)" for share, name in zip(_SHARES, CATEGORIES)}
     by_user = payments.where(IN_DOMAIN["category"]).groupBy("user_id")
     profiles = materialize(by_user.agg(*named(tx_count="count(*)", **shares)), "user-profiles")
     if profiles.isEmpty():
         return profiles.selectExpr("user_id", "tx_count", "0 AS segment", "0D AS distance")
 
-    points = profiles.withColumn("features", array_to_vector(F.array(*_SHARES)))
-    fits = [functools.partial(_fit, points, segments, seed + restart) for restart in range(restarts)]
-    best = min(run_together(payments.sparkSession, fits), key=_badness)
+    # No share is null. Saying so spares the distances their null checks, with which the JIT finds the code too long.
+    profiles = profiles.fillna(0.0, list(_SHARES))
+    centres = _starting_centres(profiles, segments, seed)
+    means, _ = _refine(profiles, centres, centres)
+    for _ in range(_MAX_STEPS):
+        next_means, moved_share = _refine(profiles, means, centres)
+        if moved_share <= _SETTLED_SHARE:
+            break
+        centres, means = means, next_means
 
-    assigned = best.transform(points)
-    # One row per segment.
-    means = assigned.groupBy("segment").agg(*named(**{f"mean_{share}": f"avg({share})" for share in _SHARES}))
-    squares = " + ".join(f"pow({share} - mean_{share}, 2)" for share in _SHARES)
-    placed = assigned.join(F.broadcast(means), "segment")
-    return placed.selectExpr("user_id", "tx_count", "segment", f"sqrt({squares}) AS distance")
+    distances = ", ".join(map(_squared_distance, means))
+    assigned = profiles.selectExpr("*", f"{_nearest(centres)} AS segment")
+    return assigned.selectExpr("user_id", "tx_count", "segment", f"sqrt(array({distances})[segment]) AS distance")
 
 
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    # One seeding step per segment finds enough different centres even among very few distinct profiles.
-    return KMeans(k=segments, seed=seed, initSteps=segments, tol=1e-3, predictionCol="segment").fit(points)
+def _squared_distance(centre: np.ndarray) -> str:
+    return " + ".join(f"pow({share} - {literal(value)}, 2)" for share, value in zip(_SHARES, centre.tolist()))
 
 
-def _badness(model: KMeansModel) -> tuple[int, float]:
-    """Prefers fits that use more segments, and then tighter ones."""
-    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+def _nearest(centres: np.ndarray) -> str:
+    choices = (f"struct({_squared_distance(centre)}, {number} AS number)" for number, centre in enumerate(centres))
+    return f"array_min(array({', '.join(choices)})).number"
+
+
+def _refine(profiles: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, float]:
+    """One pass over all users: the mean of those nearest to each centre, and the share that changed their centre."""
+    figures = named(users="count(*)", moved="count_if(segment != before)", **{name: f"avg({name})" for name in _SHARES})
+    assigned = profiles.selectExpr("*", f"{_nearest(centres)} AS segment", f"{_nearest(previous)} AS before")
+    segments = assigned.groupBy("segment").agg(*figures).collect()
+    means = centres.copy()
+    for row in segments:
+        means[row.segment] = [row[share] for share in _SHARES]
+    return means, sum(row.moved for row in segments) / sum(row.users for row in segments)
+
+
+def _starting_centres(profiles: DataFrame, segments: int, seed: int) -> np.ndarray:
+    # Every seeding step finds at least one new centre, so there are enough even among very few distinct profiles.
+    summary = KMeans(k=segments * _CLUSTERS_PER_SEGMENT, seed=seed, initSteps=max(segments - 1, 2), maxIter=3)
+    model = summary.fit(profiles.select(array_to_vector(F.array(*_SHARES)).alias("features")))
+    points = np.array(model.clusterCenters())
+    weights = np.array(model.summary.clusterSizes[: len(points)], dtype=float)
+    rng = np.random.default_rng(seed)
+    groupings = (_group(points[weights > 0], weights[weights > 0], segments, rng) for _ in range(_STARTS))
+    return min(groupings, key=lambda grouping: grouping[0])[1]
+
+
+def _group(points: np.ndarray, weights: np.ndarray, groups: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
+    """Weighted k-means on a few points from one k-means++ start: its sum of squares and its centres."""
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    centres = rng.choice(points, 1, p=weights / weights.sum())
+    while len(centres) < groups and (pull := weights * squares(centres).min(axis=1)).any():
+        centres = np.vstack([centres, rng.choice(points, p=pull / pull.sum())])
+    for _ in range(_MAX_STEPS):
+        nearest = squares(centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        centres, previous = members @ points / members.sum(axis=1, keepdims=True), centres
+        if np.array_equal(centres, previous):
+            break
+    return weights @ squares(centres).min(axis=1), centres

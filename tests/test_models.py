@@ -85,6 +85,21 @@ def test_segments_are_tight_and_measured_from_their_own_means(spark, data_root,
     assert (result.distance**2).sum() <= 1.2 * least_squares_of_many_starts(profiles.to_numpy(), 5)
 
 
+@pytest.mark.parametrize(("seed", "tastes", "loyalty"), [(2, 10, 1.0), (4, 7, 0.9)])
+def test_segments_stay_tight_among_more_natural_groups_of_uneven_size(spark, seed, tastes, loyalty):
+    rng = np.random.default_rng(seed)
+    favourites = rng.choice(tastes, 1200, p=rng.dirichlet([0.7] * tastes))
+    rows = [
+        {"user_id": user_id, "category": CATEGORIES[favourite if rng.random() < loyalty else rng.integers(10)]}
+        for user_id, favourite in enumerate(favourites)
+        for _ in range(20)
+    ]
+    table = pd.DataFrame(rows)
+    profiles = pd.crosstab(table.user_id, table.category, normalize="index").to_numpy()
+    (squares,) = column(segment_users(frame(spark, rows)), "sum(distance * distance)")
+    assert squares <= 1.05 * least_squares_of_many_starts(profiles, 5)
+
+
 @pytest.mark.parametrize("profiles", [1, 3, 5])
 def test_each_of_few_distinct_profiles_gets_a_segment(spark, profiles):
     crowd = [payment(user_id=user_id) for user_id in range(100, 400)]
