@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from centavo.session import is_single_machine
 from centavo.sources import files
 from centavo.sources.formats import write_and_read
 
@@ -22,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_single_machine(spark):
         return _single_machine_root()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 

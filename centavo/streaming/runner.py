@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from centavo.functions.sql import named
-from centavo.session import unless_set
+from centavo.session import is_single_machine, unless_set
 from centavo.sources import files
 from centavo.sources.store import Part, Store
 
@@ -38,8 +38,12 @@ def for_each_run(
         handle(batch, f"{query_id}-{batch_no}")
 
     writer = stream.writeStream.foreachBatch(deliver).outputMode("update").trigger(**trigger)
+    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
+    if is_single_machine(spark):
+        # Every shuffle partition is a state store to open and commit, and Spark's default is 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts.
-    with unless_set(stream.sparkSession, _STATE_ON_DISK):
+    with unless_set(spark, settings):
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 

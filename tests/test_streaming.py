@@ -101,6 +101,25 @@ def test_ingest_loads_and_quarantines_once_across_crashes(spark, tmp_path, table
     assert column(ingest.open_reports(spark, destination.reports).read(), "sum(rows_in)") == [len(rows)]
 
 
+def test_a_running_job_can_be_read_after_every_delivery(spark, tmp_path):
+    def attempt(minute):
+        return failure(timestamp=NOW + timedelta(minutes=minute))
+
+    (tmp_path / "inbox").mkdir()
+    job, first, seen = feed.UserSessions(spark, tmp_path / "job"), attempt(0), []
+    stream = spark.readStream.schema(SCHEMAS["txn_feed"]).parquet(f"{tmp_path}/inbox")
+    query = job.start(stream, trigger={"processingTime": "100 milliseconds"})
+    try:
+        for number, rows in enumerate([[first], [first, attempt(60)], [attempt(30)]]):
+            write_parquet(tmp_path / "arriving.parquet", rows, "txn_feed")
+            (tmp_path / "arriving.parquet").rename(tmp_path / "inbox" / f"{number}.parquet")
+            query.processAllAvailable()
+            seen.append(column(job.read(), "attempts"))
+    finally:
+        query.stop()
+    assert seen == [[1], [1, 1], [3]]
+
+
 def test_a_rollup_is_rewritten_only_when_its_parts_pile_up(spark, tmp_path):
     rollup = Rollup(spark, tmp_path, "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"), max_parts=2)
     states = []
