@@ -100,14 +100,14 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str, even_if_small: bool = False) -> DataFrame:
     """Discard, during the scan, most rows whose key is not in ``wanted``; follow it with an exact join.
 
     This spares a huge table its shuffle when it meets a modest batch. What is broadcast is a Bloom filter of at most
     ``_FILTER_WORDS`` rows, however large ``wanted`` is. It is sharp up to some ten million keys and lets more rows
     through beyond that, but it never discards a match.
     """
-    if is_small(rows):
+    if not even_if_small and is_small(rows):
         return rows
     digest = _key_hash([f"cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys])
     word = f"({digest} & {_FILTER_WORDS - 1})"
