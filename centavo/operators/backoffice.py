@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from centavo.functions.sql import literal, named
 from centavo.functions.times import day_of
 from centavo.operators.ordering import NEWEST_FIRST, paginate
-from centavo.operators.skew import first_per_key, is_small
+from centavo.operators.skew import first_per_key
 from centavo.schema import DETAILS, KEY
 from centavo.sources.workspace import materialize
 
@@ -18,9 +18,8 @@ def listing(
     """All payments of a status and a country (each optional), newest first, in numbered pages with shortened ids."""
     wanted = {"status": status, "country_code": country_code}
     if conditions := [f"{field} = {literal(value)}" for field, value in wanted.items() if value is not None]:
-        matching = payments.where(" AND ".join(conditions))
         # Numbering many rows takes several passes, which should not each scan the whole table.
-        payments = matching if is_small(payments) else materialize(matching, "listing")
+        payments = materialize(payments.where(" AND ".join(conditions)), "listing")
     return paginate(payments, [], NEWEST_FIRST, page_size).selectExpr(
         "transaction_id",
         "page",

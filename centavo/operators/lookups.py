@@ -70,7 +70,7 @@ def find_ranges(payments: DataFrame, requests: DataFrame) -> DataFrame:
         .selectExpr("*", "second div width AS slot")
     )
     slot_key = ["user_id", "width", "slot"]
-    in_wanted_slots = narrow_to(slotted, wanted, *slot_key, even_if_small=True)
+    in_wanted_slots = narrow_to(slotted, wanted, *slot_key)
     candidates = in_wanted_slots.selectExpr("*", f"pmod(hash({KEY}), {salts}) AS salt")
     return (
         wanted.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")

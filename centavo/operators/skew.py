@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centavo.functions.sql import named, one_of
-from centavo.session import estimated_bytes, shuffle_partitions
+from centavo.session import shuffle_partitions
+from centavo.sources.tables import local_table
 
 # Session setting: a key with at most this many rows is never worth splitting.
 HOT_KEY_ROWS = "spark.centavo.hotKeyRows"
@@ -18,8 +19,6 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_AT_FLOOR = 500
 # Several salts per task even out the luck of hashing them onto tasks.
 _SALTS_PER_TASK = 8
-# About the size of a payment.
-_BYTES_PER_ROW = 100
 # The size of the filter in ``narrow_to``, in 64-bit words.
 _FILTER_WORDS = 1 << 20
 
@@ -42,11 +41,15 @@ class HotKeys:
         """True for rows of a hot key. A key that merely shares a hash is split too, which is harmless."""
         return one_of(_key_hash(keys), self.sizes)
 
-    def share_of(self, keys: Sequence[str], pieces: int) -> str:
-        """A key's part of ``pieces`` when those are dealt to the hot keys by size; 1 for any other key."""
-        per_row = pieces / self.rows
-        shares = ", ".join(f"{digest}L, {math.ceil(size * per_row)}" for digest, size in self.sizes.items())
-        return f"if({self.match(keys)}, map({shares})[{_key_hash(keys)}], 1)"
+    def with_salts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``_salts``, the number of pieces to split a row's key into: by its size if it is hot, and else 1.
+
+        What is broadcast has a row per hot key, so fewer rows than there are shuffle partitions.
+        """
+        per_row = shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK / self.rows
+        shares = [{"_hash": digest, "_salts": math.ceil(size * per_row)} for digest, size in self.sizes.items()]
+        table = F.broadcast(local_table(rows.sparkSession, shares, "_hash bigint, _salts int"))
+        return rows.join(table, F.expr(f"{_key_hash(keys)} = _hash"), "left").drop("_hash").fillna(1, "_salts")
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -58,11 +61,6 @@ def hot_key_floor(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether, going by file sizes, there is so little to read that reading less of it is not worth an extra stage."""
-    return estimated_bytes(rows) <= hot_key_floor(rows.sparkSession) * _BYTES_PER_ROW
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys with more rows than a fair share of a shuffle, reading the key columns only.
 
@@ -85,30 +83,34 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    salt: str = "hash(*)",
 ) -> DataFrame:
-    """Inner or left join ``rows`` with a ``lookup`` that has one row per key, salting the hot keys of ``rows``.
+    """Inner or left join ``rows`` with a ``lookup`` that has few rows per key, salting the hot keys of ``rows``.
 
-    The salt is a hash of the whole row, so a retried task sends each row to the same place as before.
+    The ``salt`` is by default a hash of the whole row. Any other must also let a retried task send each row to the
+    same place as before.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = hot.share_of(keys, shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK)
-    salted = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted = hot.with_salts(rows, keys).selectExpr("*", f"pmod({salt}, _salts) AS _salt").drop("_salts")
+    copies = hot.with_salts(lookup, keys).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt").drop("_salts")
+    # Spark's size estimates ignore explode, so left to itself it might broadcast far too many rows.
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str, even_if_small: bool = False) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Discard, during the scan, most rows whose key is not in ``wanted``; follow it with an exact join.
 
     This spares a huge table its shuffle when it meets a modest batch. What is broadcast is a Bloom filter of at most
     ``_FILTER_WORDS`` rows, however large ``wanted`` is. It is sharp up to some ten million keys and lets more rows
     through beyond that, but it never discards a match.
     """
-    if not even_if_small and is_small(rows):
-        return rows
     digest = _key_hash([f"cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys])
     word = f"({digest} & {_FILTER_WORDS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in (40, 46, 52))
