@@ -1,6 +1,5 @@
 """The graph of users and merchants that failed payments connect."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from centavo.functions.rules import IS_FAILED
 from centavo.functions.sql import literal, named
 from centavo.operators.anomalies import Alert
 from centavo.operators.skew import HotKeys, find_hot_keys, hot_key_floor, spread_join
-from centavo.sources.workspace import materialize, scratch
+from centavo.sources.workspace import Keep, materialize, scratch
 
 # Scores are written out at least this often, so that neither plans nor recovery from a lost executor grow long.
 _STEPS_PER_PLAN = 5
@@ -30,7 +29,7 @@ def failure_rings(payments: DataFrame, min_failures: int = 3) -> DataFrame:
 
         merchants = links.groupBy("merchant_id").agg(*named(parent="min(user_id)"))
         ties = spread_join(links, merchants, ["merchant_id"], hot=hot).selectExpr("user_id AS child", "parent")
-        roots = _roots(ties.where("child > parent"), keep, hot)
+        roots = component_roots(ties.where("child > parent"), keep, hot)
 
         users = links.selectExpr("'user' AS member_type", "user_id AS member_id", "user_id AS child").distinct()
         members = users.union(merchants.selectExpr("'merchant'", "merchant_id", "parent"))
@@ -44,7 +43,7 @@ def failure_rings(payments: DataFrame, min_failures: int = 3) -> DataFrame:
     return spread_join(rings, sizes, ["ring_id"], hot=hot).select(*rings.columns, "ring_users", "ring_merchants")
 
 
-def _roots(edges: DataFrame, keep: Callable[[DataFrame], DataFrame], hot: HotKeys | None) -> DataFrame:
+def component_roots(edges: DataFrame, keep: Keep, hot: HotKeys | None) -> DataFrame:
     """Rewire ``child > parent`` edges until every node points straight at the smallest node of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"

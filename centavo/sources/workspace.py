@@ -8,14 +8,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.session import is_single_machine
+from centavo.session import is_single_machine, unless_set
 from centavo.sources import files
 from centavo.sources.formats import write_and_read
 
+Keep = Callable[[DataFrame], DataFrame]
+
+# Once a result is written, nothing needs the shuffles that led to it. Spark would keep them until it collects garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="centavo-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="centavo-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if is_single_machine(spark):
-        return _single_machine_root()
+        return _single_machine_root().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
@@ -39,11 +45,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """Give a ``materialize`` for intermediate results, in a new folder that is removed when the block ends."""
     folder = new_folder(spark, purpose)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with unless_set(spark, _FREE_SHUFFLES):
+            return write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
     try:
-        yield lambda rows: write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield keep
     finally:
         system, location = files.locate(spark, folder)
         system.delete(location, True)
