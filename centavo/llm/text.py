@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centavo.llm.workers import private_name
+from centavo.operators.skew import spread_join
+
 # A word is a run of these: anything but ASCII white space.
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 KEY = ["key_high", "key_low"]
@@ -19,6 +22,17 @@ def text_key(names: list[str] = KEY) -> dict[str, Column]:
     return {name: F.xxhash64(F.lit(seed), F.coalesce("text", F.lit(""))) for seed, name in enumerate(names)}
 
 
+def join_by_text(docs: DataFrame, per_text: DataFrame, name: str) -> DataFrame:
+    """Add the row of ``per_text`` that has each document's ``KEY`` as the struct ``name``; null if there is none.
+
+    The copies of a very common text are spread over many tasks, even if their ids are the same too.
+    """
+    key = [private_name(part) for part in KEY]
+    lookup = per_text.select(*KEY, F.struct(*per_text.drop(*KEY).columns)).toDF(*key, name).hint("merge")
+    salt = "hash(doc_id, spark_partition_id())"
+    return spread_join(docs.withColumns(text_key(key)), lookup, key, "left", salt=salt).drop(*key)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts: ``counts[i]`` of the ``ids`` for each text, which index the ``vocabulary``."""
