@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centavo.llm import bpe, packing, quality, sharding
+from centavo.llm import bpe, jaccard, language, packing, passages, quality, scoring, search, sharding, toxicity
 from centavo.llm.chunks import tokenizer_path
+from centavo.llm.partenum import PartEnum
 from centavo.sources.tables import table_path
 
 # What a stored record takes besides its text.
@@ -52,3 +53,48 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.cut_into_pieces(read_documents(spark, data_dir), tokenizer_path("word_bpe_49k.json"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by shingles of four words and a similarity of 0.85."""
+    grouped = jaccard.components(read_documents(spark, data_dir), shingle_words=4, scheme=PartEnum(percent=85))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, with a digest of the rest."""
+    cleaned = passages.remove_repeats(read_documents(spark, data_dir), min_bytes=400)
+    return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the fifth of the documents that is ``held_out``.
+
+    The labels give the confirmed toxic documents and their share; no document is shown to the classifier as clean.
+    """
+    docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out).dropna(subset=["doc_id", "toxic"])
+    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    prior = verdicts.selectExpr("nvl(avg(int(toxic = 1)), 0)").first()[0]
+    classifier = toxicity.fit(docs.where(~held_out), verdicts.where("toxic = 1"), prior)
+    return toxicity.score(docs, classifier).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt without the third of the documents that is ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(3, 1)
+    identified = language.identify(docs, language.fit(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the greatest inner product, in steps of 1/1024."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return search.top_k(embeddings.withColumn("vector", search.quantize("embedding")), F.col("vec_id") % 100 == 0)
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, learnt without the seventh of the documents that is ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
+    scored = scoring.score(docs, scoring.fit(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
