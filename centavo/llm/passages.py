@@ -27,8 +27,8 @@ from centavo.sources.workspace import Keep, materialize, scratch
 
 # A text that is being searched: a whole document, or the segment of one that begins at ``origin``.
 _SOURCE = [*KEY, "origin"]
-_SEGMENTS = "key_high long, key_low long, origin int, copies long, start int, windows int, anchor long, digest long"
 _RUNS = "key_high long, key_low long, start int, windows int"
+_SEGMENTS = f"{_RUNS}, origin int, copies long, anchor long, digest long, is_periodic boolean"
 _RESULTS = "n_bytes long, n_removed long, n_spans long, removed array<struct<start: long, end: long>>, kept binary"
 
 # By how much segments shrink each time an anchor has too many of them.
@@ -36,6 +36,7 @@ _NARROWING = 16
 # Windows are hashed this many at a time, as polynomials in an odd base modulo 2 ** 64.
 _BLOCK = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 18) -> DataFrame:
@@ -79,18 +80,17 @@ def _runs(sources: DataFrame, window: int, spread: int, shard_bytes: int, keep:
     """Runs of windows, such that the windows that occur only once are those in an odd number of runs.
 
     Equal segments are merged first, by 128 bits of hash, which leaves one row of a passage however many texts have it.
-    Every segment without a copy is a run. If other segments have its anchor, the suffix array of their shard finds
-    its repeated windows, and those are a run again. The segments of an anchor that would overfill a shard are instead
-    searched as texts of their own, with a smaller ``spread``: the number of windows that a segment may have.
+    Every segment without a copy is a run. If its anchor occurs again, in it or in others, the suffix array of their
+    shard finds its repeated windows, and those are a run too. The segments of an anchor that would overfill a shard are
+    instead searched as texts of their own, with a smaller ``spread``: the number of windows that a segment may have.
     """
     segments = map_batches(sources, functools.partial(_cut_into_segments, window=window, spread=spread), _SEGMENTS)
-    any_place = {name: f"first({name})" for name in (*_SOURCE, "start", "windows")}
+    any_place = {name: f"first({name})" for name in (*_SOURCE, "start", "windows", "is_periodic")}
     distinct = keep(segments.groupBy("anchor", "digest").agg(*named(copies="sum(copies)", **any_place)))
     yield distinct.where("copies = 1").select(*KEY, "start", "windows")
 
-    anchors = distinct.groupBy("anchor").agg(
-        *named(is_contested="count(*) > 1 AND min(copies) = 1", bytes=f"sum(windows + {window - 1})")
-    )
+    is_contested = "(count(*) > 1 OR any(is_periodic)) AND min(copies) = 1"
+    anchors = distinct.groupBy("anchor").agg(*named(is_contested=is_contested, bytes=f"sum(windows + {window - 1})"))
     is_crowded = f"bytes > {2 * shard_bytes:d} AND {spread} > 1 AS is_crowded"
     anchors = keep(anchors.where("is_contested").selectExpr("anchor", "bytes", is_crowded))
     total_bytes = dict(anchors.groupBy("is_crowded").sum("bytes").collect())
@@ -126,9 +126,11 @@ def _with_bytes(segments: DataFrame, sources: DataFrame, window: int) -> DataFra
 def _cut_into_segments(sources: pa.RecordBatch, window: int, spread: int) -> Columns:
     data, bounds = bytes_and_bounds(sources["data"])
     view, starts, windows, anchors, digests = memoryview(data), [], [], [], []
+    anchor_recurs = np.zeros(len(data), bool)
     for begin, end in pairwise(bounds.tolist()):
         for block in range(begin, end - window + 1, _BLOCK):
-            smallest = _anchors(data[block : min(end, block + _BLOCK + window - 1)], window, spread)
+            smallest, recurs = _anchors(data[block : min(end, block + _BLOCK + window - 1)], window, spread)
+            anchor_recurs[block : block + len(recurs)] = recurs
             changes = np.flatnonzero(starts_run(smallest))
             runs = pairwise([*(changes + block).tolist(), block + len(smallest)])
             for anchor, (first, last) in zip(smallest[changes].tolist(), runs):
@@ -148,23 +150,29 @@ def _cut_into_segments(sources: pa.RecordBatch, window: int, spread: int) -> Col
         "windows": windows,
         "anchor": anchors,
         "digest": np.array(digests, np.uint64).view(np.int64),
+        "is_periodic": np.logical_or.reduceat(anchor_recurs, starts),
     }
 
 
-def _anchors(data: np.ndarray, window: int, spread: int) -> np.ndarray:
-    """For each window, the smallest hash of its ``spread`` substrings of the length that leaves exactly so many."""
+def _anchors(data: np.ndarray, window: int, spread: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the smallest hash of its ``spread`` substrings of the length that leaves exactly so many.
+
+    Also, whether the next window loses such a substring and still has the same anchor. Only then can two windows of
+    one segment be equal.
+    """
     length = window - spread + 1
-    powers, inverses = _powers(_BLOCK + window)
+    powers, inverses = (_powers(base, _BLOCK + window) for base in (_BASE, _INVERSE))
     sums = np.cumulative_sum(data * powers[1 : len(data) + 1], include_initial=True)
-    smallest, covered = (sums[length:] - sums[:-length]) * inverses[: len(sums) - length], 1
+    hashes = (sums[length:] - sums[:-length]) * inverses[: len(sums) - length]
+    smallest, covered = hashes, 1
     while step := min(covered, spread - covered):
         smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    return smallest
+    return smallest, hashes[:-spread] == smallest[1:]
 
 
 @functools.cache
-def _powers(count: int) -> tuple[np.ndarray, ...]:
-    return tuple(np.cumprod(np.full(count, base, np.uint64)).view(np.int64) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64)).view(np.int64)
 
 
 def _repeated_runs(shard: pa.Table, window: int) -> Columns:
