@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.functions.sql import literal, named
+from centavo.functions.sql import named
 from centavo.llm.arrays import as_lists, bounds_of, bytes_and_bounds, find_sorted, owners_of, ranges, run_sums
 from centavo.llm.text import Words, split_words
 from centavo.llm.workers import Columns, map_tasks, with_results
@@ -27,8 +27,10 @@ _STEM_BYTES = range(3, 13)
 _BYTE_WEIGHT = 0x1E3779B97F4A7C15
 # Stems are counted per hundred words, as if each text had this many more, which tempers the shortest.
 _ADDED_WORDS = 50
-# By how many standard errors a stem must be more common in toxic texts than in unlabelled ones to become a feature.
-_MIN_ENRICHMENT = 3
+# To become a feature, a stem must be this many times as common in toxic texts as in unlabelled ones, and pass a
+# likelihood-ratio test at the level of 0.001.
+_MIN_LIFT = 1.5
+_MIN_EVIDENCE = 10.8
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,15 @@ class Settings:
 
     max_toxic: int = 10_000
     max_unlabelled: int = 20_000
-    max_stems: int = 1000
+    max_stems: int = 2000
     steps: int = 300
-    learning_rate: float = 0.1
+    learning_rate: float = 0.2
     penalty: float = 1e-4
 
 
 @dataclass(frozen=True)
 class Rates:
-    """A sparse matrix of how often each text has each feature, per hundred words."""
+    """A sparse matrix of how often each text has each feature, per hundred words and up to 1."""
 
     texts: np.ndarray
     features: np.ndarray
@@ -126,7 +128,7 @@ def minimise_risk(
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-        parameters -= settings.learning_rate * direction
+        parameters -= settings.learning_rate * (1 - step / settings.steps) * direction
         parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters[:-1], float(parameters[-1])
 
@@ -158,12 +160,19 @@ def _telling_stems(sample: DataFrame, toxic: int, unlabelled: int, count: int) -
             in_toxic, in_others = (np.bincount(rates.features[kind], None, len(stems)) for kind in (is_toxic, ~is_toxic))
             yield {"stem": stems, "toxic": in_toxic, "unlabelled": in_others}
 
-    counts = map_tasks(sample, count_texts, "stem long, toxic int, unlabelled int")
-    pooled = f"(sum(toxic) + sum(unlabelled)) / {toxic + unlabelled}"
-    error = f"sqrt({pooled} * (1 - {pooled}) * {literal(1 / toxic + 1 / unlabelled)})"
-    enrichment = f"try_divide(sum(toxic) / {toxic} - sum(unlabelled) / {unlabelled}, {error})"
-    telling = counts.groupBy("stem").agg(*named(enrichment=enrichment)).where(f"enrichment > {_MIN_ENRICHMENT}")
-    return np.sort(np.array([stem for stem, _ in telling.orderBy(F.desc("enrichment"), "stem").take(count)], np.int64))
+    def log_likelihood(having: str, texts: int) -> str:
+        return " + ".join(f"nvl({cell} * ln({cell} / {texts}), 0)" for cell in (f"({having})", f"({texts} - ({having}))"))
+
+    apart = f"{log_likelihood('toxic', toxic)} + {log_likelihood('unlabelled', unlabelled)}"
+    evidence = f"2 * ({apart} - ({log_likelihood('toxic + unlabelled', toxic + unlabelled)}))"
+    telling = (
+        map_tasks(sample, count_texts, "stem long, toxic int, unlabelled int")
+        .groupBy("stem")
+        .agg(*named(toxic="sum(toxic)", unlabelled="sum(unlabelled)"))
+        .where(f"toxic / {toxic} > {_MIN_LIFT} * unlabelled / {unlabelled} AND {evidence} > {_MIN_EVIDENCE}")
+        .orderBy(F.expr(evidence).desc(), "stem")
+    )
+    return np.sort(np.array([row.stem for row in telling.take(count)], np.int64))
 
 
 def _rates(texts: pa.Array, stems: np.ndarray) -> Rates:
@@ -179,7 +188,7 @@ def _tally(words: Words, features: np.ndarray, per_word: np.ndarray) -> Rates:
     cells = np.repeat(owners_of(words.counts), counts) << 32 | features[ranges(bounds_of(per_word)[words.ids], counts)]
     cells, times = np.unique(cells, return_counts=True)
     texts = cells >> 32
-    return Rates(texts, cells & 0xFFFFFFFF, 100 * times / (words.counts[texts] + _ADDED_WORDS))
+    return Rates(texts, cells & 0xFFFFFFFF, np.minimum(100 * times / (words.counts[texts] + _ADDED_WORDS), 1))
 
 
 def _stems(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
