@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,14 +34,18 @@ class Permutation:
     def __call__(self, number: Column) -> Column:
         """Permute by cycle walking: a number that lands on a spare cell of the grid goes through the network again.
 
-        A walk meets each spare cell at most once, and there are fewer of them than the square root of ``size``.
+        A walk meets each spare cell at most once. An expression cannot leave a loop early, so those steps are taken
+        in two nested loops, and a walk that has ended skips the inner one.
         """
         height, width = self._sides
-        size = F.lit(self.size)
-        steps = F.sequence(F.lit(0), F.lit(height * width - self.size))
+        steps = F.sequence(F.lit(0), F.lit(math.isqrt(height * width - self.size)))
+
+        def while_spare(start: Column, move: Callable[[Column], Column]) -> Column:
+            return F.aggregate(steps, start, lambda cell, _: F.when(cell < self.size, cell).otherwise(move(cell)))
+
         once = self._encipher(number.cast("long"))
-        walked = F.aggregate(steps, once, lambda cell, _: F.when(cell < size, cell).otherwise(self._encipher(cell)))
-        return F.when(once < size, once).otherwise(walked)
+        walked = while_spare(once, lambda cell: while_spare(cell, self._encipher))
+        return F.when(once < self.size, once).otherwise(walked)
 
     @property
     def _sides(self) -> tuple[int, int]:
