@@ -47,7 +47,7 @@ class KneserNey:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         """Learn from distinct n-grams, a row of code points each, and how often each was seen."""
-        self._levels = []
+        self.size, self._levels = len(grams), []
         while grams.size:
             once, twice = np.sum(counts == 1), np.sum(counts == 2)
             discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
