@@ -1,11 +1,14 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
-Sums are taken over whole cents in 64-bit integers. That makes them independent of row order, like a decimal sum,
-without paying for a decimal conversion on every row.
+A sum is carried as a *subtotal*: a decimal number of cents, which does not depend on the order of the rows. It becomes
+a double once, at the very end. Values that are no money at all (from 1e24 on, or not finite) are added up beside it.
 """
 
-# A double barely resolves cents beyond this size. Such values are added as they are instead of overflowing the sum.
-_CENT_LIMIT = "1e13"
+SUBTOTAL_TYPE = "struct<cents: decimal(38, 0), beyond: double>"
+
+# Cents are added as three 64-bit digits in this base, which spares ordinary amounts all decimal arithmetic and leaves
+# room for nine trillion rows in a sum.
+_BASE = 10**6
 
 
 def _is_whole_cents(amount: str) -> str:
@@ -17,20 +20,48 @@ def to_cent(amount: str) -> str:
     return f"if({_is_whole_cents(amount)}, {amount}, round({amount}, 2))"
 
 
-def total(amount: str = "amount") -> str:
-    """Aggregate: the sum of the amounts, each rounded to the cent; null without rows.
+def _sums(amount: str) -> tuple[str, str]:
+    """The aggregates for the two fields of a subtotal."""
+    has_one_digit = f"abs({amount}) < {_BASE // 100}"
+    cents = f"(try_cast({amount} AS decimal(26, 2)) * 100)"
+    digits = (
+        f"if({has_one_digit}, bigint(rint({to_cent(amount)} * 100)), bigint({cents} % {_BASE}))",
+        f"if({has_one_digit}, 0, {cents} % {_BASE**2} div {_BASE})",
+        f"if({has_one_digit}, 0, {cents} div {_BASE**2})",
+    )
+    exact = " + ".join(f"sum({digit}) * {_BASE**place}BD" for place, digit in enumerate(digits))
+    return exact, f"sum(if(abs({amount}) < 1e24, 0, {amount}))"
+
+
+def _nearest_double(cents: str, beyond: str) -> str:
+    return f"(double(coalesce({cents}, 0) * 0.01BD) + {beyond})"
+
+
+def subtotal(amount: str = "amount") -> str:
+    """Aggregate: the sum of the amounts, each rounded to the cent, as a subtotal."""
+    return f"cast(struct({', '.join(_sums(amount))}) AS {SUBTOTAL_TYPE})"
 
-    A total is itself an amount, so subtotals are combined with this same function.
-    """
-    is_huge = f"abs({amount}) >= {_CENT_LIMIT}"
-    cents = f"cast(rint({to_cent(amount)} * 100) AS bigint)"
-    return f"(sum(if({is_huge}, 0, {cents})) / 100 + sum(if({is_huge}, {amount}, 0)))"
+
+def combined(subtotals: str) -> str:
+    """Aggregate: the sum of subtotals, as a subtotal."""
+    return f"cast(struct(sum({subtotals}.cents), sum({subtotals}.beyond)) AS {SUBTOTAL_TYPE})"
+
+
+def as_amount(of_subtotal: str) -> str:
+    """The double nearest to a subtotal; null if it had no rows."""
+    return _nearest_double(f"{of_subtotal}.cents", f"{of_subtotal}.beyond")
+
+
+def total(amount: str = "amount") -> str:
+    """Aggregate: the final sum of the amounts, each rounded to the cent; null without rows."""
+    return _nearest_double(*_sums(amount))
 
 
-def average(total_amount: str, count: str) -> str:
-    """A total over its count, to four places with halves away from zero; null for a count of 0."""
-    exact = f"try_divide(try_cast({total_amount} AS decimal(20, 2)), cast({count} AS decimal(16, 0)))"
-    return f"coalesce(cast(round({exact}, 4) AS double), try_divide({total_amount}, {count}))"
+def average(of_subtotal: str, count: str) -> str:
+    """A subtotal over its count, to four places with halves away from zero; null for a count of 0."""
+    dividend, divisor = f"(200 * abs({of_subtotal}.cents) + {count})", f"(2 * nullif({count}, 0))"
+    size = f"double(({dividend} - {dividend} % {divisor}) / {divisor} * 0.0001BD)"
+    return f"(nvl(sign({of_subtotal}.cents) * {size}, 0) + try_divide({of_subtotal}.beyond, {count}))"
 
 
 def is_finite(amount: str) -> str:

@@ -17,15 +17,19 @@ def scoped_totals(payments: DataFrame) -> DataFrame:
 
     The payments are scanned once into country-by-category cells, and all three scopes are added up from those.
     """
-    cells = payments.groupBy("country_code", "category").agg(*named(payments="count(*)", amount=money.total()))
+    cells = payments.groupBy("country_code", "category").agg(*named(payments="count(*)", amount=money.subtotal()))
     scopes = "stack(3, 'all', 'all', 'country', country_code, 'category', category) AS (scope, scope_value)"
     return (
         cells.selectExpr(scopes, "payments", "amount")
         # Gives even an empty table its overall row.
         .union(payments.sparkSession.sql("VALUES ('all', 'all', 0, NULL)"))
         .groupBy("scope", "scope_value")
-        .agg(*named(total_transactions="sum(payments)", total_amount=money.total()))
-        .selectExpr("*", f"{money.average('total_amount', 'total_transactions')} AS avg_amount")
+        .agg(*named(total_transactions="sum(payments)", amount=money.combined("amount")))
+        .selectExpr(
+            "* EXCEPT (amount)",
+            f"{money.as_amount('amount')} AS total_amount",
+            f"{money.average('amount', 'total_transactions')} AS avg_amount",
+        )
     )
 
 

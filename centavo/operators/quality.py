@@ -44,18 +44,20 @@ def check_dataset(payments: DataFrame, expected_rows: int | None = None, share_t
 
 def ingestion_summary(payments: DataFrame) -> DataFrame:
     """A table in one row: size, distinct parties, time span, money and statuses. Read it after a load."""
-    return payments.agg(
-        *named(
-            total_rows="count(*)",
-            unique_users="count(DISTINCT user_id)",
-            unique_merchants="count(DISTINCT merchant_id)",
-            unique_countries="count(DISTINCT country_code)",
-            earliest_ts="min(timestamp)",
-            latest_ts="max(timestamp)",
-            total_amount=money.total(),
-            avg_amount=money.average(money.total(), "count(*)"),
-            **{f"{status}_count": f"count_if(status = '{status}')" for status in STATUSES},
-        )
+    figures = {
+        "total_rows": "count(*)",
+        "unique_users": "count(DISTINCT user_id)",
+        "unique_merchants": "count(DISTINCT merchant_id)",
+        "unique_countries": "count(DISTINCT country_code)",
+        "earliest_ts": "min(timestamp)",
+        "latest_ts": "max(timestamp)",
+    }
+    by_status = {f"{status}_count": f"count_if(status = '{status}')" for status in STATUSES}
+    return payments.agg(*named(**figures, amounts=money.subtotal(), **by_status)).selectExpr(
+        *figures,
+        f"{money.as_amount('amounts')} AS total_amount",
+        f"{money.average('amounts', 'total_rows')} AS avg_amount",
+        *by_status,
     )
 
 

@@ -12,12 +12,10 @@ def fastest_variant(timings: DataFrame) -> DataFrame:
     timings are added cannot tip a half. Ties go to the first name.
     """
     case = ("suite_id", "task", "n_rows")
-    exact_mean = "double(round(avg(try_cast(elapsed_s AS decimal(30, 18))), 4))"
-    variants = (
-        timings.where("elapsed_s IS NOT NULL")
-        .groupBy(*case, "variant_name")
-        .agg(*named(seconds=f"if(max(abs(elapsed_s)) < 1e12, {exact_mean}, round(avg(elapsed_s), 4))"))
-    )
+    # Each timing is split, exactly, into whole trillions of seconds and a rest that a decimal can hold.
+    rest = "elapsed_s % 1e12"
+    mean = f"double(round(avg(cast({rest} AS decimal(30, 18))), 4)) + round(avg(elapsed_s - {rest}), 4)"
+    variants = timings.where("elapsed_s IS NOT NULL").groupBy(*case, "variant_name").agg(*named(seconds=mean))
     return variants.groupBy(*case).agg(
         *named(
             variants="count(*)",

@@ -1,3 +1,4 @@
+import itertools
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
@@ -5,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from centavo.functions import money, times
-from centavo.functions.sql import literal, names_where, one_of, rate_exceeds
+from centavo.functions.sql import literal, named, names_where, one_of, rate_exceeds
 from tests.builders import column, frame
 
 
@@ -55,10 +56,32 @@ def test_total_of_unusual_amounts(spark, values, total):
     assert column(amounts(spark, values), money.total()) == [total]
 
 
-def test_average_is_rounded_once_and_away_from_zero(spark):
-    cases = [(0.01, 200), (-0.01, 200), (1000.0, 20_000_001), (1e30, 2), (0.0, 0)]
-    averages = evaluate(spark, *(money.average(literal(total), str(count)) for total, count in cases))
-    assert averages == [0.0001, -0.0001, 0.0, 5e29, None]
+@pytest.mark.parametrize(
+    "values",
+    [
+        *itertools.permutations([1e17, 10000000000000.01, -1e17]),
+        [9.9e12] * 10_000,
+        [round(1.6e13 + number * 1234567.89, 2) for number in range(150)],
+        [9999.995, -12345.675, 1e22, 0.01, -1e22],
+    ],
+)
+def test_huge_amounts_are_added_exactly(spark, values):
+    exact = sum(Decimal(str(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in values)
+    assert column(amounts(spark, values), money.total()) == [float(exact)]
+
+
+def test_subtotals_keep_the_cents_that_a_double_would_lose(spark):
+    rows = [{"part": 1, "amount": 1e17}, {"part": 1, "amount": 0.01}, {"part": 2, "amount": -1e17}]
+    subtotals = frame(spark, rows, "part int, amount double").groupBy("part").agg(*named(amounts=money.subtotal()))
+    assert column(subtotals, money.as_amount(money.combined("amounts"))) == [0.01]
+
+
+@pytest.mark.parametrize(
+    ("total", "count", "average"),
+    [(0.01, 200, 0.0001), (-0.01, 200, -0.0001), (1000.0, 20_000_001, 0.0), (1e30, 2, 5e29), (0.0, 0, None)],
+)
+def test_average_is_rounded_once_and_away_from_zero(spark, total, count, average):
+    assert column(amounts(spark, [total]), money.average(money.subtotal(), str(count))) == [average]
 
 
 def test_a_time_in_a_daylight_saving_gap_is_not_shifted(spark):
