@@ -23,6 +23,8 @@ _STARTS = 300
 _MAX_STEPS = 50
 # Refinement ends once no more than this share of the users would still change their segment.
 _SETTLED_SHARE = 0.01
+# If that is not reached, the segments are still usable as long as no more than this share would.
+_MAX_MISPLACED_SHARE = 0.05
 
 
 def segment_users(payments: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -42,6 +44,9 @@ def segment_users(payments: DataFrame, segments: int = 5, seed: int = 1) -> Data
         if moved_share <= _SETTLED_SHARE:
             break
         centres, means = means, next_means
+    else:
+        if _refine(profiles, means, centres)[1] > _MAX_MISPLACED_SHARE:
+            raise RuntimeError(f"the segments did not settle in {_MAX_STEPS} steps; try another seed")
 
     distances = ", ".join(map(_squared_distance, means))
     assigned = profiles.selectExpr("*", f"{_nearest(centres)} AS segment")
