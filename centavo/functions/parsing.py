@@ -21,10 +21,6 @@ _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INFINITY = r"(?i)^[+-]?inf(?:inity)?\z"
 _NOT_A_NUMBER = r"(?i)^[+-]?nan\z"
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
-)
-
 
 def strip(text: str) -> str:
     """The text without surrounding Unicode white space.
@@ -60,17 +56,3 @@ def parse_amount(text: str) -> str:
         WHEN {text} RLIKE {literal(_DECIMAL)} THEN {rounded}
         WHEN {text} RLIKE {literal(_INFINITY)} THEN {number}
         WHEN {text} RLIKE {literal(_NOT_A_NUMBER)} THEN double('NaN') END"""
-
-
-def parse_json(text: str, value_type: str) -> str:
-    """Read text that is exactly one valid JSON value of ``value_type``; null for anything else.
-
-    On its own ``from_json`` ignores what follows the first value, takes an object for an array of one and returns
-    partial results. Parsing the text inside an envelope that must arrive whole rules out all three.
-    """
-    envelope = f"""concat('{{"items":[', {text}, '],"whole":true}}')"""
-    schema = literal(f"items array<{value_type}>, whole boolean, unreadable string")
-    return f"""transform(
-        array(from_json({envelope}, {schema}, {_STRICT_JSON})),
-        parsed -> if(parsed.whole AND parsed.unreadable IS NULL AND size(parsed.items) = 1, parsed.items[0], NULL)
-    )[0]"""

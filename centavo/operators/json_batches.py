@@ -2,19 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from centavo.functions.parsing import parse_json
-from centavo.functions.sql import literal
+from centavo.functions import json_text
 from centavo.functions.times import as_text, from_epoch_seconds
 from centavo.operators.cleaning import extract
-from centavo.schema import FIELDS, ddl
-
-# Every value is read as text, except that the time keeps its JSON type: a number is an epoch, digits in a string
-# are an error.
-_OBJECTS = f"array<struct<{ddl(dict.fromkeys(FIELDS, 'string') | {'timestamp': 'variant'})}>>"
-
-# Spark passes a fractional number through a double on its way to text. Quoting it first keeps it as written.
-_TEXT_KEY = "|".join(field for field in FIELDS if field != "timestamp")
-_FRACTIONAL_VALUE = rf'("(?:{_TEXT_KEY})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+from centavo.schema import FIELDS
 
 # Seconds from 1970 to the start of the year 1 and to the end of the year 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -23,20 +14,23 @@ _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 def unpack(batches: DataFrame) -> DataFrame:
     """One row of raw text per object, and one row with a null ``position`` per unreadable or empty file.
 
-    A file is ``readable`` if its body is valid JSON and an array that holds only objects.
+    A file is ``readable`` if its body is valid JSON and an array that holds only objects. A number in ``timestamp`` is
+    an epoch and is written out as a time there, while ``timestamp_as_sent`` keeps it as it came.
     """
-    body = f"""regexp_replace(body, {literal(_FRACTIONAL_VALUE)}, {literal('$1"$2"')})"""
-    fields = {field: f"object.{field}" for field in FIELDS} | {"timestamp": _time_as_text("object.timestamp")}
+    fields = {field: json_text.as_text(f"object.{field}") for field in FIELDS}
+    fields["timestamp_as_sent"] = fields.pop("timestamp")
     return (
-        batches.selectExpr("* EXCEPT (body)", f"{parse_json(body, _OBJECTS)} AS objects")
+        batches.selectExpr("* EXCEPT (body)", f"{json_text.parse_objects('body', FIELDS)} AS objects")
         .selectExpr("*", "coalesce(forall(objects, object -> object IS NOT NULL), false) AS readable")
         .selectExpr("*", "if(readable, bigint(size(objects)), 0) AS object_count")
         .selectExpr("* EXCEPT (objects)", "posexplode_outer(if(readable, objects, NULL)) AS (index, object)")
         .selectExpr(
             "* EXCEPT (index, object)",
             "index + 1L AS position",
+            f"{json_text.number('object.timestamp')} AS epoch",
             *(f"{value} AS {field}" for field, value in fields.items()),
         )
+        .selectExpr("* EXCEPT (epoch)", f"coalesce({_epoch_as_time('epoch')}, timestamp_as_sent) AS timestamp")
     )
 
 
@@ -45,9 +39,11 @@ def batch_rows(batches: DataFrame) -> DataFrame:
     return extract(unpack(batches).where("position IS NOT NULL").select("file_id", "position", *FIELDS))
 
 
-def _time_as_text(value: str) -> str:
-    """An epoch written as a time; any other value as it is, for ``extract`` to accept or refuse."""
-    seconds = f"floor(try_cast({value} AS decimal(38, 25)))"
-    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    is_epoch = f"{is_number} AND {seconds} BETWEEN {_EPOCH_RANGE[0]} AND {_EPOCH_RANGE[1]}"
-    return f"if({is_epoch}, {as_text(from_epoch_seconds(f'bigint({seconds})'))}, string({value}))"
+def _epoch_as_time(number: str) -> str:
+    """The second that holds an epoch, as text; null beyond the calendar."""
+    # Extreme exponents are settled as doubles: rescaling 1e-999999999 as a decimal would take minutes.
+    seconds = f"""CASE
+        WHEN abs(double({number})) < 0.5 THEN if({number} RLIKE '^-[0.]*+[1-9]', -1L, 0L)
+        WHEN abs(double({number})) < 1e12 THEN bigint(floor(cast({number} AS decimal(38, 25)))) END"""
+    is_in_calendar = f"{seconds} BETWEEN {_EPOCH_RANGE[0]} AND {_EPOCH_RANGE[1]}"
+    return f"if({is_in_calendar}, {as_text(from_epoch_seconds(seconds))}, NULL)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.functions.parsing import parse_json
+from centavo.functions import json_text
 from centavo.functions.sql import computed_once, literal, named
 from centavo.operators.ordering import running_count
 from centavo.operators.skew import find_hot_keys, first_per_key
@@ -48,17 +48,13 @@ def _percentile(share: float) -> str:
 
 def merge_run_index(index: DataFrame, samples: DataFrame) -> DataFrame:
     """The run log across its layouts, without unreadable lines, later repeats and runs that have no samples."""
-
-    def if_type(name: str, json_type: str) -> str:
-        return f"if(schema_of_variant(line.{name}) = '{json_type}', cast(line.{name} AS {json_type}), NULL)"
-
-    layout = "struct<run_id variant, timestamp variant, n_requests variant, requests_per_endpoint variant>"
-    requests = f"coalesce(nullif({if_type('n_requests', 'BIGINT')}, 0), {if_type('requests_per_endpoint', 'BIGINT')})"
-    lines = index.selectExpr("line_no", computed_once(line=parse_json("line_text", layout))).selectExpr(
-        f"{if_type('run_id', 'STRING')} AS run_id",
-        f"coalesce({if_type('timestamp', 'STRING')}, '') AS started",
+    parsed = json_text.parse_object("line_text", ["run_id", "timestamp", "n_requests", "requests_per_endpoint"])
+    counts = map(json_text.integer, ["line.n_requests", "line.requests_per_endpoint"])
+    lines = index.selectExpr("line_no", computed_once(line=parsed)).selectExpr(
+        f"{json_text.string('line.run_id')} AS run_id",
+        f"coalesce({json_text.string('line.timestamp')}, '') AS started",
         "line_no",
-        f"{requests} AS n_requests",
+        "coalesce(nullif({}, 0), {}) AS n_requests".format(*counts),
     )
     logged = first_per_key(lines, ["run_id", "started"], ["line_no"])
     return logged.join(samples.select("run_id").distinct(), "run_id", "left_semi")

@@ -41,3 +41,15 @@ def test_a_logged_run_that_skipped_a_series_fails_it(spark, tmp_path):
     verdicts = tuples(comparison, "cache_state", "pass_pct", "verdict")
     assert sorted(verdicts) == [("cold", 50, "FAIL"), ("warm", 100, "PASS")]
     assert spark.read.parquet(f"{tmp_path}/runs").count() == 3
+
+
+def test_log_lines_are_read_strictly_and_by_type(spark):
+    lines = [
+        '{"run_id":"a"}],"x":[1',
+        '{"run_id":"b","n_requests":{"k":1,"k":2},"requests_per_endpoint":7,"timestamp":"[noon]"}',
+        '{"run_id":1,"n_requests":5}',
+        '{"run_id":"1","n_requests":"5","requests_per_endpoint":5.0,"timestamp":{}}',
+    ]
+    index = frame(spark, [{"line_no": number, "line_text": line} for number, line in enumerate(lines)], "run_index")
+    samples = frame(spark, [row for run_id in "ab1" for row in series(run_id, [1.0])], "latency_samples")
+    assert_same_rows(latency.merge_run_index(index, samples).collect(), [("b", "[noon]", 1, 7), ("1", "", 3, None)])

@@ -48,7 +48,7 @@ def test_parsing_needs_neither_a_shuffle_nor_python(plan_of, name):
     ("name", "costly_call"),
     [
         ("rejection_profile", "substring_index("),
-        ("json_batch_rows", "from_json("),
+        ("json_batch_rows", "regexp_replace(body"),
         ("csv_upload_rejections", "regexp_extract_all(text"),
     ],
 )
