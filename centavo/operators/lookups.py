@@ -3,22 +3,20 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from centavo.functions.sql import computed_once, named
 from centavo.functions.times import parse_bound, slot_of
 from centavo.operators.ordering import MAX_PAGE_SIZE, NEWEST_FIRST, running_count
-from centavo.operators.skew import find_hot_keys, narrow_to, spread_join
+from centavo.operators.skew import grid_join, narrow_to, spread_join
 from centavo.operators.users import DEFAULT_PAGE_SIZE, HISTORY_FIELDS, user_stats
 from centavo.schema import FIELDS, KEY
+from centavo.sources.workspace import materialize
 
 # A user's numbered payments are fetched in blocks of this many.
 _BLOCK_ROWS = 32
 # The widths of the time slots that ranges are matched on, from a second to about a thousand years.
 _SLOT_SECONDS = tuple(32**power for power in range(8))
-# A hot user's slot gets a salt for every six hours it spans.
-_SECONDS_PER_SALT = 6 * 3600
-_MAX_SALTS = 1024
+_RANGE_FIELDS = ("transaction_id", "user_id", "timestamp", "amount", "category", "status")
 
 
 def find_transactions(payments: DataFrame, requests: DataFrame) -> DataFrame:
@@ -51,11 +49,10 @@ def find_ranges(payments: DataFrame, requests: DataFrame) -> DataFrame:
 
     Joining on the user alone would pair every request for a busy user with all of that user's payments. So time is cut
     into slots of several widths, each request asks for the widest slots that are no longer than its range, and the join
-    is on those. A request then meets the payments of at most three times its range. A hot user's wide slots are salted.
+    is on those. A request then meets the payments of at most three times its range. A slot with many payments or many
+    requests is split over tasks.
     """
     asked = _with_bounds(requests).where("user_id IS NOT NULL AND earliest <= latest")
-    is_hot = find_hot_keys(payments, ["user_id"]).match(["user_id"])
-    salts = f"if({is_hot}, least(width div {_SECONDS_PER_SALT} + 1, {_MAX_SALTS}), 1)"
     first, last, own = (slot_of(moment, timedelta(seconds=1)) for moment in ("earliest", "latest", "timestamp"))
 
     fitting = ", ".join(f"if({width} <= {last} - {first}, {width}L, 1)" for width in _SLOT_SECONDS)
@@ -63,23 +60,16 @@ def find_ranges(payments: DataFrame, requests: DataFrame) -> DataFrame:
         asked.selectExpr("lookup_id", "user_id", "earliest", "latest", f"greatest({fitting}) AS width")
         .selectExpr("*", f"explode(sequence({first} div width, {last} div width)) AS slot")
     )
+    widths = [f"{width}L" for (width,) in wanted.select("width").distinct().collect()] or ["1L"]
     slotted = (
         narrow_to(payments, asked, "user_id")
-        .selectExpr("*", f"{own} AS second")
-        .selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in _SLOT_SECONDS)})) AS width")
-        .selectExpr("*", "second div width AS slot")
+        .selectExpr(*_RANGE_FIELDS, f"{own} AS second")
+        .selectExpr("*", f"explode(array({', '.join(widths)})) AS width")
+        .selectExpr("* EXCEPT (second)", "second div width AS slot")
     )
     slot_key = ["user_id", "width", "slot"]
-    in_wanted_slots = narrow_to(slotted, wanted, *slot_key)
-    candidates = in_wanted_slots.selectExpr("*", f"pmod(hash({KEY}), {salts}) AS salt")
-    return (
-        wanted.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-        # Spark's size estimates ignore explode, so left to itself it might broadcast far too many rows.
-        .hint("merge")
-        .join(candidates, [*slot_key, "salt"])
-        .where("timestamp >= earliest AND timestamp <= latest")
-        .select("lookup_id", "transaction_id", "user_id", "timestamp", "amount", "category", "status")
-    )
+    matched = grid_join(wanted, narrow_to(slotted, wanted, *slot_key), slot_key)
+    return matched.where("timestamp >= earliest AND timestamp <= latest").select("lookup_id", *_RANGE_FIELDS)
 
 
 def find_history_pages(payments: DataFrame, requests: DataFrame) -> DataFrame:
@@ -110,16 +100,24 @@ def _pages(payments: DataFrame, questions: DataFrame) -> DataFrame:
     # Joining block by block lets a page meet fewer than two blocks of rows that are not on it.
     blocks = located.selectExpr(
         "question",
+        "question.user_id",
         "if(user_rows > 0, 'ok', 'not_found') AS outcome",
         "newer_rows + (question.page - 1L) * question.page_size + 1 AS first_row",
         "newer_rows + bigint(question.page) * question.page_size AS last_row",
     ).selectExpr("*", f"explode(sequence(first_row div {_BLOCK_ROWS}, last_row div {_BLOCK_ROWS})) AS block")
-    is_on_page = f"""question.user_id = user_id AND block = row_no div {_BLOCK_ROWS}
-        AND row_no >= first_row AND row_no <= last_row AND (timestamp < question.earliest) IS NOT TRUE"""
-    entry = f"struct(row_no, struct({', '.join(HISTORY_FIELDS)}) AS payment)"
-    page = f"sort_array(collect_list({entry}) FILTER (WHERE row_no IS NOT NULL)).payment"
+    # With each block packed into one row, the questions about a popular one can be spread like any other lookup.
+    block_key, entry = ["user_id", "block"], f"struct(row_no, struct({', '.join(HISTORY_FIELDS)}) AS payment)"
+    packed = (
+        numbered.selectExpr("*", f"row_no div {_BLOCK_ROWS} AS block")
+        .join(blocks.select(*block_key).distinct(), block_key, "left_semi")
+        .groupBy(*block_key)
+        .agg(*named(entries=f"collect_list({entry})"))
+    )
+    is_on_page = """entry.row_no BETWEEN first_row AND last_row
+        AND (entry.payment.timestamp < question.earliest) IS NOT TRUE"""
+    page = f"sort_array(flatten(collect_list(filter(entries, entry -> {is_on_page})))).payment"
     return (
-        blocks.join(numbered, F.expr(is_on_page), "left")
+        spread_join(blocks, packed, block_key, "left")
         .groupBy("question", "outcome")
         .agg(*named(payments=f"if(outcome = 'ok', {page}, NULL)"))
     )
@@ -142,6 +140,7 @@ def _number_together(payments: DataFrame, questions: DataFrame) -> tuple[DataFra
         [*NEWEST_FIRST, "question"],
         weight="int(question IS NULL)",
     )
+    merged = materialize(merged, "numbered-histories")
     numbered = merged.where("question IS NULL").selectExpr("user_id", "rows_through AS row_no", *HISTORY_FIELDS)
     located = merged.where("question IS NOT NULL")
     return numbered, located.selectExpr("question", "rows_through AS newer_rows", "group_rows AS user_rows")

@@ -104,6 +104,39 @@ def spread_join(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on keys that may have many rows on either side, or on both.
+
+    Both sides are counted first. A key with much work is cut into a grid: each row goes to one line of it, and is
+    copied along that line. The grids together have a few cells per task, which bounds what is collected and broadcast.
+    """
+    spark, digest = left.sparkSession, _key_hash(keys)
+    cells = shuffle_partitions(spark) * _SALTS_PER_TASK
+    sides = left.selectExpr(f"{digest} AS _hash", "true AS is_left").union(right.selectExpr(digest, "false"))
+    sizes = sides.groupBy("_hash").agg(*named(lefts="count_if(is_left) + 1D", rights="count_if(NOT is_left) + 1D"))
+    heavy = sizes.where(f"lefts * rights > {hot_key_floor(spark)}").orderBy(F.expr("-lefts * rights")).take(cells)
+    # Spark's size estimates ignore explode, so left to itself it might broadcast far too many rows.
+    if not heavy:
+        return left.hint("merge").join(right, list(keys))
+
+    work, grids = sum(lefts * rights for _, lefts, rights in heavy), []
+    for key, lefts, rights in heavy:
+        share = math.ceil(cells * lefts * rights / work)
+        height = min(share, math.ceil(math.sqrt(share * lefts / rights)))
+        grids.append({"_hash": key, "_rows": height, "_columns": math.ceil(share / height)})
+    table = F.broadcast(local_table(spark, grids, "_hash bigint, _rows int, _columns int"))
+
+    def placed(rows: DataFrame, line: str, along: str) -> DataFrame:
+        return rows.join(table, F.expr(f"{digest} = _hash"), "left").selectExpr(
+            *rows.columns,
+            f"pmod(hash(*), nvl({line}s, 1)) AS {line}",
+            f"explode(sequence(0, nvl({along}s, 1) - 1)) AS {along}",
+        )
+
+    cell = ["_row", "_column"]
+    return placed(left, *cell).hint("merge").join(placed(right, *reversed(cell)), [*keys, *cell]).drop(*cell)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Discard, during the scan, most rows whose key is not in ``wanted``; follow it with an exact join.
 

@@ -6,11 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from centavo.operators import ordering, skew
+from centavo.functions.sql import named
+from centavo.operators import lookups, ordering, skew
 from centavo.operators.lookups import find_ranges
 from centavo.session import unless_set
 from centavo.sources.synthetic import generate_payments
-from tests.builders import NOW, column, frame, tuples
+from tests.builders import NOW, column, frame, payment, tuples
 from tests.compare import assert_same_rows
 
 
@@ -82,7 +83,38 @@ def test_a_request_for_all_of_a_hot_users_payments_is_answered_by_many_tasks(spa
     assert max(sizes) < 30_000
 
 
-@pytest.mark.usefixtures("split_hot_keys")
+def requests(spark, count, **columns):
+    blank = dict.fromkeys(["page", "page_size"], "int(NULL)") | dict.fromkeys(["date_from", "date_to"], "''")
+    return spark.range(count).select(*named(lookup_id="id", **blank | columns))
+
+
+def test_a_ten_minute_burst_is_matched_by_many_tasks(spark, shuffles_as_planned):
+    moment = F.expr("TIMESTAMP_NTZ'2025-06-01 12:00:00' + make_dt_interval(0, 0, 0, pmod(hash(transaction_id), 600))")
+    user = F.expr("if(amount > 0, 1L, user_id)")
+    payments = generate_payments(spark, 100_000, NOW).withColumns({"user_id": user, "timestamp": moment})
+    asked = requests(spark, 1, user_id="id + 1", date_from="'2025-06-01 11:00:00'", date_to="'2025-06-01 13:00:00'")
+    sizes = rows_per_task(find_ranges(payments, asked), "true")
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 30_000
+
+
+def test_many_ranges_of_one_quiet_user_are_matched_by_many_tasks(spark, shuffles_as_planned):
+    asked = requests(spark, 100_000, user_id="7 + id div 100000", date_from="'2025-06-01'", date_to="'2025-06-02'")
+    sizes = rows_per_task(find_ranges(frame(spark, [payment(user_id=7)]), asked), "true")
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 30_000
+
+
+def test_distinct_questions_about_one_page_are_answered_by_many_tasks(spark, shuffles_as_planned, monkeypatch):
+    joins = []
+    monkeypatch.setattr(lookups, "spread_join", lambda *sides: joins.append(skew.spread_join(*sides)) or joins[-1])
+    until = "string(TIMESTAMP_NTZ'2026-01-01 00:00:00' + make_dt_interval(0, 0, 0, id))"
+    asked = requests(spark, 100_000, user_id="7L", date_to=until)
+    pages = lookups.find_history_pages(frame(spark, [payment(user_id=7) for _ in range(3)]), asked)
+    assert column(pages, "sum(size(payments))") == [300_000]
+    assert max(rows_per_task(joins[0], "true")) < 30_000
+
+
 def test_narrowing_keeps_every_match_and_little_else(spark):
     wanted = spark.range(0, 200_000, 4).selectExpr("int(id) AS id")
     kept = skew.narrow_to(spark.range(200_000), wanted, "id")
