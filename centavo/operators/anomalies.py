@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from centavo.functions.rules import IS_FAILED
 from centavo.functions.sql import literal, named, rate_exceeds
 from centavo.functions.times import day_of, interval, slot_of
-from centavo.operators.skew import narrow_to
-from centavo.operators.users import latest_payments, user_stats
+from centavo.operators.users import dossiers
+from centavo.sources.workspace import materialize
 
 MAX_WINDOW_DAYS = 365
 
@@ -68,12 +68,9 @@ def flagged_totals(flagged: DataFrame, alerts: Sequence[Alert]) -> DataFrame:
 
 def case_files(payments: DataFrame, now: datetime, alert: Alert = Alert(), latest: int = 20) -> DataFrame:
     """For each flagged user: the failures behind the alert, the lifetime profile and the newest payments' ids."""
-    flagged = flagged_users(payments, now, [alert]).select("user_id", "failed_count")
-    theirs = narrow_to(payments, flagged, "user_id")
-    newest_first = "sort_array(collect_list(struct(position, transaction_id))).transaction_id"
-    latest_ids = latest_payments(theirs, latest).groupBy("user_id").agg(*named(latest_ids=newest_first))
-    profiles = user_stats(theirs).select("user_id", "transaction_count", "total_amount", "top_category", "top_country")
-    return flagged.join(profiles, "user_id").join(latest_ids, "user_id")
+    flagged = materialize(flagged_users(payments, now, [alert]).select("user_id", "failed_count"), "flagged-users")
+    profile = ("transaction_count", "total_amount", "top_category", "top_country", "latest_ids")
+    return dossiers(payments, flagged, latest).select(*flagged.columns, *profile)
 
 
 def failure_rate_shifts(

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions import money
-from centavo.functions.sql import literal, named
+from centavo.functions.sql import literal, named, one_of
 from centavo.operators.ordering import NEWEST_FIRST, check_page_size, paginate
 from centavo.operators.reports import days_before_latest
-from centavo.operators.skew import top_per_key
+from centavo.operators.skew import narrow_to, top_per_key
+from centavo.schema import CATEGORIES, COUNTRIES
+from centavo.sources.workspace import materialize
 
 DEFAULT_PAGE_SIZE = 20
 
 # What a history shows of each payment.
 HISTORY_FIELDS = ("transaction_id", "timestamp", "amount", "category", "status", "merchant_id")
 
+_FAVOURITES = {"category": ("top_category", sorted(CATEGORIES)), "country_code": ("top_country", sorted(COUNTRIES))}
+
 
 def activity_spans(payments: DataFrame) -> DataFrame:
     """Each user's number of payments and the times of the first and the last."""
@@ -33,14 +37,39 @@ def most_active_user(payments: DataFrame) -> DataFrame:
 
 
 def user_stats(payments: DataFrame) -> DataFrame:
-    """Each user's total, number of payments, and most frequent category and country; ties go to the first name."""
-    return payments.groupBy("user_id").agg(
-        *named(
-            total_amount=money.total(),
-            transaction_count="count(*)",
-            top_category="mode(category, true)",
-            top_country="mode(country_code, true)",
-        )
+    """Each user's total, number of payments, and most frequent category and country; ties go to the first name.
+
+    Every known name has a counter of its own, which keeps the aggregation hashed and in generated code. The few rows
+    with other names are counted apart, and the two winners compared.
+    """
+    codes, figures, favourites = [], {}, []
+    for field, (title, names) in _FAVOURITES.items():
+        listed = f"array({', '.join(map(literal, names))})"
+        codes.append(f"array_position({listed}, {field}) AS {field}")
+        counters = (f"count(if({field} = {code}, 1, NULL))" for code in range(1, len(names) + 1))
+        figures[field] = f"array({', '.join(counters)})"
+        name = f"{listed}[array_position({field}, array_max({field})) - 1]"
+        known = f"if(array_max({field}) > 0, struct(-array_max({field}) AS rank, {name} AS name), NULL)"
+        favourites.append(f"least({known}, other_{field}).name AS {title}")
+    counted = payments.selectExpr("user_id", "amount", *codes).groupBy("user_id")
+    counted = counted.agg(*named(total_amount=money.total(), transaction_count="count(*)", **figures))
+    joined = counted.join(_unknown_favourites(payments), "user_id", "left")
+    return joined.selectExpr("user_id", "total_amount", "transaction_count", *favourites)
+
+
+def _unknown_favourites(payments: DataFrame) -> DataFrame:
+    """For the users who have any: the most frequent category and country among those the service does not know."""
+    is_unknown = {field: f"NOT {one_of(field, names)}" for field, (_, names) in _FAVOURITES.items()}
+    pairs = ", ".join(f"'{field}', if({condition}, {field}, NULL)" for field, condition in is_unknown.items())
+    winners = {f"other_{field}": f"min(struct(rank, name)) FILTER (WHERE field = '{field}')" for field in _FAVOURITES}
+    return (
+        payments.where(" OR ".join(is_unknown.values()))
+        .selectExpr("user_id", f"stack({len(is_unknown)}, {pairs}) AS (field, name)")
+        .where("name IS NOT NULL")
+        .groupBy("user_id", "field", "name")
+        .agg(*named(rank="-count(*)"))
+        .groupBy("user_id")
+        .agg(*named(**winners))
     )
 
 
@@ -50,6 +79,18 @@ def latest_payments(payments: DataFrame, count: int = 20) -> DataFrame:
     return latest.select("user_id", "position", "transaction_id", "timestamp", "amount", "category", "status")
 
 
+def dossiers(payments: DataFrame, users: DataFrame, latest: int = 20) -> DataFrame:
+    """Add to some distinct ``users`` their ``user_stats`` and the ``latest_ids`` of their newest payments.
+
+    A user without payments has a count of 0 and no ids. The payments are scanned once, and only theirs are kept.
+    """
+    theirs = materialize(narrow_to(payments, users, "user_id").drop("merchant_id"), "dossiers")
+    newest_first = "sort_array(collect_list(struct(position, transaction_id))).transaction_id"
+    latest_ids = latest_payments(theirs, latest).groupBy("user_id").agg(*named(latest_ids=newest_first))
+    found = users.join(user_stats(theirs).join(latest_ids, "user_id"), "user_id", "left")
+    return found.fillna(0, "transaction_count").withColumn("latest_ids", F.expr("coalesce(latest_ids, array())"))
+
+
 def spend_since(payments: DataFrame, since: datetime | None = None) -> DataFrame:
     """Each user's total and number of payments from ``since`` on; by default, over the data's last 30 days."""
     cutoff = days_before_latest(payments, 30) if since is None else F.expr(literal(since))
