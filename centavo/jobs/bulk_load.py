@@ -12,10 +12,11 @@ from centavo.operators.skew import first_per_key
 from centavo.schema import DETAILS, KEY, MIRRORED_PAYMENT, PAYMENT
 from centavo.session import run_together
 from centavo.sources import files
-from centavo.sources.formats import read_large_csv
+from centavo.sources.formats import read_files
 from centavo.sources.snapshots import read_snapshot
 from centavo.sources.store import Store, new_run_id
 from centavo.sources.tables import local_table
+from centavo.sources.workspace import scratch
 
 _CSV_LOAD = (
     "run_id string, source string, csv_rows bigint, processed_rows bigint, table_rows bigint, integrity_ok boolean,"
@@ -42,16 +43,18 @@ def load_csv(spark: SparkSession, source: str, target: str, history: str) -> Dat
     as a disagreement but is no failure.
     """
     files.require(spark, source, "CSV export")
-    records = read_large_csv(spark, source)
     table, run_id, offered = Store(spark, target, PAYMENT), new_run_id(), Observation()
-    # Copies are added up after the shuffle, where a repeated map stage cannot count them twice.
-    unique = (
-        records.groupBy(KEY)
-        .agg(*named(copies="count(*)", kept=f"min(struct({', '.join(DETAILS)}))"))
-        .observe(offered, *named(rows="coalesce(sum(copies), 0)"))
-        .select(KEY, "kept.*")
-    )
-    csv_rows, _ = run_together(spark, [records.count, lambda: table.replace(unique, run_id)])
+    with scratch(spark, "csv-load") as keep:
+        # The text is parsed once. Its records are then counted from what was really stored of them.
+        records = keep(read_files(spark, source, "csv"))
+        # Copies are added up after the shuffle, where a repeated map stage cannot count them twice.
+        unique = (
+            records.groupBy(KEY)
+            .agg(*named(copies="count(*)", kept=f"min(struct({', '.join(DETAILS)}))"))
+            .observe(offered, *named(rows="coalesce(sum(copies), 0)"))
+            .select(KEY, "kept.*")
+        )
+        csv_rows, _ = run_together(spark, [records.count, lambda: table.replace(unique, run_id)])
     processed_rows = offered.get["rows"]
     result = ingestion_summary(table.read()).selectExpr(
         f"{literal(run_id)} AS run_id",

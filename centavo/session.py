@@ -48,6 +48,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads at most."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of a result's size, from file sizes. Good for tuning, but no bound on anything."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

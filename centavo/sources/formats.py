@@ -1,11 +1,13 @@
 """CSV, JSON-lines and Parquet files, written so that reading them back loses nothing."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.schema import PAYMENT
+from centavo.sources.csv_records import read_csv
 
 
 @dataclass(frozen=True)
@@ -21,14 +23,14 @@ class FileFormat:
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
-# An unquoted empty field always reads as null. Naming a non-character as the null text keeps "" an empty string.
-_EMPTY_IS_TEXT = {"nullValue": "\uffff"}
+# An unquoted empty field always reads as null. A null text that no file can hold keeps "" an empty string.
+_EMPTY_IS_TEXT = {"nullValue": uuid.uuid4().hex}
 
 FORMATS = {
     "csv": FileFormat(
         "csv",
         _CSV_DIALECT | _UNTRIMMED | _MICROSECONDS,
-        _CSV_DIALECT | _EMPTY_IS_TEXT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"},
+        _CSV_DIALECT | _EMPTY_IS_TEXT | {"enforceSchema": "false", "mode": "FAILFAST"},
     ),
     "jsonl": FileFormat("json", _MICROSECONDS | {"ignoreNullFields": "false"}, {"mode": "FAILFAST"}),
     "parquet": FileFormat("parquet", {"compression": "none"}),
@@ -60,24 +62,18 @@ def read_files(
 ) -> DataFrame:
     """Read files with a fixed schema, and only the given ``columns`` if there are any.
 
-    A value of the wrong type or a CSV header with other names stops the read. CSV values may hold line breaks, so
-    each CSV file is read by one task; for a few huge files, see ``read_large_csv``.
+    A value of the wrong type or a CSV header with other names stops the read. CSV values may hold line breaks.
     """
     chosen = file_format(format_name)
     paths = path if isinstance(path, list) else str(path)
-    rows = spark.read.load(paths, chosen.source, schema, **{**chosen.read_options, **options})
+    options = {**chosen.read_options, **options}
+    if chosen.source == "csv":
+        rows = read_csv(spark, paths, schema, options)
+    else:
+        rows = spark.read.load(paths, chosen.source, schema, **options)
     return rows.select(*columns) if columns else rows
 
 
-def read_large_csv(spark: SparkSession, path: str, schema: str = PAYMENT) -> DataFrame:
-    """Read CSV files with many tasks per file, unless a value in them holds a line break.
-
-    Such a value leaves an odd number of quotes on a line, which a quick parallel pass over the text looks for.
-    """
-    open_quotes = spark.read.text(str(path)).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
-    return read_files(spark, path, "csv", schema=schema, multiLine=str(open_quotes.count() > 0))
-
-
 def write_and_read(rows: DataFrame, path: str, format_name: str = "parquet_snappy") -> DataFrame:
     """Write ``rows`` into a new folder and return them as read from there, with the same schema."""
     write_files(rows, path, format_name)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centavo.session import is_single_machine, unless_set
 from centavo.sources import files
-from centavo.sources.formats import write_and_read
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -39,9 +38,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="snappy")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there, which cuts their lineage."""
-    return write_and_read(rows, new_folder(rows.sparkSession, purpose))
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -51,7 +55,7 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Keep]:
 
     def keep(rows: DataFrame) -> DataFrame:
         with unless_set(spark, _FREE_SHUFFLES):
-            return write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+            return _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
 
     try:
         yield keep
