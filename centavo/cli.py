@@ -2,21 +2,20 @@
 
 import argparse
 import sys
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.jobs import bulk_load, business_reports, ingest, live_table, storage_profile
+from centavo.jobs import bulk_load, business_reports, inbox, ingest, live_table, release, serving, storage_profile
 from centavo.operators.anomalies import Alert, failed_user_anomalies
+from centavo.operators.users import DEFAULT_PAGE_SIZE
 from centavo.plans.catalog import QUERIES
 from centavo.session import build_session
 from centavo.sources import files, synthetic
 from centavo.sources.formats import FORMATS, read_files, write_files
 from centavo.sources.tables import SCHEMAS
-from centavo.sources.uploads import watch_csv_uploads
-from centavo.streaming.ingest import start_upload_queue
-from centavo.streaming.runner import UNTIL_CAUGHT_UP
 
 Arguments = argparse.Namespace
 
@@ -61,13 +60,14 @@ def _generate(spark: SparkSession, args: Arguments) -> None:
 
 def _bootstrap(spark: SparkSession, args: Arguments) -> None:
     """create the live table from a Parquet snapshot, unless it exists"""
-    print("created" if live_table.bootstrap(spark, args.snapshot, args.table) else "already there:", args.table)
+    created = live_table.bootstrap(spark, args.snapshot, args.table, layout=live_table.BY_ID if args.by_id else None)
+    print("created" if created else "already there:", args.table)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """ingest CSV or JSON files, or a Parquet table of staged rows or of posted batches"""
     files.require(spark, args.source, "input")
-    destination = ingest.Destination(args.table, args.quarantine, args.reports)
+    destination = ingest.Destination(args.table, args.quarantine, args.reports, by_user=args.by_user)
     if args.channel == "csv":
         return ingest.ingest_csv_files(spark, args.source, destination, args.run_id)
     if args.channel == "json":
@@ -81,16 +81,49 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _watch_uploads(spark: SparkSession, args: Arguments) -> None:
     """ingest the CSV files in a folder that no earlier call has seen"""
-    destination = ingest.Destination(args.table, args.quarantine, args.reports)
-    trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-    start_upload_queue(watch_csv_uploads(spark, args.inbox), destination, args.checkpoint, trigger).awaitTermination()
+    destination = ingest.Destination(args.table, args.quarantine, args.reports, by_user=args.by_user)
+    while True:
+        print(inbox.work_off(spark, args.inbox, destination, args.checkpoint), "files taken in", flush=True)
+        if args.every is None:
+            return
+        time.sleep(args.every)
+
+
+def _release(spark: SparkSession, args: Arguments) -> DataFrame:
+    """judge the quarantine again and load the rows that now pass"""
+    options = {"allow_refunds": args.allow_refunds, "run_id": args.run_id}
+    outcomes = release.release(spark, args.quarantine, args.table, args.now, **options)
+    return outcomes.groupBy("old_type", "outcome").count().orderBy("old_type", "outcome")
+
+
+def _find(spark: SparkSession, args: Arguments) -> DataFrame:
+    """look up one payment by its id"""
+    return live_table.find_payment(live_table.open_table(spark, args.table), args.transaction_id)
+
+
+def _copy_by_user(spark: SparkSession, args: Arguments) -> None:
+    """create the live table's copy by user, or bring it up to date"""
+    serving.refresh(live_table.open_table(spark, args.table), args.by_user)
+
+
+def _history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """show one page of a user's payments from the copy by user"""
+    copy = serving.open_copy(spark, args.by_user)
+    return serving.history_page(copy, args.user_id, page=args.page, page_size=args.page_size)
+
+
+def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """show a user's totals and favourites from the copy by user"""
+    return serving.profile(serving.open_copy(spark, args.by_user), args.user_id)
 
 
 def _apply_edits(spark: SparkSession, args: Arguments) -> None:
     """apply a Parquet table of back-office changes and deletions to the live table"""
     files.require(spark, args.edits, "table of edits")
     edits = read_files(spark, args.edits, "parquet", schema=SCHEMAS["txn_edits"])
-    print(live_table.apply_edits(live_table.open_table(spark, args.table), edits).rows, "payments remain")
+    table = live_table.open_table(spark, args.table)
+    live_table.apply_edits(table, edits)
+    print(table.read().count(), "payments remain")
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -160,10 +193,22 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = command("watch-uploads", _watch_uploads, "inbox")
     watch.add_argument("--checkpoint", required=True)
-    watch.add_argument("--every", help="keep running and look this often, e.g. '1 minute'")
+    watch.add_argument("--every", type=float, metavar="SECONDS", help="keep running and look this often")
     for ingester in (once, watch):
         for folder in ("--table", "--quarantine", "--reports"):
             ingester.add_argument(folder, required=True)
+        ingester.add_argument("--by-user", help="keep the copy by user in this folder up to date")
+
+    second_hearing = command("release", _release, "quarantine", "table")
+    second_hearing.add_argument("--now", type=datetime.fromisoformat, required=True)
+    second_hearing.add_argument("--allow-refunds", action="store_true")
+    second_hearing.add_argument("--run-id", help="give the same id again to finish a release that stopped")
+
+    history, user_profile = command("history", _history, "by_user"), command("profile", _profile, "by_user")
+    history.add_argument("--page", type=int, default=1)
+    history.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
+    for reader in (history, user_profile):
+        reader.add_argument("user_id", type=int)
 
     load_csv = command("load-csv", _load_csv, "source", "table")
     load_csv.add_argument("--history", required=True, help="the folder that keeps the result of every load")
@@ -179,7 +224,11 @@ def _parser() -> argparse.ArgumentParser:
     anomalies.add_argument("--threshold", type=int, default=Alert.threshold)
     anomalies.add_argument("--window-days", type=int, default=Alert.window_days)
 
-    command("bootstrap", _bootstrap, "snapshot", "table")
+    bootstrap = command("bootstrap", _bootstrap, "snapshot", "table")
+    bootstrap.add_argument("--by-id", action="store_true", help="lay it out so that one id is found without a scan")
+
+    command("find", _find, "table", "transaction_id")
+    command("copy-by-user", _copy_by_user, "table", "by_user")
     command("apply-edits", _apply_edits, "edits", "table")
     command("compact", _compact, "table")
     command("reports", _reports, "payments", "output")

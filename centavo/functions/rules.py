@@ -1,6 +1,6 @@
 """The rules a payment must meet, shared by batch jobs, streams and audits."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from centavo.functions.sql import literal, one_of
 from centavo.schema import (
@@ -77,6 +77,12 @@ BUSINESS_RULES = (
     Rule("future_timestamp", "timestamp", "timestamp <= received_at + INTERVAL 1 HOUR", "is over an hour ahead"),
 )
 
+# The same, but a refund passes too: an amount that would be valid without its minus sign.
+_AMOUNT_OR_REFUND = f"abs(amount) BETWEEN {literal(MIN_AMOUNT)} AND {literal(MAX_AMOUNT)}"
+RULES_WITH_REFUNDS = tuple(
+    replace(rule, holds=_AMOUNT_OR_REFUND) if rule.name == "amount_out_of_range" else rule for rule in BUSINESS_RULES
+)
+
 STRICT_RULES = (
     *BUSINESS_RULES,
     Rule("invalid_status", "status", IN_DOMAIN["status"], "is not a known status"),

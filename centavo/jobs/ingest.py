@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from centavo.functions.sql import named
-from centavo.jobs import live_table
+from centavo.jobs import live_table, serving
 from centavo.operators import intake
 from centavo.operators.cleaning import valid_rows
 from centavo.schema import FIELDS, PAYMENT, ddl
@@ -21,7 +21,7 @@ from centavo.sources.workspace import scratch
 
 _QUARANTINE_ENTRY = (
     f"channel string, batch_id bigint, row_id bigint, file_name string, {PAYMENT},"
-    " rejection_type string, rejection_reason string, day date"
+    " rejection_type string, rejection_reason string, received_at timestamp_ntz, day date"
 )
 _REPORT = (
     "run_id string, channel string, batch_id bigint, file_name string, verdict string, received_at timestamp_ntz,"
@@ -36,12 +36,17 @@ class CountMismatchError(RuntimeError):
 
 @dataclass(frozen=True)
 class Destination:
-    """The folders an ingest writes to. If ``outcomes`` is given, what became of every single row is kept there."""
+    """The folders an ingest writes to.
+
+    If ``outcomes`` is given, what became of every single row is kept there. If ``by_user`` is, every run brings the
+    serving copy there up to date.
+    """
 
     table: str
     quarantine: str
     reports: str
     outcomes: str | None = None
+    by_user: str | None = None
 
     @classmethod
     def under(cls, folder: str, *, outcomes: bool = False) -> "Destination":
@@ -75,6 +80,7 @@ class IngestRun:
         self._quarantine = open_quarantine(spark, destination.quarantine)
         self._reports = open_reports(spark, destination.reports)
         self._outcomes = open_outcomes(spark, destination.outcomes) if destination.outcomes else None
+        self._by_user = destination.by_user
         self._unpublished: list[tuple[Store, Part]] = []
 
     def prepare(self, rows: DataFrame, order: Sequence[str]) -> None:
@@ -86,11 +92,12 @@ class IngestRun:
             parsed = Observation()
             staged = keep(rows.observe(parsed, *named(rows="count(row_id)")))
             offered = valid_rows(staged).select(*FIELDS, *intake.ORIGIN, "received_at")
+            stored = live_table.possible_repeats(self._table, offered, parsed.get["rows"])
             quarantined, inserted = run_together(
                 self._spark,
                 [
                     lambda: self._quarantine.append(intake.quarantine_entries(staged), self._run_id),
-                    lambda: self._table.write(intake.new_rows(offered, self._table.read(), order), self._run_id),
+                    lambda: self._table.write(intake.new_rows(offered, stored, order), self._run_id),
                 ],
             )
             settled = intake.settle(staged, self._table.read([inserted], live_table.TRACED_PAYMENT))
@@ -105,6 +112,8 @@ class IngestRun:
         """Commit what was prepared, and return the run's reports."""
         for store, part in self._unpublished:
             store.commit(part)
+        if self._by_user:
+            serving.refresh(self._table, self._by_user)
         return self._reports.read([self._reports.part_of(self._run_id)])
 
     def _write_reports(self, settled: DataFrame, rows_written: Mapping[str, int]) -> Part:

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.functions import money
+from centavo.functions.sql import literal
 from centavo.operators import backoffice
+from centavo.operators.admission import MAX_ENTRIES
 from centavo.operators.intake import ROW_ORDER, new_rows
-from centavo.schema import PAYMENT
+from centavo.schema import FIELDS, KEY, PAYMENT
 from centavo.sources import files
+from centavo.sources.keyed import KeyedStore, Layout, open_store
 from centavo.sources.snapshots import read_snapshot
 from centavo.sources.store import Part, Store
 from centavo.sources.workspace import scratch
@@ -17,6 +20,8 @@ from centavo.sources.workspace import scratch
 # Ingested rows keep their origin in the table's files. Read the table with this schema to see it.
 TRACED_PAYMENT = f"{PAYMENT}, channel string, batch_id bigint, row_id bigint, received_at timestamp_ntz"
 
+BY_ID = Layout(KEY)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -27,16 +32,30 @@ class Load:
     part: Part
 
 
-def bootstrap(spark: SparkSession, snapshot: str, target: str, *, copy: bool = True, view: str | None = None) -> bool:
+def bootstrap(
+    spark: SparkSession,
+    snapshot: str,
+    target: str,
+    *,
+    copy: bool = True,
+    layout: Layout | None = None,
+    view: str | None = None,
+) -> bool:
     """Create the live table from a Parquet snapshot with unique ids, and tell whether this call did so.
 
     A finished table is left untouched; an interrupted copy is not finished and is made again. With ``copy=False``
     the snapshot's own files become the table's first rows, which costs nothing; they must then have the table's types
-    and stay as they are. ``view`` names the table for SQL queries, as it is after this call.
+    and stay as they are. With the ``layout`` ``BY_ID``, every write is sorted instead, and in return one payment can be
+    found, or a small batch inserted, without a scan. ``view`` names the table, as it then is, for SQL queries.
     """
-    table = Store(spark, target, PAYMENT)
+    if layout and (layout.key != KEY or not copy):
+        raise ValueError(f"a live table can only be laid out by {KEY}, and only as a copy")
+    table = open_store(spark, target, PAYMENT)
     is_new = not table.exists
-    if is_new and copy:
+    if is_new and layout:
+        table = KeyedStore.create(spark, target, PAYMENT, layout)
+        table.commit(table.write_copy(read_snapshot(spark, snapshot), "bootstrap"))
+    elif is_new and copy:
         table.append(read_snapshot(spark, snapshot), "bootstrap")
     elif is_new:
         table.adopt(snapshot)
@@ -47,7 +66,7 @@ def bootstrap(spark: SparkSession, snapshot: str, target: str, *, copy: bool = T
 
 def open_table(spark: SparkSession, path: str) -> Store:
     """Open the live table. A missing one is an error, so that a mistyped path cannot start a second table."""
-    table = Store(spark, path, PAYMENT)
+    table = open_store(spark, path, PAYMENT)
     if not table.exists:
         raise FileNotFoundError(f"there is no live table at {path}; create it with bootstrap first")
     return table
@@ -56,22 +75,37 @@ def open_table(spark: SparkSession, path: str) -> Store:
 def read_payments(spark: SparkSession, path: str) -> DataFrame:
     """The payments at ``path``, be that a live table or plain Parquet."""
     files.require(spark, path, "payments table")
-    table = Store(spark, path, PAYMENT)
+    table = open_store(spark, path, PAYMENT)
     return table.read() if table.exists else read_snapshot(spark, path)
 
 
+def find_payment(table: Store, transaction_id: str) -> DataFrame:
+    """The stored payment with an id, if there is one. A table that is laid out by id is not scanned for it."""
+    if isinstance(table, KeyedStore):
+        return table.read_keys([transaction_id])
+    return table.read().where(f"{KEY} = {literal(transaction_id)}")
+
+
+def possible_repeats(table: Store, offered: DataFrame, offered_rows: int) -> DataFrame:
+    """Stored payments that include all with an offered id: just those, for a small batch and a table laid out by id."""
+    if isinstance(table, KeyedStore) and offered_rows <= MAX_ENTRIES:
+        return table.read_keys([key for (key,) in offered.select(KEY).dropna().collect()])
+    return table.read()
+
+
 def load(table: Store, valid: DataFrame, order: Sequence[str] = ROW_ORDER, run_id: str | None = None) -> Load:
     """Insert, all or none, the first row by ``order`` of each id that the table lacks. Stored rows never change."""
-    stored = table.read()
     with scratch(table.spark, "load") as keep:
-        offered = keep(valid.select(*dict.fromkeys([*stored.columns, *order])))
-        part = table.append(new_rows(offered, stored, order), run_id)
-        return Load(part.rows, offered.count() - part.rows, part)
+        offered = keep(valid.select(*dict.fromkeys([*FIELDS, *order])))
+        count = offered.count()
+        part = table.append(new_rows(offered, possible_repeats(table, offered, count), order), run_id)
+        return Load(part.rows, count - part.rows, part)
 
 
 def apply_edits(table: Store, edits: DataFrame, run_id: str | None = None) -> Part:
-    """Write the table anew with the back-office edits applied. Readers see all of them or none."""
-    return table.replace(backoffice.apply_edits(table.read(), edits), run_id)
+    """Apply back-office edits, rewriting only the files that hold an edited payment. Readers see all or none."""
+    edited = backoffice.effective_edits(edits).select(KEY)
+    return table.rewrite(edited, lambda payments: backoffice.apply_edits(payments, edits), run_id, TRACED_PAYMENT)
 
 
 def compact(table: Store) -> Part:

@@ -48,17 +48,21 @@ def calendar_counts(payments: DataFrame) -> DataFrame:
     return daily.selectExpr(periods, "count").groupBy("unit", "period").agg(*named(tx_count="sum(count)"))
 
 
+def effective_edits(edits: DataFrame) -> DataFrame:
+    """The deletions, and the changes that give all seven details."""
+    is_complete = " AND ".join(f"{field} IS NOT NULL" for field in DETAILS)
+    return edits.where(f"edit_type = 'delete' OR (edit_type = 'change' AND {is_complete})")
+
+
 def apply_edits(payments: DataFrame, edits: DataFrame) -> DataFrame:
-    """The payments after their 'change' and 'delete' edits, taken in ``(edited_at, edit_id)`` order.
+    """The payments after their ``effective_edits``, taken in ``(edited_at, edit_id)`` order.
 
-    A change replaces all seven details and is ignored if one of them is null; no edit adds a payment. Nothing revives
-    a deleted payment, so only one edit per payment matters: a deletion if there is one, else the last change.
+    A change replaces all seven details and leaves any further columns; no edit adds a payment. Nothing revives a
+    deleted payment, so only one edit per payment matters: a deletion if there is one, else the last change.
     """
-    is_complete = " AND ".join(f"{field} IS NOT NULL" for field in DETAILS)
-    effective = edits.where(f"edit_type = 'delete' OR (edit_type = 'change' AND {is_complete})")
-    decisive = first_per_key(effective, [KEY], ["edit_type != 'delete'", "edited_at DESC", "edit_id DESC"])
+    decisive = first_per_key(effective_edits(edits), [KEY], ["edit_type != 'delete'", "edited_at DESC", "edit_id DESC"])
     return (
         payments.join(decisive.selectExpr(KEY, "edit_type", f"struct({', '.join(DETAILS)}) AS edit"), KEY, "left")
         .where("edit_type IS DISTINCT FROM 'delete'")
-        .selectExpr(KEY, *(f"coalesce(edit.{field}, {field}) AS {field}" for field in DETAILS))
+        .selectExpr(*(f"nvl(edit.{name}, {name}) AS {name}" if name in DETAILS else name for name in payments.columns))
     )

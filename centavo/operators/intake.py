@@ -13,7 +13,7 @@ from centavo.functions.rules import BUSINESS_RULES, STRICT_RULES, Rule
 from centavo.functions.sql import literal, named, names_where
 from centavo.functions.times import day_of
 from centavo.operators import admission, csv_uploads, json_batches
-from centavo.operators.cleaning import clean
+from centavo.operators.cleaning import clean, parse_errors
 from centavo.operators.skew import first_per_key, narrow_to, spread_join
 from centavo.schema import DETAILS, FIELDS, KEY
 
@@ -28,6 +28,8 @@ FEED_ORDER = ("received_at", "message_id")
 
 COUNTS = ("rows_in", "parse_errors", "extracted", "rejected", "valid", "inserted", "duplicates")
 COUNT_LAWS = ("rows_in = extracted + parse_errors", "extracted = valid + rejected", "valid = inserted + duplicates")
+# What became of a row, once it is settled.
+FINAL_OUTCOME = "CASE WHEN was_inserted THEN 'inserted' WHEN outcome = 'valid' THEN 'duplicate' ELSE outcome END"
 
 
 def from_staged_rows(raw: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES) -> DataFrame:
@@ -78,10 +80,25 @@ def _intake(
     )
 
 
+def unreadable_records(uploads: DataFrame, batches: DataFrame) -> DataFrame:
+    """The parse errors of CSV uploads and JSON batch files, as they were sent, so that the sender can find them.
+
+    Each has its ``source`` ('csv' or 'json'), ``file_id`` and ``position``, and a message for every field at fault.
+    """
+    records = csv_uploads.upload_rows(uploads).selectExpr(
+        "'csv' AS source", "upload_id AS file_id", "record_no AS position", "timestamp AS timestamp_as_sent", *FIELDS
+    )
+    objects = json_batches.unpack(batches).selectExpr("'json' AS source", *records.columns[1:])
+    as_sent = ("timestamp_as_sent AS timestamp" if field == "timestamp" else field for field in FIELDS)
+    errors = parse_errors(records.union(objects))
+    return errors.selectExpr("source", "file_id", "position", *as_sent, "error_fields", "parse_error")
+
+
 def quarantine_entries(intake: DataFrame) -> DataFrame:
-    """The rejected rows as the quarantine keeps them: with their origin, reason and day of receipt."""
+    """The rejected rows as the quarantine keeps them: with their origin, reason and time of receipt."""
+    receipt = ("received_at", f"{day_of('received_at')} AS day")
     return intake.where("outcome = 'rejected'").selectExpr(
-        *ORIGIN, "file_name", *FIELDS, "rejection_type", "rejection_reason", f"{day_of('received_at')} AS day"
+        *ORIGIN, "file_name", *FIELDS, "rejection_type", "rejection_reason", *receipt
     )
 
 
@@ -103,9 +120,8 @@ def settle(intake: DataFrame, inserted: DataFrame) -> DataFrame:
 
 def row_outcomes(settled: DataFrame) -> DataFrame:
     """What became of each row: 'parse_error', 'rejected', 'inserted' or 'duplicate'."""
-    outcome = "CASE WHEN was_inserted THEN 'inserted' WHEN outcome = 'valid' THEN 'duplicate' ELSE outcome END"
     offered = settled.where("row_id IS NOT NULL")
-    return offered.selectExpr("row_id", "batch_id", f"{outcome} AS outcome", "rejection_type")
+    return offered.selectExpr("row_id", "batch_id", f"{FINAL_OUTCOME} AS outcome", "rejection_type")
 
 
 def batch_reports(settled: DataFrame, run_id: str) -> DataFrame:

@@ -7,13 +7,13 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.plans import ingest, performance, quality, reports, risk, storage, streams, users
+from centavo.plans import ingest, performance, quality, reports, risk, serving, storage, streams, users
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (reports, users, ingest, storage, quality, risk, performance, streams)
+    for module in (reports, users, ingest, storage, serving, quality, risk, performance, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

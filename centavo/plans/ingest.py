@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centavo.functions.rules import REJECTION_TYPES
 from centavo.functions.sql import literal
-from centavo.jobs import ingest, live_table
+from centavo.jobs import ingest, live_table, release
 from centavo.operators import admission, cleaning, csv_uploads, dashboard, intake, json_batches, monitoring
 from centavo.plans.destination import fresh_destination
 from centavo.schema import FIELDS
@@ -39,6 +39,12 @@ def parse_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_errors(read_for_parsing(spark, data_dir, "raw_rows").drop("received_at"))
 
 
+def file_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of CSV uploads and JSON batch files that cannot be read, with file, position and the reasons."""
+    uploads, batches = (read_for_parsing(spark, data_dir, name) for name in ("csv_uploads", "json_batches"))
+    return intake.unreadable_records(uploads, batches)
+
+
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each readable staged row, the first business rule it breaks, if any."""
     judged = cleaning.clean(read_for_parsing(spark, data_dir, "raw_rows")).where("error_fields IS NULL")
@@ -80,6 +86,14 @@ def raw_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.selectExpr("batch_id", "received_at", *intake.COUNTS, *by_type)
 
 
+def quarantine_release(spark: SparkSession, data_dir: str, clock: datetime = datetime(2026, 3, 1)) -> DataFrame:
+    """Ingest the staged rows, then judge the quarantine again with refunds allowed; what became of each entry."""
+    destination = fresh_destination(spark, data_dir)
+    ingest.ingest_staged_rows(read_for_parsing(spark, data_dir, "raw_rows"), destination)
+    outcomes = release.release(spark, destination.quarantine, destination.table, clock, allow_refunds=True)
+    return outcomes.select("row_id", "batch_id", "old_type", "new_type", "outcome")
+
+
 def csv_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all CSV uploads; one report per file."""
     rows = intake.from_csv_uploads(read_for_parsing(spark, data_dir, "csv_uploads"))

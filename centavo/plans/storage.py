@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.functions.sql import named
-from centavo.jobs import bulk_load, layouts, live_table
+from centavo.jobs import archive, bulk_load, live_table, serving
 from centavo.jobs.storage_profile import profile_formats
 from centavo.operators.users import activity_spans
 from centavo.plans.destination import fresh_destination
@@ -59,17 +58,13 @@ def admin_edits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_incremental_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the history by day and add the feed to it; each day's rows before and after."""
-    archive = new_folder(spark, "archive")
-    layouts.build_archive(read_history(spark, data_dir), archive)
-    layouts.add_to_archive(read_table(spark, data_dir, "txn_feed"), archive, load_id="feed")
-    counts = named(
-        rows_before="count_if(load_id != 'feed')", rows_added="count_if(load_id = 'feed')", rows_after="count(*)"
-    )
-    return layouts.read_archive(spark, archive).groupBy("day").agg(*counts)
+    history, folder = read_history(spark, data_dir), new_folder(spark, "archive")
+    archive.build_archive(history, folder)
+    added = archive.add_to_archive(read_table(spark, data_dir, "txn_feed"), folder, load_id="feed")
+    return archive.reconcile(history, added, folder)
 
 
 def user_ordered_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history arranged by user, and list the users that the copy holds."""
-    copy = new_folder(spark, "by-user")
-    layouts.write_by_user(read_history(spark, data_dir), copy)
-    return activity_spans(layouts.read_by_user(spark, copy))
+    table = live_table.open_table(spark, fresh_destination(spark, data_dir).table)
+    return activity_spans(serving.refresh(table, new_folder(spark, "by-user")).read())

@@ -2,9 +2,11 @@
 
 import json
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_HIDDEN_NAMES = "[._]*"
 
 
 def locate(spark: SparkSession, path: str):
@@ -38,10 +40,48 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
-def modified_ms(spark: SparkSession, path: str) -> int:
-    """When a file was last changed, in milliseconds since 1970."""
+class Entry(NamedTuple):
+    """A file, and when it was last changed in milliseconds since 1970."""
+
+    path: str
+    modified_ms: int
+    length: int
+
+
+def _as_entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.getModificationTime(), status.getLen())
+
+
+def entry(spark: SparkSession, path: str) -> Entry:
+    """Look one file up."""
     system, location = locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    return _as_entry(system.getFileStatus(location))
+
+
+def hidden(spark: SparkSession, path: str) -> list[Entry]:
+    """The files that match ``path``, or lie in a folder that does, and whose names Spark's readers ignore."""
+    (system, matches), (_, inside) = locate(spark, path), locate(spark, f"{path}/{_HIDDEN_NAMES}")
+    is_hidden = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(_HIDDEN_NAMES)
+    found = [*(system.globStatus(matches, is_hidden) or ()), *(system.globStatus(inside) or ())]
+    return [_as_entry(file) for file in found if file.isFile() and not _is_read_anyway(file.getPath().getName())]
+
+
+def _is_read_anyway(name: str) -> bool:
+    """Spark makes an exception for names that look like a partition's."""
+    return name.startswith("_") and "=" in name
+
+
+def listed_by(scan: DataFrame) -> DataFrame:
+    """The URIs of the files that a scan has listed, as a table that is built without passing them through Python."""
+    jvm, spark = scan.sparkSession._jvm, scan.sparkSession
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file to a new name, on any file system."""
+    utility = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utility.copy(*locate(spark, source), *locate(spark, target), False, False, spark._jsc.hadoopConfiguration())
 
 
 def data_bytes(spark: SparkSession, folder: str) -> int:

@@ -4,20 +4,22 @@ Each write goes to a new sub-folder that readers ignore until a numbered manifes
 file is the commit, so a job may die at any moment and simply be started again. Nothing is overwritten or removed.
 """
 
+import bisect
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from centavo.functions.sql import named
+from centavo.functions.sql import named, one_of
 from centavo.sources import files
 from centavo.sources.formats import read_files, write_files
 from centavo.sources.tables import local_table
 
-# How many runs are still recognised as done after a later run has replaced their rows.
-REMEMBERED_RUNS = 1000
+# Names a data file wherever the store is mounted. Adopted files with the same name are merely rewritten together.
+_FILE = "substring_index(_metadata.file_path, '/', -2)"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -31,6 +33,8 @@ class Part:
     run_id: str
     folder: str
     rows: int | None
+    # Whether its rows took the place of stored ones, rather than being added to them.
+    is_rewrite: bool = False
 
 
 def new_run_id() -> str:
@@ -38,6 +42,11 @@ def new_run_id() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def new_part_folder() -> str:
+    """The name of a sub-folder that no write has used."""
+    return f"part={uuid.uuid4()}"
+
+
 class Store:
     """The committed rows of a folder as of the moment it was opened, plus this object's own commits."""
 
@@ -54,11 +63,11 @@ class Store:
         self.schema = schema
         self._format_name = format_name
         self._partition_by = partition_by
-        manifests = [name for name in files.names_in(spark, f"{self.path}/_manifests") if name.endswith(".json")]
-        self._version = max((int(name.removesuffix(".json")) for name in manifests), default=0)
-        manifest = files.read_json(spark, self._manifest_path(self._version)) if manifests else {}
+        self._version = self._latest_version()
+        manifest = files.read_json(spark, self._manifest_path(self._version)) if self._version else {}
         self.parts = [Part(**part) for part in manifest.get("parts", ())]
-        self._replaced = [Part(**part) for part in manifest.get("replaced", ())]
+        # Files of listed parts whose rows a later part has taken over.
+        self._superseded: list[str] = manifest.get("superseded", [])
 
     @property
     def exists(self) -> bool:
@@ -66,44 +75,36 @@ class Store:
         return self._version > 0
 
     def part_of(self, run_id: str) -> Part | None:
-        """What a run committed, or None if it has not."""
-        return next((part for part in (*self.parts, *self._replaced) if part.run_id == run_id), None)
+        """What a run committed, however long ago and even if it was replaced since; None if it has not."""
+        if listed := next((part for part in self.parts if part.run_id == run_id), None):
+            return listed
+        receipt = self._receipt_path(run_id)
+        return Part(**files.read_json(self.spark, receipt)) if files.exists(self.spark, receipt) else None
 
     def read(self, parts: Sequence[Part] | None = None, schema: str | None = None) -> DataFrame:
-        """All committed rows, or those of some parts. A column that a part lacks reads as null."""
-        schema = schema or self.schema
+        """All committed rows, or all that some parts were written with. A column that a part lacks reads as null."""
         folders = [self._location(part) for part in (self.parts if parts is None else parts) if part.rows != 0]
-        if not folders:
-            return local_table(self.spark, [], schema)
-        if self._partition_by:
-            return read_files(self.spark, folders, self._format_name, schema=schema, basePath=self.path).drop("part")
-        return read_files(self.spark, folders, self._format_name, schema=schema)
+        rows = self._read_folders(folders, schema)
+        return self._still_current(rows) if folders and parts is None else rows
 
     def write(self, rows: DataFrame, run_id: str) -> Part:
         """Write a run's rows without making them visible. A run that has committed before is not written again."""
-        if done := self.part_of(run_id):
-            return done
         if self._partition_by:
             # Gives few files per partition, while adaptive execution splits a partition that is too large.
             rows = rows.hint("rebalance", *self._partition_by)
-        folder, written = f"part={uuid.uuid4()}", Observation()
-        counted = rows.observe(written, *named(rows="count(*)"))
-        write_files(counted, f"{self.path}/{folder}", self._format_name, self._partition_by)
-        return Part(run_id, folder, written.get["rows"])
+        return self.part_of(run_id) or self._write_part(rows, run_id)
 
     def commit(self, part: Part, *, replace: bool = False) -> Part:
         """Make a written part visible, beside the stored rows or in their place."""
         if done := self.part_of(part.run_id):
             return done
-        parts = [part] if replace else [*self.parts, part]
-        replaced = [*self._replaced, *self.parts][-REMEMBERED_RUNS:] if replace else self._replaced
-        manifest = {"parts": list(map(asdict, parts)), "replaced": list(map(asdict, replaced))}
-        try:
-            files.create_json(self.spark, self._manifest_path(self._version + 1), manifest)
-        except FileExistsError as clash:
-            raise ConcurrentWriteError(f"{self.path} changed during run {part.run_id}; start it again") from clash
-        self._version, self.parts, self._replaced = self._version + 1, parts, replaced
-        return part
+        if not replace:
+            return self._publish([*self.parts, part], self._superseded)
+        # Receipts let a run be recognised for ever without the manifests growing for ever.
+        for retired in self.parts:
+            if not files.exists(self.spark, receipt := self._receipt_path(retired.run_id)):
+                files.create_json(self.spark, receipt, asdict(retired))
+        return self._publish([Part(part.run_id, part.folder, part.rows, is_rewrite=True)], [])
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> Part:
         """Add rows."""
@@ -113,6 +114,29 @@ class Store:
         """Make ``rows`` the whole content. They may be derived from the present content."""
         return self.commit(self.write(rows, run_id or new_run_id()), replace=True)
 
+    def rewrite(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        run_id: str | None = None,
+        schema: str | None = None,
+    ) -> Part:
+        """Replace the rows of the files that hold any of ``keys`` by ``change`` of them. Other files stay as they are.
+
+        The files are found by reading the key columns alone. Only their names come to the driver.
+        """
+        run_id = run_id or new_run_id()
+        if done := self.part_of(run_id):
+            return done
+        stored, touched = self.read(schema=schema), []
+        if any(part.rows != 0 for part in self.parts):
+            located = stored.selectExpr(*keys.columns, f"{_FILE} AS file").join(keys.distinct(), keys.columns)
+            touched = sorted(name for (name,) in located.select("file").distinct().collect())
+            stored = stored.where(one_of(_FILE, touched))
+        written = self.write(change(stored), run_id)
+        part = Part(run_id, written.folder, written.rows, is_rewrite=bool(touched))
+        return self._publish([*self.parts, part], self._superseded + touched)
+
     def adopt(self, path: str) -> Part:
         """Count existing files as the store's rows without copying them. They must never change."""
         files.require(self.spark, path, "snapshot")
@@ -124,6 +148,46 @@ class Store:
         written = {name for name in files.names_in(self.spark, self.path) if name.startswith("part=")}
         return sorted(f"{self.path}/{name}" for name in written - {part.folder for part in self.parts})
 
+    def _write_part(self, rows: DataFrame, run_id: str) -> Part:
+        folder, written = new_part_folder(), Observation()
+        counted = rows.observe(written, *named(rows="count(*)"))
+        write_files(counted, f"{self.path}/{folder}", self._format_name, self._partition_by)
+        return Part(run_id, folder, written.get["rows"])
+
+    def _publish(self, parts: list[Part], superseded: list[str]) -> Part:
+        manifest = {"parts": list(map(asdict, parts)), "superseded": superseded}
+        try:
+            files.create_json(self.spark, self._manifest_path(self._version + 1), manifest)
+        except FileExistsError as clash:
+            raise ConcurrentWriteError(f"{self.path} changed during run {parts[-1].run_id}; start it again") from clash
+        self._version, self.parts, self._superseded = self._version + 1, parts, superseded
+        return parts[-1]
+
+    def _read_folders(self, folders: list[str], schema: str | None, **options: str) -> DataFrame:
+        schema = schema or self.schema
+        if not folders:
+            return local_table(self.spark, [], schema)
+        if self._partition_by:
+            return read_files(self.spark, folders, self._format_name, schema=schema, basePath=self.path).drop("part")
+        return read_files(self.spark, folders, self._format_name, schema=schema, **options)
+
+    def _still_current(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT {one_of(_FILE, self._superseded)}") if self._superseded else rows
+
+    def _latest_version(self) -> int:
+        """Manifests are numbered without gaps, so the last is found by doubling and halving, not by listing them."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+
+    def _receipt_path(self, run_id: str) -> str:
+        return f"{self.path}/_receipts/{hashlib.sha256(run_id.encode()).hexdigest()}.json"
+
     def _location(self, part: Part) -> str:
         return f"{self.path}/{part.folder}" if part.folder.startswith("part=") else part.folder
 

@@ -1,8 +1,10 @@
-"""Folders of uploaded files as tables with one row per file.
+"""Folders of uploaded files as tables with one row per file, whatever its name or size.
 
-A file's id is a hash of its path, and its modification time is when it was received.
+A file was received when it was last modified. Its id is a hash of its path, that time and its length, so new content
+under an old name is a new file. Sub-folders are not uploads.
 """
 
+import functools
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,47 +12,70 @@ from pyspark.sql import DataFrame, SparkSession
 from centavo.functions.times import from_epoch_seconds
 from centavo.sources import files
 from centavo.sources.tables import local_table
+from centavo.sources.workspace import new_folder
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RECEIVED_AT = f"{from_epoch_seconds('unix_millis(modificationTime) / 1000.0')} AS received_at"
-_FILE_NAME = "substring_index(path, '/', -1) AS file_name"
+_ENTRY = "path string, modified_ms bigint, length bigint"
 
 
 def read_csv_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path`` as ``upload_id, received_at, file_name, content``."""
-    return _as_uploads(_read_whole_files(spark, path))
-
-
-def watch_csv_uploads(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The same as a stream that picks up new files, oldest first.
-
-    Move files into the folder once they are complete. Spark's file stream passes over those of zero bytes.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_uploads(reader.options(**files.stream_options(max_bytes_per_batch)).load(str(folder)))
+    return Uploads(spark, path).read().withColumnRenamed("file_id", "upload_id")
 
 
 def read_json_batches(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path`` as ``file_id, received_at, file_name, body``. The body is null unless it is UTF-8."""
-    body = "try_validate_utf8(string(content)) AS body"
-    return _read_whole_files(spark, path).selectExpr("xxhash64(path) AS file_id", _RECEIVED_AT, _FILE_NAME, body)
+    return Uploads(spark, path).read().selectExpr("* EXCEPT (content)", "try_validate_utf8(string(content)) AS body")
 
 
-def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    files.require(spark, path, "input")
-    scanned = spark.read.format("binaryFile").load(str(path))
-    return scanned if scanned.count() == len(scanned.inputFiles()) else scanned.union(_empty_files(scanned))
-
-
-def _empty_files(scanned: DataFrame) -> DataFrame:
-    """Rows for the files of zero bytes, which Spark lists but does not scan. Their senders are owed a report too."""
-    spark = scanned.sparkSession
-    listed = local_table(spark, [{"uri": uri} for uri in scanned.inputFiles()], "uri string")
-    paths = [unquote(uri) for (uri,) in listed.subtract(scanned.selectExpr("input_file_name()")).collect()]
-    found = [{"path": path, "modified_ms": files.modified_ms(spark, path)} for path in paths]
-    empty = local_table(spark, found, "path string, modified_ms bigint")
-    return empty.selectExpr("path", "timestamp_millis(modified_ms)", "0 AS length", "X'' AS content")
+class Uploads:
+    """The files that lie at a path right now: one file, those in a folder, or those that match a glob.
 
+    Spark's reader passes over files of zero bytes and hides names that begin with a dot or an underscore. Their senders
+    are owed a report too, so those two kinds, and only those, are looked up one by one.
+    """
 
-def _as_uploads(whole_files: DataFrame) -> DataFrame:
-    return whole_files.selectExpr("xxhash64(path) AS upload_id", _RECEIVED_AT, _FILE_NAME, "content")
+    def __init__(self, spark: SparkSession, path: str):
+        files.require(spark, path, "input")
+        self._spark, self._scan = spark, spark.read.format("binaryFile").load(str(path))
+        skipped = files.listed_by(self._scan).subtract(self._scan.selectExpr("input_file_name()"))
+        self._unscanned = [files.entry(spark, unquote(uri)) for (uri,) in skipped.collect()] + files.hidden(spark, path)
+
+    def listing(self) -> DataFrame:
+        """Each file's ``file_id`` and ``modified_ms``, without reading any."""
+        scanned = self._scan.selectExpr("path", "unix_millis(modificationTime) AS modified_ms", "length")
+        return _identified(scanned.union(self._entries(self._unscanned))).select("file_id", "modified_ms")
+
+    def read(self, modified_ms: range = range(-(2**52), 2**52)) -> DataFrame:
+        """The ``file_id, received_at, file_name, content`` of all files, or of those from a span of time."""
+        first, last = (f"timestamp_millis({moment}L)" for moment in (modified_ms[0], modified_ms[-1]))
+        scanned = self._scan.where(f"modificationTime >= {first} AND modificationTime <= {last}")
+        others = [entry for entry in self._unscanned if entry.modified_ms in modified_ms]
+        kinds = [
+            scanned.selectExpr("path", "unix_millis(modificationTime) AS modified_ms", "length", "content"),
+            self._entries([entry for entry in others if not entry.length]).selectExpr("*", "X'' AS content"),
+        ]
+        if hidden := [entry for entry in others if entry.length]:
+            kinds.append(self._read_hidden(hidden))
+        return _identified(functools.reduce(DataFrame.union, kinds)).selectExpr(
+            "file_id",
+            f"{from_epoch_seconds('modified_ms / 1000.0')} AS received_at",
+            "substring_index(path, '/', -1) AS file_name",
+            "content",
+        )
+
+    def _entries(self, entries: list[files.Entry]) -> DataFrame:
+        return local_table(self._spark, [entry._asdict() for entry in entries], _ENTRY)
+
+    def _read_hidden(self, entries: list[files.Entry]) -> DataFrame:
+        """Read files through copies in the shared folder, under names that Spark does not hide."""
+        folder = new_folder(self._spark, "hidden-uploads")
+        for number, entry in enumerate(entries):
+            files.copy(self._spark, entry.path, f"{folder}/{number}")
+        copies = self._spark.read.format("binaryFile").load(folder)
+        numbered = [entry._asdict() | {"copy": str(number)} for number, entry in enumerate(entries)]
+        originals = local_table(self._spark, numbered, f"{_ENTRY}, copy string")
+        return originals.join(copies.selectExpr("_metadata.file_name AS copy", "content"), "copy").drop("copy")
+
+
+def _identified(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("*", "xxhash64(path, modified_ms, length) AS file_id")

@@ -34,6 +34,20 @@ def test_from_generated_data_to_a_question_in_sql(run, tmp_path):
     assert "|1|365|0|" in run(f"anomalies {tmp_path}/table --now 2026-01-01 --threshold 0 --window-days 365")
 
 
+def test_serving_one_payment_and_one_user(run, tmp_path):
+    folders = f"--table {tmp_path}/table --quarantine {tmp_path}/quarantine --reports {tmp_path}/reports"
+    refund = text_row(user_id="123456", amount="-2.50", timestamp="2020-01-02")
+    (tmp_path / "upload.csv").write_text(csv_text([text_row(user_id="123456", timestamp="2020-01-01"), refund]))
+    run(f"generate {tmp_path}/history --rows 100 --until 2026-01-01")
+    run(f"bootstrap {tmp_path}/history {tmp_path}/table --by-id")
+    run(f"ingest csv {tmp_path}/upload.csv {folders} --by-user {tmp_path}/users")
+    assert "|123456|12.5|1|Food|MX|" in run(f"profile {tmp_path}/users 123456")
+    assert "|inserted|1|" in run(f"release {tmp_path}/quarantine {tmp_path}/table --now 2026-01-01 --allow-refunds")
+    assert "|-2.5|" in run(f"find {tmp_path}/table {refund['transaction_id']}")
+    run(f"copy-by-user {tmp_path}/table {tmp_path}/users")
+    assert "|12.5|" in run(f"history {tmp_path}/users 123456 --page 2 --page-size 1")
+
+
 def test_looking_after_tables(run, data_root, tmp_path):
     data_dir = data_root / "sf0.001"
     history, table = table_path(data_dir, "txn_history"), tmp_path / "table"

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from centavo.jobs import bulk_load, ingest, live_table
+from centavo.jobs import bulk_load, ingest, live_table, release
+from centavo.jobs.inbox import work_off
 from centavo.operators import cleaning, intake
 from centavo.plans.catalog import duckdb_sql
 from centavo.plans.ingest import quarantine_rejected_rows
 from centavo.schema import FIELDS, PAYMENT
 from centavo.sources.store import Store
 from centavo.sources.synthetic import generate_dirty_batch
+from centavo.sources.uploads import read_csv_uploads
 from tests.builders import NOW, column, csv_text, frame, payment, staged, text_row, tuples, uuid4, write_parquet
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -81,6 +83,78 @@ def test_csv_files_from_end_to_end_and_again(spark, tmp_path, destination):
     assert sizes(spark, destination) == (2, 2, 8)
 
 
+ODD_FILES = {
+    **{name: csv_text([text_row()]) for name in ("a.csv", "_b.csv", ".c.csv", "_d=1.csv", "[e] 100%.csv")},
+    **dict.fromkeys(["nothing 100%.csv", "_nothing.csv"], ""),
+}
+
+
+def test_no_name_or_size_keeps_a_file_from_its_report(spark, tmp_path, destination):
+    inbox = drop_files(tmp_path / "inbox", ODD_FILES)
+    reports = ingest.ingest_csv_files(spark, inbox, destination)
+    expected = [(name, "ok", 1) if text else (name, "empty", 0) for name, text in ODD_FILES.items()]
+    assert tuples(reports.orderBy("received_at"), "file_name", "verdict", "inserted") == expected
+    assert sorted(column(read_csv_uploads(spark, f"{inbox}/*[ab].csv"), "file_name")) == ["_b.csv", "a.csv"]
+    assert column(read_csv_uploads(spark, f"{inbox}/.c.csv"), "file_name") == [".c.csv"]
+
+
+@pytest.mark.parametrize(("store", "after"), [("table", False), ("table", True), ("reports", True)])
+def test_the_inbox_takes_each_file_once_across_a_crash(spark, tmp_path, destination, crash_on_commit, store, after):
+    inbox = drop_files(tmp_path / "inbox", ODD_FILES)
+
+    def catch_up() -> int:
+        return work_off(spark, inbox, destination, tmp_path / "checkpoint", files_per_run=5)
+
+    with crash_on_commit(store, after), pytest.raises(OSError):
+        catch_up()
+    catch_up()
+    (tmp_path / "inbox" / "a.csv").write_text(csv_text([text_row(timestamp="2020-01-01")]))
+    assert (catch_up(), catch_up()) == (1, 0)
+
+    reports = ingest.open_reports(spark, destination.reports).read()
+    expected = [(name, int(bool(text))) for name, text in ODD_FILES.items()] + [("a.csv", 1)]
+    assert_same_rows(tuples(reports, "file_name", "inserted"), expected)
+    assert sizes(spark, destination)[0] == 7
+
+
+def test_a_release_loads_what_now_passes_once(spark, destination, crash_on_commit):
+    refund = text_row(amount="-5")
+    rows = [refund, refund, text_row(timestamp="2026-02-01")]
+    rows += [text_row(amount="-5", category="Pets"), text_row(amount="0")]
+    for _ in ("sent", "sent again"):
+        ingest.ingest_staged_rows(frame(spark, staged(rows), "raw_rows"), destination)
+
+    def outcomes(run_id: str, allow_refunds: bool) -> list[str]:
+        options = {"allow_refunds": allow_refunds, "run_id": run_id}
+        judged = release.release(spark, destination.quarantine, destination.table, datetime(2026, 3, 1), **options)
+        return column(judged.orderBy("row_id"), "coalesce(new_type, outcome)")
+
+    out_of_range = "amount_out_of_range"
+    assert outcomes("strict", False) == [out_of_range, out_of_range, "inserted", out_of_range, out_of_range]
+    with crash_on_commit("releases"), pytest.raises(OSError):
+        outcomes("lenient", True)
+    assert outcomes("lenient", True) == ["inserted", "duplicate", "duplicate", "invalid_category", out_of_range]
+    assert "inserted" not in outcomes("once more", True)
+    assert sizes(spark, destination)[:2] == (3, 10)
+    assert release.open_releases(spark, destination.quarantine).read().count() == 15
+
+
+def test_edits_keep_origins_and_leave_other_files_alone(spark, destination):
+    rows = [text_row(transaction_id=uuid4(number)) for number in (1, 2, 3)]
+    ingest.ingest_staged_rows(frame(spark, staged(rows), "raw_rows"), destination)
+    edits = [
+        payment(transaction_id=uuid4(1), amount=99.0, edit_type="change", edit_id=1, edited_at=NOW),
+        {"transaction_id": uuid4(2), "edit_type": "delete", "edit_id": 2, "edited_at": NOW},
+    ]
+    for batch in ([], edits, edits):
+        table = live_table.open_table(spark, destination.table)
+        written = live_table.apply_edits(table, frame(spark, batch, "txn_edits"))
+        assert uuid4(0) not in column(table.read([written]), "transaction_id")
+    traced = live_table.open_table(spark, destination.table).read(schema=live_table.TRACED_PAYMENT)
+    expected = [(uuid4(0), 12.5, None), (uuid4(1), 99.0, 1), (uuid4(3), 12.5, 3)]
+    assert_same_rows(tuples(traced, "transaction_id", "amount", "row_id"), expected)
+
+
 def test_json_files_from_end_to_end(spark, tmp_path, destination):
     body = json.dumps([text_row(timestamp=1750000000, amount=9.999), text_row(user_id=None)])
     inbox = drop_files(tmp_path / "inbox", {"a.json": body, "cut.json": body[:-5], "none.json": "[]"})

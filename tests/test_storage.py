@@ -10,20 +10,21 @@ import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
-from centavo.jobs import layouts
+from centavo.jobs import archive
 from centavo.jobs.storage_profile import category_totals, profile_formats
 from centavo.schema import FIELDS, PAYMENT
 from centavo.session import unless_set
-from centavo.sources import workspace
-from centavo.sources.formats import FORMATS, read_files, read_large_csv, write_and_read, write_files
+from centavo.sources import files, workspace
+from centavo.sources.formats import FORMATS, read_files, write_and_read, write_files
 from centavo.sources.snapshots import read_snapshot
-from centavo.sources.store import ConcurrentWriteError, Store
+from centavo.sources.store import ConcurrentWriteError, Part, Store
 from centavo.sources.tables import read_for_parsing
 from tests.builders import NOW, column, csv_text, data_folder, frame, payment, text_row, tuples
 from tests.compare import assert_same_rows
 
 # Made-up text that tends to break file formats.
 TRICKY_TEXT = ["", None, " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "\0", "\xf1\t"]
+TRICKY_TEXT += ["\uffff"]
 
 
 def users(spark, *ids):
@@ -87,14 +88,30 @@ def test_a_csv_with_other_column_order_is_not_misread(spark, tmp_path):
         read_files(spark, tmp_path, "csv").collect()
 
 
-@pytest.mark.parametrize(("category", "is_split"), [('The "Other", too', True), ("two\nlines", False), ("a\rb", False)])
-def test_a_large_csv_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, category, is_split):
-    rows = [payment(category=category) for _ in range(200)]
-    (tmp_path / "export.csv").write_bytes(csv_text(rows).encode())
-    with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        read_back = read_large_csv(spark, tmp_path)
-        assert_same_rows(read_back.collect(), rows)
-        assert (read_back.rdd.getNumPartitions() > 1) == is_split
+@pytest.fixture
+def small_splits(spark):
+    with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+@pytest.mark.parametrize(
+    "categories", [['The "Other", too'], ["two\nlines"], ["a\rb"], ["\n" * 9000, *TRICKY_TEXT[2:]]]
+)
+def test_a_large_csv_is_read_by_many_tasks_whatever_its_values_hold(spark, tmp_path, small_splits, categories):
+    rng = random.Random(4)
+    rows = [payment(category=rng.choice(categories), status=rng.choice(categories)) for _ in range(200)]
+    (tmp_path / "large export.csv").write_bytes(csv_text(rows[1:]).encode())
+    (tmp_path / "small.csv").write_bytes(csv_text(rows[:1]).encode())
+    read_back = read_files(spark, tmp_path, "csv")
+    assert_same_rows(read_back.collect(), rows)
+    assert len(set(column(read_back, "spark_partition_id()"))) > 3
+
+
+def test_stray_quotes_in_a_large_csv_join_no_records(spark, tmp_path, small_splits):
+    rows = [payment(category="5 inch" if number % 7 else "Food") for number in range(200)]
+    (tmp_path / "export.csv").write_bytes(csv_text(rows).replace(" inch", '"').encode())
+    expected = [row | {"category": row["category"].replace(" inch", '"')} for row in rows]
+    assert_same_rows(read_files(spark, tmp_path, "csv").collect(), expected)
 
 
 def test_uploads_in_a_single_row_group_are_parsed_by_all_cores(spark, tmp_path):
@@ -145,38 +162,52 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert stored_users(spark, tmp_path) == [1]
 
 
+def test_a_run_is_still_known_after_a_thousand_more_and_a_compaction(spark, tmp_path):
+    store = Store(spark, tmp_path, PAYMENT)
+    first = store.append(users(spark, 1), "first")
+    store.parts += [Part(f"later {number}", "part=empty", 0) for number in range(1001)]
+    store.replace(store.read())
+    assert Store(spark, tmp_path, PAYMENT).append(users(spark, 1), "first") == first
+    assert stored_users(spark, tmp_path) == [1]
+
+
+@pytest.mark.parametrize("commits", [1, 2, 3, 4, 1000])
+def test_a_store_is_opened_without_looking_at_every_commit(spark, tmp_path, monkeypatch, commits):
+    (tmp_path / "_manifests").mkdir()
+    for version in range(1, commits + 1):
+        manifest = {"parts": [{"run_id": str(version), "folder": "part=empty", "rows": 0}]}
+        (tmp_path / "_manifests" / f"{version:010d}.json").write_text(json.dumps(manifest))
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    monkeypatch.delattr(files, "names_in")
+    assert Store(spark, tmp_path, PAYMENT).parts[0].run_id == str(commits)
+    assert len(probes) <= 2 * commits.bit_length() + 1
+
+
 def test_the_archive_grows_only_where_rows_are_new(spark, tmp_path):
     old = [payment(timestamp=datetime(2025, 1, day)) for day in (1, 2)]
     late, incomplete = payment(timestamp=datetime(2025, 1, 2, 9)), payment(amount=None)
     messages = [late, late | {"timestamp": NOW}, old[0] | {"timestamp": NOW}, incomplete]
     feed = frame(spark, [row | {"message_id": n, "received_at": NOW} for n, row in enumerate(messages)], "txn_feed")
-    archive = tmp_path / "archive"
-    layouts.build_archive(frame(spark, old), archive)
-    before = data_files(archive)
+    folder = tmp_path / "archive"
+    archive.build_archive(frame(spark, old), folder)
+    before = data_files(folder)
 
-    layouts.add_to_archive(feed, archive, "first")
-    after = data_files(archive)
+    archive.add_to_archive(feed, folder, "first")
+    after = data_files(folder)
     assert before.items() < after.items()
     assert {path.parent.name for path in after.keys() - before.keys()} == {"day=2025-01-02"}
-    assert_same_rows(tuples(layouts.read_archived_day(spark, archive, date(2025, 1, 2))), [old[1], late])
-
-    layouts.add_to_archive(feed, archive, "again")
-    assert data_files(archive) == after
-
-
-def test_one_user_is_read_from_a_small_part_of_the_serving_copy(spark, tmp_path):
-    rows = [payment(user_id=number % 100 if number % 3 else 0) for number in range(600)]
-    layouts.write_by_user(frame(spark, rows), tmp_path / "copy", rows_per_bucket=50)
+    assert_same_rows(tuples(archive.read_archived_day(spark, folder, date(2025, 1, 2))), [old[1], late])
 
-    theirs = layouts.read_by_user(spark, tmp_path / "copy", 41)
-    assert_same_rows(theirs.collect(), [row for row in rows if row["user_id"] == 41])
-    assert len(theirs.inputFiles()) <= len(data_files(tmp_path)) / 4
-    assert_same_rows(layouts.read_by_user(spark, tmp_path / "copy").collect(), rows)
+    archive.add_to_archive(feed, folder, "again")
+    assert data_files(folder) == after
 
 
-def test_a_user_whose_bucket_is_empty_has_no_rows(spark, tmp_path):
-    layouts.write_by_user(users(spark, *[1] * 50), tmp_path / "copy", rows_per_bucket=1)
-    assert layouts.read_by_user(spark, tmp_path / "copy", 2).collect() == []
+def test_a_row_that_the_archive_lost_leaves_a_day_that_does_not_add_up(spark, tmp_path):
+    history, folder = users(spark, 1, 2), tmp_path / "archive"
+    archive.build_archive(history.where("user_id = 1"), folder)
+    added = archive.add_to_archive(frame(spark, [payment(message_id=1, received_at=NOW)], "txn_feed"), folder, "feed")
+    assert tuples(archive.reconcile(history, added, folder)) == [(payment()["timestamp"].date(), 2, 1, 2)]
 
 
 def test_scratch_is_cleared_even_after_a_failure(spark):

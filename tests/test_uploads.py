@@ -2,12 +2,15 @@
 
 import csv
 import io
+import json
 import random
 from datetime import datetime
 
-from centavo.operators import csv_uploads, json_batches
+from centavo.operators import csv_uploads, intake, json_batches
+from centavo.plans import ingest
 from centavo.schema import FIELDS
 from tests.builders import NOW, csv_text, frame, text_row, tuples
+from tests.compare import assert_same_rows
 
 HEADER = ",".join(FIELDS)
 
@@ -86,6 +89,9 @@ def test_only_a_valid_array_of_objects_is_readable(spark):
     readable = ["[]", " [ {} ,\n{} ] "]
     unreadable = [None, "", "null", "{}", "[{}", "[{},]", "[{}] x", "[{}],[{}]", "[{}]]", "[[{}]]", "[{},null]"]
     unreadable += ['[{},"x"]', "[{'a':1}]", '[{"a":NaN}]', '[{"amount":01.5}]', '[{"amount":1.}]', '[{"a":"raw\ttab"}]']
+    readable += ['[{"category":"ok"},{"timestamp":{"a":1,"a":2}}]']
+    unreadable += ['[{"category":"x"}]],"x":[[1]', '[{"category":"y"}]],"whole":true} junk', '[{1:2}]', '[{},""]']
+    unreadable += ['[{}],[{"transaction_id":"\\u0002"}]] junk', '[{"a":"\\x"}]', '[{"a":-}]', '[{"a":truex}]']
     files = json_batches.unpack(batches(spark, readable + unreadable)).select("file_id", "readable").distinct()
     assert sorted(tuples(files)) == list(enumerate([True] * len(readable) + [False] * len(unreadable)))
 
@@ -114,3 +120,60 @@ def test_other_values_are_read_as_they_are_written(spark):
         (1, 2.67, "1.50", "false", 5, None),
         (2, None, 'say "amount": 1.5', "[1]", None, "user_id"),
     ]
+
+
+def test_nested_values_and_numbers_keep_their_spelling(spark):
+    values = ['{"amount":1.5}', "[1.50,1e3,true,null]", "-0", r'["\u00e9\n\"\\","[",{"{":"\u0001-1"}]', '{"a":1,"a":2}']
+    rows = json_batches.unpack(batches(spark, [f'[{{"category": {value.replace(",", " , ")}}}]' for value in values]))
+    assert tuples(rows, "category") == [(value,) for value in values]
+
+
+def test_json_is_read_as_the_standard_parser_does_on_random_text(spark):
+    rng = random.Random(9)
+    characters = ["a", "1", "[", "{", ",", "\xf1", r"\"", "\\\\", r"\n", r"\u0001", r"\u0061", r"\ud83d\ude00", "u0001"]
+
+    def value(depth: int) -> str:
+        items = [value(depth - 1) for _ in range(rng.randint(0, depth))]
+        string = f'"{"".join(rng.choices(characters, k=rng.randint(0, 4)))}"'
+        nested = [f"[{','.join(items)}]", f"{{{','.join(f'{string}:{item}' for item in items)}}}"]
+        return rng.choice([string, string, string, "-1.50e+2", "0", "true", "null", *nested])
+
+    def body() -> str:
+        key = rng.choice(['"status"', r'"st\u0061tus" '])
+        text = f'[{{"x":{value(2)}, {key}:{value(2)}}},{{}}]'
+        cut = rng.randrange(len(text))
+        return rng.choice([text, text[:cut] + rng.choice(["", *'"\\[]{},:-0. \t']) + text[cut + rng.randint(0, 1) :]])
+
+    def objects_of(text: str) -> list | None:
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            return None
+        return parsed if isinstance(parsed, list) and all(isinstance(item, dict) for item in parsed) else None
+
+    bodies = [body() for _ in range(4000)]
+    firsts = json_batches.unpack(batches(spark, bodies)).where("position IS NULL OR position = 1")
+    for text, (readable, status) in zip(bodies, tuples(firsts, "readable", "status"), strict=True):
+        assert readable == (objects_of(text) is not None), text
+        if readable and isinstance(expected := objects_of(text)[0].get("status"), str):
+            assert status == expected.encode(errors="replace").decode(), text
+        elif readable:
+            assert json.loads(status or "null") == expected, text
+
+
+def test_unreadable_records_are_listed_as_they_were_sent(spark):
+    upload = csv_text([text_row(), text_row(amount=" 1,5 ", timestamp="2025-01-01 ")])
+    body = '[{"timestamp": 1.75e9, "user_id": [1, 2.0], "amount": "much"}, {}]'
+    errors = intake.unreadable_records(uploads(spark, [upload, "no header"]), batches(spark, ["[", body]))
+    assert tuples(errors, "source", "file_id", "position", "timestamp", "amount", "error_fields") == [
+        ("csv", 0, 2, "2025-01-01 ", " 1,5 ", "amount"),
+        ("json", 1, 1, "1.75e9", "much", "user_id,amount"),
+    ]
+    assert tuples(errors, "parse_error")[1] == ('user_id "[1,2.0]" is not an integer; amount "much" is not a number',)
+
+
+def test_the_listed_records_add_up_to_the_reports(spark, data_dir):
+    listed = ingest.file_parse_errors(spark, data_dir).groupBy("source", "file_id").count()
+    reported = ingest.csv_upload_ingest(spark, data_dir).selectExpr("'csv'", "upload_id", "parse_errors")
+    reported = reported.union(ingest.json_batch_ingest(spark, data_dir).selectExpr("'json'", "file_id", "parse_errors"))
+    assert_same_rows(listed.collect(), reported.where("parse_errors > 0").collect())
