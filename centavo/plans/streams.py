@@ -8,6 +8,7 @@ from centavo.plans.destination import fresh_destination
 from centavo.sources.tables import read_for_parsing, read_table, table_path
 from centavo.sources.workspace import new_folder
 from centavo.streaming import feed
+from centavo.streaming.closing import ClosingHours
 from centavo.streaming.ingest import start_row_ingest, start_upload_queue
 from centavo.streaming.latency import LatencyWatch
 from centavo.streaming.replay import replay_in_order, stream_table
@@ -19,7 +20,6 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     destination, folder = fresh_destination(spark, data_dir, outcomes=True), new_folder(spark, "row-stream")
     replay_in_order(
         read_for_parsing(spark, data_dir, "raw_rows"),
-        f"{folder}/inbox",
         lambda raw: start_row_ingest(raw, destination, f"{folder}/checkpoint"),
     )
     return open_outcomes(spark, destination.outcomes).read()
@@ -30,7 +30,6 @@ def stream_upload_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     destination, folder = fresh_destination(spark, data_dir), new_folder(spark, "upload-queue")
     replay_in_order(
         read_for_parsing(spark, data_dir, "csv_uploads"),
-        f"{folder}/inbox",
         lambda uploads: start_upload_queue(uploads, destination, f"{folder}/checkpoint"),
     )
     return upload_queue_days(open_reports(spark, destination.reports).read())
@@ -67,6 +66,11 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_table(feed.UserSessions(spark, new_folder(spark, "user-sessions")), data_dir, "txn_feed")
 
 
+def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's payments and failures in hours that close an hour after they end, and the messages that came later."""
+    return _over_feed_in_order(ClosingHours(spark, new_folder(spark, "closing-hours")), data_dir)
+
+
 def stream_latency_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which an endpoint missed its latency limit, among all hours with calls."""
     return _over_table(LatencyWatch(spark, new_folder(spark, "latency-watch")), data_dir, "latency_samples")
@@ -78,5 +82,5 @@ def _over_table(job: StreamJob, data_dir: str, name: str) -> DataFrame:
 
 
 def _over_feed_in_order(job: StreamJob, data_dir: str) -> DataFrame:
-    replay_in_order(read_table(job.spark, data_dir, "txn_feed"), f"{job.folder}/inbox", job.start)
+    replay_in_order(read_table(job.spark, data_dir, "txn_feed"), job.start)
     return job.read()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centavo.functions import money
 from centavo.functions.rules import IS_COMPLETE, IS_FAILED
-from centavo.functions.sql import named
+from centavo.functions.sql import named, one_of
 from centavo.functions.times import day_of, hour_start
 from centavo.jobs import live_table
 from centavo.operators import sessions
@@ -27,10 +27,17 @@ _PARTS_PER_REWRITE = 16
 
 
 class UniqueTransactions(StreamJob):
-    """The first message of each transaction, by time of receipt and message id."""
+    """The first message of each transaction, by time of receipt and message id.
+
+    The stored result is itself the memory of which ids were seen, so there is no streaming state.
+    """
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream.where(f"{KEY} IS NOT NULL").select(KEY, *FEED_ORDER, *DETAILS), [KEY])
+        return stream.where(f"{KEY} IS NOT NULL").select(KEY, *FEED_ORDER, *DETAILS)
+
+    def _take_in(self, batch: DataFrame, run_id: str) -> None:
+        result = self._result()
+        result.append(new_rows(batch, result.read(), FEED_ORDER), run_id)
 
     def _result(self) -> Store:
         message = {KEY: "string", "message_id": "bigint", "received_at": "timestamp_ntz"} | FIELD_TYPES
@@ -76,7 +83,7 @@ class FailedUserWindows(StreamJob):
     """The failed-payments alert in windows that slide by a day.
 
     The state holds each failure once rather than once per window. After every batch the windows are worked out again
-    for just the users and days that it touched.
+    for just the users and days that it touched. The failures are stored by week, and other weeks are not read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, alert: Alert = Alert()):
@@ -85,15 +92,18 @@ class FailedUserWindows(StreamJob):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         failures = stream.where(IS_FAILED).selectExpr("user_id", KEY, f"{day_of('timestamp')} AS day")
-        return first_sightings(failures.dropna())
+        return first_sightings(failures.dropna()).selectExpr("*", "int(floor(unix_date(day) / 7)) AS week")
 
     def _take_in(self, batch: DataFrame, run_id: str) -> None:
-        failures = Store(self.spark, f"{self.folder}/failures", "user_id bigint, transaction_id string, day date")
+        schema = "user_id bigint, transaction_id string, day date, week int"
+        failures = Store(self.spark, f"{self.folder}/failures", schema, partition_by=["week"])
         new = failures.read([save_batch(failures, batch, run_id)])
         reach = self._alert.window_days - 1
+        days = [day for (day,) in new.selectExpr("unix_date(day)").distinct().collect()]
+        weeks = {week for day in days for week in range((day - reach) // 7, (day + reach) // 7 + 1)}
         touched = new.groupBy("user_id").agg(*named(since=f"min(day) - {reach}", until=f"max(day) + {reach}"))
-        nearby = spread_join(failures.read(), touched, ["user_id"]).where("day BETWEEN since AND until")
-        self._result().append(alert_windows(nearby, self._alert), run_id)
+        nearby = spread_join(failures.read().where(one_of("week", weeks)), touched, ["user_id"])
+        self._result().append(alert_windows(nearby.where("day BETWEEN since AND until"), self._alert), run_id)
 
     def _result(self) -> Store:
         # A window's count only grows, so its greatest count is its latest.
@@ -140,6 +150,9 @@ class LiveSummary(StreamJob):
             self._add_up(live_table.open_table(self.spark, self._table_path).read(), "snapshot", are_new=False)
         return super().start(stream, trigger)
 
+    def read(self) -> DataFrame:
+        return super().read().selectExpr("* EXCEPT (amounts)", f"{money.as_amount('amounts')} AS total_amount")
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(f"{IS_COMPLETE} AND {money.is_finite('amount')}")
 
@@ -149,17 +162,17 @@ class LiveSummary(StreamJob):
         self._add_up(table.read([inserted]), run_id, are_new=True)
 
     def _add_up(self, payments: DataFrame, run_id: str, are_new: bool) -> None:
-        counts = ("1L AS total_transactions", f"{are_new:d}L AS new_transactions", "amount AS total_amount")
-        self._result().append(payments.selectExpr("country_code", "category", *counts), run_id)
+        counts = named(total_transactions="count(*)", new_transactions=f"count_if({are_new})", amounts=money.subtotal())
+        self._result().append(payments.groupBy("country_code", "category").agg(*counts), run_id)
 
     def _result(self) -> Store:
         sums = named(
             total_transactions="sum(total_transactions)",
             new_transactions="sum(new_transactions)",
-            total_amount=money.total("total_amount"),
+            amounts=money.combined("amounts"),
         )
         return self._rollup(
             "country_code string, category string,"
-            " total_transactions bigint, new_transactions bigint, total_amount double",
+            f" total_transactions bigint, new_transactions bigint, amounts {money.SUBTOTAL_TYPE}",
             lambda rows: rows.groupBy("country_code", "category").agg(*sums),
         )

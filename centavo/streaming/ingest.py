@@ -27,6 +27,6 @@ def start_row_ingest(
 def start_upload_queue(
     uploads: DataFrame, destination: Destination, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Work off a stream of uploaded CSV files, such as ``centavo.sources.uploads.watch_csv_uploads`` gives."""
+    """Work off a stream with a row per uploaded CSV file. For a folder of files, see ``centavo.jobs.inbox``."""
     rows = intake.from_csv_uploads(uploads)
     return for_each_run(rows, lambda batch, run_id: ingest(batch, destination, run_id), checkpoint, trigger)

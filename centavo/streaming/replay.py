@@ -1,13 +1,17 @@
 """Feeding stored tables to streaming jobs, to backfill a new job or rebuild a lost result."""
 
+import math
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from centavo.functions.sql import literal
+from centavo.session import estimated_bytes
 from centavo.sources import files
 from centavo.sources.tables import SCHEMAS, table_path
+from centavo.sources.workspace import new_folder
 
 # Each micro-batch gives every core about this much input, so that a backlog is worked off in steps.
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -15,26 +19,37 @@ BATCH_BYTES_PER_CORE = 256 << 20
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's own files as a stream, for jobs whose result does not depend on the order of the rows."""
-    options = files.stream_options(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    options = files.stream_options(_batch_bytes(spark))
     # The braces make the path a glob, which is how a file stream accepts a single file as well as a folder.
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def replay_in_order(
-    rows: DataFrame, inbox: str, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = 2
+    rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], bytes_per_delivery: int | None = None
 ) -> None:
-    """Deliver ``rows`` to a job in order of ``received_at``, through the new folder ``inbox``.
+    """Deliver ``rows`` to a job in order of ``received_at``.
 
-    The rows are cut into deliveries of similar size. After each, the job is started from its checkpoint and runs until
-    it has caught up, so a delivery is exactly one micro-batch.
+    In one pass the rows are cut into deliveries of similar size: as many as their bytes call for, and at least two.
+    These go into an inbox one by one. After each, the job is started from its checkpoint and runs until it has caught
+    up, so a delivery is exactly one micro-batch.
     """
-    shares = ", ".join(literal(number / deliveries) for number in range(1, deliveries + 1))
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
+    deliveries = max(2, math.ceil(estimated_bytes(rows) / (bytes_per_delivery or _batch_bytes(spark))))
+    shares = ", ".join(literal(number / deliveries) for number in range(1, deliveries))
     (quantiles,) = rows.selectExpr(f"percentile_approx(received_at, array({shares}))").first()
-    cuts = [literal(moment) for moment in (quantiles or [])[:-1]]
-    after = ["true", *(f"received_at > {cut}" for cut in cuts)]
-    until = [*(f"received_at <= {cut}" for cut in cuts), "true"]
-
-    reader = rows.sparkSession.readStream.schema(rows.schema).options(**files.stream_options())
-    for number, bounds in enumerate(zip(after, until)):
-        rows.where(" AND ".join(bounds)).write.parquet(str(inbox), mode="append" if number else "errorifexists")
-        start_job(reader.parquet(str(inbox))).awaitTermination()
+    cuts = f"array({', '.join(map(literal, quantiles or [datetime.max]))})"
+    numbered = rows.selectExpr("*", f"size(filter({cuts}, cut -> received_at > cut)) AS delivery")
+    numbered.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+
+    system, root = files.locate(spark, folder)
+    system.mkdirs(root.suffix("/inbox"))
+    reader = spark.readStream.schema(rows.schema).options(**files.stream_options(), recursiveFileLookup=True)
+    for number in range(deliveries):
+        waiting = root.suffix(f"/waiting/delivery={number}")
+        if system.exists(waiting) and not system.rename(waiting, root.suffix(f"/inbox/{number}")):
+            raise OSError(f"could not deliver {waiting.toString()}")
+        start_job(reader.parquet(f"{folder}/inbox")).awaitTermination()
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -47,25 +47,14 @@ def for_each_run(
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Pass on each key (by default, each whole row) once only, however much later it comes again.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row once only, however much later it comes again. Keep the rows narrow: they are the state.
 
-    Of a key's rows in its first micro-batch, the one that sorts first by the other columns wins. ``dropDuplicates``
-    would pick any of them and shuffle every copy. An aggregation picks the first and combines copies before the
-    shuffle, and a key is new as long as all its sightings share one batch time.
+    ``dropDuplicates`` would shuffle every copy. An aggregation combines copies before the shuffle, and a row is new as
+    long as all its sightings share one batch time.
     """
-    keys = keys or stream.columns
-    others = [name for name in stream.columns if name not in keys]
-    figures = {"is_new": "min(batch_time) = max(batch_time)"}
-    if others:
-        figures["earliest"] = f"min(struct({', '.join(others)}))"
-    return (
-        stream.selectExpr("*", "current_timestamp() AS batch_time")
-        .groupBy(*keys)
-        .agg(*named(**figures))
-        .where("is_new")
-        .select(*keys, *(f"earliest.{name}" for name in others))
-    )
+    sightings = stream.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*stream.columns)
+    return sightings.agg(*named(is_new="min(batch_time) = max(batch_time)")).where("is_new").drop("is_new")
 
 
 def save_batch(store: Store, batch: DataFrame, run_id: str) -> Part:

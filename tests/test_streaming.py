@@ -7,13 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from centavo.jobs import ingest, live_table
+from centavo.operators.monitoring import upload_queue_days
 from centavo.plans.catalog import duckdb_sql
 from centavo.plans.destination import fresh_destination
 from centavo.sources.tables import SCHEMAS, table_path
 from centavo.streaming import feed, watermarked
-from centavo.streaming.ingest import start_row_ingest
+from centavo.streaming.closing import ClosingHours
+from centavo.streaming.ingest import start_row_ingest, start_upload_queue
 from centavo.streaming.latency import LatencyWatch
-from centavo.streaming.runner import Rollup
+from centavo.streaming.replay import replay_in_order
+from centavo.streaming.runner import UNTIL_CAUGHT_UP, Rollup, for_each_run
 from tests.awkward import awkward_tables
 from tests.builders import NOW, column, data_folder, failure, tuples, write_parquet
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -45,7 +48,8 @@ def deliver(spark, tmp_path, crash_on_commit):
         def catch_up():
             start_job(spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))).awaitTermination()
 
-        for number, delivery in enumerate((rows[:40], rows[40:150], rows[150:])):
+        first, second = min(40, len(rows) // 3), min(150, 2 * len(rows) // 3)
+        for number, delivery in enumerate((rows[:first], rows[first:second], rows[second:])):
             write_parquet(inbox / f"{number}.parquet", delivery, table)
             if number:
                 with crash_on_commit(crashing_store, after=number == 1), pytest.raises(StreamingQueryException):
@@ -101,6 +105,65 @@ def test_ingest_loads_and_quarantines_once_across_crashes(spark, tmp_path, table
     assert column(ingest.open_reports(spark, destination.reports).read(), "sum(rows_in)") == [len(rows)]
 
 
+def test_the_upload_queue_reports_each_file_once_across_crashes(spark, tmp_path, tables_dir, deliver):
+    destination, rows = fresh_destination(spark, tables_dir), in_order("csv_uploads", "received_at", "upload_id")
+    deliver(lambda files: start_upload_queue(files, destination, tmp_path / "checkpoint"), "csv_uploads", rows, "table")
+    days = upload_queue_days(ingest.open_reports(spark, destination.reports).read())
+    assert_matches_sql(days, tables_dir, duckdb_sql("stream_upload_queue"))
+
+
+def test_hours_close_the_same_across_crashes(spark, tmp_path, tables_dir, deliver):
+    job = ClosingHours(spark, tmp_path / "job")
+    deliver(job.start, "txn_feed", in_order("txn_feed", "received_at", "message_id"))
+    assert_matches_sql(job.read(), tables_dir, duckdb_sql("stream_watermarked_windows"))
+    assert [job.dropped().read().count()] == column(job.read(), "sum(dropped_messages)")
+
+
+def test_closed_hours_are_forgotten(spark, tmp_path):
+    def message(number: int, made: float, received: float) -> dict:
+        times = {"timestamp": NOW + timedelta(hours=made), "received_at": NOW + timedelta(hours=received)}
+        return failure(message_id=number, **times)
+
+    job = ClosingHours(spark, tmp_path / "job")
+    punctual = [message(hour, hour, hour) for hour in range(100)]
+    deliveries = [[*punctual, message(100, 100.9, 99.9)], [message(101, 98, 99.99), message(102, 98.99, 100)]]
+    for number, rows in enumerate(deliveries):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", rows, "txn_feed")
+        query = job.start(spark.readStream.schema(SCHEMAS["txn_feed"]).parquet(f"{tmp_path}/inbox"))
+        query.awaitTermination()
+    hours = tuples(job.read().orderBy("window_start"), "kept_messages", "dropped_messages")
+    assert hours[97:100] == [(1, 0), (2, 1), (1, 0)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal < 20
+
+
+def test_a_late_batch_of_failures_reads_only_the_weeks_around_it(spark, tmp_path):
+    job = feed.FailedUserWindows(spark, tmp_path / "job")
+    deliveries = [[failure(timestamp=moment) for _ in range(3)] for moment in (datetime(2020, 1, 1), NOW, NOW)]
+    for number, rows in enumerate(deliveries):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", rows, "txn_feed")
+        job.start(spark.readStream.schema(SCHEMAS["txn_feed"]).parquet(f"{tmp_path}/inbox")).awaitTermination()
+        if not number:
+            # Damage made up for the test: reading that week again would now fail.
+            (early,) = (tmp_path / "job" / "failures").rglob("*.parquet")
+            early.write_bytes(b"unreadable")
+    assert column(job.read(), "failed_count") == [6] * 30
+
+
+def test_a_replay_sizes_its_deliveries_by_bytes(spark, tmp_path):
+    rows = [failure(message_id=minute, received_at=NOW + timedelta(minutes=minute)) for minute in range(100)]
+    source, batches = tmp_path / "feed.parquet", []
+
+    def start_job(stream):
+        def note(batch, _):
+            batches.append(sorted(column(batch, "message_id")))
+
+        return for_each_run(stream, note, tmp_path / "checkpoint", UNTIL_CAUGHT_UP)
+
+    feed_rows = spark.read.parquet(write_parquet(source, rows[::-1], "txn_feed"))
+    replay_in_order(feed_rows, start_job, bytes_per_delivery=source.stat().st_size // 4 + 1)
+    assert batches == [list(range(start, start + 25)) for start in range(0, 100, 25)]
+
+
 def test_a_running_job_can_be_read_after_every_delivery(spark, tmp_path):
     def attempt(minute):
         return failure(timestamp=NOW + timedelta(minutes=minute))
