@@ -52,7 +52,9 @@ class LogBilinear:
             logs[batch] = logits[outcomes[batch], columns] - np.log(np.exp(logits, out=logits).sum(axis=0))
         return logs
 
-    def train(self, weights: np.ndarray, contexts: np.ndarray, outcomes: np.ndarray, epochs: int, seed: int) -> np.ndarray:
+    def train(
+        self, weights: np.ndarray, contexts: np.ndarray, outcomes: np.ndarray, epochs: int, seed: int
+    ) -> np.ndarray:
         """The weights after some passes of Adagrad over all given tokens, in random order."""
         weights, energy, random = weights.copy(), np.ones_like(weights), np.random.default_rng(seed)
         steps = math.ceil(len(outcomes) / STEP_TOKENS)

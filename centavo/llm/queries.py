@@ -39,7 +39,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     coded = bpe.round_trip(read_documents(spark, data_dir), tokenizer_path("byte_bpe_50k.json"))
-    return coded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    digests = ("sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    return coded.selectExpr("doc_id", "n_tokens", *digests)
 
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _sample(docs: DataFrame, toxic_ids: DataFrame, settings: Settings) -> DataFrame:
     def drawn(ids: DataFrame, count: int, is_toxic: bool) -> DataFrame:
-        return ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(count).withColumn("is_toxic", F.lit(is_toxic))
+        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count).withColumn("is_toxic", F.lit(is_toxic))
 
     ids = docs.select("doc_id").dropna().distinct()
     confirmed = ids.join(toxic_ids.select("doc_id").distinct(), "doc_id")
@@ -157,11 +157,12 @@ def _telling_stems(sample: DataFrame, toxic: int, unlabelled: int, count: int) -
             stems, features = np.unique(hashes, return_inverse=True)
             rates = _tally(words, features, per_word)
             is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[rates.texts]
-            in_toxic, in_others = (np.bincount(rates.features[kind], None, len(stems)) for kind in (is_toxic, ~is_toxic))
-            yield {"stem": stems, "toxic": in_toxic, "unlabelled": in_others}
+            in_toxic = np.bincount(rates.features[is_toxic], minlength=len(stems))
+            yield {"stem": stems, "toxic": in_toxic, "unlabelled": np.bincount(rates.features) - in_toxic}
 
     def log_likelihood(having: str, texts: int) -> str:
-        return " + ".join(f"nvl({cell} * ln({cell} / {texts}), 0)" for cell in (f"({having})", f"({texts} - ({having}))"))
+        cells = (f"({having})", f"({texts} - ({having}))")
+        return " + ".join(f"nvl({cell} * ln({cell} / {texts}), 0)" for cell in cells)
 
     apart = f"{log_likelihood('toxic', toxic)} + {log_likelihood('unlabelled', unlabelled)}"
     evidence = f"2 * ({apart} - ({log_likelihood('toxic + unlabelled', toxic + unlabelled)}))"

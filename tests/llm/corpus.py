@@ -29,8 +29,8 @@ ODD_TEXTS = [
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3, **extra: list) -> DataFrame:
     """A DataFrame of ``(doc_id, text)`` rows and any ``extra`` columns."""
     rows = list(rows)
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], "str")}
-    return spark.createDataFrame(pa.table(columns | extra)).repartition(partitions)
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts, **extra})).repartition(partitions)
 
 
 def with_odd_rows(texts: list[str]) -> list[tuple]:
@@ -63,7 +63,8 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
 
 def tricky_texts(count: int) -> list[str]:
     """Mixtures of what tokenizers split at, or just fail to."""
-    pieces = [*"  \n\t..,'!0aAsΣéİ漢😀\x85\xa0\u1680\u2028\u205f\u3000\u0301\x1c", "'ll", "the", " the", "<|endoftext|>", "<|"]
+    pieces = [*"  \n\t..,'!0aAsΣéİ漢😀\x85\xa0\u1680\u2028\u205f\u3000\u0301\x1c"]
+    pieces += ["'ll", "the", " the", "<|endoftext|>", "<|"]
     chance = random.Random(count)
     return ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(count)]
 

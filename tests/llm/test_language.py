@@ -33,7 +33,8 @@ def textbook_chance(gram: tuple, counts: Counter) -> float:
     followers = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    mass = max(counts[gram] - discount, 0) + discount * len(followers) * lower
+    return mass / sum(followers) if followers else lower
 
 
 def test_the_model_follows_the_textbook_and_its_chances_add_up_to_one():

@@ -39,7 +39,8 @@ def repetitive_corpus() -> list[tuple]:
 @pytest.mark.parametrize("window", [400, 37])
 def test_removal_matches_counting_every_window(spark, window):
     rows = repetitive_corpus()
-    assert_same_rows(passages.remove_repeats(documents(spark, rows), window).collect(), by_counting_windows(rows, window))
+    cleaned = passages.remove_repeats(documents(spark, rows), window)
+    assert_same_rows(cleaned.collect(), by_counting_windows(rows, window))
 
 
 def test_crowded_anchors_are_searched_again_with_the_same_result(spark, split_hot_keys):

@@ -56,7 +56,8 @@ def test_each_limit_rejects_on_its_own(spark):
 
 def test_the_query_measures_each_text_once_and_without_a_shuffle(spark, data_dir):
     rules = queries.repetition_rules(spark, data_dir)
-    expected = [(row.doc_id, *by_counting_windows(row.text)) for row in queries.read_documents(spark, data_dir).collect()]
+    docs = queries.read_documents(spark, data_dir).collect()
+    expected = [(row.doc_id, *by_counting_windows(row.text)) for row in docs]
     assert_same_rows(rules.select("doc_id", *COUNTS).collect(), expected)
     plan = plan_of(rules.where("kept"))
     assert (plan.count("EvalPython"), plan.count("Exchange")) == (1, 0)

@@ -44,7 +44,8 @@ def test_the_chances_of_all_outcomes_add_up_to_one(network):
 
 def test_the_contrastive_gradient_matches_finite_differences(network):
     (model, weights), chance = network, np.random.default_rng(2)
-    contexts, outcomes, noise = chance.integers(0, 6, (2, 5, 2)), chance.integers(0, 4, (2, 5)), np.array([[0, 1, 1]] * 2)
+    contexts, outcomes = chance.integers(0, 6, (2, 5, 2)), chance.integers(0, 4, (2, 5))
+    noise = np.array([[0, 1, 1], [3, 2, 0]])
 
     def loss(flat: np.ndarray) -> float:
         embeddings, matrices, targets = (part.reshape(-1, 3) for part in np.split(flat[:-4], [18, 36]))
