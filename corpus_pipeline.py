@@ -11,8 +11,8 @@ from centavo.llm.chunks import tokenizer_path
 from centavo.llm.queries import read_documents
 from centavo.sources.workspace import materialize, scratch
 
-# About 35 words, so that any passage of 50 is well beyond it, while stock phrases are not.
-PASSAGE_BYTES = 200
+# About 40 words, so that a passage of 50 is beyond it, while a stock phrase or two are not.
+PASSAGE_BYTES = 250
 
 
 def drop_repetitive_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

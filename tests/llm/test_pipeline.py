@@ -40,6 +40,14 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_tables_of_nothing_but_nulls(spark, tmp_path, query):
+    for name, schema in TABLES.items():
+        write_parquet(tmp_path / f"{name}.parquet", [{}, {}, {"doc_id": 1, "toxic": 1, "vec_id": 0}], schema)
+    keeps_none = query in (queries.nearest_neighbours, corpus_pipeline.run)
+    assert len(query(spark, str(tmp_path)).collect()) == (0 if keeps_none else 3)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=lambda stage: stage.__name__)
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, stage):
     clashing = ["kept", "rejected", "score", "row", "key_high", "size", "position", "lot", "ids", "length", "count"]
