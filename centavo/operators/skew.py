@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centavo.functions.sql import named, one_of
+from centavo.functions.sql import named, one_of, private_name
 from centavo.session import shuffle_partitions
 from centavo.sources.tables import local_table
 
@@ -41,15 +41,15 @@ class HotKeys:
         """True for rows of a hot key. A key that merely shares a hash is split too, which is harmless."""
         return one_of(_key_hash(keys), self.sizes)
 
-    def with_salts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``_salts``, the number of pieces to split a row's key into: by its size if it is hot, and else 1.
+    def with_salts(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add the number of pieces to split a row's key into, as ``name``: by its size if it is hot, and else 1.
 
         What is broadcast has a row per hot key, so fewer rows than there are shuffle partitions.
         """
-        per_row = shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK / self.rows
-        shares = [{"_hash": digest, "_salts": math.ceil(size * per_row)} for digest, size in self.sizes.items()]
-        table = F.broadcast(local_table(rows.sparkSession, shares, "_hash bigint, _salts int"))
-        return rows.join(table, F.expr(f"{_key_hash(keys)} = _hash"), "left").drop("_hash").fillna(1, "_salts")
+        per_row, key = shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK / self.rows, private_name("key")
+        shares = [{key: digest, name: math.ceil(size * per_row)} for digest, size in self.sizes.items()]
+        table = F.broadcast(local_table(rows.sparkSession, shares, f"{key} bigint, {name} int"))
+        return rows.join(table, F.expr(f"{_key_hash(keys)} = {key}"), "left").drop(key).fillna(1, name)
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -98,10 +98,11 @@ def spread_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salted = hot.with_salts(rows, keys).selectExpr("*", f"pmod({salt}, _salts) AS _salt").drop("_salts")
-    copies = hot.with_salts(lookup, keys).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt").drop("_salts")
+    pieces, piece = private_name("pieces"), private_name("piece")
+    salted = hot.with_salts(rows, keys, pieces).selectExpr("*", f"pmod({salt}, {pieces}) AS {piece}")
+    copies = hot.with_salts(lookup, keys, pieces).selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {piece}")
     # Spark's size estimates ignore explode, so left to itself it might broadcast far too many rows.
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop(pieces).join(copies.drop(pieces).hint("merge"), [*keys, piece], how).drop(piece)
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
