@@ -39,7 +39,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
 
     closed = encoded.select("doc_id", F.concat("ids", F.lit(struct.pack("<I", end_id))).alias("ids"))
     step = capacity * ID_TYPE.itemsize
-    parts = f"transform(sequence(1, length(ids), {step:d}), at -> substring(ids, at, {step:d}))"
+    parts = f"transform(sequence(1, length(whole), {step:d}), at -> substring(whole, at, {step:d}))"
+    # Naming the ids once spares a copy of them for every piece.
+    parts = f"transform(array(ids), whole -> {parts})[0]"
     return closed.selectExpr("doc_id", f"posexplode({parts}) AS (piece, part)").selectExpr(
         "doc_id",
         "piece",

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centavo.llm.workers import private_name
+from centavo.functions.sql import private_name
 from centavo.operators.skew import spread_join
 
 # A word is a run of these: anything but ASCII white space.

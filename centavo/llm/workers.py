@@ -1,7 +1,6 @@
 """Running NumPy and Arrow code on the executors, one batch of rows at a time."""
 
 import io
-import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from centavo.functions.sql import private_name
 from centavo.sources import files
 from centavo.sources.workspace import new_folder
 
@@ -52,11 +52,6 @@ def _archive(spark: SparkSession, package: Path) -> str:
     return path
 
 
-def private_name(purpose: str) -> str:
-    """A name for a working column that no column of the caller's has."""
-    return f"_{purpose}_{uuid.uuid4().int >> 64}"
-
-
 def with_results(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: str | Column) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from Arrow arrays of ``inputs`` with a value per row."""
     fields = _arrow_schema(rows, schema)
