@@ -17,11 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.functions.sql import named
+from centavo.functions.sql import named, private_name
 from centavo.llm import suffixes
 from centavo.llm.arrays import bytes_and_bounds, starts_run
 from centavo.llm.text import KEY, join_by_text, text_key
-from centavo.llm.workers import Columns, map_batches, map_groups, private_name, with_results
+from centavo.llm.workers import Columns, map_batches, map_groups, with_results
 from centavo.operators.skew import first_per_key, spread_join
 from centavo.sources.workspace import Keep, materialize, scratch
 
@@ -114,11 +114,13 @@ def _with_bytes(segments: DataFrame, sources: DataFrame, window: int) -> DataFra
     wanted = segments.groupBy(*_SOURCE).agg(
         *named(segments="collect_list(struct(start, windows, copies, anchor, is_crowded))")
     )
-    data = f"substring(data, segment.start - origin + 1, segment.windows + {window - 1})"
+    part = f"substring(whole, segment.start - origin + 1, segment.windows + {window - 1})"
+    # Naming the text once spares a copy of it for every segment.
+    parts = f"transform(array(data), whole -> transform(segments, segment -> struct(segment, {part} AS part)))[0]"
     return (
         first_per_key(sources.drop("copies"), _SOURCE, ["origin"])
         .join(wanted.hint("merge"), _SOURCE)
-        .selectExpr(*KEY, f"inline(transform(segments, segment -> named_struct('segment', segment, 'part', {data})))")
+        .selectExpr(*KEY, f"inline({parts}) AS (segment, part)")
         .selectExpr(*KEY, "segment.*", "part AS data")
     )
 
@@ -193,7 +195,8 @@ def _repeated_runs(shard: pa.Table, window: int) -> Columns:
 
 def _split_texts(texts: pa.Array, edges: pa.StructArray, window: int) -> Iterator[tuple[list[list[int]], list[bytes]]]:
     """For each text, the spans to remove and the bytes around them."""
-    for text, positions in zip(texts.cast(pa.large_binary()).fill_null(b"").to_pylist(), edges.flatten()[0].to_pylist()):
+    encoded = texts.cast(pa.large_binary()).fill_null(b"")
+    for text, positions in zip(encoded.to_pylist(), edges.flatten()[0].to_pylist()):
         # All windows, less those that occur once.
         turns = {0, len(text) - window + 1} if len(text) >= window else set()
         for position in positions or ():
