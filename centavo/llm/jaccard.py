@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents: an exact Jaccard self-join of shingle sets that never lists a group's pairs.
 
-1. Every text is signed. One with too many signatures of its own has no partner, which settles most of a corpus.
+1. Every text is signed. One that shares too few of its signatures has no partner, which settles most of a corpus.
 2. The other texts keep their rarest signatures, just enough for any two partners to have one of those in common.
 3. Each is compared with its *hub*, the most typical text that it shares a signature with. Those that are similar to
    their hub form its *team* and are known to be connected; the rest form the hub's loose team.
@@ -15,18 +15,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.functions.sql import named
+from centavo.functions.sql import named, private_name
 from centavo.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_sums
 from centavo.llm.partenum import PartEnum, shingle_sets
 from centavo.llm.text import KEY, WORD_CHARACTER, join_by_text, text_key
-from centavo.llm.workers import Columns, map_batches, map_groups, private_name, with_results
+from centavo.llm.workers import Columns, map_batches, map_groups, with_results
 from centavo.operators.graph import component_roots
 from centavo.operators.skew import HotKeys, first_per_key, hot_key_floor, spread_join
 from centavo.sources.workspace import Keep, materialize, scratch
 
 _BANDS = {"here": False, "above": True}
-_SIGNED = "key_high long, key_low long, size long, here array<long>, above array<long>"
-_SETS = f"{_SIGNED}, needed_here long, needed_above long, shingles array<long>"
+_POSTINGS = "signature long, owner long, text struct<key_high long, key_low long, size long, needed long, shared long>"
+_SEVERAL_OWNERS = 0
+_SETS = (
+    "key_high long, key_low long, size long, shingles array<long>,"
+    " here array<long>, needed_here long, above array<long>, needed_above long"
+)
 
 
 def components(
@@ -68,7 +72,7 @@ def _classify_texts(docs: DataFrame, width: int, scheme: PartEnum, tile_shingles
         raise ValueError(f"shingle_words must be at least 1, got {width}")
     texts = docs.select("doc_id", "text").withColumns(text_key())
     with scratch(docs.sparkSession, "jaccard") as keep:
-        loners = keep(_without_partner(texts.drop("doc_id"), width, scheme))
+        loners = keep(_screen(texts.drop("doc_id"), width, scheme).where("is_alone").drop("is_alone"))
         suspects = first_per_key(texts.drop("doc_id"), KEY, KEY).join(loners, KEY, "left_anti")
         sets = map_batches(suspects, partial(_describe, width=width, scheme=scheme), _SETS)
         # Numbered as they are written, so that the numbers outlast any executor.
@@ -89,40 +93,48 @@ def _classify_texts(docs: DataFrame, width: int, scheme: PartEnum, tile_shingles
         )
 
 
-def _without_partner(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
-    """The key and size of the texts that, in each of their bands, have too many signatures that no other text has.
+def _screen(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
+    """Each distinct text's key and size, and whether it ``is_alone``: shares too few signatures to have a partner.
 
-    Both steps are aggregations, so a signature or a text that is everywhere costs one row per task.
+    A signature is shuffled with nothing but its ``owner``, a short stand-in for a text in a band. Copies of a text, or
+    texts with the same stand-in, add up their counts, which at worst leaves a text for the later steps to clear.
     """
-    signed = map_batches(texts, partial(_sign, width=width, scheme=scheme), _SIGNED)
-    postings = signed.selectExpr(*KEY, "size", "stack(2, false, here, true, above) AS (up, signatures)")
-    holder = {name: f"max({name})" for name in (*KEY, "size", "up")}
-    unshared = (
-        postings.withColumn("signature", F.explode("signatures"))
-        .groupBy("signature")
-        .agg(*named(**holder, other="min(key_high)"))
-        .where("other = key_high")
-        .groupBy(*KEY)
-        .agg(*named(size="max(size)", here="count_if(NOT up)", above="count_if(up)"))
+    # Sorted, so that a task that is run again forms the same batches.
+    postings = map_batches(texts.sortWithinPartitions(*KEY), partial(_post, width=width, scheme=scheme), _POSTINGS)
+    is_shared = "min(owner) OVER (PARTITION BY signature) != max(owner) OVER (PARTITION BY signature)"
+    return (
+        postings.selectExpr("owner", "text", f"nvl(text.shared, int({is_shared})) AS shared")
+        .where(f"text IS NOT NULL OR shared > 0 AND owner != {_SEVERAL_OWNERS}")
+        .groupBy("owner", "text.key_high", "text.key_low", "text.size", "text.needed")
+        .agg(*named(shared="sum(shared)"))
+        .selectExpr(*KEY, "size", "sum(shared) OVER (PARTITION BY owner) < needed AS is_alone")
+        .dropna()
+        .groupBy(*KEY, "size")
+        .agg(*named(is_alone="every(is_alone)"))
     )
-    judged = with_results(unshared, partial(_is_alone, scheme=scheme), "is_alone boolean", "size", *_BANDS)
-    return judged.where("is_alone").select(*KEY, "size")
 
 
-def _sign(texts: pa.RecordBatch, width: int, scheme: PartEnum) -> Columns:
-    """Each text's signatures but the blank ones, which are simply taken to be shared."""
-    shingles, sizes = shingle_sets(texts["text"], width)
-    columns = {name: texts[name] for name in KEY} | {"size": sizes}
-    for band, up in _BANDS.items():
-        signed = scheme.sign(shingles, sizes, up)
-        columns[band] = as_lists(signed.values[~signed.is_blank], run_sums(~signed.is_blank, signed.counts))
-    return columns
-
+def _post(texts: pa.RecordBatch, width: int, scheme: PartEnum) -> Columns:
+    """A row for each distinct signature of a batch, and one with the ``text`` for each owner.
 
-def _is_alone(sizes: pa.Array, here: pa.Array, above: pa.Array, scheme: PartEnum) -> Columns:
-    sizes = sizes.to_numpy()
-    alone_above = ~scheme.reaches_up(sizes) | (above.to_numpy() > scheme.unshared_at_most(sizes, up=True))
-    return {"is_alone": alone_above & (here.to_numpy() > scheme.unshared_at_most(sizes, up=False))}
+    Signatures that are blank or come twice in the batch count as shared at once. So a signature or a text that is
+    everywhere costs one row per batch.
+    """
+    texts = pa.table(texts).group_by([*KEY, "text"], use_threads=False).aggregate([])
+    shingles, sizes = shingle_sets(texts["text"].combine_chunks(), width)
+    parts = []
+    for up in _BANDS.values():
+        signed, owners = scheme.sign(shingles, sizes, up), texts["key_high"].to_numpy() + up
+        signatures, which, holders = np.unique(signed.values, return_inverse=True, return_counts=True)
+        is_shared, holder = signed.is_blank | (holders[which] > 1), np.empty_like(signatures)
+        holder[which] = np.where(is_shared, _SEVERAL_OWNERS, np.repeat(owners, signed.counts))
+        parts.append(pa.table({"signature": signatures, "owner": holder}))
+
+        counts = {"needed": scheme.shared_at_least(sizes, up), "shared": run_sums(is_shared, signed.counts)}
+        about = pa.table({name: texts[name] for name in KEY} | {"size": sizes} | counts).to_struct_array()
+        takes_part = scheme.reaches_up(sizes) | (not up)
+        parts.append(pa.table({"signature": owners, "owner": owners, "text": about}).filter(takes_part))
+    return pa.concat_tables(parts, promote_options="default")
 
 
 def _describe(texts: pa.RecordBatch, width: int, scheme: PartEnum) -> Columns:
@@ -193,7 +205,8 @@ class _Linker:
         common, both = "bigint(size(array_intersect(shingles, theirs)))", "bigint(size(shingles)) + size(theirs)"
         is_similar = f"node = hub OR {100 + self._percent} * {common} >= {self._percent} * ({both})"
         compared = spread_join(own, hubs, ["hub"], hot=self._hot, salt="hash(node)")
-        teams = self._keep(compared.selectExpr("node", "size(shingles) AS size", f"if({is_similar}, hub, ~hub) AS team"))
+        team = f"if({is_similar}, hub, ~hub) AS team"
+        teams = self._keep(compared.selectExpr("node", "size(shingles) AS size", team))
         loads = teams.groupBy("team").agg(*named(load="sum(size)"))
         return self._keep(members.join(spread_join(teams.drop("size"), loads, ["team"], hot=self._hot), "node"))
 

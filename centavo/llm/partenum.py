@@ -96,10 +96,6 @@ class PartEnum:
         partner = np.minimum(self._tops[bands], sizes * 100 // self.percent)
         return 2 * self._groups[bands] - self._differences(sizes + partner)
 
-    def unshared_at_most(self, sizes: np.ndarray, up: bool) -> np.ndarray:
-        """How many signatures that no other set has a set may have in a band, and still have a partner there."""
-        return self._groups[self._band(sizes) + up] * self.parts - self.shared_at_least(sizes, up)
-
     def _differences(self, both_sizes: np.ndarray) -> np.ndarray:
         """The most elements that only one of two similar sets can have."""
         return both_sizes * (100 - self.percent) // (100 + self.percent)
