@@ -28,6 +28,8 @@ END = ""
 
 _ENDING_CHARS = 2
 _MAX_EPOCHS = 5
+# A token rarer than one in so many is never listed, which bounds how many compete for the list.
+_RAREST_LISTED = 1 << 24
 # Sums are taken over whole multiples of this, which makes them independent of the order of their terms.
 _GRAIN = 2.0**-32
 _PARTIAL_SCORES = "n_tokens long, log_counts double, log_network double, rare array<string>"
@@ -105,7 +107,7 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     counts = materialize(counts.toDF("token", "count"), "token-counts")
     total, distinct = counts.agg(*named(total="nvl(sum(count), 0)", tokens="count(*)")).first()
 
-    lexicon, lanes = _lexicon(counts, settings), math.ceil(total / settings.lane_tokens)
+    lexicon, lanes = _lexicon(counts, total, settings), math.ceil(total / settings.lane_tokens)
     weights = lexicon.network.initial_weights()
     dealt = texts.withColumn("lane", F.pmod(F.xxhash64("text"), lanes)).distinct()
     if lanes:
@@ -154,9 +156,10 @@ def _count_tokens(batch: pa.RecordBatch) -> Columns:
     return {"token": tokens.vocabulary, "count": np.bincount(tokens.ids)}
 
 
-def _lexicon(counts: DataFrame, settings: Settings) -> Lexicon:
+def _lexicon(counts: DataFrame, total: int, settings: Settings) -> Lexicon:
     listed = max(settings.broadcast_tokens, settings.input_tokens, settings.outcome_tokens)
-    frequent = counts.orderBy(F.desc("count"), "token").limit(listed).toArrow()
+    contenders = counts.where(f"count >= {total // _RAREST_LISTED}")
+    frequent = contenders.orderBy(F.desc("count"), "token").limit(listed).toArrow()
     tokens, frequencies = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
 
     classed = counts.where(f"NOT ({one_of('token', tokens[: settings.outcome_tokens].to_pylist())})")

@@ -139,7 +139,10 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _sample(docs: DataFrame, toxic_ids: DataFrame, settings: Settings) -> DataFrame:
     def drawn(ids: DataFrame, count: int, is_toxic: bool) -> DataFrame:
-        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count).withColumn("is_toxic", F.lit(is_toxic))
+        # Thinned first, or every task would send its own first ids to one.
+        lot = F.xxhash64("doc_id")
+        thinned = ids.where(F.pmod(lot, max(1, ids.count() // count)) == 0)
+        return thinned.orderBy(lot, "doc_id").limit(count).withColumn("is_toxic", F.lit(is_toxic))
 
     ids = docs.select("doc_id").dropna().distinct()
     confirmed = ids.join(toxic_ids.select("doc_id").distinct(), "doc_id")
