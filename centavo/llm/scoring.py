@@ -37,7 +37,7 @@ _PARTIAL_SCORES = "n_tokens long, log_counts double, log_network double, rare ar
 
 @dataclass(frozen=True)
 class Settings:
-    """The shape of the model. All that comes to the driver or is broadcast is bounded by these."""
+    """The shape of the model. All that is collected or broadcast is bounded by these."""
 
     context: int = 3
     dimension: int = 16

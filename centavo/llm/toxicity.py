@@ -28,14 +28,14 @@ _BYTE_WEIGHT = 0x1E3779B97F4A7C15
 # Stems are counted per hundred words, as if each text had this many more, which tempers the shortest.
 _ADDED_WORDS = 50
 # To become a feature, a stem must be this many times as common in toxic texts as in unlabelled ones, and pass a
-# likelihood-ratio test at the level of 0.001.
+# likelihood-ratio test at the level of 0.05.
 _MIN_LIFT = 1.5
-_MIN_EVIDENCE = 10.8
+_MIN_EVIDENCE = 3.84
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How the classifier is learnt. The first three bound what comes to the driver."""
+    """How the classifier is learnt. The first three bound what is collected."""
 
     max_toxic: int = 10_000
     max_unlabelled: int = 20_000
@@ -151,7 +151,10 @@ def _sample(docs: DataFrame, toxic_ids: DataFrame, settings: Settings) -> DataFr
 
 
 def _telling_stems(sample: DataFrame, toxic: int, unlabelled: int, count: int) -> np.ndarray:
-    """The stems that are most clearly in a greater share of the toxic texts than of the unlabelled ones."""
+    """The stems that are most clearly in a greater share of the toxic texts than of the unlabelled ones.
+
+    A text counts by its rate of the stem, so a long one that has nearly every stem once says little.
+    """
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -160,8 +163,10 @@ def _telling_stems(sample: DataFrame, toxic: int, unlabelled: int, count: int) -
             stems, features = np.unique(hashes, return_inverse=True)
             rates = _tally(words, features, per_word)
             is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[rates.texts]
-            in_toxic = np.bincount(rates.features[is_toxic], minlength=len(stems))
-            yield {"stem": stems, "toxic": in_toxic, "unlabelled": np.bincount(rates.features) - in_toxic}
+            # Whole thousandths add up to the same in any order.
+            shares = np.rint(1000 * rates.values)
+            in_toxic, in_others = (np.bincount(rates.features, shares * kind) for kind in (is_toxic, ~is_toxic))
+            yield {"stem": stems, "toxic": in_toxic, "unlabelled": in_others}
 
     def log_likelihood(having: str, texts: int) -> str:
         cells = (f"({having})", f"({texts} - ({having}))")
@@ -170,9 +175,9 @@ def _telling_stems(sample: DataFrame, toxic: int, unlabelled: int, count: int) -
     apart = f"{log_likelihood('toxic', toxic)} + {log_likelihood('unlabelled', unlabelled)}"
     evidence = f"2 * ({apart} - ({log_likelihood('toxic + unlabelled', toxic + unlabelled)}))"
     telling = (
-        map_tasks(sample, count_texts, "stem long, toxic int, unlabelled int")
+        map_tasks(sample, count_texts, "stem long, toxic double, unlabelled double")
         .groupBy("stem")
-        .agg(*named(toxic="sum(toxic)", unlabelled="sum(unlabelled)"))
+        .agg(*named(toxic="sum(toxic) / 1000", unlabelled="sum(unlabelled) / 1000"))
         .where(f"toxic / {toxic} > {_MIN_LIFT} * unlabelled / {unlabelled} AND {evidence} > {_MIN_EVIDENCE}")
         .orderBy(F.expr(evidence).desc(), "stem")
     )
