@@ -123,7 +123,7 @@ class Store:
     ) -> Part:
         """Replace the rows of the files that hold any of ``keys`` by ``change`` of them. Other files stay as they are.
 
-        The files are found by reading the key columns alone. Only their names come to the driver.
+        The files are found by reading the key columns alone. Only their names are collected.
         """
         run_id = run_id or new_run_id()
         if done := self.part_of(run_id):
