@@ -9,14 +9,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from centavo.llm.arrays import as_binaries, bytes_and_bounds
+from centavo.llm.text import hash_strings
 
 ID_TYPE = np.dtype("<u4")
 
-# What a worker may remember between batches, and what Python adds to the size of each entry.
-_MEMORY_BYTES = 160 << 20
-_ENTRY_BYTES = 130
+# What a worker may remember between batches, and the size of the hash table that it finds those chunks by.
+_MEMORY_BYTES = 32 << 20
+_SLOTS = 1 << 22
 
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The last but one byte of every white-space character beyond ASCII, in UTF-8.
@@ -39,27 +41,30 @@ class ChunkEncoder:
         if len(_cut(pa.array(added_tokens, pa.string()))[0]) > len(added_tokens):
             raise ValueError("added tokens of more than one word are not supported")
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        # Arrow holds an entry in a fifth of what a dictionary needs. Free slots point at the first, which is no chunk.
+        self._known = pa.record_batch({"chunk": [b""], "ids": [b""]})
+        self._slots = np.zeros(_SLOTS, np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text; none for a null one."""
         chunks, firsts = _cut(texts)
         coded = chunks.dictionary_encode()
-        encodings = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, bounds = bytes_and_bounds(pa.array(encodings, pa.large_binary()).take(coded.indices))
+        ids, bounds = bytes_and_bounds(self._look_up(coded.dictionary.cast(pa.binary())).take(coded.indices))
         return as_binaries(ids, bounds[firsts])
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        encodings = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(encodings) if ids is None]
-        for place, ids in zip(missing, self._encode_chunks([chunks[place].decode() for place in missing])):
-            self._known[chunks[place]] = encodings[place] = ids
-            self._known_bytes += len(chunks[place]) + len(ids) + _ENTRY_BYTES
-        # Frequent words are met early, so the latest are forgotten first.
-        while self._known_bytes > _MEMORY_BYTES:
-            self._known_bytes -= sum(map(len, self._known.popitem())) + _ENTRY_BYTES
-        return encodings
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        slots = hash_strings(chunks) % _SLOTS
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._known["chunk"].take(entries), chunks).to_numpy(zero_copy_only=False)
+        new = chunks.filter(is_new)
+        ids = pa.array(self._encode_chunks(new.cast(pa.string()).to_pylist()), pa.binary())
+
+        # Frequent words are met early, so the first chunk to claim a slot keeps it.
+        if self._known.nbytes + new.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            is_kept = self._slots[slots[is_new]] == 0
+            self._slots[slots[is_new][is_kept]] = len(self._known) + np.arange(is_kept.sum())
+            self._known = pa.concat_batches([self._known, pa.record_batch({"chunk": new, "ids": ids}).filter(is_kept)])
+        return pc.replace_with_mask(self._known["ids"].take(entries), is_new, ids)
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

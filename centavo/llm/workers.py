@@ -21,7 +21,7 @@ Columns = Mapping[str, Any]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The working arrays of a batch are some thirty times its size.
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 _contexts_with_code = weakref.WeakSet()
 

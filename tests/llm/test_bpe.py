@@ -57,11 +57,12 @@ def test_last_tokens_give_the_encoding_of_merging_in_order(seed):
     assert bpe.Merges(vocabulary, merges).encode_words(words) == expected
 
 
-def test_forgetting_words_changes_no_encoding(monkeypatch):
-    monkeypatch.setattr(chunks, "_MEMORY_BYTES", 2000)
-    texts = tricky_texts(300)
-    for _ in range(2):
-        assert codec().encode(pa.array(texts))["ids"].to_pylist() == [packed(library_ids(text)) for text in texts]
+@pytest.mark.parametrize(("bound", "value"), [("_MEMORY_BYTES", 2000), ("_SLOTS", 7)])
+def test_a_full_memory_changes_no_encoding(monkeypatch, bound, value):
+    monkeypatch.setattr(chunks, bound, value)
+    fresh = codec.__wrapped__()
+    for texts in itertools.batched(tricky_texts(300) * 2, 10):
+        assert fresh.encode(pa.array(texts))["ids"].to_pylist() == [packed(library_ids(text)) for text in texts]
 
 
 def test_odd_rows_survive_encoding_and_decoding(spark):
