@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from centavo.functions.sql import named
 from centavo.llm.arrays import as_binaries, as_lists, bounds_of, bytes_and_bounds, find_sorted, ranges, run_sums
 from centavo.llm.workers import Columns, map_tasks, with_results
-from centavo.operators.skew import top_per_key
 from centavo.sources.workspace import scratch
 
 UNDETERMINED = "und"
@@ -23,7 +22,7 @@ _CODE_POINTS = 0x110000
 _CHARACTER_WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 # Which digit or which white space it is says nothing about the language.
 _FOLDED = bytes.maketrans(b"123456789\t\n\v\f\r", b"000000000     ")
-# One text in so many is set aside to calibrate on, and a language needs so many of those to reject anything.
+# At most one text in so many is set aside to calibrate on, and a language needs so many of those to reject anything.
 _CALIBRATION_FOLDS = 10
 _MIN_CALIBRATION_TEXTS = 10
 _TEMPERATURES = np.geomspace(0.1, 30, 60)
@@ -31,12 +30,12 @@ _TEMPERATURES = np.geomspace(0.1, 30, 60)
 
 @dataclass(frozen=True)
 class Settings:
-    """How the models are learnt. The two bounds limit what comes to the driver, whatever the size of the corpus."""
+    """How the models are learnt. The two bounds limit what is collected, whatever the size of the corpus."""
 
     order: int = 4
     # A model keeps at most this many n-grams, the most frequent.
     max_grams: int = 250_000
-    # At most this many texts of each language are calibrated on.
+    # At most this many texts for each language are calibrated on.
     calibration_texts: int = 1000
     # At most this share of a language's own texts should be rejected.
     false_rejections: float = 0.005
@@ -92,12 +91,14 @@ class Identifier:
 def fit(labelled: DataFrame, settings: Settings = Settings()) -> Identifier:
     """Learn from the whole ``text`` of all rows with a ``lang``; null and empty texts teach nothing.
 
-    To calibrate, a tenth of the texts is scored by models learnt without them. A language's limit lies halfway between
+    To calibrate, a sample of the texts is scored by models learnt without them. A language's limit lies halfway between
     its own typical text and one of another language, which stands in for an unknown one, but is raised until no more
     than ``false_rejections`` of its own exceed it. A language with too few texts for that has no limit.
     """
-    rows = labelled.where("lang IS NOT NULL AND text != ''").selectExpr("lang", "text", "xxhash64(text) AS lot")
-    rows = rows.withColumn("is_aside", F.pmod("lot", _CALIBRATION_FOLDS) == 0)
+    labelled = labelled.select("lang", "text").where("lang IS NOT NULL")
+    folds = f"greatest({_CALIBRATION_FOLDS}, ceil(count(*) / {settings.calibration_texts:d}))"
+    rows = labelled.where("text != ''").join(F.broadcast(labelled.groupBy("lang").agg(*named(folds=folds))), "lang")
+    rows = rows.selectExpr("lang", "text", "xxhash64(text) AS lot", "pmod(xxhash64(text), folds) = 0 AS is_aside")
     counts = _count_grams(rows, settings)
     languages = sorted(counts["lang"].unique().to_pylist())
 
@@ -108,8 +109,7 @@ def fit(labelled: DataFrame, settings: Settings = Settings()) -> Identifier:
             yield KneserNey(grams, own[column].to_numpy())
 
     trial = Identifier(settings.order, languages, list(models("trial_count")), np.full(len(languages), np.inf))
-    aside = top_per_key(rows.where("is_aside").distinct(), ["lang"], ["lot"], settings.calibration_texts)
-    return replace(_calibrate(trial, aside, settings.false_rejections), models=list(models("count")))
+    return replace(_calibrate(trial, rows.where("is_aside"), settings), models=list(models("count")))
 
 
 def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
@@ -170,19 +170,19 @@ def _count_grams(rows: DataFrame, settings: Settings) -> pa.Table:
     partial_counts = map_tasks(rows.drop("lot"), count, "lang string, gram binary, count long, trial_count long")
     with scratch(rows.sparkSession, "n-grams") as keep:
         counts = keep(partial_counts.groupBy("lang", "gram").sum().toDF(*partial_counts.columns))
-        # The cut-off comes from how many n-grams have each count, which spares sorting a language in one task.
+        # The cut-off comes from a histogram of the counts, which spares sorting a language in one task.
         cut_offs = (
-            counts.groupBy("lang", "count")
-            .agg(*named(grams="count(*)"))
-            .selectExpr("*", "sum(grams) OVER (PARTITION BY lang ORDER BY count DESC) AS at_least_as_frequent")
+            counts.groupBy("lang", *named(level="floor(4 * log2(count))"))
+            .agg(*named(grams="count(*)", least="min(count)"))
+            .selectExpr("*", "sum(grams) OVER (PARTITION BY lang ORDER BY level DESC) AS at_least_as_frequent")
             .where(f"at_least_as_frequent <= {settings.max_grams:d}")
             .groupBy("lang")
-            .agg(*named(cut_off="min(count)"))
+            .agg(*named(cut_off="min(least)"))
         )
         return counts.join(F.broadcast(cut_offs), "lang").where("count >= cut_off").toArrow()
 
 
-def _calibrate(trial: Identifier, aside: DataFrame, false_rejections: float) -> Identifier:
+def _calibrate(trial: Identifier, aside: DataFrame, settings: Settings) -> Identifier:
     shared = aside.sparkSession.sparkContext.broadcast(trial)
 
     def measure(texts: pa.Array) -> Columns:
@@ -190,7 +190,8 @@ def _calibrate(trial: Identifier, aside: DataFrame, false_rejections: float) ->
         return {"entropies": as_lists(entropies.ravel(), np.full(len(texts), entropies.shape[1])), "length": lengths}
 
     measured = with_results(aside, measure, "entropies array<double>, length long", "text")
-    sample = measured.select("lang", "lot", "entropies", "length").toArrow().sort_by("lot")
+    distinct = measured.select("lang", "lot", "entropies", "length").distinct()
+    sample = distinct.orderBy("lot", "lang").limit(settings.calibration_texts * len(trial.languages)).toArrow()
     sample = sample.filter(pc.is_in(sample["lang"], pa.array(trial.languages, pa.string())))
     if len(sample) < _MIN_CALIBRATION_TEXTS:
         return trial
@@ -201,7 +202,7 @@ def _calibrate(trial: Identifier, aside: DataFrame, false_rejections: float) ->
     targets = (is_own * len(sample) + 1) / (len(sample) + len(trial.languages))
     log_chances = partial(_log_chances, entropies, sample["length"].to_numpy())
     temperature = max(_TEMPERATURES, key=lambda candidate: np.sum(targets * log_chances(candidate)))
-    limits = [_limit(bits[own], bits[~own], false_rejections) for bits, own in zip(entropies.T, is_own.T)]
+    limits = [_limit(bits[own], bits[~own], settings.false_rejections) for bits, own in zip(entropies.T, is_own.T)]
     return replace(trial, limits=np.array(limits), temperature=float(temperature))
 
 
