@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from centavo.functions.sql import named, private_name
 from centavo.llm import suffixes
@@ -23,6 +22,7 @@ from centavo.llm.arrays import bytes_and_bounds, starts_run
 from centavo.llm.text import KEY, join_by_text, text_key
 from centavo.llm.workers import Columns, map_batches, map_groups, with_results
 from centavo.operators.skew import first_per_key, spread_join
+from centavo.session import shuffle_partitions
 from centavo.sources.workspace import Keep, materialize, scratch
 
 # A text that is being searched: a whole document, or the segment of one that begins at ``origin``.
@@ -39,7 +39,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 16) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts anywhere else.
 
     Adds ``n_bytes``, ``n_removed``, the ``n_spans`` maximal ``removed`` spans (from 0, end excluded), and the bytes
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
     return with_results(marked, functools.partial(_cut_out, window=min_bytes), _RESULTS, "text", edges).drop(edges)
 
 
-def strip_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 18) -> DataFrame:
+def strip_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 16) -> DataFrame:
     """The same rows with ``remove_repeats`` applied to their ``text``. A character that is cut into goes as a whole.
 
     A text that loses everything becomes empty, and null stays null.
@@ -100,6 +100,8 @@ def _runs(sources: DataFrame, window: int, spread: int, shard_bytes: int, keep:
 
     shards = math.ceil(total_bytes.get(False, 1) / shard_bytes)
     sharded = contested.where("NOT is_crowded").selectExpr("*", f"pmod(xxhash64(anchor), {shards}) AS shard")
+    # Sorting costs far more than its bytes suggest, so Spark must not merge these tasks for being small.
+    sharded = sharded.repartition(min(shards, shuffle_partitions(sources.sparkSession)), "shard")
     yield keep(map_groups(sharded, ["shard"], functools.partial(_repeated_runs, window=window), _RUNS))
 
     if True in total_bytes:
