@@ -42,7 +42,8 @@ class Settings:
     max_stems: int = 2000
     steps: int = 300
     learning_rate: float = 0.2
-    penalty: float = 1e-4
+    # A stem's weight is held back by this over the evidence for the stem, so one that passed by chance stays small.
+    penalty: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def fit(docs: DataFrame, toxic_ids: DataFrame, prior: float, settings: Settings
         sizes = dict(sample.groupBy("is_toxic").count().collect())
         if True not in sizes:
             return Classifier(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-        stems = _telling_stems(sample, sizes[True], sizes[False], settings.max_stems)
+        stems, evidence = _telling_stems(sample, sizes[True], sizes[False], settings.max_stems)
 
         def describe(texts: pa.Array) -> Columns:
             rates = _rates(texts, stems)
@@ -93,7 +94,8 @@ def fit(docs: DataFrame, toxic_ids: DataFrame, prior: float, settings: Settings
 
     texts = owners_of(pc.list_value_length(rows["features"]).to_numpy())
     rates = Rates(texts, *(pc.list_flatten(rows[name]).to_numpy() for name in ("features", "values")))
-    return Classifier(stems, *minimise_risk(rates, len(stems), rows["is_toxic"].to_numpy(), prior, settings))
+    penalties = settings.penalty / evidence
+    return Classifier(stems, *minimise_risk(rates, penalties, rows["is_toxic"].to_numpy(), prior, settings))
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -106,16 +108,17 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def minimise_risk(
-    rates: Rates, features: int, is_toxic: np.ndarray, prior: float, settings: Settings
+    rates: Rates, penalties: np.ndarray, is_toxic: np.ndarray, prior: float, settings: Settings
 ) -> tuple[np.ndarray, float]:
     """The weights and bias with the least non-negative risk under the logistic loss, by full-batch Adam.
 
-    Rows that are not ``is_toxic`` are unlabelled. Weights stay at 0 or more, so no word can excuse another.
+    Rows that are not ``is_toxic`` are unlabelled. Each feature has a ridge penalty of its own, and weights stay at 0 or
+    more, so no word can excuse another.
     """
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_clean = ~is_toxic / (~is_toxic).sum() - as_toxic
     # The last parameter is the bias, which starts at the prior's odds.
-    parameters, momentum, energy = np.zeros((3, features + 1))
+    parameters, momentum, energy = np.zeros((3, len(penalties) + 1))
     parameters[-1] = np.log((prior + 1e-6) / (1 - prior + 1e-6))
     for step in range(1, settings.steps + 1):
         margins = parameters[-1] + np.bincount(rates.texts, rates.values * parameters[rates.features], len(is_toxic))
@@ -123,8 +126,8 @@ def minimise_risk(
         clean_risk = as_clean @ np.logaddexp(0, margins)
         slopes = as_toxic * (chances - 1) + as_clean * chances if clean_risk >= 0 else -as_clean * chances
 
-        by_feature = np.bincount(rates.features, rates.values * slopes[rates.texts], features)
-        gradient = np.append(by_feature + settings.penalty * parameters[:-1], slopes.sum())
+        by_feature = np.bincount(rates.features, rates.values * slopes[rates.texts], len(penalties))
+        gradient = np.append(by_feature + penalties * parameters[:-1], slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
@@ -150,8 +153,8 @@ def _sample(docs: DataFrame, toxic_ids: DataFrame, settings: Settings) -> DataFr
     return first_per_key(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), chosen.columns, ["text"])
 
 
-def _telling_stems(sample: DataFrame, toxic: int, unlabelled: int, count: int) -> np.ndarray:
-    """The stems that are most clearly in a greater share of the toxic texts than of the unlabelled ones.
+def _telling_stems(sample: DataFrame, toxic: int, unlabelled: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stems that are most clearly in a greater share of the toxic texts than of the others, and their evidence.
 
     A text counts by its rate of the stem, so a long one that has nearly every stem once says little.
     """
@@ -181,7 +184,8 @@ def _telling_stems(sample: DataFrame, toxic: int, unlabelled: int, count: int) -
         .where(f"toxic / {toxic} > {_MIN_LIFT} * unlabelled / {unlabelled} AND {evidence} > {_MIN_EVIDENCE}")
         .orderBy(F.expr(evidence).desc(), "stem")
     )
-    return np.sort(np.array([row.stem for row in telling.take(count)], np.int64))
+    chosen = telling.limit(count).selectExpr("stem", f"{evidence} AS evidence").toArrow().sort_by("stem")
+    return chosen["stem"].to_numpy(), chosen["evidence"].to_numpy()
 
 
 def _rates(texts: pa.Array, stems: np.ndarray) -> Rates:

@@ -59,7 +59,7 @@ def test_the_risk_on_clean_text_is_kept_from_going_negative():
     numbers, prior = np.arange(200), 0.3
     is_toxic = numbers < 40
     rates = toxicity.Rates(numbers, numbers, np.ones(200))
-    weights, bias = toxicity.minimise_risk(rates, 200, is_toxic, prior, toxicity.Settings(penalty=0))
+    weights, bias = toxicity.minimise_risk(rates, np.zeros(200), is_toxic, prior, toxicity.Settings())
     loss_as_clean = np.logaddexp(0, weights + bias)
     assert loss_as_clean[~is_toxic].mean() - prior * loss_as_clean[is_toxic].mean() > -0.01
 
