@@ -56,7 +56,9 @@ class LogBilinear:
         self, weights: np.ndarray, contexts: np.ndarray, outcomes: np.ndarray, epochs: int, seed: int
     ) -> np.ndarray:
         """The weights after some passes of Adagrad over all given tokens, in random order."""
-        weights, energy, random = weights.copy(), np.ones_like(weights), np.random.default_rng(seed)
+        # An unpickled array has a copy of its dtype, with which np.add.at is fifty times slower. The view undoes that.
+        weights = weights.view(np.float32).copy()
+        energy, random = np.ones_like(weights), np.random.default_rng(seed)
         steps = math.ceil(len(outcomes) / STEP_TOKENS)
         for _ in range(epochs):
             batches = np.resize(random.permutation(len(outcomes)), (steps, _GROUPS, _GROUP_TOKENS))
