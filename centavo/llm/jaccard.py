@@ -19,14 +19,17 @@ from centavo.functions.sql import named, private_name
 from centavo.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_sums
 from centavo.llm.partenum import PartEnum, shingle_sets
 from centavo.llm.text import KEY, WORD_CHARACTER, join_by_text, text_key
-from centavo.llm.workers import Columns, map_batches, map_groups, with_results
+from centavo.llm.workers import Columns, map_batches, map_groups
 from centavo.operators.graph import component_roots
 from centavo.operators.skew import HotKeys, first_per_key, hot_key_floor, spread_join
+from centavo.session import shuffle_partitions
 from centavo.sources.workspace import Keep, materialize, scratch
 
 _BANDS = {"here": False, "above": True}
 _POSTINGS = "signature long, owner long, text struct<key_high long, key_low long, size long, needed long, shared long>"
 _SEVERAL_OWNERS = 0
+# A tile with so many shingles on either side is not worth splitting, however many tasks there are.
+_SMALL_TILE = 1 << 13
 _SETS = (
     "key_high long, key_low long, size long, shingles array<long>,"
     " here array<long>, needed_here long, above array<long>, needed_above long"
@@ -86,7 +89,7 @@ def _classify_texts(docs: DataFrame, width: int, scheme: PartEnum, tile_shingles
         ranked = rooted.unionByName(loners, allowMissingColumns=True).join(first_ids, KEY)
         ranked = keep(ranked).selectExpr("*", f"struct(isnull(doc_id) AS is_null, doc_id, {', '.join(KEY)}) AS rank")
         linked = ranked.where("root IS NOT NULL")
-        led = spread_join(linked, linked.groupBy("root").agg(*named(first="min(rank)")), ["root"], hot=hot)
+        led = spread_join(linked, keep(linked.groupBy("root").agg(*named(first="min(rank)"))), ["root"], hot=hot)
         led = led.unionByName(ranked.where("root IS NULL").withColumn("first", F.col("rank")))
         return materialize(
             led.selectExpr(*KEY, "size", "first.doc_id AS component_id", "rank = first AS is_first"), "components"
@@ -213,7 +216,8 @@ class _Linker:
     def _tiles(self, members: DataFrame) -> DataFrame:
         """The sets of each tile: a ``block`` of a team as hosts, and a ``lane`` of the sets that visit that team.
 
-        Of two teams that share a signature, the members of the lighter one travel.
+        Of two teams that share a signature, the members of the lighter one travel. Neither side of a tile has much more
+        than ``tile_shingles``, or than a task's share of all that travels.
         """
         postings = members.selectExpr("node", "size", "excess", "team", "load", "explode(signatures) AS signature")
         present = postings.groupBy("signature", *named(host="team", host_load="load")).agg(*named(least="min(excess)"))
@@ -224,11 +228,13 @@ class _Linker:
             .selectExpr("node", "size", "host AS team", "host_load AS load")
             .distinct()
         )
-        lanes = visits.groupBy("team").agg(*named(lanes=f"ceil(sum(size) / {self._tile_shingles:d})"))
+        fair_share = (visits.agg(F.sum("size")).first()[0] or 0) // shuffle_partitions(visits.sparkSession)
+        side = min(self._tile_shingles, max(_SMALL_TILE, fair_share))
+        lanes = visits.groupBy("team").agg(*named(lanes=f"ceil(sum(size) / {side})"))
 
         def placed(sets: DataFrame, is_host: bool, picked: str, repeated: str) -> DataFrame:
             sized = spread_join(sets.select("node", "team", "load"), lanes, ["team"], hot=self._hot)
-            sized = sized.selectExpr("*", f"ceil(load / {self._tile_shingles:d}) AS blocks")
+            sized = sized.selectExpr("*", f"ceil(load / {side}) AS blocks")
             return sized.join(self._shingles, "node").selectExpr(
                 "node",
                 "team",
