@@ -170,16 +170,19 @@ def _count_grams(rows: DataFrame, settings: Settings) -> pa.Table:
     partial_counts = map_tasks(rows.drop("lot"), count, "lang string, gram binary, count long, trial_count long")
     with scratch(rows.sparkSession, "n-grams") as keep:
         counts = keep(partial_counts.groupBy("lang", "gram").sum().toDF(*partial_counts.columns))
-        # The cut-off comes from a histogram of the counts, which spares sorting a language in one task.
+        # The cut-off comes from a histogram, which spares sorting a language in one task. N-grams of like counts are
+        # ranked by lot, in ever smaller tiers, so some of them fit however many are tied.
+        tier = f"floor(-4 * log2(1 + pmod(xxhash64(gram), {1 << 62})))"
+        levelled = counts.selectExpr("*", f"256 * floor(4 * log2(count)) + {tier} AS level")
         cut_offs = (
-            counts.groupBy("lang", *named(level="floor(4 * log2(count))"))
-            .agg(*named(grams="count(*)", least="min(count)"))
+            levelled.groupBy("lang", "level")
+            .agg(*named(grams="count(*)"))
             .selectExpr("*", "sum(grams) OVER (PARTITION BY lang ORDER BY level DESC) AS at_least_as_frequent")
             .where(f"at_least_as_frequent <= {settings.max_grams:d}")
             .groupBy("lang")
-            .agg(*named(cut_off="min(least)"))
+            .agg(*named(cut_off="min(level)"))
         )
-        return counts.join(F.broadcast(cut_offs), "lang").where("count >= cut_off").toArrow()
+        return levelled.join(F.broadcast(cut_offs), "lang").where("level >= cut_off").select(counts.columns).toArrow()
 
 
 def _calibrate(trial: Identifier, aside: DataFrame, settings: Settings) -> Identifier:

@@ -78,6 +78,14 @@ def test_models_stay_within_their_bound(spark, labelled):
     assert all(0 < model.size <= 100 for model in small.models)
 
 
+def test_a_language_whose_n_grams_are_all_equally_rare_is_still_learnt(spark):
+    ideographs = "".join(map(chr, range(0x4E00, 0x5600)))
+    docs = documents(spark, [(1, ideographs), (2, "kalo mi " * 50)], lang=["zz", "aa"])
+    small = language.fit(docs, language.Settings(max_grams=1000))
+    assert small.languages == ["aa", "zz"] and 500 < small.models[1].size <= 1000
+    assert sorted(tuples(language.identify(docs, small), "doc_id", "lang_pred")) == [(1, "zz"), (2, "aa")]
+
+
 @pytest.mark.parametrize(("lang", "expected"), [(None, "und"), ("aa", "aa")])
 def test_with_next_to_nothing_learnt_no_text_with_a_letter_is_rejected(spark, lang, expected):
     docs = documents(spark, [(1, "kalo mi"), (2, "other")], lang=[lang, None]).selectExpr("text", "string(lang)")
