@@ -6,9 +6,12 @@
    their hub form its *team* and are known to be connected; the rest form the hub's loose team.
 4. A text is compared with the members of any other team that it shares a signature with, and of its own if that is
    loose, in tiles of bounded size. A tile reports only which of its texts turned out to be connected.
+
+To count links as well, step 4 is repeated with every team's members also compared among themselves.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ from centavo.sources.workspace import Keep, materialize, scratch
 _BANDS = {"here": False, "above": True}
 _POSTINGS = "signature long, owner long, text struct<key_high long, key_low long, size long, needed long, shared long>"
 _SEVERAL_OWNERS = 0
+_TILE = ["team", "block", "lane"]
 # A tile with so many shingles on either side is not worth splitting, however many tasks there are.
 _SMALL_TILE = 1 << 13
 _SETS = (
@@ -46,11 +50,18 @@ def components(
     links with nothing, not even a copy. A null id takes part, but names a component only if it has no other.
     ``docs`` is read more than once and must not change; ``tile_shingles`` only divides the work.
     """
-    found = private_name("component")
-    joined = join_by_text(docs, _classify_texts(docs, shingle_words, scheme, tile_shingles), found)
-    size = F.col(found)["size"]
-    component = F.when(size > 0, F.col(found)["component_id"]).otherwise(F.col("doc_id"))
-    return joined.withColumns({"n_shingles": size, "component_id": component}).drop(found)
+    return _annotate(docs, _classify_texts(docs, shingle_words, scheme, tile_shingles))
+
+
+def self_join(
+    docs: DataFrame, shingle_words: int = 5, scheme: PartEnum = PartEnum(), tile_shingles: int = 1 << 20
+) -> DataFrame:
+    """Add what ``components`` does, and ``n_links``: how many other rows a row links with directly, copies included.
+
+    No pair is listed and copies are compared only once. But the different texts of a group must each be compared with
+    each, so the time grows with the square of the largest group. Use ``components`` if the groups are enough.
+    """
+    return _annotate(docs, _classify_texts(docs, shingle_words, scheme, tile_shingles, count_links=True), "n_links")
 
 
 def drop_near_duplicates(
@@ -69,8 +80,18 @@ def drop_near_duplicates(
     return firsts.select("row.*").union(docs.where(~has_words))
 
 
-def _classify_texts(docs: DataFrame, width: int, scheme: PartEnum, tile_shingles: int) -> DataFrame:
-    """For each distinct text: its ``size``, its ``component_id``, and whether it ``is_first`` in the component."""
+def _annotate(docs: DataFrame, texts: DataFrame, *more: str) -> DataFrame:
+    found = private_name("component")
+    size = F.col(found)["size"]
+    component = F.when(size > 0, F.col(found)["component_id"]).otherwise(F.col("doc_id"))
+    results = {"n_shingles": size, "component_id": component} | {name: F.col(found)[name] for name in more}
+    return join_by_text(docs, texts, found).withColumns(results).drop(found)
+
+
+def _classify_texts(
+    docs: DataFrame, width: int, scheme: PartEnum, tile_shingles: int, count_links: bool = False
+) -> DataFrame:
+    """For each distinct text: its ``size``, ``component_id``, whether it ``is_first`` there, and maybe ``n_links``."""
     if width < 1:
         raise ValueError(f"shingle_words must be at least 1, got {width}")
     texts = docs.select("doc_id", "text").withColumns(text_key())
@@ -82,7 +103,8 @@ def _classify_texts(docs: DataFrame, width: int, scheme: PartEnum, tile_shingles
         sets = keep(sets.withColumn("node", F.monotonically_increasing_id()))
         # No key below has more rows than twice the sets, so a few sets need not be searched for hot ones.
         hot = HotKeys() if 2 * sets.count() <= hot_key_floor(docs.sparkSession) else None
-        roots = _Linker(sets, scheme.percent, tile_shingles, keep, hot).roots()
+        linker = _Linker(sets, scheme.percent, tile_shingles, keep, hot)
+        roots = linker.roots()
 
         rooted = sets.join(roots, F.expr("node = child"), "left").selectExpr(*KEY, "size", "nvl(parent, node) AS root")
         first_ids = texts.groupBy(*KEY).agg(*named(doc_id="min(doc_id)"))
@@ -91,9 +113,12 @@ def _classify_texts(docs: DataFrame, width: int, scheme: PartEnum, tile_shingles
         linked = ranked.where("root IS NOT NULL")
         led = spread_join(linked, keep(linked.groupBy("root").agg(*named(first="min(rank)"))), ["root"], hot=hot)
         led = led.unionByName(ranked.where("root IS NULL").withColumn("first", F.col("rank")))
-        return materialize(
-            led.selectExpr(*KEY, "size", "first.doc_id AS component_id", "rank = first AS is_first"), "components"
-        )
+        results = [*KEY, "size", "first.doc_id AS component_id", "rank = first AS is_first"]
+        if count_links:
+            copies = keep(texts.groupBy(*KEY).agg(*named(copies="count(*)")))
+            led = led.join(copies, KEY).join(linker.partners(copies), KEY, "left")
+            results.append("if(size > 0, copies - 1 + nvl(partners, 0), 0) AS n_links")
+        return materialize(led.selectExpr(*results), "components")
 
 
 def _screen(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
@@ -160,12 +185,25 @@ class _Linker:
 
     def roots(self) -> DataFrame:
         """Each linked set but the smallest of its component, as ``child``, with that smallest as ``parent``."""
-        members = self._teams(self._rarest_signatures(self._with_excess()))
-        teamed = members.where("team >= 0").selectExpr("greatest(node, team) AS child", "least(node, team) AS parent")
-        link_tile = partial(_link_tile, percent=self._percent)
-        found = map_groups(self._tiles(members), ["team", "block", "lane"], link_tile, "child long, parent long")
+        teamed = self._members.where("team >= 0")
+        teamed = teamed.selectExpr("greatest(node, team) AS child", "least(node, team) AS parent")
+        tiles = self._tiles(self._shingles, visits_itself="team < 0")
+        found = map_groups(tiles, _TILE, partial(_link_tile, percent=self._percent), "child long, parent long")
         return component_roots(teamed.where("child > parent").union(found), self._keep, self._hot)
 
+    def partners(self, copies: DataFrame) -> DataFrame:
+        """For each linked text, the ``copies`` of all other texts that it is similar to, added up as ``partners``."""
+        homes = self._members.selectExpr("node", "team AS home")
+        details = self._keep(self._sets.select("node", "shingles", *KEY).join(homes, "node").join(copies, KEY))
+        tiles = self._tiles(details.hint("merge"), visits_itself="true")
+        count_tile = partial(_count_tile, percent=self._percent)
+        counted = map_groups(tiles, _TILE, count_tile, "key_high long, key_low long, partners long")
+        return counted.groupBy(*KEY).agg(*named(partners="sum(partners)"))
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        return self._teams(self._rarest_signatures(self._with_excess()))
+
     def _with_excess(self) -> DataFrame:
         """The sets with their share of shingles that no other set has, as ``oddness``, and their ``excess``.
 
@@ -213,15 +251,16 @@ class _Linker:
         loads = teams.groupBy("team").agg(*named(load="sum(size)"))
         return self._keep(members.join(spread_join(teams.drop("size"), loads, ["team"], hot=self._hot), "node"))
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """The sets of each tile: a ``block`` of a team as hosts, and a ``lane`` of the sets that visit that team.
+    def _tiles(self, details: DataFrame, visits_itself: str) -> DataFrame:
+        """The ``details`` of each tile's sets: a ``block`` of a team as hosts, and a ``lane`` of that team's visitors.
 
         Of two teams that share a signature, the members of the lighter one travel. Neither side of a tile has much more
         than ``tile_shingles``, or than a task's share of all that travels.
         """
+        members = self._members
         postings = members.selectExpr("node", "size", "excess", "team", "load", "explode(signatures) AS signature")
         present = postings.groupBy("signature", *named(host="team", host_load="load")).agg(*named(least="min(excess)"))
-        travels = "load < host_load OR load = host_load AND (team < host OR team = host AND team < 0)"
+        travels = f"load < host_load OR load = host_load AND (team < host OR team = host AND {visits_itself})"
         visits = self._keep(
             spread_join(postings, present.hint("merge"), ["signature"], hot=self._hot)
             .where(f"({travels}) AND excess + least <= 0")
@@ -235,10 +274,9 @@ class _Linker:
         def placed(sets: DataFrame, is_host: bool, picked: str, repeated: str) -> DataFrame:
             sized = spread_join(sets.select("node", "team", "load"), lanes, ["team"], hot=self._hot)
             sized = sized.selectExpr("*", f"ceil(load / {side}) AS blocks")
-            return sized.join(self._shingles, "node").selectExpr(
-                "node",
+            return sized.join(details, "node").selectExpr(
+                *details.columns,
                 "team",
-                "shingles",
                 f"{is_host} AS is_host",
                 f"pmod(xxhash64(node), {picked}s) AS {picked}",
                 f"explode(sequence(0, {repeated}s - 1)) AS {repeated}",
@@ -247,19 +285,39 @@ class _Linker:
         return placed(members, True, "block", "lane").unionByName(placed(visits, False, "lane", "block"))
 
 
-def _link_tile(tile: pa.Table, percent: int) -> Columns:
-    """Compare each visitor with all hosts, and point every set at the smallest one that it is connected with."""
-    nodes, is_host, sets = tile["node"].to_numpy(), tile["is_host"].to_numpy(), tile["shingles"].combine_chunks()
+def _similar_hosts(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each visitor's place in a tile, and a mask of the hosts that it is similar to."""
+    is_host, sets = tile["is_host"].to_numpy(), tile["shingles"].combine_chunks()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    overlaps, labels = _Overlaps(sets.flatten(), sizes), nodes.copy()
+    overlaps = _Overlaps(sets.flatten(), sizes)
     for visitor in np.flatnonzero(~is_host):
-        is_similar = (100 + percent) * overlaps.of(visitor) >= percent * (sizes + sizes[visitor])
-        joined = np.unique(np.append(labels[is_similar & is_host], labels[visitor]))
+        yield visitor, is_host & ((100 + percent) * overlaps.of(visitor) >= percent * (sizes + sizes[visitor]))
+
+
+def _link_tile(tile: pa.Table, percent: int) -> Columns:
+    """Point every set of a tile at the smallest one that it is connected with."""
+    nodes = tile["node"].to_numpy()
+    labels = nodes.copy()
+    for visitor, is_similar in _similar_hosts(tile, percent):
+        joined = np.unique(np.append(labels[is_similar], labels[visitor]))
         if len(joined) > 1:
             labels[np.isin(labels, joined)] = joined[0]
     return {"child": nodes[labels < nodes], "parent": labels[labels < nodes]}
 
 
+def _count_tile(tile: pa.Table, percent: int) -> Columns:
+    """Credit every set of a tile with the copies of its partners there."""
+    nodes, copies, homes, teams = (tile[name].to_numpy() for name in ("node", "copies", "home", "team"))
+    partners = np.zeros(len(tile), np.int64)
+    for visitor, is_similar in _similar_hosts(tile, percent):
+        is_partner = is_similar & (nodes != nodes[visitor])
+        partners[visitor] += copies[is_partner].sum()
+        # Partners within a team visit each other, so there each counts for itself alone.
+        if homes[visitor] != teams[visitor]:
+            partners[is_partner] += copies[visitor]
+    return tile.select(KEY).append_column("partners", pa.array(partners)).filter(partners > 0)
+
+
 class _Overlaps:
     """The sizes of intersections among some sets: frequent elements by bit masks, the others by an inverted index."""
 

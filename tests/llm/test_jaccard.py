@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -34,6 +35,14 @@ def components_by_all_pairs(rows: list[tuple], width: int, percent: int) -> list
     return [(doc_id, len(shingles(text, width)), first_row(group)[0]) for group in groups for doc_id, text in group]
 
 
+def links_by_all_pairs(rows: list[tuple], width: int, percent: int) -> list[tuple]:
+    sets, links = [shingles(text, width) for _, text in rows], Counter()
+    for (one, first), (other, second) in itertools.combinations(enumerate(sets), 2):
+        if not first.isdisjoint(second) and 100 * len(first & second) >= percent * len(first | second):
+            links.update([one, other])
+    return [(*row, links[place]) for place, row in enumerate(rows)]
+
+
 def tangled_corpus() -> list[tuple]:
     """Groups on both sides of the threshold, a long chain, a filled-in template and many copies."""
     chance, texts = random.Random(1), []
@@ -80,6 +89,20 @@ def test_small_tiles_and_split_keys_lose_no_link(spark, split_hot_keys):
     )
 
 
+@pytest.mark.parametrize(("width", "percent", "tile_shingles"), [(5, 80, 700), (2, 60, 1 << 20)])
+def test_the_self_join_counts_every_link_once(spark, width, percent, tile_shingles):
+    rows = tangled_corpus()
+    docs = documents(spark, rows, n_links=["theirs"] * len(rows), copies=[0] * len(rows))
+    found = jaccard.self_join(docs, width, PartEnum(percent), tile_shingles).collect()
+    assert_same_rows([(row.doc_id, row.text, row.n_links) for row in found], links_by_all_pairs(rows, width, percent))
+    grouped = [(row.doc_id, row.n_shingles, row.component_id) for row in found]
+    assert_same_rows(grouped, components_by_all_pairs(rows, width, percent))
+
+
+def test_the_self_join_of_no_rows_is_empty(spark):
+    assert jaccard.self_join(documents(spark, [])).collect() == []
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(100)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:85])), (3, " ".join(words[16:]))]
