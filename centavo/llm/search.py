@@ -101,33 +101,36 @@ class BallTree:
     points: np.ndarray
     centres: np.ndarray
     radii: np.ndarray
+    least_ids: np.ndarray
 
     @classmethod
     def build(cls, rows: np.ndarray, ids: np.ndarray, points: np.ndarray) -> "BallTree":
-        """Split at the median along the line between two far points, which balances even equal points."""
+        """Split at the median along the line between two far points. Equal points are split by their ids."""
         nodes = 2 << (math.ceil(len(points) / _LEAF_ROWS) - 1).bit_length()
         order, centres, radii = np.arange(len(points)), np.zeros((nodes, points.shape[1])), np.zeros(nodes)
+        least_ids = np.zeros(nodes, np.int64)
 
         def grow(node: int, start: int, end: int) -> None:
             members = points[order[start:end]].astype(float)
-            centres[node] = members.mean(axis=0)
+            centres[node], least_ids[node] = members.mean(axis=0), ids[order[start:end]].min()
             distances = np.linalg.norm(members - centres[node], axis=1)
             radii[node] = distances.max() * (1 + _MARGIN) + np.linalg.norm(centres[node]) * _MARGIN
             if end - start > _LEAF_ROWS:
                 from_edge, middle = members - members[distances.argmax()], (start + end) // 2
                 axis = from_edge[np.linalg.norm(from_edge, axis=1).argmax()]
-                order[start:end] = order[start:end][np.argpartition(from_edge @ axis, middle - start)]
+                order[start:end] = order[start:end][np.lexsort([ids[order[start:end]], from_edge @ axis])]
                 grow(2 * node, start, middle)
                 grow(2 * node + 1, middle, end)
 
         grow(1, 0, len(points))
-        return cls(rows[order], ids[order], points[order], centres, radii)
+        return cls(rows[order], ids[order], points[order], centres, radii, least_ids)
 
     def search(self, queries: np.ndarray, own_rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> int:
         """Improve each query's best ``scores`` and their ``ids`` in place, and say how many products that took.
 
         No point of a ball scores more than its centre does plus its radius times the query's length. Each query tries
-        the child with the higher such bound first, and skips a node whose bound is below its k-th score.
+        the child with the higher such bound first, and skips a node whose bound is below its k-th score. It also skips
+        one that could only tie with that score and has no smaller id, which spares it most copies of a common vector.
         """
         directions = queries.astype(float)
         lengths = np.linalg.norm(directions, axis=1)
@@ -135,10 +138,13 @@ class BallTree:
         fits_double = lengths.max() * (np.linalg.norm(self.centres[1]) + self.radii[1]) < 2**53
         exact_queries, points = (directions, self.points.astype(float)) if fits_double else (queries, self.points)
 
-        def scan(leaf: slice, asking: np.ndarray) -> int:
+        def needed(node: int, asking: np.ndarray) -> np.ndarray:
+            return scores[asking, -1] + (self.least_ids[node] >= ids[asking, -1])
+
+        def scan(node: int, leaf: slice, asking: np.ndarray) -> int:
             found = (exact_queries[asking] @ points[leaf].T).astype(np.int64)
             found[own_rows[asking, None] == self.rows[leaf]] = _NO_SCORE
-            has_hit = found.max(axis=1) >= scores[asking, -1]
+            has_hit = found.max(axis=1) >= needed(node, asking)
             hit = asking[has_hit]
             all_scores = np.hstack([scores[hit], found[has_hit]])
             all_ids = np.hstack([ids[hit], np.tile(self.ids[leaf], (len(hit), 1))])
@@ -147,11 +153,11 @@ class BallTree:
             return found.size
 
         def visit(node: int, start: int, end: int, asking: np.ndarray, bounds: np.ndarray) -> int:
-            asking = asking[bounds >= scores[asking, -1]]
+            asking = asking[bounds >= needed(node, asking)]
             if not len(asking):
                 return 0
             if end - start <= _LEAF_ROWS:
-                return scan(slice(start, end), asking)
+                return scan(node, slice(start, end), asking)
             children, middle = slice(2 * node, 2 * node + 2), (start + end) // 2
             left, right = self.centres[children] @ directions[asking].T + self.radii[children, None] * lengths[asking]
             left_first = left >= right

@@ -58,6 +58,18 @@ def test_bounds_prune_and_a_shared_score_prunes_more():
     assert products(exact[:, -1] - 1) < products(np.full(50, -(2**62))) < len(asked) * len(points) / 2
 
 
+@pytest.mark.parametrize("query", [[900, 900, 900], [0, 0, 0]])
+def test_points_that_could_only_lose_a_tie_are_skipped(query):
+    chance = np.random.default_rng(1)
+    ids, points = chance.permutation(9000), chance.integers(-500, 500, (9000, 3))
+    points[::3] = 900
+    scores, found = np.full((1, 10), -(2**62)), np.zeros((1, 10), np.int64)
+    tree = search.BallTree.build(np.arange(9000), ids, points)
+    products = tree.search(np.array([query]), np.array([-1]), scores, found)
+    assert found[0].tolist() == ids[np.lexsort([ids, -points @ query])][:10].tolist()
+    assert products < np.sum(points @ query == scores[0, -1]) / 2
+
+
 def test_components_are_rounded_down_and_unusable_ones_become_null(spark):
     floats = frame(spark, [{"x": [0.5, -1e-9, 0.0009, None, math.nan, -math.inf, 1e30]}], "x array<float>")
     assert column(floats.select(search.quantize("x").alias("x")), "x") == [[512, -1, 0, None, None, None, None]]
