@@ -2,8 +2,9 @@
 
 1. Every text is signed. One that shares too few of its signatures has no partner, which settles most of a corpus.
 2. The other texts keep their rarest signatures, just enough for any two partners to have one of those in common.
-3. Each is compared with its *hub*, the most typical text that it shares a signature with. Those that are similar to
-   their hub form its *team* and are known to be connected; the rest form the hub's loose team.
+3. A signature is led by the most typical text that has it. Each text is compared with its *hub*, the leader under which
+   it meets other texts most often. Those that are similar to their hub form its *team* and are known to be connected;
+   the rest form the hub's loose team.
 4. A text is compared with the members of any other team that it shares a signature with, and of its own if that is
    loose, in tiles of bounded size. A tile reports only which of its texts turned out to be connected.
 
@@ -225,18 +226,24 @@ class _Linker:
         """Each set's ``signatures`` without the unshared and the most common ones, and its ``hub``.
 
         Partners share at least ``needed`` signatures, so both still have the rarest of those after giving up one fewer.
+
+        A set has to visit every team that it shares a signature with, so a large group must agree on few hubs. Hence a
+        signature counts for its leader once per other holder: neither a stranger that shares one by chance nor a
+        close copy draws a set away from its group. The choice of hubs divides the work and never changes a link.
         """
         bands = "stack(2, false, here, needed_here, true, above, needed_above) AS (up, signatures, needed)"
         postings = sets.selectExpr("node", "size", "oddness", "excess", bands)
         postings = postings.withColumn("signature", F.explode("signatures")).drop("signatures")
         buckets = postings.groupBy("signature").agg(*named(holders="count(*)", hub="min(struct(oddness, node))"))
         commonness = "row_number() OVER (PARTITION BY node, up ORDER BY holders DESC, signature)"
+        meetings = "sum(holders - 1) OVER (PARTITION BY node, up, hub.node)"
         return self._keep(
             spread_join(postings, buckets.where("holders > 1").hint("merge"), ["signature"], hot=self._hot)
             .selectExpr("*", f"{commonness} AS commonness")
             .where("commonness >= needed")
+            .selectExpr("*", f"{meetings} AS meetings")
             .groupBy("node", "size", "excess")
-            .agg(*named(signatures="collect_list(signature)", hub="min(hub).node"))
+            .agg(*named(signatures="collect_list(signature)", hub="min(struct(-meetings, hub)).hub.node"))
         )
 
     def _teams(self, members: DataFrame) -> DataFrame:

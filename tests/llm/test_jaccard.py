@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from centavo.llm import jaccard, queries
 from centavo.llm.partenum import PartEnum
+from centavo.operators.skew import spread_join
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, edited, lower_ascii, prose, with_odd_rows, words_of
 
@@ -57,6 +58,21 @@ def tangled_corpus() -> list[tuple]:
     return with_odd_rows(texts)
 
 
+def near_copies_among_strangers() -> list[str]:
+    """One large group, and unrelated pairs that share a signature with some of its texts by chance."""
+    chance = random.Random(3)
+    original, strangers = prose(chance, 150), [prose(chance, 150) for _ in range(80)]
+    return [edited(chance, original, 1) for _ in range(300)] + strangers + [f"{text} end" for text in strangers]
+
+
+def pairs_from_one_template() -> list[str]:
+    """Many pairs that all share signatures with each other, though no two of them link."""
+    chance = random.Random(4)
+    template = prose(chance, 110)
+    filled = [f"{template} {prose(chance, 40)}" for _ in range(200)]
+    return filled + [f"{text} end" for text in filled]
+
+
 @given(st.integers(1, 400), st.floats(0, 1), st.sampled_from([30, 80, 85, 100]), st.integers(2, 4), st.floats(1, 2))
 def test_sets_at_the_threshold_share_the_promised_signatures(common, split, percent, parts, slack):
     scheme, differing = PartEnum(percent, parts, slack), common * 100 // percent - common
@@ -99,6 +115,22 @@ def test_the_self_join_counts_every_link_once(spark, width, percent, tile_shingl
     assert_same_rows(grouped, components_by_all_pairs(rows, width, percent))
 
 
+@pytest.mark.parametrize(("corpus", "teams_met"), [(near_copies_among_strangers, 1.5), (pairs_from_one_template, 3)])
+def test_a_large_group_is_not_scattered_over_many_teams(spark, monkeypatch, corpus, teams_met):
+    rows, fan_outs = list(enumerate(corpus())), []
+
+    def measured_join(postings, lookup, keys, **options):
+        joined = spread_join(postings, lookup, keys, **options)
+        if keys == ["signature"]:
+            fan_outs.append(joined.count() / postings.count())
+        return joined
+
+    monkeypatch.setattr(jaccard, "spread_join", measured_join)
+    found = jaccard.components(documents(spark, rows))
+    assert_same_rows(found.drop("text").collect(), components_by_all_pairs(rows, 5, 80))
+    assert max(fan_outs) <= teams_met
+
+
 def test_the_self_join_of_no_rows_is_empty(spark):
     assert jaccard.self_join(documents(spark, [])).collect() == []
 
