@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from centavo.functions.sql import named, private_name
 from centavo.llm import suffixes
-from centavo.llm.arrays import bytes_and_bounds, starts_run
-from centavo.llm.text import KEY, join_by_text, text_key
+from centavo.llm.arrays import as_lists, bounds_of, bytes_and_bounds, owners_of, ranges, run_sums, starts_run
+from centavo.llm.text import KEY, Words, hash_strings, join_by_text, split_words, text_key
 from centavo.llm.workers import Columns, map_batches, map_groups, with_results
 from centavo.operators.skew import first_per_key, spread_join
 from centavo.session import shuffle_partitions
@@ -30,6 +31,8 @@ _SOURCE = [*KEY, "origin"]
 _RUNS = "key_high long, key_low long, start int, windows int"
 _SEGMENTS = f"{_RUNS}, origin int, copies long, anchor long, digest long, is_periodic boolean"
 _RESULTS = "n_bytes long, n_removed long, n_spans long, removed array<struct<start: long, end: long>>, kept binary"
+_WORD_ANCHORS = "key_high long, key_low long, n_words long, anchors array<long>"
+_WORD_WINDOWS = "key_high long, key_low long, start int, anchor long, digest long"
 
 # By how much segments shrink each time an anchor has too many of them.
 _NARROWING = 16
@@ -39,7 +42,9 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 16) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 16, min_words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts anywhere else.
 
     Adds ``n_bytes``, ``n_removed``, the ``n_spans`` maximal ``removed`` spans (from 0, end excluded), and the bytes
@@ -48,9 +53,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
     long enough. ``docs`` is read more than once and must not change.
 
     ``shard_bytes`` is the usual size of a suffix array. It divides the work and has no bearing on the result.
+
+    A passage of many short words can stay below ``min_bytes``. With ``min_words``, a last column ``n_shared_words``
+    counts the words in passages of at least that many which another row has too, whatever the white space between
+    them. They are counted in the input, and nothing more is removed for it.
     """
-    marked, edges = _with_edges(docs, min_bytes, shard_bytes)
-    return with_results(marked, functools.partial(_cut_out, window=min_bytes), _RESULTS, "text", edges).drop(edges)
+    marked, edges = _with_edges(docs, min_bytes, shard_bytes, min_words)
+    cleaned = with_results(marked, functools.partial(_cut_out, window=min_bytes), _RESULTS, "text", edges)
+    if min_words is not None:
+        cleaned = cleaned.withColumn("n_shared_words", F.coalesce(F.col(edges)["n_shared_words"], F.lit(0)))
+    return cleaned.drop(edges)
 
 
 def strip_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 16) -> DataFrame:
@@ -62,16 +74,20 @@ def strip_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <<
     return with_results(marked, functools.partial(_strip, window=min_bytes), "text string", "text", edges).drop(edges)
 
 
-def _with_edges(docs: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, str]:
-    """Add a column with the ends of all of a text's ``_runs``, and say what it is called."""
+def _with_edges(docs: DataFrame, window: int, shard_bytes: int, min_words: int | None = None) -> tuple[DataFrame, str]:
+    """Add a column with the ends of all of a text's ``_runs`` and any ``_shared_words``, and say what it is called."""
     if window < 2:
         raise ValueError(f"min_bytes must be at least 2, got {window}")
+    if min_words is not None and min_words < 1:
+        raise ValueError(f"min_words must be at least 1, got {min_words}")
     texts = docs.select("text").withColumns(text_key()).where(f"octet_length(text) >= {window:d}")
     sources = texts.selectExpr(*KEY, "0 AS origin", "1L AS copies", "binary(text) AS data")
     with scratch(docs.sparkSession, "passages") as keep:
         runs = functools.reduce(DataFrame.union, _runs(sources, window, window // 2, shard_bytes, keep))
         per_text = runs.groupBy(*KEY).agg(*named(positions="flatten(collect_list(array(start, start + windows)))"))
         per_text = materialize(per_text, "passage-edges")
+    if min_words is not None:
+        per_text = per_text.join(_shared_words(docs, min_words), KEY, "full")
     edges = private_name("edges")
     return join_by_text(docs, per_text, edges), edges
 
@@ -195,6 +211,64 @@ def _repeated_runs(shard: pa.Table, window: int) -> Columns:
     return {name: values[is_single] for name, values in runs.items()}
 
 
+def _shared_words(docs: DataFrame, window: int) -> DataFrame:
+    """For each text that has any, ``n_shared_words``: those in a window of words that another row has too.
+
+    A text with a copy shares all its words. Other windows are compared only if different texts have their anchor.
+    """
+    texts, sizes = docs.select("text").withColumns(text_key()), {"window": window, "spread": math.ceil(window / 2)}
+    with scratch(docs.sparkSession, "shared-words") as keep:
+        outlines = map_batches(texts, functools.partial(_word_anchors, **sizes), _WORD_ANCHORS)
+        any_copy = named(copies="count(*)", n_words="first(n_words)", anchors="array_distinct(first(anchors))")
+        distinct = keep(outlines.where(f"n_words >= {window:d}").groupBy(*KEY).agg(*any_copy))
+        copied = distinct.where("copies > 1").selectExpr(*KEY, "n_words AS words")
+
+        anchors = distinct.selectExpr(*KEY, "explode(anchors) AS anchor")
+        contested = keep(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+        wanted = spread_join(anchors, contested.hint("merge"), ["anchor"])
+        wanted = wanted.groupBy(*KEY).agg(*named(anchors="collect_list(anchor)"))
+        candidates = first_per_key(texts, KEY, KEY).join(wanted.hint("merge"), KEY)
+        windows = keep(map_batches(candidates, functools.partial(_word_windows, **sizes), _WORD_WINDOWS))
+
+        is_shared = " OR ".join(f"min({part}) != max({part})" for part in KEY)
+        shared = windows.groupBy("anchor", "digest").agg(*named(is_shared=is_shared)).where("is_shared")
+        step = f"start - lag(start) OVER (PARTITION BY {', '.join(KEY)} ORDER BY start)"
+        matches = spread_join(windows, shared.hint("merge"), ["anchor", "digest"])
+        covered = matches.selectExpr(*KEY, f"least({step}, {window}) AS words").groupBy(*KEY).sum("words")
+        per_text = copied.union(covered).groupBy(*KEY).agg(*named(n_shared_words="max(words)"))
+        return materialize(keep(per_text), "shared-word-counts")
+
+
+def _word_anchors(texts: pa.RecordBatch, window: int, spread: int) -> Columns:
+    words = split_words(texts["text"])
+    anchors, counts = _anchors_of_words(words, window, spread)
+    is_new = starts_run(anchors) | starts_run(owners_of(counts))
+    outlines = {"n_words": words.counts, "anchors": as_lists(anchors[is_new], run_sums(is_new, counts))}
+    return {name: texts[name] for name in KEY} | outlines
+
+
+def _word_windows(texts: pa.RecordBatch, window: int, spread: int) -> Columns:
+    """The windows of words that have one of the wanted ``anchors``, each with a digest of all its words."""
+    words = split_words(texts["text"])
+    anchors, counts = _anchors_of_words(words, window, spread)
+    digests, _ = _anchors_of_words(words, window, spread=1)
+    wanted = np.flatnonzero(np.isin(anchors, texts["anchors"].flatten().to_numpy()))
+    owners = owners_of(counts)[wanted]
+    windows = {"start": wanted - bounds_of(counts)[owners], "anchor": anchors[wanted], "digest": digests[wanted]}
+    return {name: texts[name].to_numpy()[owners] for name in KEY} | windows
+
+
+def _anchors_of_words(words: Words, window: int, spread: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window of so many words that lies within one text, and how many windows each text has."""
+    symbols = hash_strings(words.vocabulary).view(np.int64)[words.ids]
+    anchors = np.zeros_like(symbols)
+    for block in range(0, len(symbols) - window + 1, _BLOCK):
+        smallest, _ = _anchors(symbols[block : block + _BLOCK + window - 1], window, spread)
+        anchors[block : block + len(smallest)] = smallest
+    counts = np.maximum(words.counts - window + 1, 0)
+    return anchors[ranges(bounds_of(words.counts)[:-1], counts)], counts
+
+
 def _split_texts(texts: pa.Array, edges: pa.StructArray, window: int) -> Iterator[tuple[list[list[int]], list[bytes]]]:
     """For each text, the spans to remove and the bytes around them."""
     encoded = texts.cast(pa.large_binary()).fill_null(b"")

@@ -63,9 +63,13 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, with a digest of the rest."""
-    cleaned = passages.remove_repeats(read_documents(spark, data_dir), min_bytes=400)
-    return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")
+    """How much of each document lies in repeats of 400 bytes or more, with a digest of the rest.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document has too, removed or not.
+    """
+    cleaned = passages.remove_repeats(read_documents(spark, data_dir), min_bytes=400, min_words=51)
+    digest = "sha2(kept, 256) AS kept_sha256"
+    return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", digest, "n_shared_words")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

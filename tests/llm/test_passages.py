@@ -7,8 +7,9 @@ from itertools import compress
 import pytest
 
 from centavo.llm import passages, queries
+from tests.builders import write_parquet
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, edited, prose, with_odd_rows
+from tests.llm.corpus import documents, edited, prose, with_odd_rows, words_of
 
 
 def by_counting_windows(rows: list[tuple], window: int) -> list[tuple]:
@@ -25,6 +26,14 @@ def by_counting_windows(rows: list[tuple], window: int) -> list[tuple]:
     return results
 
 
+def shared_by_counting_windows(rows: list[tuple], window: int) -> list[int]:
+    texts = [words_of(text) for _, text in rows]
+    windows = [[tuple(words[start : start + window]) for start in range(len(words) - window + 1)] for words in texts]
+    holders = Counter(passage for own in windows for passage in set(own))
+    starts = ([start for start, passage in enumerate(own) if holders[passage] > 1] for own in windows)
+    return [len({start + step for start in own for step in range(window)}) for own in starts]
+
+
 def repetitive_corpus() -> list[tuple]:
     chance = random.Random(2)
     passage, original, twice = prose(chance, 90), prose(chance, 500), prose(chance, 80)
@@ -64,6 +73,29 @@ def test_stripping_leaves_no_broken_character(spark):
 
 def test_the_query_matches_counting_every_window(spark, data_root):
     folder = str(data_root / "sf0.001")
-    expected = by_counting_windows(queries.read_documents(spark, folder).select("doc_id", "text").collect(), 400)
+    rows = queries.read_documents(spark, folder).select("doc_id", "text").collect()
+    expected = by_counting_windows(rows, 400)
     digests = [(doc_id, *counts, hashlib.sha256(kept).hexdigest()) for doc_id, _, *counts, _, kept in expected]
+    digests = [(*row, shared) for row, shared in zip(digests, shared_by_counting_windows(rows, 51))]
     assert_same_rows(queries.repeated_passages(spark, folder).collect(), digests)
+
+
+@pytest.mark.parametrize("window", [51, 1])
+def test_shared_words_match_counting_every_window(spark, split_hot_keys, window):
+    chance = random.Random(3)
+    book = prose(chance, 40_000)
+    rows = [*repetitive_corpus(), (1000, book), (1001, edited(chance, book, 300))]
+    cleaned = passages.remove_repeats(documents(spark, rows), 400, min_words=window)
+    expected = zip(by_counting_windows(rows, 400), shared_by_counting_windows(rows, window))
+    assert_same_rows(cleaned.collect(), [(*row, shared) for row, shared in expected])
+
+
+def test_the_query_reports_shared_passages_that_are_too_short_to_remove(spark, tmp_path):
+    over, at, own, copied = (" ".join(f"{letter}{number}" for number in range(51)) for letter in "abcd")
+    at, wrapped = at.removesuffix(" b50"), over.replace(" ", "\r\n")
+    texts = [f"p {over} q", f"r s {wrapped}", f"t {at} u", f"v {at} w", f"{own} {own}", copied, copied, None]
+    records = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
+    write_parquet(tmp_path / "documents.parquet", records, "doc_id long, text string")
+    result = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in result] == [0] * len(texts)
+    assert [row.n_shared_words for row in result] == [51, 51, 0, 0, 0, 51, 51, 0]
