@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from centavo.functions.sql import named, private_name
 from centavo.llm import suffixes
-from centavo.llm.arrays import as_lists, bounds_of, bytes_and_bounds, owners_of, ranges, run_sums, starts_run
-from centavo.llm.text import KEY, Words, hash_strings, join_by_text, split_words, text_key
+from centavo.llm.arrays import as_binaries, bounds_of, bytes_and_bounds, owners_of, ranges, starts_run
+from centavo.llm.text import KEY, hash_strings, join_by_text, split_words, text_key
 from centavo.llm.workers import Columns, map_batches, map_groups, with_results
-from centavo.operators.skew import first_per_key, spread_join
+from centavo.operators.skew import first_per_key, hot_key_floor, spread_join
 from centavo.session import shuffle_partitions
 from centavo.sources.workspace import Keep, materialize, scratch
 
@@ -31,8 +31,7 @@ _SOURCE = [*KEY, "origin"]
 _RUNS = "key_high long, key_low long, start int, windows int"
 _SEGMENTS = f"{_RUNS}, origin int, copies long, anchor long, digest long, is_periodic boolean"
 _RESULTS = "n_bytes long, n_removed long, n_spans long, removed array<struct<start: long, end: long>>, kept binary"
-_WORD_ANCHORS = "key_high long, key_low long, n_words long, anchors array<long>"
-_WORD_WINDOWS = "key_high long, key_low long, start int, anchor long, digest long"
+_WORD_SEGMENTS = f"{_RUNS}, holder long, anchor long, digests binary"
 
 # By how much segments shrink each time an anchor has too many of them.
 _NARROWING = 16
@@ -40,6 +39,11 @@ _NARROWING = 16
 _BLOCK = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+# The usual number of segments of words in a shard, and how many of those are sampled to find crowded anchors.
+_SHARD_SEGMENTS = 1 << 12
+_SAMPLED_SEGMENTS = 64
+# Segments of words are larger than their text, so they are shuffled in this many slices, one on disk at a time.
+_SLICES = 3
 
 
 def remove_repeats(
@@ -212,61 +216,82 @@ def _repeated_runs(shard: pa.Table, window: int) -> Columns:
 
 
 def _shared_words(docs: DataFrame, window: int) -> DataFrame:
-    """For each text that has any, ``n_shared_words``: those in a window of words that another row has too.
-
-    A text with a copy shares all its words. Other windows are compared only if different texts have their anchor.
-    """
-    texts, sizes = docs.select("text").withColumns(text_key()), {"window": window, "spread": math.ceil(window / 2)}
+    """For each text that has any, ``n_shared_words``: those in a window of words that another row has too."""
+    # The segments are stored at once, so a row keeps its number however often they are read.
+    texts = docs.select("text", F.monotonically_increasing_id().alias("holder")).withColumns(text_key())
     with scratch(docs.sparkSession, "shared-words") as keep:
-        outlines = map_batches(texts, functools.partial(_word_anchors, **sizes), _WORD_ANCHORS)
-        any_copy = named(copies="count(*)", n_words="first(n_words)", anchors="array_distinct(first(anchors))")
-        distinct = keep(outlines.where(f"n_words >= {window:d}").groupBy(*KEY).agg(*any_copy))
-        copied = distinct.where("copies > 1").selectExpr(*KEY, "n_words AS words")
-
-        anchors = distinct.selectExpr(*KEY, "explode(anchors) AS anchor")
-        contested = keep(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-        wanted = spread_join(anchors, contested.hint("merge"), ["anchor"])
-        wanted = wanted.groupBy(*KEY).agg(*named(anchors="collect_list(anchor)"))
-        candidates = first_per_key(texts, KEY, KEY).join(wanted.hint("merge"), KEY)
-        windows = keep(map_batches(candidates, functools.partial(_word_windows, **sizes), _WORD_WINDOWS))
-
-        is_shared = " OR ".join(f"min({part}) != max({part})" for part in KEY)
-        shared = windows.groupBy("anchor", "digest").agg(*named(is_shared=is_shared)).where("is_shared")
-        step = f"start - lag(start) OVER (PARTITION BY {', '.join(KEY)} ORDER BY start)"
-        matches = spread_join(windows, shared.hint("merge"), ["anchor", "digest"])
-        covered = matches.selectExpr(*KEY, f"least({step}, {window}) AS words").groupBy(*KEY).sum("words")
-        per_text = copied.union(covered).groupBy(*KEY).agg(*named(n_shared_words="max(words)"))
+        segments = keep(map_batches(texts, functools.partial(_word_segments, window=window), _WORD_SEGMENTS))
+        runs = functools.reduce(DataFrame.union, _shared_runs(segments, keep)).distinct()
+        advance = f"start + windows - lag(start + windows) OVER (PARTITION BY {', '.join(KEY)} ORDER BY start)"
+        covered = runs.selectExpr(*KEY, f"least({advance}, windows + {window - 1}) AS words")
+        per_text = covered.groupBy(*KEY).agg(*named(n_shared_words="sum(words)"))
         return materialize(keep(per_text), "shared-word-counts")
 
 
-def _word_anchors(texts: pa.RecordBatch, window: int, spread: int) -> Columns:
-    words = split_words(texts["text"])
-    anchors, counts = _anchors_of_words(words, window, spread)
-    is_new = starts_run(anchors) | starts_run(owners_of(counts))
-    outlines = {"n_words": words.counts, "anchors": as_lists(anchors[is_new], run_sums(is_new, counts))}
-    return {name: texts[name] for name in KEY} | outlines
-
+def _shared_runs(segments: DataFrame, keep: Keep) -> Iterator[DataFrame]:
+    """Runs of windows that cover just the shared words, once for each copy of a text.
 
-def _word_windows(texts: pa.RecordBatch, window: int, spread: int) -> Columns:
-    """The windows of words that have one of the wanted ``anchors``, each with a digest of all its words."""
-    words = split_words(texts["text"])
-    anchors, counts = _anchors_of_words(words, window, spread)
-    digests, _ = _anchors_of_words(words, window, spread=1)
-    wanted = np.flatnonzero(np.isin(anchors, texts["anchors"].flatten().to_numpy()))
-    owners = owners_of(counts)[wanted]
-    windows = {"start": wanted - bounds_of(counts)[owners], "anchor": anchors[wanted], "digest": digests[wanted]}
-    return {name: texts[name].to_numpy()[owners] for name in KEY} | windows
-
-
-def _anchors_of_words(words: Words, window: int, spread: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window of so many words that lies within one text, and how many windows each text has."""
+    Segments are compared in shards by anchor. Those of an anchor that would overfill a shard are instead grouped window
+    by window. A sample finds such anchors, which divides the work and has no bearing on the result.
+    """
+    limit = min(_SHARD_SEGMENTS, hot_key_floor(segments.sparkSession))
+    fraction = min(1.0, _SAMPLED_SEGMENTS / limit)
+    sampled = segments.select("anchor").sample(fraction, seed=0).groupBy("anchor").count()
+    crowded = keep(sampled.where(f"count > {limit * fraction}").select("anchor"))
+
+    shards = segments.count() // _SHARD_SEGMENTS + 1
+    sharded = segments.join(crowded, "anchor", "anti").selectExpr("*", f"pmod(xxhash64(anchor), {shards}) AS shard")
+    for number in range(min(shards, _SLICES)):
+        yield keep(map_groups(sharded.where(f"shard % {_SLICES} = {number}"), ["shard"], _shared_in_shard, _RUNS))
+
+    if not crowded.isEmpty():
+        common = keep(segments.join(crowded, "anchor", "semi"))
+        digests = "transform(sequence(0, windows - 1), step -> substring(digests, 8 * step + 1, 8))"
+        windows = common.selectExpr(*KEY, "holder", "start", "anchor", f"posexplode({digests}) AS (step, digest)")
+        shared = windows.groupBy("anchor", "digest").agg(*named(is_shared="min(holder) != max(holder)"))
+        matches = spread_join(windows, shared.where("is_shared").hint("merge"), ["anchor", "digest"])
+        yield matches.selectExpr(*KEY, "start + step AS start", "1 AS windows")
+
+
+def _word_segments(texts: pa.RecordBatch, window: int) -> Columns:
+    """Cut texts into segments of words, with the ``digests`` of its windows, of eight bytes each."""
+    words, spread = split_words(texts["text"]), math.ceil(window * 3 / 4)
     symbols = hash_strings(words.vocabulary).view(np.int64)[words.ids]
-    anchors = np.zeros_like(symbols)
+    anchors, digests = np.zeros_like(symbols), np.zeros_like(symbols)
     for block in range(0, len(symbols) - window + 1, _BLOCK):
-        smallest, _ = _anchors(symbols[block : block + _BLOCK + window - 1], window, spread)
-        anchors[block : block + len(smallest)] = smallest
+        part = symbols[block : block + _BLOCK + window - 1]
+        filled = slice(block, block + len(part) - window + 1)
+        anchors[filled], digests[filled] = _anchors(part, window, spread)[0], _anchors(part, window, 1)[0]
+
     counts = np.maximum(words.counts - window + 1, 0)
-    return anchors[ranges(bounds_of(words.counts)[:-1], counts)], counts
+    within_texts, owners = ranges(bounds_of(words.counts)[:-1], counts), owners_of(counts)
+    anchors, digests = anchors[within_texts], digests[within_texts]
+    changes = np.flatnonzero(starts_run(anchors) | starts_run(owners))
+    # Only periodic text keeps an anchor for longer than the spread.
+    pieces = -(-np.diff(changes, append=len(anchors)) // spread)
+    starts = np.repeat(changes, pieces) + spread * ranges(np.zeros_like(pieces), pieces)
+    bounds = np.append(starts, len(digests))
+    return {name: texts[name].to_numpy()[owners[starts]] for name in (*KEY, "holder")} | {
+        "start": starts - bounds_of(counts)[owners[starts]],
+        "windows": np.diff(bounds),
+        "anchor": anchors[starts],
+        "digests": as_binaries(digests, bounds * digests.itemsize),
+    }
+
+
+def _shared_in_shard(shard: pa.Table) -> Columns:
+    """The run from each segment's first to its last window that another row has too. Those two always overlap."""
+    digests, counts = bytes_and_bounds(shard["digests"].combine_chunks())[0].view(np.int64), shard["windows"].to_numpy()
+    owners, order = owners_of(counts), np.argsort(digests)
+    anchors, holders = (shard[name].to_numpy()[owners[order]] for name in ("anchor", "holder"))
+    is_new = starts_run(digests[order]) | starts_run(anchors)
+    groups = np.cumsum(is_new)
+    shared = np.sort(order[np.isin(groups, groups[starts_run(holders) & ~is_new])])
+
+    is_first = starts_run(owners[shared])
+    first, last = shared[is_first], shared[np.roll(is_first, -1)]
+    runs = {name: shard[name].to_numpy()[owners[first]] for name in (*KEY, "start")}
+    return runs | {"start": runs["start"] + first - bounds_of(counts)[owners[first]], "windows": last - first + 1}
 
 
 def _split_texts(texts: pa.Array, edges: pa.StructArray, window: int) -> Iterator[tuple[list[list[int]], list[bytes]]]:

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import compress
 
 import pytest
+from pyspark.sql import functions as F
 
 from centavo.llm import passages, queries
 from tests.builders import write_parquet
@@ -99,3 +100,27 @@ def test_the_query_reports_shared_passages_that_are_too_short_to_remove(spark, t
     result = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
     assert [row.n_removed for row in result] == [0] * len(texts)
     assert [row.n_shared_words for row in result] == [51, 51, 0, 0, 0, 51, 51, 0]
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [[], [None, "", " \n", "too short"], ["a b " * 90, "b a " * 4, "c " * 70, "d e " * 40, "d e " * 40]],
+    ids=["no rows", "no windows", "periodic"],
+)
+def test_a_passage_is_shared_only_with_another_row(spark, either_way, texts):
+    rows = [(None, text) for text in texts]
+    cleaned = passages.remove_repeats(documents(spark, rows), min_words=7).select("text", "n_shared_words")
+    assert_same_rows(cleaned.collect(), list(zip(texts, shared_by_counting_windows(rows, 7))))
+
+
+def test_counting_shared_words_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rows = repetitive_corpus()
+    docs = documents(spark, rows).withColumn("text", F.udf(counted).asNondeterministic()("text"))
+    assert passages._shared_words(docs, 51).count() > 0
+    assert reads.value == len(rows)
